@@ -1,0 +1,118 @@
+"""ALS as joins and sums, for matrices in which one user or item has too many pairs for one task.
+
+An id's least-squares system is a sum over its pairs. The pairs of a heavy id are therefore split
+into pieces, each piece is summed in a different task, and the small partial systems are added up.
+The result is the same as without splitting.
+"""
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playweave.functions.numbers import seeded_uniform
+from playweave.kernels.arrays import as_matrix, as_numpy, as_vectors
+from playweave.kernels.least_squares import LeastSquares, partial_gram
+from playweave.operators.factors.matrix import Axis, RatingMatrix
+from playweave.operators.factors.settings import FactorSettings
+from playweave.operators.joins import lookup
+from playweave.operators.ranking import in_rank_order
+from playweave.session import PARTNERS_PER_TASK, compute_partitions
+from playweave.sources.scratch import ScratchTable, materialize
+
+MAX_PAIRS_PER_TILE = 250_000
+
+
+def learn_in_tiles(
+    matrix: RatingMatrix, settings: FactorSettings, stages: Sequence[int]
+) -> list[tuple[DataFrame, DataFrame]]:
+    """Alternate between items and users, keeping the factors after each number of iterations."""
+    item_side = _Side(matrix.ratings, "item", "user", matrix.items, settings)
+    user_side = _Side(matrix.ratings, "user", "item", matrix.users, settings)
+    user_factors = _random_start(matrix.users, settings)
+    kept, superseded = {}, []
+    for iteration in range(1, max(stages) + 1):
+        item_factors, item_tables = item_side.solve(user_factors)
+        user_factors, user_tables = user_side.solve(item_factors)
+        for table in superseded:
+            table.drop()
+        superseded = [] if iteration in stages else [*item_tables, *user_tables]
+        kept[iteration] = (user_factors, item_factors)
+    return [kept[iteration] for iteration in stages]
+
+
+def gram_matrix(factors: DataFrame, width: int) -> np.ndarray:
+    """The sum of every vector's outer product with itself: ``width`` squared numbers."""
+    parts = factors.select("vector").mapInArrow(
+        lambda batches: [partial_gram(batches, width)], "place bigint, total double"
+    )
+    totals = parts.groupBy("place").agg(F.sum("total").alias("total")).toArrow()
+    gram = np.zeros(width * width)
+    gram[as_numpy(totals["place"])] = as_numpy(totals["total"])
+    return gram.reshape(width, width)
+
+
+class _Side:
+    """One side's pairs, laid out once in tiles of bounded size for all iterations."""
+
+    def __init__(
+        self, ratings: DataFrame, own: str, partner: str, axis: Axis, settings: FactorSettings
+    ):
+        spark = ratings.sparkSession
+        tile_pairs = min(MAX_PAIRS_PER_TILE, PARTNERS_PER_TASK.of(spark))
+        tiles = max(compute_partitions(spark), math.ceil(axis.positive_pairs / tile_pairs))
+        heavy = axis.ids.where(F.col("positive_pairs") > tile_pairs).select(
+            "idx", F.ceil(F.col("positive_pairs") / tile_pairs).alias("pieces")
+        )
+        pairs = ratings.select(own, partner, "rating").toDF("idx", "partner", "rating")
+        piece = F.pmod(F.xxhash64("partner"), "pieces")
+        tiled = lookup(pairs, heavy, "idx").select(
+            *pairs.columns,
+            F.isnotnull("pieces").alias("split"),
+            F.pmod(F.xxhash64("idx", piece), F.lit(tiles)).alias("tile"),
+        )
+        self.settings = settings
+        self.partitions = compute_partitions(spark)
+        self.pairs = materialize(tiled)
+        self.needs = materialize(self.pairs.select("tile", "partner").distinct())
+
+    def solve(self, partner_factors: DataFrame) -> tuple[DataFrame, list[ScratchTable]]:
+        """This side's best factors given the other's, and the tables that hold them."""
+        settings = self.settings
+        gram = gram_matrix(partner_factors, settings.factors)
+        problem = LeastSquares(gram, settings.alpha, settings.regularization, settings.nonnegative)
+
+        def solve_tile(pairs: pa.Table, partners: pa.Table) -> pa.Table:
+            return problem.solve_tile(pairs, partners)
+
+        @F.arrow_udf("array<float>")
+        def solve_systems(systems: pa.Array) -> pa.Array:
+            return as_vectors(np.array([problem.solve(system) for system in as_matrix(systems)]))
+
+        partners = self.needs.join(partner_factors.withColumnRenamed("idx", "partner"), "partner")
+        tiles = self._by_tile(self.pairs).cogroup(self._by_tile(partners))
+        solved = ScratchTable(
+            tiles.applyInArrow(solve_tile, "idx bigint, vector array<float>, system array<double>")
+        )
+        heavy = ScratchTable(
+            solved.rows.select("idx", F.posexplode("system").alias("place", "term"))
+            .groupBy("idx", "place")
+            .agg(F.sum("term").alias("term"))
+            .groupBy("idx")
+            .agg(in_rank_order("term", rank="place").alias("system"))
+            .select("idx", solve_systems("system").alias("vector"))
+        )
+        light = solved.rows.select("idx", "vector").dropna()
+        return light.unionByName(heavy.rows), [solved, heavy]
+
+    def _by_tile(self, rows: DataFrame):
+        return rows.repartition(self.partitions, "tile").groupBy("tile")
+
+
+def _random_start(axis: Axis, settings: FactorSettings) -> DataFrame:
+    places = F.sequence(F.lit(1), F.lit(settings.factors))
+    vector = F.transform(places, lambda place: seeded_uniform(settings.seed, "idx", place) - 0.5)
+    return axis.ids.where("positive_pairs > 0").select("idx", vector.alias("vector"))
