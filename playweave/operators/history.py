@@ -46,7 +46,8 @@ def most_played_rows(recent: DataFrame, n: int) -> DataFrame:
 
 def profile_pages(recent: DataFrame) -> DataFrame:
     """One row per user with everything the profile page shows, from labelled recent rows."""
-    played = F.struct("play_count", (-F.col("recency")).alias("newness"), "item_id", "label")
+    song = F.struct(F.col("item_id").alias("song_id"), "play_count", "label").alias("song")
+    played = F.struct("play_count", -F.col("recency"), song)
     ranked = F.sort_array(F.collect_list(F.when(F.isnotnull("play_count"), played)), asc=False)
     pages = recent.groupBy("user_id").agg(
         F.count("*").alias("history_rows"),
@@ -55,14 +56,13 @@ def profile_pages(recent: DataFrame) -> DataFrame:
         F.avg("play_count").alias("mean_plays"),
         F.mode("genre", deterministic=True).alias("top_genre"),
         F.collect_list("genre").alias("genres"),
-        F.slice(ranked, 1, PROFILE_TOP_SONGS).alias("leaders"),
+        F.slice(ranked["song"], 1, PROFILE_TOP_SONGS).alias("most_played"),
     )
     shown = {
-        "top_song_id": F.get("leaders", 0)["item_id"],
+        "top_song_id": F.get("most_played", 0)["song_id"],
         "genre_counts": _tally(F.col("genres")),
-        "most_played": F.transform("leaders", lambda row: row.dropFields("newness")),
     }
-    return pages.withColumns(shown).drop("genres", "leaders")
+    return pages.withColumns(shown).drop("genres")
 
 
 def _tally(values: Column) -> Column:
