@@ -6,10 +6,18 @@ import pyarrow as pa
 from playweave.kernels.arrays import as_lists, as_numpy
 
 
-def draw_places(seeds: pa.Array, sizes: pa.Array, n: int) -> pa.ListArray:
-    """Per row, up to ``n`` distinct numbers below its size, in an order that its seed fixes."""
-    draws = [
-        np.random.default_rng(seed).choice(size, min(n, size), replace=False)
-        for seed, size in zip(as_numpy(seeds).view(np.uint64), as_numpy(sizes))
-    ]
-    return as_lists(np.concatenate(draws), np.minimum(as_numpy(sizes), n))
+def draw_from_ranges(seeds: pa.Array, starts: pa.Array, sizes: pa.Array, n: int) -> pa.ListArray:
+    """Per row, up to ``n`` distinct numbers from its ranges, in an order that its seed fixes."""
+    ends = np.cumsum(as_numpy(sizes.flatten()))
+    begins = np.concatenate([[0], ends])
+    bounds = begins[np.concatenate([[0], np.cumsum(as_numpy(sizes.value_lengths()))])]
+    totals = np.diff(bounds)
+    places = np.concatenate(
+        [
+            first + np.random.default_rng(seed).choice(total, min(n, total), replace=False)
+            for seed, first, total in zip(as_numpy(seeds).view(np.uint64), bounds, totals)
+        ]
+    )
+    ranges = np.searchsorted(ends, places, side="right")
+    drawn = as_numpy(starts.flatten())[ranges] + places - begins[ranges]
+    return as_lists(drawn, np.minimum(totals, n))

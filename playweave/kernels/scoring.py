@@ -25,9 +25,11 @@ class ItemBlock:
         self.cosine = cosine
         self.ids = items["item_id"].combine_chunks()
         self.columns = np.ascontiguousarray(self._vectors(items).T)
-        self.groups = None
+        self.groups, traits = None, self.columns
         if "group" in items.column_names:
             self.groups = items["group"].combine_chunks().dictionary_encode()
+            traits = np.vstack([traits, self.groups.indices])
+        self.earlier_copies = _earlier_copies(traits)
 
     def best_matches(self, queries: pa.Table, carry: tuple[str, ...] = ()) -> pa.Table:
         """Each query's first ``depth`` items that reach its ``floor`` and are not ``excluded``.
@@ -37,12 +39,14 @@ class ItemBlock:
         vectors = self._vectors(queries)
         depths, floors = as_numpy(queries["depth"]), as_numpy(queries["floor"])
         excluded_rows, excluded_columns = self._excluded_cells(queries["excluded"].combine_chunks())
+        reach = depths + np.bincount(excluded_rows, minlength=len(vectors))
         if self.groups is not None:
             query_groups = _positions(queries["group"], self.groups.dictionary)
 
         found = []
         for tile in tiles(len(vectors), len(self.ids)):
             scores = vectors[tile] @ self.columns
+            self._drop_surplus_ties(scores, vectors[tile], reach[tile].max())
             cells = slice(*np.searchsorted(excluded_rows, [tile.start, tile.stop]))
             scores[excluded_rows[cells] - tile.start, excluded_columns[cells]] = -np.inf
             if self.groups is not None:
@@ -65,6 +69,13 @@ class ItemBlock:
         vectors = as_matrix(rows["vector"])
         return unit_length(vectors) if self.cosine else vectors
 
+    def _drop_surplus_ties(self, scores: np.ndarray, vectors: np.ndarray, reach: int) -> None:
+        """Of items that are sure to tie, no list gets further than the first ``reach``."""
+        if (surplus := self.earlier_copies >= reach).any():
+            scores += np.where(surplus, -np.inf, 0.0)
+        if self.groups is None:
+            scores[~vectors.any(axis=1), reach:] = -np.inf
+
     def _excluded_cells(self, excluded: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         rows = as_numpy(pc.list_parent_indices(excluded))
         columns = _positions(pc.list_flatten(excluded), self.ids)
@@ -75,6 +86,16 @@ def _positions(values: pa.Array | pa.ChunkedArray, among: pa.Array) -> np.ndarra
     return as_numpy(pc.index_in(values, value_set=among).fill_null(-1))
 
 
+def _earlier_copies(columns: np.ndarray) -> np.ndarray:
+    """For each column, a number of earlier columns that equal it."""
+    order = np.argsort(columns.sum(axis=0), kind="stable")
+    is_new = np.concatenate([[True], np.diff(columns[:, order]).any(axis=0)])
+    places = np.arange(len(order))
+    copies = np.empty_like(places)
+    copies[order] = places - np.maximum.accumulate(places * is_new)
+    return copies
+
+
 def _best_per_row(scores: np.ndarray, depths: np.ndarray, floors: np.ndarray) -> tuple:
     """Rows, ranks, columns and rounded scores of each row's best cells.
 

@@ -99,9 +99,11 @@ class ContentModel(Storable):
         eras are short enough that no weight overflows.
         """
         half_life = float(half_life_days) * MICROS_PER_DAY
-        played = epoch_micros("played_at") / half_life
-        timed = history.where(F.isnotnull("played_at") & (counted_plays() > 0)).withColumn(
-            "era_start", F.floor(played / HALF_LIVES_PER_ERA) * HALF_LIVES_PER_ERA
+        played = F.col("half_lives")
+        timed = (
+            history.where(F.isnotnull("played_at") & (counted_plays() > 0))
+            .withColumn("half_lives", epoch_micros("played_at") / half_life)
+            .withColumn("era_start", F.floor(played / HALF_LIVES_PER_ERA) * HALF_LIVES_PER_ERA)
         )
         per_item = timed.groupBy("user_id", "era_start", "item_id").agg(
             F.count("*").alias("counted_rows"),

@@ -54,7 +54,7 @@ def metrics_page(counters: Row) -> str:
 def latency_by_route(calls: DataFrame) -> DataFrame:
     """Per route: call counts, exact percentiles, and whether those are all below their targets."""
     percents = list(LATENCY_TARGETS_MS)
-    by_route = exact_percentiles(calls, F.col("duration_ms"), percents, F.col("route"))
+    by_route = exact_percentiles(calls, "duration_ms", percents, group="route")
     percentiles = F.lit(None).cast("array<double>")
     for route, values in by_route.items():
         percentiles = F.when(F.col("route") == route, F.lit(values)).otherwise(percentiles)

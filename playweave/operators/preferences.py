@@ -5,10 +5,10 @@ Matching is thus an equi-join on the pool, and sampling need not list the matche
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playweave.kernels.sampling import draw_places
+from playweave.kernels.sampling import draw_from_ranges
 from playweave.operators.joins import lookup, with_totals
 from playweave.operators.ranking import number_rows
 from playweave.session import compute_partitions
@@ -39,21 +39,17 @@ def sample_matching_songs(listeners: DataFrame, songs: DataFrame, n: int, seed:
     """
     members = number_rows(_pool_members(songs), [*POOL, "item_id"], "position")
     pools = members.groupBy(POOL).agg(F.min("position").alias("start"), F.count("*").alias("size"))
-    total_size = F.aggregate("pools.size", F.lit(0).cast("bigint"), lambda total, size: total + size)
+    total_size = F.aggregate("pools.size", F.lit(0).cast("bigint"), lambda so_far, one: so_far + one)
 
     @F.arrow_udf("array<bigint>")
-    def draw(seeds: pa.Array, sizes: pa.Array) -> pa.Array:
-        return draw_places(seeds, sizes, n)
+    def draw(seeds: pa.Array, starts: pa.Array, sizes: pa.Array) -> pa.Array:
+        return draw_from_ranges(seeds, starts, sizes, n)
 
+    positions = draw(F.xxhash64(F.lit(seed), "user_id"), "pools.start", "pools.size")
     draws = (
         _chosen_pools(listeners, pools)
-        .withColumn("candidate_count", total_size)
-        .withColumn("places", draw(F.xxhash64(F.lit(seed), "user_id"), "candidate_count"))
-        .select(
-            "user_id",
-            "candidate_count",
-            F.posexplode(F.transform("places", _position_in_pools)).alias("turn", "position"),
-        )
+        .withColumns({"candidate_count": total_size, "positions": positions})
+        .select("user_id", "candidate_count", F.posexplode("positions").alias("turn", "position"))
     )
     drawn = lookup(draws, members.select("position", "item_id"), "position", "inner", costly=True)
     draw_no = (F.col("turn") + 1).alias("draw_no")
@@ -91,15 +87,3 @@ def _chosen_pools(listeners: DataFrame, pools: DataFrame) -> DataFrame:
     chosen = F.when(F.size("granted") > 0, F.col("granted")).otherwise(F.col("fallback"))
     with_fallback = with_totals(granted, catalog.agg(F.collect_list("pool").alias("fallback")))
     return with_fallback.select("user_id", chosen.alias("pools"))
-
-
-def _position_in_pools(place: Column) -> Column:
-    """The position of a listener's ``place``-th candidate, stepping over the gaps between pools."""
-
-    def skip_gap(state: Column, pool: Column) -> Column:
-        gap = F.when(state["position"] >= state["end"], pool["start"] - state["end"]).otherwise(0)
-        end = pool["start"] + pool["size"]
-        return F.struct((state["position"] + gap).alias("position"), end.alias("end"))
-
-    start = F.struct(place.alias("position"), F.lit(0).cast("bigint").alias("end"))
-    return F.aggregate("pools", start, skip_gap)["position"]

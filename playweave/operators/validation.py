@@ -12,11 +12,15 @@ class IntegrityError(ValueError):
 
 
 def require_integrity(rows: DataFrame, spec: TableSpec) -> None:
-    """Fail on a null in a required column or a repeated primary key."""
+    """Fail on a null in a required column or a repeated integer primary key.
+
+    Keys are checked as bit sets of 64 neighbours, so that a run of ids is shuffled as one row.
+    """
     nulls = [F.bool_or(F.isnull(name)).alias(f"a null {name}") for name in spec.required]
-    repeated = (F.count("*") > 1).alias(f"a repeated {spec.key}")
-    per_key = rows.groupBy(spec.key).agg(*nulls, repeated).drop(spec.key)
-    found = per_key.agg(*[F.bool_or(name).alias(name) for name in per_key.columns]).first()
+    distinct = F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, int({spec.key} & 63))")))
+    repeated = (distinct < F.count(spec.key)).alias(f"a repeated {spec.key}")
+    runs = rows.groupBy(F.shiftright(spec.key, 6).alias("run")).agg(*nulls, repeated).drop("run")
+    found = runs.agg(*[F.bool_or(name).alias(name) for name in runs.columns]).first()
     faults = [fault for fault, present in found.asDict().items() if present]
     if faults:
         raise IntegrityError(f"table {spec.name} has {' and '.join(faults)}")

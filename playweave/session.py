@@ -30,7 +30,7 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-BROADCAST_ITEMS = Limit("spark.playweave.search.broadcastItems", 200_000)
+BROADCAST_ITEMS = Limit("spark.playweave.search.broadcastItems", 100_000)
 BROADCAST_BYTES = Limit("spark.playweave.search.broadcastBytes", 128 * 2**20)
 QUERIES_PER_TASK = Limit("spark.playweave.search.queriesPerTask", 50_000)
 ROWS_PER_KEY = Limit("spark.playweave.join.rowsPerKey", 1_000_000)

@@ -1,11 +1,9 @@
 """Streaming jobs that keep stored lists in step with what users play."""
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playweave.functions.times import MICROS_PER_SECOND, epoch_micros, moment, seconds
+from playweave.functions.times import MICROS_PER_SECOND, epoch_micros, seconds
 from playweave.operators.content import ContentModel
 from playweave.operators.joins import lookup, stack
 from playweave.operators.plays import PAIR, listening_cells, of_users
@@ -70,17 +68,16 @@ def stream_list_invalidation(
     concern. A verdict is thus written at once and revised if a play turns up late.
     """
     folder = output_folder(spark, output_dir)
-    log = Table(spark, f"{folder}/traffic", ["time"])
+    log = Table(spark, f"{folder}/traffic", ["slot"])
     verdicts = KeyedTable(spark, f"{folder}/list_validity", ["request_id"])
-    reach = timedelta(seconds=3 * LIST_LIFETIME_SECONDS)
 
     def judge(arrived: DataFrame, label: str) -> None:
         log.append(arrived, label)
         log.compact()
-        first, last = arrived.agg(F.min("time") - reach, F.max("time") + reach).first()
-        nearby = log.read().where(F.col("time").between(moment(first), moment(last)))
-        requests = _in_slots_around(nearby.dropna(subset="request_id"), arrived, [-1, 0])
-        plays = _in_slots_around(nearby.where(F.isnull("request_id")), arrived, [-1, 0, 1])
+        first, last = arrived.agg(F.min("slot") - 1, F.max("slot") + 1).first()
+        nearby = log.read().where(F.col("slot").between(F.lit(first), F.lit(last)))
+        requests = materialize(_in_slots_of(arrived, -1, nearby.where(F.isnotnull("request_id"))))
+        plays = _in_slots_of(requests, 1, nearby.where(F.isnull("request_id")))
         verdicts.upsert(_list_validity(requests, plays), label)
 
     requests = signed_in(stream_table(spark, data_dir, RECOMMEND_REQUESTS, files_per_batch))
@@ -91,8 +88,7 @@ def stream_list_invalidation(
             plays.select("user_id", F.col("received_at").alias("time")),
         ]
     )
-    slotted = traffic.withColumn("slot", _slot_of("time"))
-    run_stream(slotted, f"{folder}/checkpoints/invalidation", judge, poll_seconds)
+    run_stream(_with_slots(traffic), f"{folder}/checkpoints/invalidation", judge, poll_seconds)
     return verdicts.read()
 
 
@@ -103,15 +99,20 @@ def _whole_lists(content: ContentModel, cells: DataFrame, n: int, refreshed: boo
     return pack_lists(owners, content.recommend(cells, n), "user_id", entries=entry)
 
 
-def _slot_of(time: str) -> Column:
-    """The number of a time's slot. Slots last as long as a list does."""
-    micros = epoch_micros(time)
-    return ((micros - F.pmod(micros, F.lit(SLOT_MICROS))) / SLOT_MICROS).cast("bigint")
+def _with_slots(traffic: DataFrame) -> DataFrame:
+    """Add each time's ``slot``, which lasts as long as a list does, and its ``offset`` in that."""
+    return (
+        traffic.withColumn("micros", epoch_micros("time"))
+        .withColumn("offset", F.pmod("micros", F.lit(SLOT_MICROS)))
+        .withColumn("slot", F.expr(f"(micros - offset) div {SLOT_MICROS}"))
+        .drop("micros")
+    )
 
 
-def _in_slots_around(rows: DataFrame, arrived: DataFrame, steps: list[int]) -> DataFrame:
-    around = F.explode(F.array(*[F.col("slot") + step for step in steps])).alias("slot")
-    return lookup(rows, arrived.select("user_id", around).distinct(), USER_SLOT, "left_semi")
+def _in_slots_of(anchors: DataFrame, step: int, rows: DataFrame) -> DataFrame:
+    """The rows of each anchor's user in the anchor's slot or in the one ``step`` from it."""
+    slots = F.explode(F.array("slot", F.col("slot") + step)).alias("slot")
+    return lookup(rows, anchors.select("user_id", slots).distinct(), USER_SLOT, "left_semi")
 
 
 def _list_validity(requests: DataFrame, plays: DataFrame) -> DataFrame:
@@ -121,18 +122,11 @@ def _list_validity(requests: DataFrame, plays: DataFrame) -> DataFrame:
     backwards for the first part and forwards for the second, give both. A busy account is thereby
     split by slot, and costs the sum of its requests and plays rather than their product.
     """
-    micros = epoch_micros("time")
 
     def in_both_directions(rows: DataFrame, slots_ahead: int) -> DataFrame:
-        def part(forwards: bool, slot: Column, position: Column) -> Column:
-            named = {"forwards": F.lit(forwards), "slot": slot, "position": position}
-            return F.struct(*[value.alias(name) for name, value in named.items()])
-
-        parts = F.array(
-            part(False, F.col("slot"), -micros),
-            part(True, F.col("slot") + slots_ahead, micros + slots_ahead * SLOT_MICROS),
-        )
-        return rows.select("user_id", "request_id", "time", F.inline(parts))
+        slot, offset = F.col("slot"), F.col("offset")
+        parts = F.stack(F.lit(2), F.lit(False), slot, -offset, F.lit(True), slot + slots_ahead, offset)
+        return rows.select("user_id", "request_id", "time", parts.alias("forwards", "slot", "position"))
 
     passed = (
         Window.partitionBy(*USER_SLOT, "forwards")

@@ -2,14 +2,14 @@
 
 import math
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from playweave.functions.times import epoch_micros, from_epoch_micros, moment
+from playweave.functions.times import EPOCH, epoch_micros, moment
 from playweave.operators.joins import lookup
-from playweave.operators.quantiles import exact_percentiles
+from playweave.operators.quantiles import UNGROUPED, exact_percentiles
 from playweave.operators.ranking import number_rows
 from playweave.plans import listeners, matrix, popularity
 from tests.support import assert_same_rows, configured, physical_plan, tuples
@@ -47,22 +47,31 @@ def test_rows_are_numbered_across_partitions(spark, skewed):
 def test_percentiles_are_exact_among_outliers_ties_and_neighbouring_floats(spark):
     pick = random.Random(7)
     groups = {
-        "spread": [pick.lognormvariate(0, 30) for _ in range(5001)],
-        "ties": [pick.choice([1.0, math.nextafter(1.0, 2), 1e300]) for _ in range(700)],
+        "spread": [pick.lognormvariate(0, 30) for _ in range(60_001)],
+        "ties": [pick.choice([1.0, math.nextafter(1.0, 2), 1e300]) for _ in range(30_000)],
         "single": [4.0],
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     table = spark.createDataFrame([*rows, ("empty", None)], "name string, value double")
     percents = [1, 50, 80, 100]
-    assert exact_percentiles(table, F.col("value"), percents, F.col("name")) == {
+    assert exact_percentiles(table, "value", percents, group="name") == {
         name: [sorted(values)[math.ceil(percent * len(values) / 100) - 1] for percent in percents]
         for name, values in groups.items()
     }
 
 
 @pytest.mark.parametrize("time", [datetime.min, datetime(2025, 3, 9, 2, 30, 0, 1), datetime.max])
-def test_times_convert_to_microseconds_and_back(spark, time):
-    assert spark.range(1).select(from_epoch_micros(epoch_micros(moment(time))) == moment(time)).first()[0]
+def test_times_convert_to_exact_microseconds(spark, time):
+    micros = spark.range(1).select(epoch_micros(moment(time))).first()[0]
+    assert EPOCH + timedelta(microseconds=micros) == time
+
+
+def test_percentiles_of_times_are_exact_to_the_microsecond(spark):
+    start = datetime(2025, 3, 9, 2, 30)
+    steps = moment(start) + F.col("id") * F.lit(timedelta(microseconds=1))
+    time = F.when(F.col("id") == 0, moment(datetime(1700, 1, 1))).otherwise(steps)
+    found = exact_percentiles(spark.range(100_000).withColumn("time", time), "time", [80])
+    assert found == {UNGROUPED: [start + timedelta(microseconds=79_999)]}
 
 
 def test_recent_rows_are_cut_before_the_shuffle(spark, odd):
