@@ -15,22 +15,25 @@ from playweave.kernels.arrays import (
 
 
 def pick_varied(
-    relevances: pa.ListArray, vectors: pa.ListArray, n: int, weights: tuple[float, float]
+    relevances: pa.ListArray, vectors: pa.ListArray, diversity: np.ndarray, n: int
 ) -> pa.ListArray:
-    """Per list, the ``place`` and ``mmr_score`` of up to ``n`` picks; ties go to the earlier place."""
+    """Per list, the ``place`` and ``mmr_score`` of up to ``n`` picks; ties go to the first place.
+
+    ``diversity`` is each list's share of the weight that does not go to relevance.
+    """
     longest = pc.max(pc.list_value_length(relevances)).as_py()
     parts = tiles(len(relevances), n * longest)
-    return pa.concat_arrays([_pick(relevances[tile], vectors[tile], n, weights) for tile in parts])
+    picks = [_pick(relevances[tile], vectors[tile], diversity[tile], n) for tile in parts]
+    return pa.concat_arrays(picks)
 
 
 def _pick(
-    relevances: pa.ListArray, vectors: pa.ListArray, n: int, weights: tuple[float, float]
+    relevances: pa.ListArray, vectors: pa.ListArray, diversity: np.ndarray, n: int
 ) -> pa.ListArray:
-    relevance_weight, diversity_weight = weights
     lengths = as_numpy(pc.list_value_length(relevances))
     filled = np.arange(lengths.max()) < lengths[:, None]
     gains = np.full(filled.shape, -np.inf)
-    gains[filled] = relevance_weight * as_numpy(pc.list_flatten(relevances))
+    gains[filled] = np.repeat(1 - diversity, lengths) * as_numpy(pc.list_flatten(relevances))
     listed = unit_length(as_matrix(pc.list_flatten(vectors)))
     directions = np.zeros((*filled.shape, listed.shape[1]))
     directions[filled] = listed
@@ -39,7 +42,7 @@ def _pick(
     closeness = np.zeros(filled.shape)
     places, scores = [], []
     for turn in range(min(n, filled.shape[1])):
-        margins = round_scores(gains - diversity_weight * closeness)
+        margins = round_scores(gains - diversity[:, None] * closeness)
         picked = margins.argmax(axis=1)
         places.append(picked)
         scores.append(margins[rows, picked])

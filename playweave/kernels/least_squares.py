@@ -36,7 +36,7 @@ class LeastSquares:
         self.nonnegative = nonnegative
 
     def solve_tile(self, pairs: pa.Table, partners: pa.Table) -> pa.Table:
-        """The ``vector`` of each id that is whole in this tile, the ``system`` of each split one."""
+        """The ``vector`` of each id that is whole in this tile, the ``system`` of the others."""
         pairs = pairs.sort_by([("idx", "ascending"), ("partner", "ascending")])
         partner_vectors = as_matrix(partners["vector"])
         places = as_numpy(pc.index_in(pairs["partner"], value_set=partners["partner"]))

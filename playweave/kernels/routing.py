@@ -1,60 +1,84 @@
 """Geometry that tells which blocks of a partitioned catalog a query has to visit.
 
-Every item belongs to the cell of the pivot that points most nearly its way, and a cell is cut into
-blocks. A block's outline (its range of angles to the pivot and of vector lengths) bounds the score
-that any of its items can reach.
+Items fall into bands by their length; for cosines there is only one. Within its band, an item
+belongs to the cell of the pivot that points most nearly its way, and a cell is cut into blocks. A
+block's outline (its angles to the pivot and its lengths) bounds the score its items can reach.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 
 from playweave.kernels.arrays import as_lists, as_numpy, round_scores, tiles, unit_length
 
 PIVOT_PASSES = 8
+# Long items win most dot products, so each band sets apart the longest quarter of what is left.
+BAND_RATIO = 4
+# A block's best items lie about this many deviations towards the query.
+OPTIMISM = 2.5
 ANGLE_MARGIN = 1e-6
 LENGTH_MARGIN = 1e-14
 
-
-def choose_pivots(sample: np.ndarray, cells: int, seed: int) -> np.ndarray:
-    """Up to ``cells`` unit vectors, by spherical k-means over a sample's distinct directions."""
-    directions = np.unique(unit_length(sample[sample.any(axis=1)]), axis=0)
-    if len(directions) == 0:
-        return np.eye(1, sample.shape[1])
-    pivots = np.random.default_rng(seed).permutation(directions)[:cells]
-    for _ in range(PIVOT_PASSES):
-        sums = np.zeros_like(pivots)
-        np.add.at(sums, _nearest_pivots(directions, pivots), directions)
-        pivots = np.where(sums.any(axis=1, keepdims=True), unit_length(sums), pivots)
-    return pivots
-
-
-def place_items(vectors: np.ndarray, pivots: np.ndarray, cosine: bool) -> pa.StructArray:
+Bands = dict[float, np.ndarray]
+"""Each band's pivots, by the length at which the band starts, in ascending order."""
+
+
+def choose_bands(sample: np.ndarray, cells: int, cosine: bool, seed: int) -> Bands:
+    """About ``cells`` pivots in all, from the distinct vectors of a sample."""
+    sample = np.unique(sample[sample.any(axis=1)], axis=0)
+    if len(sample) == 0:
+        return {0.0: np.eye(1, sample.shape[1])}
+    lengths = _lengths(sample, cosine)
+    shares = float(BAND_RATIO) ** -np.arange(int(math.log(cells, BAND_RATIO)) + 1)
+    starts = np.unique(np.quantile(lengths, 1 - shares, method="lower"))
+    starts[0] = 0.0
+    random = np.random.default_rng(seed)
+    bands = {}
+    for start, end in zip(starts.tolist(), [*starts[1:], np.inf]):
+        directions = unit_length(sample[(lengths >= start) & (lengths < end)])
+        pivots = random.permutation(directions)[: math.ceil(cells * len(directions) / len(sample))]
+        bands[start] = _spherical_k_means(directions, pivots)
+    return bands
+
+
+def place_items(vectors: np.ndarray, bands: Bands, cosine: bool) -> pa.StructArray:
     """Each item's cell, its angle to that cell's pivot, and its length as it counts in a score."""
-    directions = unit_length(vectors)
-    cells = _nearest_pivots(directions, pivots)
-    angles = np.arccos(np.clip((directions * pivots[cells]).sum(axis=1), -1, 1))
-    return pa.StructArray.from_arrays(
-        [cells, angles, _lengths(vectors, cosine)], ["cell", "angle", "length"]
-    )
+    directions, lengths = unit_length(vectors), _lengths(vectors, cosine)
+    own_bands = np.searchsorted(list(bands), lengths, side="right") - 1
+    cells = np.zeros(len(vectors), np.int64)
+    for band, pivots in enumerate(bands.values()):
+        cells[own_bands == band] += _nearest_pivots(directions[own_bands == band], pivots)
+        cells[own_bands > band] += len(pivots)
+    angles = _angles(directions, np.vstack(list(bands.values()))[cells])
+    return pa.StructArray.from_arrays([cells, angles, lengths], ["cell", "angle", "length"])
 
 
 class BlockRouter:
     """Routes queries by the outlines of all blocks."""
 
-    def __init__(self, pivots: np.ndarray, outlines: pa.Table, cosine: bool):
-        self.pivots = pivots
+    def __init__(self, bands: Bands, outlines: pa.Table, cosine: bool):
+        self.bands = list(bands.values())
+        self.pivots = np.vstack(self.bands)
         self.cosine = cosine
         self.outline = {name: as_numpy(outlines[name]) for name in outlines.column_names}
 
     def home_blocks(self, vectors: np.ndarray) -> pa.Array:
-        """The most promising block for each query, among those large enough to fill a list."""
-        sizes = self.outline["size"]
-        roomy = np.flatnonzero(4 * sizes >= sizes.mean())
-        best = [
-            self._promise(vectors[tile])[:, roomy].argmax(axis=1)
-            for tile in tiles(len(vectors), len(sizes))
-        ]
-        return pa.array(self.outline["block"][roomy[np.concatenate(best)]])
+        """For each query, the first best-fitting block of its most promising cell.
+
+        Small blocks are passed over, since they may not fill a list.
+        """
+        outline = self.outline
+        roomy = 4 * outline["size"] >= outline["size"].mean()
+        homes = []
+        for tile in tiles(len(vectors), len(roomy)):
+            promise = np.where(roomy, self._promise(vectors[tile]), -np.inf)
+            cells = outline["cell"][promise.argmax(axis=1)]
+            angles = _angles(unit_length(vectors[tile]), self.pivots[cells])
+            fit = (np.pi - self._angles_to_rings(angles[:, None])) * outline["max_length"]
+            in_cell = roomy & (outline["cell"] == cells[:, None])
+            homes.append(outline["block"][np.where(in_cell, fit, -1).argmax(axis=1)])
+        return pa.array(np.concatenate(homes))
 
     def rival_blocks(self, vectors: np.ndarray, floors: np.ndarray, last_ids: pa.Array) -> pa.Array:
         """Per query, the blocks that could displace its last entry, the most promising first.
@@ -78,32 +102,59 @@ class BlockRouter:
         return as_lists(np.concatenate(blocks), np.concatenate(counts))
 
     def _promise(self, vectors: np.ndarray) -> np.ndarray:
-        """The score of a typical item of each block."""
-        return (vectors @ self.pivots.T)[:, self.outline["cell"]] * self.outline["mean_length"]
+        """A guess at each block's best scores, from its items' spread around the pivot."""
+        cosines, spread = self._pivot_cosines(vectors), self.outline["mean_angle"]
+        sideways = min(0.5, OPTIMISM / math.sqrt(vectors.shape[1])) * np.sin(spread)
+        guess = cosines * np.cos(spread) + np.sqrt(1 - cosines**2) * sideways
+        return guess * self.outline["mean_length"]
 
     def _ceilings(self, vectors: np.ndarray) -> np.ndarray:
         """A score that no item of each block exceeds.
 
-        The angle to an item is at least the angle to the block's ring around its pivot, and at
-        least the angle to the plane that parts the query's own cell from the block's.
+        The angle to an item is at least the angle to the border of its cell, and at least the angle
+        to its block's ring around the pivot.
         """
-        outline = self.outline
-        cosines = np.clip(unit_length(vectors) @ self.pivots.T, -1, 1)
-        own_pivots = self.pivots[cosines.argmax(axis=1)]
-        pivot_gaps = np.sqrt(np.maximum(2 - 2 * own_pivots @ self.pivots.T, 0)) + ANGLE_MARGIN
-        leads = cosines.max(axis=1, keepdims=True) - cosines
-        to_border = np.arcsin(np.minimum(leads / pivot_gaps, 1))[:, outline["cell"]]
-        to_pivot = np.arccos(cosines)[:, outline["cell"]]
-        to_ring = np.maximum(to_pivot - outline["max_angle"], outline["min_angle"] - to_pivot)
-        best = np.cos(np.maximum(np.maximum(to_border, to_ring) - ANGLE_MARGIN, 0))
+        outline, directions = self.outline, unit_length(vectors)
+        to_cell = np.hstack([_angles_to_cells(directions, pivots) for pivots in self.bands])
+        to_ring = self._angles_to_rings(np.arccos(self._pivot_cosines(vectors)))
+        best = np.cos(np.maximum(to_cell[:, outline["cell"]] - ANGLE_MARGIN, to_ring))
         longest = outline["max_length"] * (1 + LENGTH_MARGIN)
         item_lengths = np.where(best > 0, longest, outline["min_length"])
         return best * item_lengths * _lengths(vectors, self.cosine)[:, None]
 
+    def _angles_to_rings(self, to_pivot: np.ndarray) -> np.ndarray:
+        nearest = np.clip(to_pivot, self.outline["min_angle"], self.outline["max_angle"])
+        return np.maximum(np.abs(to_pivot - nearest) - ANGLE_MARGIN, 0)
+
+    def _pivot_cosines(self, vectors: np.ndarray) -> np.ndarray:
+        return np.clip(unit_length(vectors) @ self.pivots.T, -1, 1)[:, self.outline["cell"]]
+
+
+def _spherical_k_means(directions: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    for _ in range(PIVOT_PASSES):
+        sums = np.zeros_like(pivots)
+        np.add.at(sums, _nearest_pivots(directions, pivots), directions)
+        pivots = np.where(sums.any(axis=1, keepdims=True), unit_length(sums), pivots)
+    return pivots
+
 
 def _nearest_pivots(directions: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    parts = tiles(len(directions), len(pivots))
-    return np.concatenate([(directions[tile] @ pivots.T).argmax(axis=1) for tile in parts])
+    nearest = np.empty(len(directions), np.int64)
+    for tile in tiles(len(directions), len(pivots)):
+        nearest[tile] = (directions[tile] @ pivots.T).argmax(axis=1)
+    return nearest
+
+
+def _angles_to_cells(directions: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The angle to the plane that parts each direction's own cell from every other of the band."""
+    cosines = directions @ pivots.T
+    own_pivots = pivots[cosines.argmax(axis=1)]
+    gaps = np.sqrt(np.maximum(2 - 2 * own_pivots @ pivots.T, 0)) + ANGLE_MARGIN
+    return np.arcsin(np.minimum((cosines.max(axis=1, keepdims=True) - cosines) / gaps, 1))
+
+
+def _angles(directions: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip((directions * pivots).sum(axis=1), -1, 1))
 
 
 def _lengths(vectors: np.ndarray, cosine: bool) -> np.ndarray:

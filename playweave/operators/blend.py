@@ -119,7 +119,7 @@ def with_comparable_scores(candidates: DataFrame, key: str) -> DataFrame:
 
 
 def blended_score(sources: Sequence[str], agreeing: tuple[str, str] | None = None) -> Column:
-    """The weighted sum of the sources' scores, plus a bonus if both ``agreeing`` sources have one."""
+    """The weighted sum of the sources' scores, plus a bonus where both ``agreeing`` have one."""
     score = sum(F.col(f"{name}_weight") * F.zeroifnull(f"{name}_score") for name in sources)
     if agreeing:
         first, second = (F.isnotnull(f"{name}_score") for name in agreeing)

@@ -123,7 +123,7 @@ class ContentModel(Storable):
         return per_era.withColumn("total_weight", faded).groupBy("user_id").agg(*merged)
 
     def recommend(self, cells: DataFrame, n: int, users: DataFrame | None = None) -> DataFrame:
-        """The ``n`` unheard items closest to the taste of each user in ``cells``, or of ``users``."""
+        """The ``n`` unheard items closest to the taste of every user, or just of ``users``."""
         if users is None:
             return self.catalog.top_matches(self.profiles(cells), "user_id", n, exclude=cells)
         heard = of_users(cells, users)

@@ -50,7 +50,7 @@ class DashboardModel(Storable):
         training: DataFrame | None = None,
         settings: FactorSettings = SONG_SETTINGS,
     ) -> Self:
-        """Fit all parts. The factors learn from the ``training`` cells alone, if those are given."""
+        """Fit all parts. The factors learn from the ``training`` cells alone, if given."""
         parts = concurrently(
             cells.sparkSession,
             lambda: FactorModel.fit(cells if training is None else training, settings),
@@ -119,5 +119,5 @@ def like_recent_songs(
 def similar_within_genre(
     content: ContentModel, n: int, floor: float = SIMILARITY_FLOOR, only: DataFrame | None = None
 ) -> DataFrame:
-    """Each song's ``n`` closest songs of its own genre, as far as their cosine reaches ``floor``."""
+    """Each song's ``n`` closest songs of its own genre whose cosine reaches ``floor``."""
     return open_catalog(content.vectors, cosine=True, group="genre").neighbours(n, floor, only)

@@ -1,18 +1,19 @@
 """Measuring how varied a list sounds, and reranking it to sound more so."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playweave.functions.numbers import ratio, round_score
 from playweave.functions.vectors import dot
+from playweave.kernels.arrays import as_numpy
 from playweave.kernels.diversity import pick_varied
 from playweave.operators.content import ContentModel
 from playweave.operators.joins import lookup
 from playweave.session import compute_partitions
 
-# The shares of relevance and of diversity in a pick.
-MMR_WEIGHTS = (0.7, 0.3)
+# The share of diversity in a pick; the rest goes to relevance.
+DIVERSITY_SHARE = 0.3
 
 
 def rerank_for_diversity(
@@ -20,13 +21,13 @@ def rerank_for_diversity(
     content: ContentModel,
     n: int,
     key: str = "user_id",
-    weights: tuple[float, float] = MMR_WEIGHTS,
+    share: float | Column = DIVERSITY_SHARE,
 ) -> DataFrame:
-    """Pick ``n`` of each list's candidates by maximal marginal relevance (Carbonell and Goldstein).
+    """Pick ``n`` of each list by maximal marginal relevance (Carbonell and Goldstein, 1998).
 
-    Each pick weighs the candidate's ``score`` against its largest cosine to the earlier picks.
-    Lists must already be cut to a bounded length. Returns the picked rows with a new ``rank`` and
-    their ``mmr_score``.
+    Each pick weighs the candidate's ``score`` against its largest cosine to the earlier picks,
+    whose ``share`` may differ between lists. Lists must already be cut to a bounded length. Returns
+    the picked rows with a new ``rank`` and their ``mmr_score``.
     """
     details = [name for name in candidates.columns if name not in (key, "rank", "item_id")]
     zeros = F.array_repeat(F.lit(0.0), len(content.features))
@@ -35,19 +36,22 @@ def rerank_for_diversity(
         lookup(candidates, content.vectors.select("item_id", "vector"), "item_id", costly=True)
         .repartition(compute_partitions(candidates.sparkSession), key)
         .groupBy(key)
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .agg(
+            F.sort_array(F.collect_list(entry)).alias("entries"),
+            F.max(F.lit(share)).alias("share"),
+        )
     )
 
     @F.arrow_udf("array<struct<place: int, mmr_score: double>>")
-    def pick(relevances: pa.Array, vectors: pa.Array) -> pa.Array:
-        return pick_varied(relevances, vectors, n, weights)
+    def pick(relevances: pa.Array, vectors: pa.Array, shares: pa.Array) -> pa.Array:
+        return pick_varied(relevances, vectors, as_numpy(shares), n)
 
     def with_entry(made):
         chosen = F.col("entries")[made["place"]].dropFields("vector")
         return chosen.withField("mmr_score", made["mmr_score"])
 
     return (
-        packed.withColumn("picks", pick("entries.score", "entries.vector"))
+        packed.withColumn("picks", pick("entries.score", "entries.vector", "share"))
         .select(key, F.posexplode(F.transform("picks", with_entry)).alias("turn", "entry"))
         .select(key, (F.col("turn") + 1).alias("rank"), "entry.*")
     )

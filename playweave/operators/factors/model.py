@@ -27,13 +27,15 @@ class FactorModel(Storable):
     """Learned vectors whose dot product says how much a user will like an item.
 
     ``users`` and ``items`` hold each id with its matrix position ``idx``, its number of ``pairs``
-    and ``positive_pairs``, and its ``vector``. ``pairs`` holds the training confidences.
+    and ``positive_pairs``, and its ``vector``. ``pairs`` holds the training confidences. With a
+    ``recall``, which is not saved, its lists are approximate; see :func:`open_catalog`.
     """
 
     settings: FactorSettings
     users: DataFrame
     items: DataFrame
     pairs: DataFrame
+    recall: float | None = None
 
     @classmethod
     def fit(cls, cells: DataFrame, settings: FactorSettings = TRACK_SETTINGS) -> Self:
@@ -78,7 +80,7 @@ class FactorModel(Storable):
     @cached_property
     def catalog(self) -> VectorCatalog:
         """The items, prepared once for search by dot product."""
-        return open_catalog(self.items, cosine=False)
+        return open_catalog(self.items, cosine=False, recall=self.recall)
 
     def recommend(
         self, n: int, users: DataFrame | None = None, heard: DataFrame | None = None
@@ -101,7 +103,7 @@ class FactorModel(Storable):
 
     def similar_items(self, n: int, only: DataFrame | None = None) -> DataFrame:
         """Each item's ``n`` neighbours by the cosine of their vectors."""
-        return open_catalog(self.items, cosine=True).neighbours(n, only=only)
+        return open_catalog(self.items, cosine=True, recall=self.recall).neighbours(n, only=only)
 
     def score(self, pairs: DataFrame, name: str = "score") -> DataFrame:
         """Add the model's score to pairs; it is null where either id is untrained."""
@@ -134,8 +136,7 @@ class FactorModel(Storable):
 
 
 def recommend_from_factors(
-    users: DataFrame, items: DataFrame, heard: DataFrame, n: int, recall: float | None = None
+    users: DataFrame, items: DataFrame, heard: DataFrame, n: int
 ) -> DataFrame:
-    """Each user's ``n`` best unheard items under any two tables of ids and equally wide vectors."""
-    catalog = open_catalog(items, cosine=False, recall=recall)
-    return catalog.top_matches(users, "user_id", n, exclude=heard)
+    """Each user's ``n`` best unheard items under any two tables of equally wide vectors."""
+    return open_catalog(items, cosine=False).top_matches(users, "user_id", n, exclude=heard)

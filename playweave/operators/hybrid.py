@@ -16,9 +16,10 @@ from playweave.operators.blend import (
     with_comparable_scores,
 )
 from playweave.operators.content import ContentModel
+from playweave.operators.diversity import rerank_for_diversity
 from playweave.operators.factors import TRACK_SETTINGS, FactorModel, FactorSettings
 from playweave.operators.joins import stack
-from playweave.operators.plays import of_users, user_totals
+from playweave.operators.plays import PAIR, of_users, user_totals
 from playweave.operators.popularity import catalog_plays, offer_chart
 from playweave.operators.ranking import highest, top_overall, top_per_group
 from playweave.session import concurrently
@@ -88,9 +89,13 @@ class HybridModel(Storable):
     def recommend(self, cells: DataFrame, n: int, audience: DataFrame | None = None) -> DataFrame:
         """Each user's ``n`` best unheard items, with the scores, tier and weights behind them."""
         audience = self.audience(cells) if audience is None else audience
-        candidates = self.candidates(cells, audience, n).join(audience, "user_id")
-        scored = candidates.withColumn("score", hybrid_score())
-        return top_per_group(scored, ["user_id"], highest("score"), n)
+        return top_per_group(self._scored(cells, audience, n), ["user_id"], highest("score"), n)
+
+    def recommend_varied(self, cells: DataFrame, n: int) -> DataFrame:
+        """Like :meth:`recommend`, but picking candidates by the tier's diversity weight."""
+        scored = self._scored(cells, self.audience(cells), n)
+        scored = scored.select(*PAIR, "tier", "score", "diversity_weight")
+        return rerank_for_diversity(scored, self.content, n, share=F.col("diversity_weight"))
 
     def recommend_or_fall_back(
         self, cells: DataFrame, audience: DataFrame, chart: DataFrame, n: int
@@ -113,6 +118,10 @@ class HybridModel(Storable):
             for source, lists in sources.items()
         )
 
+    def _scored(self, cells: DataFrame, audience: DataFrame, n: int) -> DataFrame:
+        candidates = self.candidates(cells, audience, n).join(audience, "user_id")
+        return candidates.withColumn("score", hybrid_score())
+
 
 def weighing(audience: DataFrame, source: str) -> DataFrame:
     """The users who give a source any weight."""

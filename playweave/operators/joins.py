@@ -66,7 +66,7 @@ def _is_small(rows: DataFrame) -> bool:
 
 
 def _hot_keys(hashes: DataFrame) -> DataFrame:
-    """The heaviest keys with the lanes each needs. Any other key has under 1 / 10,000 of the rows."""
+    """The keys that need several lanes. Any beyond the limit has under 0.01% of the rows."""
     rows_per_lane = ROWS_PER_KEY.of(hashes.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_PER_LANE / rows_per_lane)
     lanes = F.ceil(F.count("*") / (fraction * rows_per_lane)).alias("_lanes")

@@ -27,7 +27,8 @@ def slow_calls(calls: DataFrame) -> DataFrame:
 
 def cache_counters(log: DataFrame) -> DataFrame:
     """One row of cache hits and misses with their rates, which are 0 if no cache was asked."""
-    hot, warm, miss = (F.count_if(F.col("cache_outcome") == kind) for kind in ("hot", "warm", "miss"))
+    outcome = F.col("cache_outcome")
+    hot, warm, miss = (F.count_if(outcome == kind) for kind in ("hot", "warm", "miss"))
     total = hot + warm + miss
     return log.agg(
         total.alias("total_requests"),
@@ -118,4 +119,5 @@ def _is_slow() -> Column:
 
 
 def _named_percentiles(values: Column) -> list[Column]:
-    return [values[place].alias(f"p{percent}_ms") for place, percent in enumerate(LATENCY_TARGETS_MS)]
+    names = [f"p{percent}_ms" for percent in LATENCY_TARGETS_MS]
+    return [values[place].alias(name) for place, name in enumerate(names)]

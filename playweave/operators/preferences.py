@@ -39,7 +39,7 @@ def sample_matching_songs(listeners: DataFrame, songs: DataFrame, n: int, seed:
     """
     members = number_rows(_pool_members(songs), [*POOL, "item_id"], "position")
     pools = members.groupBy(POOL).agg(F.min("position").alias("start"), F.count("*").alias("size"))
-    total_size = F.aggregate("pools.size", F.lit(0).cast("bigint"), lambda so_far, one: so_far + one)
+    total_size = F.aggregate("pools.size", F.lit(0).cast("bigint"), lambda total, one: total + one)
 
     @F.arrow_udf("array<bigint>")
     def draw(seeds: pa.Array, starts: pa.Array, sizes: pa.Array) -> pa.Array:
@@ -69,7 +69,7 @@ def _pool_members(songs: DataFrame) -> DataFrame:
 
 
 def _chosen_pools(listeners: DataFrame, pools: DataFrame) -> DataFrame:
-    """Each listener's rows of ``pools`` as an array: those they asked for, else the whole catalog."""
+    """Each listener's rows of ``pools`` as an array: those asked for, else the whole catalog."""
     stated = F.col("energy_preference")
     wishes = listeners.select(
         "user_id",

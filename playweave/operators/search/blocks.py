@@ -3,14 +3,13 @@
 import math
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playweave.functions.numbers import seeded_uniform
 from playweave.kernels.arrays import as_matrix
-from playweave.kernels.routing import choose_pivots, place_items
+from playweave.kernels.routing import Bands, choose_bands, place_items
 from playweave.operators.search.catalog import CatalogSize
 from playweave.sources.scratch import materialize
 
@@ -28,12 +27,12 @@ SMALLEST_IDS = 2048
 class Blocks:
     """Items with their ``block``, and what a router needs to know of the blocks.
 
-    ``outlines`` has one row per block: at most 1.25 times ``MAX_CELLS`` plus two per partition,
-    however many items there are.
+    ``outlines`` has one row per block: about 1.25 times ``MAX_CELLS`` plus two per partition at
+    most, however many items there are.
     """
 
     items: DataFrame
-    pivots: np.ndarray
+    bands: Bands
     outlines: pa.Table
 
 
@@ -45,8 +44,8 @@ def build_blocks(items: DataFrame, cosine: bool, size: CatalogSize, cell_items:
     """
     cells = min(MAX_CELLS, math.ceil(size.items / cell_items))
     block_items = MEAN_CELLS_PER_BLOCK * math.ceil(size.items / cells)
-    pivots = _sample_pivots(items, size, cells)
-    shared = items.sparkSession.sparkContext.broadcast(pivots)
+    bands = _sample_bands(items, cosine, size, cells)
+    shared = items.sparkSession.sparkContext.broadcast(bands)
 
     @F.arrow_udf("cell bigint, angle double, length double")
     def place(vectors: pa.Array) -> pa.Array:
@@ -58,12 +57,13 @@ def build_blocks(items: DataFrame, cosine: bool, size: CatalogSize, cell_items:
     blocked = materialize(
         placed.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn("block", run * MAX_CELLS + F.col("cell"))
+        .withColumn("block", run * sum(map(len, bands.values())) + F.col("cell"))
     )
     outlines = blocked.groupBy("block", "cell").agg(
         F.count("*").alias("size"),
         F.min("item_id").alias("first_id"),
         F.min("angle").alias("min_angle"),
+        F.avg("angle").alias("mean_angle"),
         F.max("angle").alias("max_angle"),
         F.min("length").alias("min_length"),
         F.avg("length").alias("mean_length"),
@@ -73,12 +73,12 @@ def build_blocks(items: DataFrame, cosine: bool, size: CatalogSize, cell_items:
     members = blocked.select(*items.columns, "block")
     smallest = materialize(members.orderBy("item_id").limit(min(SMALLEST_IDS, block_items)))
     smallest = smallest.withColumn("block", F.lit(SMALLEST_IDS_BLOCK))
-    return Blocks(members.unionByName(smallest), pivots, outlines.toArrow().sort_by("block"))
+    return Blocks(members.unionByName(smallest), bands, outlines.toArrow().sort_by("block"))
 
 
-def _sample_pivots(items: DataFrame, size: CatalogSize, cells: int) -> np.ndarray:
+def _sample_bands(items: DataFrame, cosine: bool, size: CatalogSize, cells: int) -> Bands:
     """Pivots from a sample of bounded size. They decide how fast a search is, not what it finds."""
     wanted = SAMPLED_ITEMS_PER_CELL * cells
     drawn = items.where(seeded_uniform(PIVOT_SEED, "item_id") < wanted / size.items)
     vectors = drawn.select("vector").limit(2 * wanted).toArrow()["vector"]
-    return choose_pivots(as_matrix(vectors).reshape(-1, size.width), cells, PIVOT_SEED)
+    return choose_bands(as_matrix(vectors).reshape(-1, size.width), cells, cosine, PIVOT_SEED)

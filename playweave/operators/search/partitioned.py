@@ -41,7 +41,7 @@ class PartitionedCatalog(VectorCatalog):
             cell_items = max(cell_items, WIDE_CELL_ITEMS)
         self.blocks = build_blocks(items, cosine, size, cell_items)
         self._routes = self.spark.sparkContext.broadcast(
-            (self.blocks.pivots, self.blocks.outlines, cosine)
+            (self.blocks.bands, self.blocks.outlines, cosine)
         )
 
     def _search(self, queries: DataFrame, n: int, exclude: DataFrame | None) -> DataFrame:
@@ -73,7 +73,8 @@ class PartitionedCatalog(VectorCatalog):
 
         is_zero = (F.array_min("vector") == 0) & (F.array_max("vector") == 0)
         home = F.when(is_zero, SMALLEST_IDS_BLOCK).otherwise(home_block("vector"))
-        return queries.withColumn("block", home)
+        spread = queries.repartition(compute_partitions(self.spark), "query_id")
+        return spread.withColumn("block", home)
 
     def _with_rival_blocks(self, queries: DataFrame, found: DataFrame) -> DataFrame:
         """The queries that have further blocks to visit, with those blocks and a raised floor."""
@@ -142,7 +143,7 @@ class PartitionedCatalog(VectorCatalog):
         excluded: DataFrame | None,
         n: int,
     ) -> int:
-        """How many rival blocks hold the wanted share of the exact entries of some trial queries."""
+        """How many rival blocks hold the wanted share of some trial queries' exact entries."""
         trial = queries.select("query_id").orderBy(F.xxhash64("query_id"))
         trial = F.broadcast(trial.limit(CALIBRATION_QUERIES))
         visits = unsettled.join(trial, "query_id", "left_semi").drop("block")

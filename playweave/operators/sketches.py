@@ -30,7 +30,8 @@ def estimated_matrix_sizes(history: DataFrame) -> DataFrame:
     )
     periods = F.array_compact(F.array(F.date_format("month", "yyyy-MM"), F.lit(WHOLE_PERIOD)))
     estimates = [
-        F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name) for name in counted
+        F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name)
+        for name in counted
     ]
     return with_density(
         monthly.withColumn("period", F.explode(periods))

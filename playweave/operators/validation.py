@@ -38,7 +38,8 @@ def broken_rules(
         return offenders.select(F.col(spec.key).alias("row_id"), rule.alias("rule"))
 
     too_long = [
-        F.when(F.length(name) > limit, f"{name}_too_long") for name, limit in spec.max_lengths.items()
+        F.when(F.length(name) > limit, f"{name}_too_long")
+        for name, limit in spec.max_lengths.items()
     ]
     reports = [report(rows, F.explode(F.array_compact(F.array(*too_long))))] if too_long else []
     for name in spec.unique:

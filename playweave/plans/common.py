@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from playweave.operators.content import ContentModel
+from playweave.operators.factors import FactorModel
 from playweave.operators.hybrid import HybridModel
 from playweave.operators.metrics import Truth
 from playweave.operators.plays import PAIR, listening_cells
@@ -41,6 +42,16 @@ def past_and_future(history: DataFrame) -> tuple[DataFrame, Truth]:
     return tuple(concurrently(history.sparkSession, *steps))
 
 
+def factor_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None, model_dir: str | None
+) -> FactorModel:
+    """The factors saved in ``model_dir``; without one, new factors saved as ``factor_model``."""
+    if model_dir is not None:
+        return FactorModel.load(spark, model_dir)
+    model = FactorModel.fit(training_cells(read_history(spark, data_dir)))
+    return model.save(spark, f"{output_folder(spark, output_dir)}/factor_model")
+
+
 def service_model(
     spark: SparkSession, data_dir: str, cells: DataFrame, output_dir: str, model_dir: str | None
 ) -> HybridModel:

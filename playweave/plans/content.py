@@ -59,8 +59,8 @@ def mmr_rerank(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     cells = played_cells(read_history(spark, data_dir))
     candidates = content.recommend(cells, CANDIDATES_PER_ENTRY * n)
     picks = rerank_for_diversity(candidates.withColumn("original_rank", F.col("rank")), content, n)
-    relevance = F.col("score").alias("relevance")
-    return as_tracks(picks.select("user_id", "rank", "item_id", "original_rank", relevance, "mmr_score"))
+    details = ["original_rank", F.col("score").alias("relevance"), "mmr_score"]
+    return as_tracks(picks.select("user_id", "rank", "item_id", *details))
 
 
 def explain_features(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -75,7 +75,7 @@ def explain_features(spark: SparkSession, data_dir: str, n: int = 20) -> DataFra
 def approx_content_recommend(
     spark: SparkSession, data_dir: str, n: int = 20, recall: float = 0.95
 ) -> DataFrame:
-    """Content lists that hold about ``recall`` of the exact entries, for less work. Scores are true."""
+    """Content lists with true scores and about ``recall`` of the exact entries, for less work."""
     content = track_content(spark, data_dir)
     cells = played_cells(read_history(spark, data_dir))
     catalog = open_catalog(content.vectors, cosine=True, recall=recall)

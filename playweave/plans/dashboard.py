@@ -32,7 +32,7 @@ def three_way_blend(
     model_dir: str | None = None,
     n: int = 10,
 ) -> DataFrame:
-    """Every listener's best unheard songs by factors, sound and popularity, with each one's score."""
+    """Every listener's best unheard songs by factors, sound and popularity, with all scores."""
     candidates = _saved_model(spark, data_dir, output_dir, model_dir).candidates(
         read_items(spark, data_dir, INTERACTIONS),
         CANDIDATES_PER_ENTRY * n,
@@ -50,10 +50,11 @@ def dashboard_recommendations(
     model_dir: str | None = None,
     n: int = 10,
 ) -> DataFrame:
-    """Each listener's blended songs, picked for variety and labelled. Writes ``dashboard_lists``."""
+    """Each listener's blended songs, picked for variety and labelled, as ``dashboard_lists``."""
     folder = output_folder(spark, output_dir)
     model = _saved_model(spark, data_dir, folder, model_dir)
-    candidates = model.candidates(read_items(spark, data_dir, INTERACTIONS), CANDIDATES_PER_ENTRY * n)
+    interactions = read_items(spark, data_dir, INTERACTIONS)
+    candidates = model.candidates(interactions, CANDIDATES_PER_ENTRY * n)
     picks = rerank_for_diversity(candidates.select(*PAIR, "score"), model.content, n)
     labelled = with_labels(picks, read_items(spark, data_dir, SONGS))
     lists = as_songs(labelled.select("user_id", "rank", "item_id", "score", "label"))
@@ -72,6 +73,22 @@ def dashboard_similar_songs(
     """Each song's closest songs of the same genre whose similarity reaches ``floor``, labelled."""
     songs = read_items(spark, data_dir, SONGS)
     neighbours = similar_within_genre(ContentModel.normalized(songs), n, floor)
+    return _labelled_neighbours(neighbours, songs)
+
+
+def als_similar_songs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    n: int = 10,
+) -> DataFrame:
+    """For each played song, the songs that the same listeners play, labelled for display."""
+    neighbours = _saved_model(spark, data_dir, output_dir, model_dir).factors.similar_items(n)
+    return _labelled_neighbours(neighbours, read_items(spark, data_dir, SONGS))
+
+
+def _labelled_neighbours(neighbours: DataFrame, songs: DataFrame) -> DataFrame:
     labelled = with_labels(neighbours, songs, "similar_id")
     similarity = F.col("score").alias("similarity")
     return as_songs(labelled.select("item_id", "rank", "similar_id", similarity, "label"))

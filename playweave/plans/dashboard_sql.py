@@ -13,6 +13,7 @@ from playweave.plans.common_sql import (
     per_feature,
     rank_by,
 )
+from playweave.plans.factors_sql import ALL_NEIGHBOURS_FROM_FACTORS
 from playweave.plans.popularity_sql import POPULAR_SONGS
 from playweave.sources.schemas import SONG_FEATURES
 
@@ -40,6 +41,14 @@ WITH {SONG_VECTORS}, {SONG_LABELS}, ranked AS (
 SELECT ranked.*, label FROM ranked JOIN song_labels l ON l.song_id = similar_song_id
 """
 
+SIMILAR_SONGS_FROM_FACTORS = f"""
+WITH {SONG_LABELS}
+SELECT item_id AS song_id, rank, similar_id AS similar_song_id, score AS similarity,
+    coalesce(label, similar_id) AS label
+FROM ({ALL_NEIGHBOURS_FROM_FACTORS}) LEFT JOIN song_labels l ON l.song_id = similar_id
+WHERE rank <= 10
+"""
+
 BLEND_CANDIDATES_FROM_FACTORS = f"""
 WITH {FACTOR_SCORES}, audience AS (
     SELECT user_id, count(song_id) AS history_rows,

@@ -63,6 +63,7 @@ def liked_track_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The taste that each request's liked tracks describe, for callers without stored history."""
     content = track_content(spark, data_dir)
     requests = with_liked_tracks(read_table(spark, data_dir, RECOMMEND_REQUESTS))
-    sizes = requests.select("request_id", F.size("liked_track_ids").cast("bigint").alias("liked_count"))
+    liked_count = F.size("liked_track_ids").cast("bigint").alias("liked_count")
+    sizes = requests.select("request_id", liked_count)
     profiles = content.profiles(liked_cells(requests), "request_id").join(sizes, "request_id")
     return as_tracks(profiles.select(*sizes.columns, "known_items", *elements(content.features)))

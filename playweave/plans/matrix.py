@@ -84,7 +84,7 @@ def approx_matrix_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_split(
     spark: SparkSession, data_dir: str, test_percent: int = TEST_PERCENT, seed: int = SEED
 ) -> DataFrame:
-    """Split listener-song pairs into training and test data by chance, the same way on every run."""
+    """Split listener-song pairs into training and test data by chance, alike on every run."""
     cells = song_cells(read_items(spark, data_dir, INTERACTIONS)).select(*PAIR, "total_plays")
     return as_songs(split_at_random(cells, test_percent, seed))
 

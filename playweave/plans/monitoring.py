@@ -22,7 +22,7 @@ from playweave.sources.tables import VersionedFolder
 def export_service_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The cache's hit counters and rates. Also writes them as ``metrics.txt`` in ``metrics_page``."""
+    """The cache's hit counters and rates, also written as ``metrics.txt`` in ``metrics_page``."""
     counters = materialize(cache_counters(read_table(spark, data_dir, REQUEST_LOG)))
     page = VersionedFolder(spark, f"{output_folder(spark, output_dir)}/metrics_page")
     with page.commit() as folder:

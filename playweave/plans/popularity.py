@@ -55,7 +55,7 @@ def daily_popularity_refresh(
 ) -> DataFrame:
     """The most played tracks as they stood at the end of each day, as kept in ``daily_charts``.
 
-    With a ``play_date``, only that day's list is rebuilt and the other stored days stay as they are.
+    With a ``play_date``, only that day's list is rebuilt and the other stored days are left alone.
     """
     history = read_history(spark, data_dir)
     if play_date is None:

@@ -3,11 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playweave.operators.serving import OK, answer_requests, readable_reasons
-from playweave.plans.common import publish, read_history, service_model, training_cells
-from playweave.sources.inputs import read_table
-from playweave.sources.schemas import RECOMMEND_REQUESTS
-from playweave.sources.scratch import output_folder
+from playweave.operators.history import with_titles
+from playweave.operators.serving import (
+    OK,
+    answer_requests,
+    answer_similar_calls,
+    readable_reasons,
+    similar_track_calls,
+)
+from playweave.plans.common import (
+    as_tracks,
+    factor_model,
+    publish,
+    read_history,
+    service_model,
+    track_content,
+    training_cells,
+)
+from playweave.sources.inputs import read_items, read_table
+from playweave.sources.schemas import RECOMMEND_REQUESTS, REQUEST_LOG, TRACKS
+from playweave.sources.scratch import materialize, output_folder
 from playweave.sources.tables import Table
 
 
@@ -20,9 +35,9 @@ def serve_recommend_requests(
 ) -> DataFrame:
     """Answer every request with its own model, length and liked tracks, or with an error code.
 
-    Returns a row per list entry, and one of rank 0 for an error or an empty list. Requests come from
-    ``request_dir`` if given, and models from ``model_dir`` or a new training. Writes one JSON line
-    per request to ``responses``, and ``rejected_requests`` with their reasons.
+    Returns a row per list entry, and one of rank 0 for an error or an empty list. Requests come
+    from ``request_dir`` if given, and models from ``model_dir`` or a new training. Writes one JSON
+    line per request to ``responses``, and ``rejected_requests`` with their reasons.
     """
     folder = output_folder(spark, output_dir)
     requests = read_table(spark, request_dir or data_dir, RECOMMEND_REQUESTS)
@@ -31,7 +46,8 @@ def serve_recommend_requests(
     responses = Table(spark, f"{folder}/responses", file_format="json").replace(
         answer_requests(model, requests, cells)
     )
-    refusals = responses.where(F.col("status_code") != OK).select("request_id", "status_code", "error")
+    outcomes = responses.select("request_id", "status_code", "error")
+    refusals = outcomes.where(F.col("status_code") != OK)
     publish(requests.join(refusals, "request_id"), folder, "rejected_requests")
 
     entries = F.posexplode_outer("recommendations").alias("place", "entry")
@@ -40,6 +56,30 @@ def serve_recommend_requests(
     return listed.select("request_id", rank, "status_code", "entry.*")
 
 
+def serve_similar_requests(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    n: int = 20,
+    model_type: str = "als",
+) -> DataFrame:
+    """Answer every logged call for similar tracks, by the 'als' or the 'content' model.
+
+    Each track is searched once, however often it was asked for, and neighbours that have left the
+    catalog are dropped. The factors come from ``model_dir``, or are saved as ``factor_model``.
+    """
+    if model_type not in ("als", "content"):
+        raise ValueError(f"model_type must be 'als' or 'content', not {model_type!r}")
+    calls = materialize(similar_track_calls(read_table(spark, data_dir, REQUEST_LOG)))
+    if model_type == "als":
+        neighbours = factor_model(spark, data_dir, output_dir, model_dir).similar_items(n, calls)
+    else:
+        neighbours = track_content(spark, data_dir).catalog.neighbours(n, only=calls)
+    catalogued = with_titles(neighbours, read_items(spark, data_dir, TRACKS), "similar_id")
+    return as_tracks(answer_similar_calls(calls, catalogued))
+
+
 def explain_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable reasons for the answers to requests that ask for an explanation."""
     return readable_reasons(read_table(spark, data_dir, RECOMMEND_REQUESTS))

@@ -10,6 +10,7 @@ from playweave.plans.common_sql import (
     USER_TIERS,
     rank_by,
 )
+from playweave.plans.factors_sql import SIMILAR_TRACKS_FROM_FACTORS
 
 EXPLAIN_REASONS = """
 SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY model)::INT AS reason_no,
@@ -22,6 +23,19 @@ FROM (
     FROM recommend_requests WHERE with_explanation AND len(liked_track_ids) > 0)
 """
 
+SIMILAR_ANSWERS_FROM_FACTORS = f"""
+WITH calls AS (
+    SELECT log_id, CASE WHEN regexp_full_match(url_path, '/track/-?[0-9]+/similar')
+        THEN try_cast(split_part(url_path, '/', 3) AS BIGINT) END AS track_id
+    FROM request_log WHERE regexp_full_match(url_path, '/track/[^/]+/similar')
+)
+SELECT log_id, track_id, CASE WHEN track_id IS NULL THEN 422 ELSE 200 END AS status_code,
+    coalesce(listed, []) AS similar_track_ids
+FROM calls
+LEFT JOIN (SELECT track_id, list(similar_track_id ORDER BY rank) AS listed
+           FROM ({SIMILAR_TRACKS_FROM_FACTORS}) GROUP BY track_id) USING (track_id)
+"""
+
 ANSWERS_FROM_FACTORS = f"""
 WITH {ALL_PLAYS}, {USER_TIERS}, {CONTENT_RANKING}, {LIKED_RANKING}, {ALS_RANKING}, filled AS (
     SELECT request_id, nullif(r.user_id, 0) AS user_id, coalesce(n, 20)::BIGINT AS n,

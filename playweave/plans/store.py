@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from playweave.operators.plays import feedback_plays, user_activity, user_totals
 from playweave.operators.ranking import highest, pack_lists, top_overall
-from playweave.operators.serving import OK, answer_requests, signed_in
+from playweave.operators.serving import OK, answer_requests, signed_in, with_defaults
 from playweave.operators.store import (
     ListStore,
     PlayTotals,
     assign_cache_tiers,
     content_lists_as_of,
     refresh_content_lists,
+    traffic_by_cache_tier,
 )
 from playweave.plans.common import (
     as_tracks,
@@ -90,7 +91,8 @@ def refresh_stale_lists(
     plays = materialize(feedback_plays(events))
     store = ListStore(spark, f"{output_folder(spark, output_dir)}/cached_lists")
     if not store.exists():
-        asked = signed_in(requests).groupBy("user_id").agg(F.max("requested_at").alias("computed_at"))
+        last_request = F.max("requested_at").alias("computed_at")
+        asked = signed_in(requests).groupBy("user_id").agg(last_request)
         store.replace(content_lists_as_of(content, asked, history, plays, n))
 
     times = requests.select("requested_at").union(events.select("received_at"))
@@ -102,7 +104,7 @@ def refresh_stale_lists(
 def merge_feedback_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add newly received plays to the user-track totals in ``play_totals``, each event only once."""
+    """Add newly received plays to the user-track totals in ``play_totals``, each event once."""
     stored = PlayTotals(spark, f"{output_folder(spark, output_dir)}/play_totals")
     stored.start_from(read_history(spark, data_dir))
     stored.merge(read_table(spark, data_dir, FEEDBACK_EVENTS))
@@ -115,6 +117,12 @@ def cache_tier_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_cache_tiers(user_activity(read_history(spark, data_dir), accounts))
 
 
+def cache_tier_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of requests that comes from each planned cache tier: its best possible hit rate."""
+    requests = with_defaults(read_table(spark, data_dir, RECOMMEND_REQUESTS))
+    return traffic_by_cache_tier(cache_tier_plan(spark, data_dir), requests)
+
+
 def _with_list_length(lists: DataFrame) -> DataFrame:
     details = [name for name in lists.columns if name != "track_ids"]
     return lists.select(*details, F.size("track_ids").alias("list_length"), "track_ids")

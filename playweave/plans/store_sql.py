@@ -74,3 +74,11 @@ FROM (SELECT *, row_number() OVER (ORDER BY total_plays DESC, user_id) AS activi
           count(*) OVER () AS everyone
       FROM activity)
 """
+
+CACHE_TIER_TRAFFIC = f"""
+SELECT coalesce(p.cache_tier, 'unplanned') AS cache_tier,
+    count(DISTINCT p.user_id) AS planned_users, count(request_id) AS requests,
+    coalesce(count(request_id) / nullif(sum(count(request_id)) OVER (), 0), 0) AS request_share
+FROM ({CACHE_TIER_PLAN}) p FULL JOIN recommend_requests r ON nullif(r.user_id, 0) = p.user_id
+GROUP BY 1
+"""

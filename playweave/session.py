@@ -32,13 +32,13 @@ class Limit:
 
 BROADCAST_ITEMS = Limit("spark.playweave.search.broadcastItems", 100_000)
 BROADCAST_BYTES = Limit("spark.playweave.search.broadcastBytes", 128 * 2**20)
-QUERIES_PER_TASK = Limit("spark.playweave.search.queriesPerTask", 50_000)
+QUERIES_PER_TASK = Limit("spark.playweave.search.queriesPerTask", 10_000)
 ROWS_PER_KEY = Limit("spark.playweave.join.rowsPerKey", 1_000_000)
 PARTNERS_PER_TASK = Limit("spark.playweave.als.partnersPerTask", 2_000_000)
 
 
 def session_builder(name: str = "playweave") -> SparkSession.Builder:
-    """A session builder with the settings that suit these jobs. None is needed for right results."""
+    """A builder with the settings that suit these jobs. None is needed for right results."""
     return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS)
 
 

@@ -56,8 +56,9 @@ def import_tracks(track_records: DataFrame, genre_records: DataFrame) -> DataFra
     typed |= {name: _number(name) for name in AUDIO_FEATURES}
     parsed = materialize(fields.withColumns(typed))
 
-    latest = parsed.where(F.isnull("fault")).groupBy("track_id").agg(F.max("record_id").alias("record_id"))
-    marked = parsed.join(latest.select("record_id", F.lit("ok").alias("verdict")), "record_id", "left")
+    last_good = F.max("record_id").alias("record_id")
+    latest = parsed.where(F.isnull("fault")).groupBy("track_id").agg(last_good)
+    marked = parsed.join(latest.selectExpr("record_id", "'ok' AS verdict"), "record_id", "left")
     titled = lookup(marked, _genre_titles(genre_records), "genre_id")
     is_ok = F.isnotnull("verdict")
     return titled.select(
@@ -75,7 +76,7 @@ def _genre_titles(genre_records: DataFrame) -> DataFrame:
 
 
 def _split(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Each record's fields as text, exactly as written, and whether their number is ``complete``."""
+    """Each record's fields as text, exactly as written, and whether they are ``complete``."""
     raw = F.regexp_extract_all(F.concat("csv_text", F.lit(",")), F.lit(FIELD_AND_COMMA))
     return records.withColumn("fields", raw).select(
         *records.columns,

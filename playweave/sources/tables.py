@@ -23,7 +23,7 @@ JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 @dataclass(frozen=True, order=True)
 class Commit:
-    """One finished write. It takes the place of the earlier commits numbered ``since`` or higher."""
+    """One finished write. It replaces the earlier commits numbered ``since`` or higher."""
 
     number: int
     since: int
@@ -123,7 +123,7 @@ class Table(VersionedFolder):
         return self._current(commits)
 
     def compact(self) -> None:
-        """Once many additions have piled up, rewrite them as one. The first commit is left alone."""
+        """Once many additions have piled up, rewrite them as one, leaving the first commit be."""
         additions = self.live_commits()[1:]
         if len(additions) >= MAX_LIVE_COMMITS:
             self._write(self._current(additions), since=additions[0].number)

@@ -15,6 +15,8 @@ from playweave.sources.scratch import materialize, output_folder
 from playweave.sources.tables import KeyedTable, Table
 from playweave.streaming.runner import run_stream, stream_plays
 
+ARRIVAL_ORDER = ["received_at", "event_id"]
+
 
 def stream_feedback_ingest(
     spark: SparkSession,
@@ -23,11 +25,12 @@ def stream_feedback_ingest(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Record each play once in ``new_history``, or in ``rejected_events`` if an id is null or unknown."""
+    """Record each play once in ``new_history``, or in ``rejected_events`` if an id is unusable."""
     folder = output_folder(spark, output_dir)
-    accepted, rejected = (Table(spark, f"{folder}/{name}") for name in ("new_history", "rejected_events"))
-    users = read_table(spark, data_dir, APP_USERS).select("user_id", F.lit(True).alias("known_user"))
-    tracks = read_items(spark, data_dir, TRACKS).select("item_id", F.lit(True).alias("known_track"))
+    accepted = Table(spark, f"{folder}/new_history")
+    rejected = Table(spark, f"{folder}/rejected_events")
+    users = read_table(spark, data_dir, APP_USERS).selectExpr("user_id", "true AS known_user")
+    tracks = read_items(spark, data_dir, TRACKS).selectExpr("item_id", "true AS known_track")
     status = (
         F.when(F.isnull("user_id"), "no_user")
         .when(F.isnull("item_id"), "no_track")
@@ -35,7 +38,8 @@ def stream_feedback_ingest(
         .when(F.isnull("known_track"), "unknown_track")
         .otherwise("accepted")
     )
-    columns = ["event_id", status.alias("status"), *PAIR, "play_count", "total_listen_time", "played_at"]
+    history_columns = [*PAIR, "play_count", "total_listen_time", "played_at"]
+    columns = ["event_id", status.alias("status"), *history_columns]
 
     def record(plays: DataFrame, label: str) -> None:
         checked = lookup(lookup(plays, users, "user_id"), tracks, "item_id", costly=True)
@@ -127,11 +131,13 @@ def stream_tier_changes(
         plays = counted.where(F.col("history_rows") < thresholds[-1])
         if earliest.exists():
             plays = plays.unionByName(earliest.read_keys(events).drop("rank"))
-        ordered = top_per_group(plays.distinct(), ["user_id"], ["received_at", "event_id"], thresholds[-1])
+        ordered = top_per_group(plays.distinct(), ["user_id"], ARRIVAL_ORDER, thresholds[-1])
         earliest.upsert(ordered.where(reached <= thresholds[-1]), label)
-        lifting = SERVICE_BLEND.assign(earliest.read_commit(label).where(reached.isin(thresholds)), reached)
-        new_tier = F.col("tier").alias("new_tier")
-        changes.upsert(lifting.select("user_id", new_tier, "history_rows", "event_id", "received_at"), label)
+        lifting = earliest.read_commit(label).where(reached.isin(thresholds))
+        found = SERVICE_BLEND.assign(lifting, reached).select(
+            "user_id", F.col("tier").alias("new_tier"), "history_rows", "event_id", "received_at"
+        )
+        changes.upsert(found, label)
 
     plays = as_history_rows(stream_table(spark, data_dir, FEEDBACK_EVENTS, files_per_batch))
     events = plays.dropna(subset=PAIR).select("user_id", "event_id", "received_at")

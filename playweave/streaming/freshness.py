@@ -125,8 +125,10 @@ def _list_validity(requests: DataFrame, plays: DataFrame) -> DataFrame:
 
     def in_both_directions(rows: DataFrame, slots_ahead: int) -> DataFrame:
         slot, offset = F.col("slot"), F.col("offset")
-        parts = F.stack(F.lit(2), F.lit(False), slot, -offset, F.lit(True), slot + slots_ahead, offset)
-        return rows.select("user_id", "request_id", "time", parts.alias("forwards", "slot", "position"))
+        backwards = (F.lit(False), slot, -offset)
+        forwards = (F.lit(True), slot + slots_ahead, offset)
+        parts = F.stack(F.lit(2), *backwards, *forwards).alias("forwards", "slot", "position")
+        return rows.select("user_id", "request_id", "time", parts)
 
     passed = (
         Window.partitionBy(*USER_SLOT, "forwards")
@@ -134,7 +136,10 @@ def _list_validity(requests: DataFrame, plays: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     play_time = F.when(F.isnull("request_id"), F.col("time"))
-    tallies = {"plays": F.count(play_time).over(passed), "first_play": F.min(play_time).over(passed)}
+    tallies = {
+        "plays": F.count(play_time).over(passed),
+        "first_play": F.min(play_time).over(passed),
+    }
     timeline = stack([in_both_directions(requests, 1), in_both_directions(plays, 0)])
     expiry = F.col("time") + seconds(LIST_LIFETIME_SECONDS)
     return (

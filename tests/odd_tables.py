@@ -175,7 +175,7 @@ def _events(pick: random.Random, requests: list[tuple]) -> list[tuple]:
 def _log(pick: random.Random) -> list[tuple]:
     paths = ["/recommend"] * 9 + ["/cold-start", "/feedback", "/Recommend", "/recommend\n", None]
     paths += ["/track/7/similar", "/track/x y/similar", "/track//similar", "/track/1/2/similar"]
-    paths += ["/track/7/similar\n", "/track/900/similar", "/track/12/similar", "/track/99999/similar"]
+    paths += ["/track/7/similar\n", *(f"/track/{track}/similar" for track in (900, 12, 99999))]
     rows = [
         (
             pick.choice([TRAFFIC_START, SKIPPED_HOUR]) + timedelta(seconds=30 * pick.randrange(40)),

@@ -105,8 +105,11 @@ def test_users_unknown_to_old_factors_fall_back(spark, data, output):
 
 def test_dashboard_lists_follow_from_the_saved_factors(spark, data, output):
     blended = dashboard.three_way_blend(spark, data.folder, output)
-    data.register_factors(DashboardModel.load(spark, f"{output}/dashboard_model").factors)
+    saved = f"{output}/dashboard_model"
+    data.register_factors(DashboardModel.load(spark, saved).factors)
     data.assert_matches(blended, dashboard_sql.THREE_WAY_LISTS_FROM_FACTORS)
+    similar = dashboard.als_similar_songs(spark, data.folder, model_dir=saved)
+    data.assert_matches(similar, dashboard_sql.SIMILAR_SONGS_FROM_FACTORS)
 
     candidates = defaultdict(list)
     for user, *entry, vector in data.rows(
@@ -122,17 +125,33 @@ def test_dashboard_lists_follow_from_the_saved_factors(spark, data, output):
         for user, entries in candidates.items()
         for rank, pick in enumerate(pick_one_by_one(entries, 10), 1)
     ]
-    varied = dashboard.dashboard_recommendations(spark, data.folder, output, f"{output}/dashboard_model")
+    varied = dashboard.dashboard_recommendations(spark, data.folder, model_dir=saved)
     assert_same_rows(tuples(varied), expected)
 
 
-def pick_one_by_one(entries: list[tuple], n: int) -> list[tuple]:
+def test_diversified_lists_follow_each_tiers_diversity_weight(spark, data, model_dir):
+    candidates = defaultdict(list)
+    for user, tier, share, *entry, vector in data.rows(
+        f"""WITH {common_sql.ALL_PLAYS}, {hybrid_sql.HYBRID_RANKING}
+        SELECT user_id, tier, diversity_weight, track_id, score, vector
+        FROM blend_ranking LEFT JOIN track_vectors USING (track_id) ORDER BY track_id"""
+    ):
+        candidates[user, tier, share].append((*entry, unit_length(np.array(vector or [0.0] * 6))))
+    expected = [
+        (user, rank, tier, *pick[:2])
+        for (user, tier, share), entries in candidates.items()
+        for rank, pick in enumerate(pick_one_by_one(entries, 20, share), 1)
+    ]
+    varied = hybrid.diversified_hybrid_recommend(spark, data.folder, model_dir=model_dir)
+    assert_same_rows(tuples(varied.drop("mmr_score")), expected)
+
+
+def pick_one_by_one(entries: list[tuple], n: int, share: float = 0.3) -> list[tuple]:
     """Entries are in id order, with their score second and their unit vector last."""
     picks = []
     while entries and len(picks) < n:
-        margins = [
-            0.7 * entry[1] - 0.3 * max((entry[-1] @ pick[-1] for pick in picks), default=0)
-            for entry in entries
-        ]
-        picks.append(entries.pop(round_scores(np.array(margins)).argmax()))
+        scores = np.array([entry[1] for entry in entries])
+        closeness = [max((entry[-1] @ pick[-1] for pick in picks), default=0) for entry in entries]
+        margins = round_scores((1 - share) * scores - share * np.array(closeness))
+        picks.append(entries.pop(margins.argmax()))
     return picks

@@ -21,9 +21,9 @@ from tests.support import Dataset, assert_same_rows, tuples
 
 def long_tailed_history(folder) -> Dataset:
     """The odd history, and far more distinct tracks and pairs than a sketch has room for."""
-    pick = random.Random(5)
+    pick, july = random.Random(5), datetime(2025, 7, 1)
     rows = [
-        (-row, pick.randrange(40_000), int(60_000 * pick.random() ** 4), 2, None, datetime(2025, 7, 1))
+        (-row, pick.randrange(40_000), int(60_000 * pick.random() ** 4), 2, None, july)
         for row in range(120_000)
     ]
     return Dataset.write(folder, listening_history=odd_tables()["listening_history"] + rows)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playweave.operators.factors import TRACK_SETTINGS, FactorModel, FactorSettings
 from playweave.operators.hybrid import HybridModel
-from playweave.plans import factors, factors_sql, matrix_sql
+from playweave.plans import factors, factors_sql, matrix_sql, serving, serving_sql
 from playweave.plans.common import read_history, training_cells
 from tests.support import Dataset, assert_near_exact_lists, configured, tuples
 
@@ -20,7 +20,8 @@ class DenseModel:
         self.settings = settings
         self.users = np.array([users[key] for key in sorted(users)])
         self.items = np.array([items[key] for key in sorted(items)])
-        rows, columns = ({key: at for at, key in enumerate(sorted(side))} for side in (users, items))
+        rows = {key: place for place, key in enumerate(sorted(users))}
+        columns = {key: place for place, key in enumerate(sorted(items))}
         self.confidence = np.zeros((len(users), len(items)))
         for user, item, confidence in pairs:
             self.confidence[rows[user], columns[item]] = confidence
@@ -66,7 +67,8 @@ def test_fit_minimises_the_objective_and_repeats(spark, data, model_dir):
         FROM listening_history GROUP BY user_id UNION ALL
         SELECT 'track', track_id, count(DISTINCT user_id) FROM listening_history GROUP BY 2""",
     )
-    pairs = data.rows(f"SELECT user_id, track_id, confidence FROM ({matrix_sql.INTERACTION_MATRIX})")
+    cells = matrix_sql.INTERACTION_MATRIX
+    pairs = data.rows(f"SELECT user_id, track_id, confidence FROM ({cells})")
     model = DenseModel.of_rows(tuples(fitted), pairs)
     assert model.users.shape[1] == 64
     model.assert_learned()
@@ -76,7 +78,8 @@ def test_fit_minimises_the_objective_and_repeats(spark, data, model_dir):
 
 def test_nonnegative_fit_prefers_played_songs(spark, data):
     pairs = data.rows(
-        "SELECT user_id, song_id, sum(greatest(play_count, 0))::DOUBLE FROM interactions GROUP BY ALL"
+        """SELECT user_id, song_id, sum(greatest(play_count, 0))::DOUBLE
+        FROM interactions GROUP BY ALL"""
     )
     model = DenseModel.of_rows(tuples(factors.als_fit_nonnegative(spark, data.folder)), pairs)
     model.settings = replace(model.settings, nonnegative=True)
@@ -111,8 +114,9 @@ def test_without_any_positive_pair_every_vector_is_zero(spark, tmp_path):
         (factors.als_recommend_unfiltered, factors_sql.UNFILTERED_LISTS_FROM_FACTORS),
         (factors.als_similar_tracks, factors_sql.SIMILAR_TRACKS_FROM_FACTORS),
         (factors.factor_lookup, factors_sql.LOOKUP_FROM_FACTORS),
+        (serving.serve_similar_requests, serving_sql.SIMILAR_ANSWERS_FROM_FACTORS),
     ],
-    ids=["unheard", "unfiltered", "similar", "lookup"],
+    ids=["unheard", "unfiltered", "similar", "lookup", "similar calls"],
 )
 def test_lists_follow_from_the_saved_factors(spark, data, factor_dir, job, statement):
     data.assert_matches(job(spark, data.folder, model_dir=factor_dir), statement)

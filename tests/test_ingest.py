@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import random
+import re
 from datetime import datetime
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from playweave.operators.validation import IntegrityError
 from playweave.plans import ingest, ingest_sql
 from playweave.sources.archive import TRACK_FIELDS
 from playweave.sources.inputs import CSV_OPTIONS, SchemaError, read_table
+from playweave.sources.requests import BODY_KEYS, MODEL_TYPES
 from playweave.sources.schemas import APP_USERS, INTERACTIONS, RECOMMEND_REQUESTS
 from playweave.sources.tables import Table
 from tests.odd_tables import odd_tables
@@ -62,7 +64,9 @@ BODIES = [
 
 
 def with_outcome(number: int, outcome: str | tuple, width: int) -> tuple:
-    return (number, outcome, *[None] * width) if isinstance(outcome, str) else (number, "ok", *outcome)
+    if isinstance(outcome, str):
+        return (number, outcome, *[None] * width)
+    return (number, "ok", *outcome)
 
 
 def test_every_csv_record_is_imported_or_quarantined(spark, tmp_path, output):
@@ -72,14 +76,15 @@ def test_every_csv_record_is_imported_or_quarantined(spark, tmp_path, output):
     for _ in range(2):
         assert_same_rows(tuples(ingest.import_catalog_csv(spark, data.folder, output)), expected)
     catalog = [row[2:] for row in expected if row[1] == "ok"]
-    rejected = [(number, status, texts[number]) for number, status, *_ in expected if status != "ok"]
+    rejected = [(*row[:2], text) for row, text in zip(expected, texts) if row[1] != "ok"]
     assert_same_rows(tuples(Table(spark, f"{output}/catalog").read()), catalog)
     assert_same_rows(tuples(Table(spark, f"{output}/rejected_records").read()), rejected)
 
 
 def test_csv_files_round_trip_awkward_text(spark, tmp_path):
     pick = random.Random(3)
-    titles = ["".join(pick.choices(' ,"\n\\#aé\U0001f3b5', k=pick.randint(1, 6))) for _ in range(200)]
+    alphabet = ' ,"\n\\#aé\U0001f3b5'
+    titles = ["".join(pick.choices(alphabet, k=pick.randint(1, 6))) for _ in range(200)]
     rows = [(number % 150, title, "A", 1, *VALUES) for number, title in enumerate(titles)]
     (tmp_path / "tracks.csv").mkdir()
     for name, part in (("a.csv", rows[:150]), ("b.csv", [*rows[150:], (1, "cut\nshort")])):
@@ -107,9 +112,56 @@ def test_request_bodies_are_typed_or_rejected_with_a_reason(spark, tmp_path, out
     assert_same_rows(tuples(Table(spark, f"{output}/rejected_bodies").read()), rejected)
 
 
+def test_the_sample_archive_agrees_with_the_csv_module(spark, sample):
+    def records(table):
+        rows = sample.rows(f"FROM {table} WHERE csv_text <> '' ORDER BY record_id")
+        return {number: next(csv.reader([text])) for number, text in rows}
+
+    def number(text):
+        return float(text) if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text) else None
+
+    genres = {row[0]: row[1] or None for row in records("genre_csv").values() if len(row) == 2}
+    latest = {
+        int(row[0]): (key, "ok", int(row[0]), *row[1:3], genres.get(row[3]), *map(number, row[4:]))
+        for key, row in records("track_csv").items()
+        if len(row) == 10 and re.fullmatch("[0-9]{1,18}", row[0]) and row[1] and row[2]
+    }
+    imported = ingest.import_catalog_csv(spark, sample.folder)
+    assert_same_rows(tuples(imported.where("status = 'ok'")), list(latest.values()))
+
+
+def test_the_sample_bodies_agree_with_the_json_module(spark, sample):
+    def integer(value):
+        if type(value) not in (int, str) or not re.fullmatch("-?[0-9]{1,18}", str(value)):
+            raise TypeError
+        return int(value)
+
+    def outcome(body):
+        try:
+            fields = {"n": 20, "model_type": "ensemble", "explain": False} | json.loads(body)
+        except (TypeError, ValueError):
+            return "malformed"
+        user, liked, n, model, explain = map(fields.get, BODY_KEYS)
+        if (type(model), type(explain)) != (str, bool) or not isinstance(liked, list | None):
+            return "bad_type"
+        try:
+            user, n = None if user is None else integer(user), integer(n)
+            liked = liked and [integer(track) for track in liked]
+        except TypeError:
+            return "bad_type"
+        if not 1 <= n <= 100:
+            return "bad_n"
+        return (user, liked, n, model, explain) if model in MODEL_TYPES else "bad_model"
+
+    bodies = sample.rows("SELECT body_id, body FROM request_bodies")
+    expected = [with_outcome(number, outcome(body), 5) for number, body in bodies]
+    assert_same_rows(tuples(ingest.parse_request_bodies(spark, sample.folder)), expected)
+
+
 def test_the_trainer_store_holds_its_input_unchanged_and_can_be_read_as_input(spark, data, output):
     ingest.setup_trainer_store(spark, data.folder, output)
-    data.assert_matches(ingest.setup_trainer_store(spark, output, output), ingest_sql.SETUP_TRAINER_STORE)
+    again = ingest.setup_trainer_store(spark, output, output)
+    data.assert_matches(again, ingest_sql.SETUP_TRAINER_STORE)
     for spec in ingest.TRAINER_TABLES:
         data.assert_matches(read_table(spark, output, spec), f"FROM {spec.name}")
     data.assert_matches(Table(spark, f"{output}/interactions_by_song").read(), "FROM interactions")
@@ -130,7 +182,8 @@ def test_validation_fills_defaults_and_quarantines_whole_rows(spark, data, outpu
 
 
 @pytest.mark.parametrize(
-    "row, fault", [((1, "again", None), "a repeated user_id"), ((99, None, None), "a null username")]
+    "row, fault",
+    [((1, "again", None), "a repeated user_id"), ((99, None, None), "a null username")],
 )
 def test_validation_fails_before_writing_if_keys_are_unusable(spark, tmp_path, output, row, fault):
     data = Dataset.write(tmp_path, **odd_tables())

@@ -104,14 +104,19 @@ def test_exact_search_equals_brute_force(spark, layout, cosine, text_ids, width)
 def test_blocks_stay_bounded_and_most_are_never_visited(spark):
     random = np.random.default_rng(2)
     items = awkward_vectors(random, 100_000, 4)
+    catalog = vector_table(spark, "item_id", np.arange(100_000), items)
     with configured(spark, {"spark.playweave.search.broadcastBytes": "1000"}):
-        blocks = open_catalog(vector_table(spark, "item_id", np.arange(100_000), items), True).blocks
+        blocks = open_catalog(catalog, cosine=True).blocks
     assert max(blocks.outlines["size"].to_pylist()) < 6000
 
     queries = items[items.any(axis=1)][:60]
-    last = brute_force(queries, range(100_000), items, True, [20] * 60)[19::20]
-    _, _, last_ids, floors = zip(*last)
-    router = BlockRouter(blocks.pivots, blocks.outlines, cosine=True)
+    router = BlockRouter(blocks.bands, blocks.outlines, cosine=True)
+    members = blocks.items.select("item_id", "block").toPandas()
+    last_entries = []
+    for query, home in zip(queries, router.home_blocks(queries).to_pylist()):
+        ids = members.item_id[members.block == home].tolist()
+        last_entries.append(brute_force(query[None], ids, items[ids], True, [20])[-1])
+    _, _, last_ids, floors = zip(*last_entries)
     rivals = router.rival_blocks(queries, np.array(floors), pa.array(last_ids))
     assert len(rivals.flatten()) < 0.06 * len(queries) * blocks.outlines.num_rows
 

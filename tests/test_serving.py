@@ -26,11 +26,11 @@ def test_every_request_gets_its_answer_or_its_error(spark, data, model_dir, outp
 
     parts = Path(Table(spark, f"{output}/responses").current()).glob("part-*")
     written = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
-    listed = [
-        (one["request_id"], one["status_code"], [entry["track_id"] for entry in one["recommendations"]])
-        for one in written
-    ]
-    expected = data.rows(f"SELECT * EXCLUDE (list_length) FROM ({serving_sql.RESPONSES_FROM_FACTORS})")
+    listed = []
+    for response in written:
+        tracks = [entry["track_id"] for entry in response["recommendations"]]
+        listed.append((response["request_id"], response["status_code"], len(tracks), tracks))
+    expected = data.rows(serving_sql.RESPONSES_FROM_FACTORS)
     assert_same_rows(listed, expected)
     rejected = Table(spark, f"{output}/rejected_requests").read().dropna(subset="error")
     refusals = [row[:2] for row in expected if row[1] != 200]
@@ -41,7 +41,8 @@ def test_warming_again_replaces_the_lists(spark, data, model_dir, output):
     warmed = store.warm_recommendation_store(spark, data.folder, output, model_dir)
     data.assert_matches(warmed, store_sql.WARM_LISTS_FROM_FACTORS)
     fewer = store.warm_recommendation_store(spark, data.folder, output, model_dir, users=7)
-    data.assert_matches(fewer, f"FROM ({store_sql.WARM_LISTS_FROM_FACTORS}) WHERE activity_rank <= 7")
+    leaders = f"FROM ({store_sql.WARM_LISTS_FROM_FACTORS}) WHERE activity_rank <= 7"
+    data.assert_matches(fewer, leaders)
 
 
 def test_the_store_keeps_each_keys_latest_answer(spark, data, model_dir):

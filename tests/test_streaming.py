@@ -1,4 +1,4 @@
-"""Streams reach the batch result whatever the batching, and across stops in the middle of a batch."""
+"""Streams reach the batch result whatever the batching, and across stops within a batch."""
 
 from datetime import datetime, timedelta
 
@@ -41,7 +41,11 @@ def arriving(tmp_path) -> Dataset:
         (feedback.stream_trending_daily, feedback_sql.STREAM_TRENDING_DAILY, "trending"),
         (feedback.stream_tier_changes, feedback_sql.STREAM_TIER_CHANGES, "tier_changes"),
         (freshness.stream_refresh_lists, freshness_sql.STREAM_REFRESH_LISTS, "live_lists"),
-        (freshness.stream_list_invalidation, freshness_sql.STREAM_LIST_INVALIDATION, "list_validity"),
+        (
+            freshness.stream_list_invalidation,
+            freshness_sql.STREAM_LIST_INVALIDATION,
+            "list_validity",
+        ),
         (service.stream_service_metrics, service_sql.STREAM_SERVICE_METRICS, "traffic_windows"),
     ],
     ids=["ingest", "totals", "trending", "tiers", "lists", "invalidation", "metrics"],
@@ -77,7 +81,7 @@ def test_live_service_stores_expires_invalidates_and_retrains(spark, tmp_path, o
         assert len(responses) == data.value("SELECT count(*) FROM recommend_requests")
         return {row.request_id: row for row in responses}
 
-    tracks = [(track, "T", "A", "pop", track / 10, *[track % 3 / 3] * 5, None) for track in range(1, 9)]
+    tracks = [(key, "T", "A", "pop", key / 10, *[key % 3 / 3] * 5, None) for key in range(1, 9)]
     history = [(user, user, user, 1, 0.0, None) for user in (1, 2, 3)]
     data = Dataset.write(tmp_path, tracks=tracks, listening_history=history)
 
@@ -87,7 +91,8 @@ def test_live_service_stores_expires_invalidates_and_retrains(spark, tmp_path, o
 
     top_track = first[2].track_ids[0]
     play = (1, 2, top_track, 200.0, "content", None, MIDNIGHT + timedelta(seconds=20))
-    again = [request(5, 309, 1), request(6, 30, 2), request(7, 310, 3), request(8, 30, 1, liked=[8])]
+    again = [request(5, 309, 1), request(6, 30, 2), request(7, 310, 3)]
+    again.append(request(8, 30, 1, liked=[8]))
     with stopped_before_commit(monkeypatch, "live_responses"):
         run([*again, request(9, 21_590, 1, n=3)], [play, play])
     second = run()
