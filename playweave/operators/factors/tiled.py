@@ -115,4 +115,5 @@ class _Side:
 def _random_start(axis: Axis, settings: FactorSettings) -> DataFrame:
     places = F.sequence(F.lit(1), F.lit(settings.factors))
     vector = F.transform(places, lambda place: seeded_uniform(settings.seed, "idx", place) - 0.5)
-    return axis.ids.where("positive_pairs > 0").select("idx", vector.alias("vector"))
+    trained = axis.ids.where("positive_pairs > 0")
+    return materialize(trained.select("idx", vector.cast("array<float>").alias("vector")))

@@ -55,17 +55,18 @@ def offer_chart(users: DataFrame, chart: DataFrame, heard: DataFrame | None = No
 
     The chart travels as one array, and its fixed length bounds the heard items gathered per user.
     """
-    entries = F.col("chart")
-    packed = chart.agg(in_rank_order(F.struct("item_id", "score")).alias("chart"))
-    offers = with_totals(users, packed)
+    owners, entries = users, F.col("chart")
     if heard is not None:
         hits = heard.join(F.broadcast(chart.select("item_id")), "item_id", "left_semi")
         hits = hits.groupBy("user_id").agg(F.collect_set("item_id").alias("heard"))
-        offers = offers.join(hits, "user_id", "left")
+        owners = users.join(hits, "user_id", "left")
         heard_ids = F.coalesce("heard", F.array())
         entries = F.filter(entries, lambda entry: ~F.array_contains(heard_ids, entry["item_id"]))
-    return offers.select(*users.columns, F.posexplode(entries).alias("place", "entry")).select(
-        *users.columns, (F.col("place") + 1).alias("rank"), "entry.*"
+    packed = chart.agg(in_rank_order(F.struct("item_id", "score")).alias("chart"))
+    return (
+        with_totals(owners, packed)
+        .select(*users.columns, F.posexplode(entries).alias("place", "entry"))
+        .select(*users.columns, (F.col("place") + 1).alias("rank"), "entry.*")
     )
 
 

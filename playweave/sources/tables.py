@@ -172,8 +172,14 @@ class KeyedTable(Table):
         return self._latest(self._all_rows(self.live_commits()).join(keys, self.keys, "left_semi"))
 
     def _current(self, commits: list[Commit]) -> DataFrame:
-        rows = self._all_rows(commits)
-        return self._latest(rows) if len(commits) > 1 else rows.drop("commit")
+        if len(commits) == 1:
+            return super()._current(commits)
+        if self.newest:
+            return self._latest(self._all_rows(commits))
+        # The first commit is usually by far the largest, and this way it need not be shuffled.
+        first, changes = super()._current(commits[:1]), self._all_rows(commits[1:])
+        untouched = first.join(changes, self.keys, "left_anti").select(first.columns)
+        return untouched.unionByName(self._latest(changes))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         latest_first = [F.desc(name) for name in (*self.newest, "commit")]

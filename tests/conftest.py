@@ -33,7 +33,9 @@ def pytest_addoption(parser):
 def spark(request, tmp_path_factory):
     """The zone has daylight saving, to show that no result depends on the session's zone."""
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
