@@ -25,8 +25,12 @@ Bands = dict[float, np.ndarray]
 
 
 def choose_bands(sample: np.ndarray, cells: int, cosine: bool, seed: int) -> Bands:
-    """About ``cells`` pivots in all, from the distinct vectors of a sample."""
-    sample = np.unique(sample[sample.any(axis=1)], axis=0)
+    """About ``cells`` pivots in all, from a sample.
+
+    A vector with enough copies to fill a cell becomes a pivot too, which gives the blocks of its
+    copies the tightest possible outline.
+    """
+    sample, copies = np.unique(sample[sample.any(axis=1)], axis=0, return_counts=True)
     if len(sample) == 0:
         return {0.0: np.eye(1, sample.shape[1])}
     lengths = _lengths(sample, cosine)
@@ -36,9 +40,11 @@ def choose_bands(sample: np.ndarray, cells: int, cosine: bool, seed: int) -> Ban
     random = np.random.default_rng(seed)
     bands = {}
     for start, end in zip(starts.tolist(), [*starts[1:], np.inf]):
-        directions = unit_length(sample[(lengths >= start) & (lengths < end)])
+        in_band = (lengths >= start) & (lengths < end)
+        directions = unit_length(sample[in_band])
+        crowded = directions[copies[in_band] > max(1, copies.sum() / cells)]
         pivots = random.permutation(directions)[: math.ceil(cells * len(directions) / len(sample))]
-        bands[start] = _spherical_k_means(directions, pivots)
+        bands[start] = np.vstack([crowded, _spherical_k_means(directions, pivots)])
     return bands
 
 

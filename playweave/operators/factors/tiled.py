@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from playweave.functions.numbers import seeded_uniform
@@ -108,7 +108,7 @@ class _Side:
         light = solved.rows.select("idx", "vector").dropna()
         return light.unionByName(heavy.rows), [solved, heavy]
 
-    def _by_tile(self, rows: DataFrame):
+    def _by_tile(self, rows: DataFrame) -> GroupedData:
         return rows.repartition(self.partitions, "tile").groupBy("tile")
 
 

@@ -27,8 +27,8 @@ SMALLEST_IDS = 2048
 class Blocks:
     """Items with their ``block``, and what a router needs to know of the blocks.
 
-    ``outlines`` has one row per block: about 1.25 times ``MAX_CELLS`` plus two per partition at
-    most, however many items there are.
+    ``outlines`` has one row per block: under three times ``MAX_CELLS`` plus two per partition,
+    however many items there are.
     """
 
     items: DataFrame

@@ -3,7 +3,7 @@
 import math
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from playweave.kernels.arrays import as_matrix, as_numpy
@@ -77,7 +77,7 @@ class PartitionedCatalog(VectorCatalog):
         return spread.withColumn("block", home)
 
     def _with_rival_blocks(self, queries: DataFrame, found: DataFrame) -> DataFrame:
-        """The queries that have further blocks to visit, with those blocks and a raised floor."""
+        """The queries that may need further blocks, with those ``rivals`` and a raised floor."""
         routes = self._routes
 
         @F.arrow_udf("array<bigint>")
@@ -128,7 +128,7 @@ class PartitionedCatalog(VectorCatalog):
         def score(queries: pa.Table, items: pa.Table) -> pa.Table:
             return ItemBlock(items, cosine).best_matches(queries, carry=("depth", "block"))
 
-        def by_lane(side: DataFrame):
+        def by_lane(side: DataFrame) -> GroupedData:
             spread = side.drop("lanes").repartition(compute_partitions(self.spark), "block", "lane")
             return spread.groupBy("block", "lane")
 

@@ -19,10 +19,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
-    if not system.exists(location):
+    statuses = system.listStatus(location) if system.exists(location) else []
+    if len(statuses) == 0:
         return []
-    statuses = system.listStatus(location)
-    return [statuses[index].getPath().getName() for index in range(len(statuses))]
+    # The paths cross to Python as one string, "{a,b}": a call per entry is slow for many commits.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listed = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return f",{listed}".split(f",{paths[0].getParent()}/")[1:]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -69,5 +72,9 @@ class OwnFolder:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, class_name: str) -> Any:
+    return getattr(spark._jvm, class_name)

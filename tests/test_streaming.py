@@ -16,7 +16,7 @@ from playweave.streaming import (
     service_sql,
 )
 from tests.odd_tables import odd_tables
-from tests.support import Dataset, stopped_before_commit
+from tests.support import Dataset, configured, stopped_before_commit, tuples
 
 STREAMED = ("feedback_events", "recommend_requests", "request_log")
 MIDNIGHT = datetime(2026, 1, 1)
@@ -61,6 +61,18 @@ def test_stream_resumes_without_losing_or_doubling(
     arriving.assert_matches(job(spark, arriving.folder, output, files_per_batch=1), statement)
 
 
+def test_a_horizon_keeps_copies_out_and_refuses_what_is_older(spark, tmp_path, output):
+    def event(number, day):
+        return (number, 1, number, 180.0, None, None, MIDNIGHT + timedelta(days=day))
+
+    data = Dataset(tmp_path)
+    with configured(spark, {"spark.playweave.stream.copyHorizon": "10 days"}):
+        for arrivals in ([(1, 0), (2, 30)], [(2, 30), (3, 25)], [(1, 0), (3, 25), (4, 19)]):
+            data.deliver(feedback_events=[event(*arrival) for arrival in arrivals])
+            totals = feedback.stream_feedback_totals(spark, data.folder, output)
+    assert sorted(tuples(totals.select("track_id", "total_plays"))) == [(1, 1), (2, 1), (3, 1)]
+
+
 def test_streamed_answers_equal_the_batch_answers(spark, arriving, output, monkeypatch):
     service.stream_answer_requests(spark, arriving.folder, output)
     arriving.register_factors(HybridModel.load(spark, f"{output}/service_model").factors)
@@ -101,7 +113,9 @@ def test_live_service_stores_expires_invalidates_and_retrains(spark, tmp_path, o
     assert second[5].track_ids == first[1].track_ids
     assert top_track not in second[6].track_ids
 
-    retrained = run([request(10, 21_600, 1, n=3), request(11, 21_601, 3, n=9, model="als")])
+    twice = [request(number, 21_601, 3, n=9, model="als") for number in (11, 12)]
+    retrained = run([request(10, 21_600, 1, n=3), *twice])
     assert retrained[10].model_cutoff == MIDNIGHT + timedelta(hours=6)
-    assert retrained[10].cache_outcome == "miss"
+    assert [retrained[number].cache_outcome for number in (10, 11, 12)] == ["miss", "hit", "miss"]
+    assert retrained[11].track_ids == retrained[12].track_ids
     assert set(retrained[11].track_ids) == {1, 2, top_track} - {3}
