@@ -10,7 +10,7 @@ import math
 import numpy as np
 import pyarrow as pa
 
-from playweave.kernels.arrays import as_lists, as_numpy, round_scores, tiles, unit_length
+from playweave.kernels.arrays import as_lists, as_matrix, as_numpy, round_scores, tiles, unit_length
 
 PIVOT_PASSES = 8
 # Long items win most dot products, so each band sets apart the longest quarter of what is left.
@@ -86,25 +86,31 @@ class BlockRouter:
             homes.append(outline["block"][np.where(in_cell, fit, -1).argmax(axis=1)])
         return pa.array(np.concatenate(homes))
 
-    def rival_blocks(self, vectors: np.ndarray, floors: np.ndarray, last_ids: pa.Array) -> pa.Array:
-        """Per query, the blocks that could displace its last entry, the most promising first.
+    def rival_blocks(self, lists: pa.Table, limit: int | None = None) -> pa.Array:
+        """Per list from a home ``block``, the others that could improve it, most promising first.
 
-        That takes a score above the floor, or an equal score and a smaller id. Without a last id
-        the list still has room, so reaching the floor is enough.
+        That takes a score above its ``floor``, or an equal score and an id below its ``last_id``.
+        Without a last id the list still has room, so reaching the floor is enough, and the
+        ``limit`` on the number of blocks does not apply.
         """
+        vectors, names = as_matrix(lists["vector"]), self.outline["block"]
+        homes, floors = as_numpy(lists["block"]), as_numpy(lists["floor"])
         first_ids, id_ranks = np.unique(self.outline["first_id"], return_inverse=True)
+        full = as_numpy(lists["last_id"].is_valid())
         ids_below = np.full(len(vectors), len(first_ids))
-        full = as_numpy(last_ids.is_valid())
-        ids_below[full] = np.searchsorted(first_ids, as_numpy(last_ids.drop_null()))
+        ids_below[full] = np.searchsorted(first_ids, as_numpy(lists["last_id"].drop_null()))
+        allowed = np.where(full, len(names) if limit is None else limit, len(names))
 
         blocks, counts = [], []
-        for tile in tiles(len(vectors), len(id_ranks)):
+        for tile in tiles(len(vectors), len(names)):
             lead = round_scores(self._ceilings(vectors[tile])) - floors[tile, None]
             rival = (lead > 0) | ((lead == 0) & (id_ranks < ids_below[tile, None]))
+            rival &= names != homes[tile, None]
             rows, columns = np.nonzero(rival)
             order = np.lexsort((-self._promise(vectors[tile])[rows, columns], rows))
-            blocks.append(self.outline["block"][columns[order]])
-            counts.append(rival.sum(axis=1))
+            turns = np.arange(len(rows)) - np.searchsorted(rows, rows)
+            blocks.append(names[columns[order]][turns < allowed[tile][rows]])
+            counts.append(np.minimum(rival.sum(axis=1), allowed[tile]))
         return as_lists(np.concatenate(blocks), np.concatenate(counts))
 
     def _promise(self, vectors: np.ndarray) -> np.ndarray:

@@ -6,10 +6,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from playweave.kernels.arrays import as_matrix, as_numpy
+from playweave.kernels.arrays import as_matrix
 from playweave.kernels.routing import BlockRouter
 from playweave.kernels.scoring import ItemBlock
-from playweave.operators.joins import lookup
+from playweave.operators.joins import lookup, stack
 from playweave.operators.ranking import highest, top_per_group
 from playweave.operators.search.blocks import SMALLEST_IDS_BLOCK, build_blocks
 from playweave.operators.search.catalog import CatalogSize, VectorCatalog
@@ -51,18 +51,44 @@ class PartitionedCatalog(VectorCatalog):
             lambda: None if exclude is None else materialize(self._by_block(exclude)),
         )
         found = materialize(self._visit(queries, excluded))
-        unsettled = materialize(self._with_rival_blocks(queries, found))
+        limit = None
+        if self.recall is not None:
+            limit = self._visits_for_recall(queries, found, excluded, n)
+        lists, _ = self._complete(queries, found, excluded, n, limit)
+        return lists.select("query_id", "rank", "item_id", "score")
 
+    def _complete(
+        self,
+        queries: DataFrame,
+        found: DataFrame,
+        excluded: DataFrame | None,
+        n: int,
+        limit: int | None,
+    ) -> tuple[DataFrame, DataFrame]:
+        """The final lists, and the further visits that they took, each with its ``turn`` from 0."""
+        unsettled = materialize(self._with_rival_blocks(queries, found, limit))
         # The block of smallest ids repeats other blocks, so a query that goes on starts afresh.
-        restarted = unsettled.where(F.col("block") == SMALLEST_IDS_BLOCK)
-        found = found.join(restarted, "query_id", "left_anti")
+        is_zero = F.col("block") == SMALLEST_IDS_BLOCK
+        settled = found.where(is_zero).join(unsettled.where(is_zero), "query_id", "left_anti")
+        turns = F.posexplode("rivals").alias("turn", "block")
+        visits = unsettled.drop("block").select("*", turns).drop("rivals")
+        entries = stack([settled, found.where(~is_zero), self._visit(visits, excluded)])
+        best = top_per_group(entries, ["query_id"], highest("score"), n)
+        return best.where("rank <= depth"), visits
 
-        rivals = F.col("rivals")
-        if self.recall is not None:
-            visits = self._visits_for_recall(queries, unsettled, found, excluded, n)
-            rivals = F.when(F.isnull("last_id"), rivals).otherwise(F.slice(rivals, 1, visits))
-        more = self._visit(unsettled.withColumn("block", F.explode(rivals)), excluded)
-        return _merge(found, more, n).select("query_id", "rank", "item_id", "score")
+    def _visits_for_recall(
+        self, queries: DataFrame, found: DataFrame, excluded: DataFrame | None, n: int
+    ) -> int:
+        """How many rival blocks hold the wanted share of some trial queries' exact entries."""
+        trial = materialize(queries.orderBy(F.xxhash64("query_id")).limit(CALIBRATION_QUERIES))
+
+        def of_trial(rows: DataFrame) -> DataFrame:
+            return rows.join(F.broadcast(trial.select("query_id")), "query_id", "left_semi")
+
+        excluded = None if excluded is None else of_trial(excluded)
+        exact, visits = self._complete(trial, of_trial(found), excluded, n, limit=None)
+        needed = F.percentile_approx(F.zeroifnull(F.col("turn") + 1), self.recall)
+        return exact.join(visits, ["query_id", "block"], "left").agg(needed).first()[0] or 0
 
     def _with_home_block(self, queries: DataFrame) -> DataFrame:
         routes = self._routes
@@ -76,26 +102,27 @@ class PartitionedCatalog(VectorCatalog):
         spread = queries.repartition(compute_partitions(self.spark), "query_id")
         return spread.withColumn("block", home)
 
-    def _with_rival_blocks(self, queries: DataFrame, found: DataFrame) -> DataFrame:
+    def _with_rival_blocks(
+        self, queries: DataFrame, found: DataFrame, limit: int | None
+    ) -> DataFrame:
         """The queries that may need further blocks, with those ``rivals`` and a raised floor."""
         routes = self._routes
 
         @F.arrow_udf("array<bigint>")
-        def rival_blocks(vectors: pa.Array, floors: pa.Array, last_ids: pa.Array) -> pa.Array:
-            router = BlockRouter(*routes.value)
-            return router.rival_blocks(as_matrix(vectors), as_numpy(floors), last_ids)
+        def rival_blocks(lists: pa.Array) -> pa.Array:
+            return BlockRouter(*routes.value).rival_blocks(pa.Table.from_struct_array(lists), limit)
 
         last_entries = found.where("rank = depth").select(
             "query_id", F.col("item_id").alias("last_id"), F.col("score").alias("last_score")
         )
         settled = (F.col("block") == SMALLEST_IDS_BLOCK) & F.isnotnull("last_id")
-        rivals = rival_blocks("vector", "floor", "last_id")
+        rivals = rival_blocks(F.struct("vector", "block", "floor", "last_id"))
         return (
             queries.join(last_entries, "query_id", "left")
             .where(~settled)
             .withColumn("floor", F.greatest("floor", "last_score"))
-            .withColumn("rivals", F.array_remove(rivals, F.col("block")))
-            .drop("last_score")
+            .withColumn("rivals", rivals)
+            .drop("last_id", "last_score")
         )
 
     def _by_block(self, exclude: DataFrame) -> DataFrame:
@@ -112,7 +139,6 @@ class PartitionedCatalog(VectorCatalog):
 
         A block that many queries visit is repeated over as many lanes as keep each group bounded.
         """
-        visits = visits.drop("rivals", "last_id")
         lanes = F.ceil(F.count("*") / QUERIES_PER_TASK.of(self.spark)).alias("lanes")
         lanes_per_block = F.broadcast(visits.groupBy("block").agg(lanes))
         visitors = (
@@ -134,29 +160,3 @@ class PartitionedCatalog(VectorCatalog):
 
         schema = f"{self._match_schema(visits)}, depth int, block bigint"
         return by_lane(visitors).cogroup(by_lane(members)).applyInArrow(score, schema)
-
-    def _visits_for_recall(
-        self,
-        queries: DataFrame,
-        unsettled: DataFrame,
-        found: DataFrame,
-        excluded: DataFrame | None,
-        n: int,
-    ) -> int:
-        """How many rival blocks hold the wanted share of some trial queries' exact entries."""
-        trial = queries.select("query_id").orderBy(F.xxhash64("query_id"))
-        trial = F.broadcast(trial.limit(CALIBRATION_QUERIES))
-        visits = unsettled.join(trial, "query_id", "left_semi").drop("block")
-        visits = materialize(
-            visits.select("*", F.posexplode("rivals").alias("turn", "block")).drop("rivals")
-        )
-        more = self._visit(visits.drop("turn"), excluded)
-        exact = _merge(found.join(trial, "query_id", "left_semi"), more, n)
-        turns = visits.select("query_id", "block", (F.col("turn") + 1).alias("needed"))
-        needed = F.percentile_approx(F.zeroifnull("needed"), self.recall)
-        return exact.join(turns, ["query_id", "block"], "left").agg(needed).first()[0] or 0
-
-
-def _merge(found: DataFrame, more: DataFrame, n: int) -> DataFrame:
-    best = top_per_group(found.unionByName(more), ["query_id"], highest("score"), n)
-    return best.where("rank <= depth")

@@ -1,7 +1,8 @@
 """Common table expressions from which the jobs' SQL statements are put together.
 
-Most read a relation ``plays``, which ``ALL_PLAYS`` or ``PAST_PLAYS`` defines. Statements named
-``*_FROM_FACTORS`` also need a saved model as the views ``user_factors`` and ``item_factors``.
+Most read a relation ``plays``, which ``ALL_PLAYS``, ``PAST_PLAYS`` or ``HISTORY_AND_EVENTS``
+defines. Statements named ``*_FROM_FACTORS`` also need a saved model as the views ``user_factors``
+and ``item_factors``.
 """
 
 from playweave.sources.schemas import AUDIO_FEATURES, SONG_FEATURES
@@ -58,6 +59,9 @@ EVENT_PLAYS = """events_once AS (
     SELECT * FROM events_once WHERE user_id IS NOT NULL AND track_id IS NOT NULL
 )"""
 
+HISTORY_AND_EVENTS = f"""{EVENT_PLAYS},
+plays AS (FROM listening_history UNION ALL BY NAME FROM event_plays)"""
+
 USER_TIERS = f"""activity AS (
     SELECT user_id, coalesce(history_rows, 0) AS history_rows,
         coalesce(total_plays, 0)::BIGINT AS total_plays

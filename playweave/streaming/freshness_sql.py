@@ -1,10 +1,9 @@
 """What the list-keeping streams leave stored once everything has arrived, as SQL."""
 
-from playweave.plans.common_sql import CONTENT_RANKING, EVENT_PLAYS
+from playweave.plans.common_sql import CONTENT_RANKING, EVENT_PLAYS, HISTORY_AND_EVENTS
 
 STREAM_REFRESH_LISTS = f"""
-WITH {EVENT_PLAYS}, plays AS (FROM listening_history UNION ALL BY NAME FROM event_plays),
-{CONTENT_RANKING}
+WITH {HISTORY_AND_EVENTS}, {CONTENT_RANKING}
 SELECT *, user_id IN (SELECT user_id FROM event_plays) AS refreshed
 FROM content_ranking WHERE rank <= 20
 """

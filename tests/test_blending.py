@@ -92,6 +92,12 @@ def test_hybrid_jobs_follow_from_the_saved_factors(spark, data, model_dir, job,
     data.assert_matches(job(spark, data.folder, model_dir=model_dir), statement)
 
 
+def test_approximate_candidates_at_full_recall_give_the_exact_blend(spark, odd, output):
+    lists = hybrid.hybrid_recommend(spark, odd.folder, output, recall=1.0)
+    odd.register_factors(HybridModel.load(spark, f"{output}/service_model").factors)
+    odd.assert_matches(lists, hybrid_sql.HYBRID_LISTS_FROM_FACTORS)
+
+
 def test_users_unknown_to_old_factors_fall_back(spark, data, output):
     lists = hybrid.hybrid_with_fallback(spark, data.folder, output)
     model = HybridModel.load(spark, f"{output}/service_model")

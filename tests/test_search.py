@@ -112,13 +112,14 @@ def test_blocks_stay_bounded_and_most_are_never_visited(spark):
     queries = items[items.any(axis=1)][:60]
     router = BlockRouter(blocks.bands, blocks.outlines, cosine=True)
     members = blocks.items.select("item_id", "block").toPandas()
-    last_entries = []
-    for query, home in zip(queries, router.home_blocks(queries).to_pylist()):
+    homes, last_entries = router.home_blocks(queries).to_pylist(), []
+    for query, home in zip(queries, homes):
         ids = members.item_id[members.block == home].tolist()
         last_entries.append(brute_force(query[None], ids, items[ids], True, [20])[-1])
     _, _, last_ids, floors = zip(*last_entries)
-    rivals = router.rival_blocks(queries, np.array(floors), pa.array(last_ids))
-    assert len(rivals.flatten()) < 0.06 * len(queries) * blocks.outlines.num_rows
+    lists = {"vector": as_vectors(queries), "block": homes, "floor": floors, "last_id": last_ids}
+    rivals = router.rival_blocks(pa.table(lists))
+    assert len(homes) + len(rivals.flatten()) < 0.06 * len(queries) * blocks.outlines.num_rows
 
 
 def test_vectors_of_unequal_width_are_refused(spark):

@@ -7,7 +7,16 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from playweave.operators.store import ListStore
-from playweave.plans import popularity, popularity_sql, serving, serving_sql, store, store_sql
+from playweave.plans import (
+    content_sql,
+    factors_sql,
+    popularity,
+    popularity_sql,
+    serving,
+    serving_sql,
+    store,
+    store_sql,
+)
 from playweave.sources.tables import Table
 from tests.odd_tables import odd_tables
 from tests.support import Dataset, assert_same_rows, stopped_before_commit, tuples
@@ -37,6 +46,14 @@ def test_every_request_gets_its_answer_or_its_error(spark, data, model_dir, outp
     assert_same_rows(tuples(rejected.select("request_id", "status_code")), refusals)
 
 
+def test_similar_track_calls_can_be_answered_by_sound(spark, data):
+    answers = serving.serve_similar_requests(spark, data.folder, model_type="content")
+    statement = serving_sql.SIMILAR_ANSWERS_FROM_FACTORS.replace(
+        factors_sql.SIMILAR_TRACKS_FROM_FACTORS, content_sql.CONTENT_SIMILAR_TRACKS
+    )
+    data.assert_matches(answers, statement)
+
+
 def test_warming_again_replaces_the_lists(spark, data, model_dir, output):
     warmed = store.warm_recommendation_store(spark, data.folder, output, model_dir)
     data.assert_matches(warmed, store_sql.WARM_LISTS_FROM_FACTORS)

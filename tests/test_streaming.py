@@ -3,8 +3,11 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from playweave.functions.times import moment
 from playweave.operators.hybrid import HybridModel
+from playweave.operators.releases import Release, Releases, cycles_between
 from playweave.plans import serving_sql
 from playweave.streaming import (
     feedback,
@@ -12,6 +15,7 @@ from playweave.streaming import (
     freshness,
     freshness_sql,
     live,
+    live_sql,
     service,
     service_sql,
 )
@@ -83,6 +87,23 @@ def test_streamed_answers_equal_the_batch_answers(spark, arriving, output, monke
     arriving.assert_matches(answers, serving_sql.RESPONSES_FROM_FACTORS)
 
 
+def test_a_backlog_is_answered_from_all_its_plays_under_each_periods_models(spark, odd, output):
+    responses = live.stream_live_service(spark, odd.folder, output)
+    assert responses.count() == odd.value("SELECT count(*) FROM recommend_requests")
+    commits = Releases(spark, f"{output}/live_releases").commits()
+    first, last = (Release(spark, commit.folder) for commit in commits)
+    assert (first.cutoff, last.cutoff) == (MIDNIGHT, MIDNIGHT + timedelta(hours=36))
+    assert len(cycles_between(first.cutoff, last.cutoff)) == 7
+    for release, period in ((first, f"< '{last.cutoff}'"), (last, f">= '{last.cutoff}'")):
+        odd.register_factors(release.model.factors)
+        served = responses.where(F.col("model_cutoff") == moment(release.cutoff))
+        odd.assert_matches(
+            served.select("request_id", "status_code", "list_length", "track_ids"),
+            f"""FROM ({live_sql.BACKLOG_RESPONSES_FROM_FACTORS})
+            SEMI JOIN (FROM recommend_requests WHERE requested_at {period}) USING (request_id)""",
+        )
+
+
 def test_live_service_stores_expires_invalidates_and_retrains(spark, tmp_path, output, monkeypatch):
     def request(number, second, user, n=2, liked=None, model="content"):
         return (number, MIDNIGHT + timedelta(seconds=second), user, liked, n, model, None)
