@@ -30,6 +30,16 @@ def played_cells(history: DataFrame) -> DataFrame:
     return materialize(listening_cells(history).select(*PAIR, "total_plays"))
 
 
+def content_and_cells(spark: SparkSession, data_dir: str) -> tuple[ContentModel, DataFrame]:
+    """The two inputs of content recommendation, computed side by side."""
+    content, cells = concurrently(
+        spark,
+        lambda: track_content(spark, data_dir),
+        lambda: played_cells(read_history(spark, data_dir)),
+    )
+    return content, cells
+
+
 def training_cells(history: DataFrame) -> DataFrame:
     """Stored cells with what training and blending read."""
     return materialize(listening_cells(history).drop("last_played"))

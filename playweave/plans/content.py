@@ -9,7 +9,7 @@ from playweave.operators.history import with_titles
 from playweave.operators.hybrid import CANDIDATES_PER_ENTRY
 from playweave.operators.search import open_catalog
 from playweave.operators.serving import with_liked_tracks
-from playweave.plans.common import as_tracks, played_cells, publish, read_history, track_content
+from playweave.plans.common import as_tracks, content_and_cells, publish, track_content
 from playweave.sources.inputs import read_items, read_table
 from playweave.sources.schemas import RECOMMEND_REQUESTS, TRACKS
 from playweave.sources.scratch import materialize
@@ -22,9 +22,8 @@ def content_recommend(
 
     Writes ``content_lists``.
     """
-    tracks = read_items(spark, data_dir, TRACKS)
-    cells = played_cells(read_history(spark, data_dir))
-    lists = with_titles(ContentModel.standardized(tracks).recommend(cells, n), tracks)
+    content, cells = content_and_cells(spark, data_dir)
+    lists = with_titles(content.recommend(cells, n), read_items(spark, data_dir, TRACKS))
     return publish(as_tracks(lists), output_dir, "content_lists", ["user_id", "rank"])
 
 
@@ -46,8 +45,7 @@ def liked_track_recommend(spark: SparkSession, data_dir: str, n: int = 20) -> Da
 
 def new_track_recommend(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The never-played tracks that fit each user's taste, which no factor model can reach."""
-    content = track_content(spark, data_dir)
-    cells = played_cells(read_history(spark, data_dir))
+    content, cells = content_and_cells(spark, data_dir)
     unplayed = content.vectors.join(cells.select("item_id").distinct(), "item_id", "left_anti")
     catalog = open_catalog(materialize(unplayed), cosine=True)
     return as_tracks(catalog.top_matches(content.profiles(cells), "user_id", n))
@@ -55,8 +53,7 @@ def new_track_recommend(spark: SparkSession, data_dir: str, n: int = 20) -> Data
 
 def mmr_rerank(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Each user's content candidates, picked anew so that the list does not all sound the same."""
-    content = track_content(spark, data_dir)
-    cells = played_cells(read_history(spark, data_dir))
+    content, cells = content_and_cells(spark, data_dir)
     candidates = content.recommend(cells, CANDIDATES_PER_ENTRY * n)
     picks = rerank_for_diversity(candidates.withColumn("original_rank", F.col("rank")), content, n)
     details = ["original_rank", F.col("score").alias("relevance"), "mmr_score"]
@@ -65,8 +62,7 @@ def mmr_rerank(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 def explain_features(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Why each content recommendation was made: the user's taste beside the track, per feature."""
-    content = track_content(spark, data_dir)
-    cells = played_cells(read_history(spark, data_dir))
+    content, cells = content_and_cells(spark, data_dir)
     profiles = materialize(content.profiles(cells))
     lists = content.catalog.top_matches(profiles, "user_id", n, exclude=cells)
     return as_tracks(content.explain(lists, profiles))
@@ -76,8 +72,7 @@ def approx_content_recommend(
     spark: SparkSession, data_dir: str, n: int = 20, recall: float = 0.95
 ) -> DataFrame:
     """Content lists with true scores and about ``recall`` of the exact entries, for less work."""
-    content = track_content(spark, data_dir)
-    cells = played_cells(read_history(spark, data_dir))
+    content, cells = content_and_cells(spark, data_dir)
     catalog = open_catalog(content.vectors, cosine=True, recall=recall)
     return as_tracks(catalog.top_matches(content.profiles(cells), "user_id", n, exclude=cells))
 

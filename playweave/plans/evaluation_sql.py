@@ -74,7 +74,7 @@ WITH {PAST_PLAYS}, {ALS_RANKING}, lists AS (FROM als_ranking WHERE rank <= 20),
 {ACCURACY_AND_COVERAGE}
 """
 
-# These two judge stored lists, given as the view ``lists``.
+# These two measure stored lists, given as the view ``lists``.
 EVALUATION_OF_LISTS = f"WITH {PAST_PLAYS}, {ACCURACY_AND_COVERAGE}"
 
 COMPARISON_OF_LISTS = f"""

@@ -58,12 +58,12 @@ def import_tracks(track_records: DataFrame, genre_records: DataFrame) -> DataFra
 
     last_good = F.max("record_id").alias("record_id")
     latest = parsed.where(F.isnull("fault")).groupBy("track_id").agg(last_good)
-    marked = parsed.join(latest.selectExpr("record_id", "'ok' AS verdict"), "record_id", "left")
+    marked = parsed.join(latest.selectExpr("record_id", "'ok' AS kept"), "record_id", "left")
     titled = lookup(marked, _genre_titles(genre_records), "genre_id")
-    is_ok = F.isnotnull("verdict")
+    is_ok = F.isnotnull("kept")
     return titled.select(
         "record_id",
-        F.coalesce("fault", "verdict", F.lit("superseded")).alias("status"),
+        F.coalesce("fault", "kept", F.lit("superseded")).alias("status"),
         *[F.when(is_ok, F.col(name)).alias(name) for name in CATALOG_COLUMNS],
         F.when(~is_ok, F.col("csv_text")).alias("csv_text"),
     )

@@ -64,21 +64,21 @@ def stream_list_invalidation(
 ) -> DataFrame:
     """Keep in ``list_validity`` whether a play outdated each request's list before it expired.
 
-    Both streams are logged, and each batch judges its own requests and again those that its plays
-    concern. A verdict is thus written at once and revised if a play turns up late.
+    Both streams are logged, and each batch decides its own requests and again those that its plays
+    concern. An outcome is thus written at once and revised if a play turns up late.
     """
     folder = output_folder(spark, output_dir)
     log = Table(spark, f"{folder}/traffic", ["slot"])
-    verdicts = KeyedTable(spark, f"{folder}/list_validity", ["request_id"])
+    outcomes = KeyedTable(spark, f"{folder}/list_validity", ["request_id"])
 
-    def judge(arrived: DataFrame, label: str) -> None:
+    def decide(arrived: DataFrame, label: str) -> None:
         log.append(arrived, label)
         log.compact()
         first, last = arrived.agg(F.min("slot") - 1, F.max("slot") + 1).first()
         nearby = log.read().where(F.col("slot").between(F.lit(first), F.lit(last)))
         requests = materialize(_in_slots_of(arrived, -1, nearby.where(F.isnotnull("request_id"))))
         plays = _in_slots_of(requests, 1, nearby.where(F.isnull("request_id")))
-        verdicts.upsert(_list_validity(requests, plays), label)
+        outcomes.upsert(_list_validity(requests, plays), label)
 
     requests = signed_in(stream_table(spark, data_dir, RECOMMEND_REQUESTS, files_per_batch))
     plays = stream_plays(spark, data_dir, files_per_batch).dropna(subset=PAIR)
@@ -88,8 +88,8 @@ def stream_list_invalidation(
             plays.select("user_id", F.col("received_at").alias("time")),
         ]
     )
-    run_stream(_with_slots(traffic), f"{folder}/checkpoints/invalidation", judge, poll_seconds)
-    return verdicts.read()
+    run_stream(_with_slots(traffic), f"{folder}/checkpoints/invalidation", decide, poll_seconds)
+    return outcomes.read()
 
 
 def _whole_lists(content: ContentModel, cells: DataFrame, n: int, refreshed: bool) -> DataFrame:
