@@ -1,7 +1,7 @@
 """The dense arithmetic that runs inside Spark tasks, on Arrow batches of bounded size.
 
-These modules are sent to executors along with the tasks that use them, so executors need NumPy and
-PyArrow but no copy of this package.
+These modules are sent to executors along with the tasks that use them, so executors need NumPy,
+pandas and PyArrow but no copy of this package.
 """
 
 import sys

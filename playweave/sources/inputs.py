@@ -27,7 +27,10 @@ class SchemaError(ValueError):
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """A table's declared columns. Fails on a missing one, which Spark would read as nulls."""
+    """A table's declared columns. Fails on a missing one, which Spark would read as nulls.
+
+    JSON is not checked, since it commonly leaves out the keys whose value is null.
+    """
     found = _find(spark, data_dir, spec)
     if found is None:
         stored = Table(spark, f"{data_dir}/{spec.name}")
