@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playweave.llm.columns import per_text, spare_names
+from playweave.llm.columns import per_text
 from playweave.llm.kernels.bins import pack
 from playweave.llm.kernels.text import offsets
 from playweave.llm.kernels.tokens import ID_TYPE, WordTokenizer, cut_into_pieces
@@ -69,17 +69,16 @@ def pack_pieces(
     if invalid:
         raise ValueError(f"{invalid} pieces have no length from 1 to {capacity}")
     shards = max(1, math.ceil(short / pieces_per_shard))
-    (shard,) = spare_names(stored, "shard")
 
-    def pack_shard(rows: pa.Table) -> pa.Table:
+    def pack_shard(shard: pa.Table) -> pa.Table:
+        rows = pa.Table.from_struct_array(shard["row"])
         rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "piece", "length")])
         lengths = rows["length"].to_numpy().astype(np.int64)
         numbers, starts = np.zeros_like(lengths), np.zeros_like(lengths)
         for number, items in enumerate(pack(lengths, capacity)):
             numbers[items], starts[items] = number, offsets(lengths[items])[:-1]
-        sequences = 2 * (numbers * shards + rows[shard][0].as_py()) + 1
-        placed = rows.drop_columns(shard).append_column("sequence_id", pa.array(sequences))
-        return placed.append_column("offset", pa.array(starts))
+        sequences = 2 * (numbers * shards + shard["shard"][0].as_py()) + 1
+        return rows.append_column("sequence_id", [sequences]).append_column("offset", [starts])
 
     # Full sequences take the even ids. A stored table is read in a fixed order, so a task that is
     # run again numbers its rows as before.
@@ -87,10 +86,10 @@ def pack_pieces(
     full = stored.where(~is_short).withColumns(
         {"sequence_id": 2 * serial, "offset": F.lit(0).cast("long")}
     )
-    draw = F.xxhash64(F.coalesce("doc_id", serial), "piece", "length")
-    dealt = stored.where(is_short).withColumn(shard, F.pmod(draw, F.lit(shards)))
-    by_shard = dealt.repartition(compute_partitions(pieces.sparkSession), shard).groupBy(shard)
-    return full.unionByName(by_shard.applyInArrow(pack_shard, full.schema))
+    shard = F.pmod(F.xxhash64(F.coalesce("doc_id", serial), "piece", "length"), F.lit(shards))
+    dealt = stored.where(is_short).select(shard.alias("shard"), F.struct("*").alias("row"))
+    by_shard = dealt.repartition(compute_partitions(pieces.sparkSession), "shard").groupBy("shard")
+    return full.union(by_shard.applyInArrow(pack_shard, full.schema))
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
