@@ -1,12 +1,11 @@
-"""The per-id least-squares step of implicit-feedback ALS."""
+"""The least-squares step of implicit-feedback ALS, for many ids at once."""
 
 from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from playweave.kernels.arrays import as_matrix, as_numpy
+from playweave.kernels.arrays import as_matrix
 
 BLOCK_PIVOTS = 10
 MAX_PIVOTS = 1000
@@ -25,58 +24,53 @@ def partial_gram(batches: Iterable[pa.RecordBatch], width: int) -> pa.RecordBatc
 class LeastSquares:
     """Solves for one side's vectors, given the Gram matrix of the other side's.
 
-    A system is flat: its matrix without the Gram term, then its right-hand side. Systems of
+    ``partners`` is a stack of equally many partner vectors per id, and ``ratings`` matches it. A
+    system is a matrix without the Gram term, with the right-hand side as its last row. Systems of
     disjoint pieces of an id's pairs add up to the system of all of them.
     """
 
     def __init__(self, gram: np.ndarray, alpha: float, regularization: float, nonnegative: bool):
         self.gram = gram
         self.alpha = alpha
-        self.penalty = regularization * np.eye(len(gram))
+        self.regularization = regularization
         self.nonnegative = nonnegative
-
-    def solve_tile(self, pairs: pa.Table, partners: pa.Table) -> pa.Table:
-        """The ``vector`` of each id that is whole in this tile, the ``system`` of the others."""
-        pairs = pairs.sort_by([("idx", "ascending"), ("partner", "ascending")])
-        partner_vectors = as_matrix(partners["vector"])
-        places = as_numpy(pc.index_in(pairs["partner"], value_set=partners["partner"]))
-        ratings = as_numpy(pairs["rating"]).astype(np.float64)
-        split = as_numpy(pairs["split"])
-        ids, starts = np.unique(as_numpy(pairs["idx"]), return_index=True)
-
-        vectors, systems = [], []
-        for start, stop in zip(starts, [*starts[1:], len(pairs)]):
-            system = self._system(partner_vectors[places[start:stop]], ratings[start:stop])
-            vectors.append(None if split[start] else self.solve(system))
-            systems.append(system if split[start] else None)
-        return pa.table(
-            {
-                "idx": ids,
-                "vector": pa.array(vectors, pa.list_(pa.float32())),
-                "system": pa.array(systems, pa.list_(pa.float64())),
-            }
-        )
-
-    def solve(self, system: np.ndarray) -> np.ndarray:
-        width = len(self.gram)
-        matrix, right = self.gram + system[:-width].reshape(width, width), system[-width:]
+        self.spreads, self.axes = np.linalg.eigh(gram)
+
+    def vectors(self, partners: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+        _, pairs, width = partners.shape
+        if self.nonnegative or pairs >= width or not self.regularization:
+            return self.solve(self.systems(partners, ratings))
+        # On the Gram matrix's axes, Woodbury's identity leaves one unknown per pair, not per factor.
+        turned = (partners.reshape(-1, width) @ self.axes).reshape(partners.shape)
+        damped = turned / (np.maximum(self.spreads, 0) + pairs * self.regularization)
+        extra_weights = self.alpha * ratings[:, :, None]
+        shares = np.linalg.solve(np.eye(pairs) + extra_weights * (damped @ turned.mT), 1 + extra_weights)
+        return (shares.mT @ damped)[:, 0] @ self.axes.T
+
+    def systems(self, partners: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+        _, pairs, width = partners.shape
+        extra_weights = self.alpha * ratings[:, None, :]
+        matrices = (partners.mT * extra_weights) @ partners
+        matrices += pairs * self.regularization * np.eye(width)
+        return np.concatenate([matrices, (1 + extra_weights) @ partners], axis=1)
+
+    def solve(self, systems: np.ndarray) -> np.ndarray:
         solver = _solve_nonnegative if self.nonnegative else np.linalg.solve
-        return solver(matrix, right).astype(np.float32)
-
-    def _system(self, partners: np.ndarray, ratings: np.ndarray) -> np.ndarray:
-        extra_weights = self.alpha * ratings
-        matrix = (partners.T * extra_weights) @ partners + len(ratings) * self.penalty
-        return np.concatenate([matrix.ravel(), (1 + extra_weights) @ partners])
+        return solver(self.gram + systems[:, :-1], systems[:, -1:].mT)[:, :, 0]
 
 
-def _solve_nonnegative(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _solve_nonnegative(matrices: np.ndarray, rights: np.ndarray) -> np.ndarray:
     """Principal pivoting: free or clamp all wrong elements at first, then one by one (Murty)."""
-    free = right > 0
+    solutions, unsolved, free = np.zeros_like(rights), np.arange(len(rights)), rights > 0
     for pivot in range(MAX_PIVOTS):
-        solution = np.zeros_like(right)
-        solution[free] = np.linalg.solve(matrix[np.ix_(free, free)], right[free])
-        wrong = np.flatnonzero(np.where(free, solution, matrix @ solution - right) < -TOLERANCE)
-        if len(wrong) == 0:
+        reduced = np.where(free & free.mT, matrices, np.eye(rights.shape[1]))
+        solutions[unsolved] = found = np.linalg.solve(reduced, rights * free)
+        wrong = np.where(free, found, matrices @ found - rights) < -TOLERANCE
+        if pivot >= BLOCK_PIVOTS:
+            wrong &= wrong.cumsum(axis=1) == 1
+        left = wrong.any(axis=(1, 2))
+        if not left.any():
             break
-        free[wrong if pivot < BLOCK_PIVOTS else wrong[-1]] ^= True
-    return np.maximum(solution, 0)
+        unsolved, free = unsolved[left], (free ^ wrong)[left]
+        matrices, rights = matrices[left], rights[left]
+    return np.maximum(solutions, 0)

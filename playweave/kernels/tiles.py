@@ -1,0 +1,123 @@
+"""One tile of the rating matrix, and the packed messages that tiles send one another."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from playweave.kernels.arrays import as_matrix, as_numpy, as_vectors
+from playweave.kernels.least_squares import LeastSquares
+
+# A message holds partner vectors, a share of their Gram matrix, or part of a split id's system.
+VECTORS, GRAM, SYSTEM = range(3)
+# The address of vectors that are a result, and of Gram shares that are added up before delivery.
+NO_TILE = -1
+MESSAGE = pa.schema({"tile": pa.int32(), "kind": pa.int32(), "ids": pa.binary(), "data": pa.binary()})
+PAIR = np.dtype([("idx", "i8"), ("partner", "i8"), ("rating", "f4"), ("split", "?")])
+ROUTE = np.dtype([("tile", "i4"), ("idx", "i8")])
+NUMBERS_PER_STEP = 2**17
+
+
+def pack_tile(rows: pa.Table) -> pa.Table:
+    """One row with a tile's pairs in order, and with the tiles that need each of its whole ids."""
+    pairs = rows.sort_by([("idx", "ascending"), ("partner", "ascending")])
+    routes = rows.filter(~pc.field("split")).group_by(["partner_tile", "idx"]).aggregate([])
+    routes = routes.sort_by("partner_tile").rename_columns({"partner_tile": "tile"})
+    packed = {
+        name: [np.rec.fromarrays([as_numpy(table[field]) for field in kind.names], kind).tobytes()]
+        for name, table, kind in (("pairs", pairs, PAIR), ("routes", routes, ROUTE))
+    }
+    return pa.table({"tile": rows["tile"][:1], **packed})
+
+
+def pack_vectors(rows: pa.Table) -> pa.Table:
+    """The ``idx`` and ``vector`` rows that one ``tile`` needs, as a message."""
+    ids, vectors = as_numpy(rows["idx"]), as_matrix(rows["vector"])
+    return _messages([(rows["tile"][0].as_py(), VECTORS, ids, vectors.astype(np.float32))])
+
+
+def unpack_vectors(messages: pa.RecordBatch) -> pa.RecordBatch:
+    ids, vectors = _received(pa.table(messages), VECTORS, np.float32)
+    return pa.record_batch({"idx": ids, "vector": as_vectors(vectors.reshape(len(ids), -1))})
+
+
+def add_up(messages: pa.Table) -> pa.Table:
+    """Several Gram shares, or several parts of one system, as one."""
+    total = sum(np.frombuffer(part.as_buffer()) for part in messages["data"])
+    return messages.select(MESSAGE.names[:-1])[:1].append_column("data", [[total.tobytes()]])
+
+
+@dataclass(frozen=True)
+class TileSolver:
+    width: int
+    alpha: float
+    regularization: float
+    nonnegative: bool
+
+    def solve_tile(self, tile: pa.Table, inbox: pa.Table, gram_to: list[int], keep: bool) -> pa.Table:
+        """Answer a tile's messages with those for the other side; with ``keep``, also its result."""
+        if len(tile) == 0:
+            return MESSAGE.empty_table()
+        pairs = np.frombuffer(tile["pairs"][0].as_buffer(), PAIR)
+        partner_ids, partners = _received(inbox, VECTORS, np.float32)
+        partners = partners.reshape(-1, self.width)
+        places = as_numpy(pc.index_in(pairs["partner"], value_set=pa.array(partner_ids)))
+        gram = _received(inbox, GRAM, np.float64)[1].reshape(-1, self.width, self.width).sum(axis=0)
+        problem = self._problem(gram)
+
+        ids, starts, counts = np.unique(pairs["idx"], return_index=True, return_counts=True)
+        split = pairs["split"][starts]
+        vectors, outbox = np.zeros((len(ids), self.width), np.float32), []
+        for rows in self._stacks(np.where(split, -counts, counts)):
+            own = starts[rows, None] + np.arange(counts[rows[0]])
+            stack = partners[places[own]].astype(np.float64), pairs["rating"][own].astype(np.float64)
+            if split[rows[0]]:
+                outbox += [(NO_TILE, SYSTEM, *part) for part in zip(ids[rows], problem.systems(*stack))]
+            else:
+                vectors[rows] = problem.vectors(*stack)
+
+        routes = np.frombuffer(tile["routes"][0].as_buffer(), ROUTE)
+        targets, firsts = np.unique(routes["tile"], return_index=True)
+        for target, needed in zip(targets, np.split(routes["idx"], firsts[1:])):
+            outbox.append((target, VECTORS, needed, vectors[np.searchsorted(ids, needed)]))
+        share = _gram(vectors)
+        outbox += [(target, GRAM, ids[:0], share) for target in gram_to]
+        if keep and not split.all():
+            outbox.append((NO_TILE, VECTORS, ids[~split], vectors[~split]))
+        return _messages(outbox)
+
+    def solve_systems(self, messages: pa.RecordBatch, gram: np.ndarray) -> pa.RecordBatch:
+        """The ``idx`` and ``vector`` of split ids, from their added-up systems."""
+        ids, systems = _received(pa.table(messages), SYSTEM, np.float64)
+        vectors = self._problem(gram).solve(systems.reshape(len(ids), -1, self.width))
+        return pa.record_batch({"idx": ids, "vector": as_vectors(vectors.astype(np.float32))})
+
+    def _problem(self, gram: np.ndarray) -> LeastSquares:
+        return LeastSquares(gram, self.alpha, self.regularization, self.nonnegative)
+
+    def _stacks(self, shapes: np.ndarray) -> list[np.ndarray]:
+        """Positions of equal shape, in runs that are small enough to solve together."""
+        order = np.argsort(shapes, kind="stable")
+        stacks = []
+        for rows in np.split(order, np.flatnonzero(np.diff(shapes[order])) + 1):
+            step = max(1, NUMBERS_PER_STEP // self.width // max(abs(shapes[rows[0]]), self.width))
+            stacks += np.split(rows, range(step, len(rows), step))
+        return stacks
+
+
+def _gram(vectors: np.ndarray) -> np.ndarray:
+    exact = vectors.astype(np.float64)
+    return exact.T @ exact
+
+
+def _messages(rows: list[tuple[int, int, np.ndarray, np.ndarray]]) -> pa.Table:
+    tiles, kinds, ids, data = zip(*rows)
+    packed = ([part.tobytes() for part in parts] for parts in (ids, data))
+    return pa.table([list(tiles), list(kinds), *packed], MESSAGE)
+
+
+def _received(messages: pa.Table, kind: int, numbers: type) -> tuple[np.ndarray, np.ndarray]:
+    chosen = messages.filter(pc.equal(messages["kind"], kind))
+    ids, data = (b"".join(part.as_buffer() for part in chosen[name]) for name in ("ids", "data"))
+    return np.frombuffer(ids, np.int64), np.frombuffer(data, numbers)

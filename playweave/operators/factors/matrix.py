@@ -40,7 +40,11 @@ class Axis:
 
 @dataclass(frozen=True)
 class RatingMatrix:
-    """The ``pairs`` by id, and the positive ones as ``ratings``: ``user``, ``item``, ``rating``."""
+    """The ``pairs`` by id, and the positive ones by number.
+
+    ``ratings`` has ``user``, ``item`` and ``rating``, and how many ``user_pairs`` and ``item_pairs``
+    those two have in all.
+    """
 
     pairs: DataFrame
     users: Axis
@@ -53,12 +57,13 @@ class RatingMatrix:
         users, items = concurrently(
             pairs.sparkSession, lambda: Axis.of(pairs, "user_id"), lambda: Axis.of(pairs, "item_id")
         )
-        rows = users.ids.select("user_id", F.col("idx").alias("user"))
-        columns = items.ids.select("item_id", F.col("idx").alias("item"))
+        rows = users.ids.selectExpr("user_id", "idx AS user", "positive_pairs AS user_pairs")
+        columns = items.ids.selectExpr("item_id", "idx AS item", "positive_pairs AS item_pairs")
         by_item = lookup(pairs.where("confidence > 0"), columns, "item_id", "inner")
         ratings = lookup(by_item, rows, "user_id", "inner", costly=True)
         rating = F.col("confidence").cast("float").alias("rating")
-        return cls(pairs, users, items, ratings.select("user", "item", rating))
+        ratings = ratings.select("user", "item", rating, "user_pairs", "item_pairs")
+        return cls(pairs, users, items, ratings)
 
     def by_id(self, users: DataFrame, items: DataFrame, width: int) -> list[DataFrame]:
         """Store learned user and item vectors under their original ids."""

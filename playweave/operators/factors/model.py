@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from playweave.functions.vectors import dot
 from playweave.operators.factors.matrix import RatingMatrix
 from playweave.operators.factors.settings import TRACK_SETTINGS, FactorSettings
-from playweave.operators.factors.tiled import gram_matrix
-from playweave.operators.factors.training import learn_factors
+from playweave.operators.factors.training import gram_matrix, learn_factors
 from playweave.operators.joins import lookup, stack, with_totals
 from playweave.operators.plays import of_users
 from playweave.operators.search import VectorCatalog, open_catalog
@@ -42,6 +41,10 @@ class FactorModel(Storable):
         """Learn from the ``confidence`` of cells. They are read several times, so store them."""
         return cls.fit_stages(cells, settings, [settings.iterations])[0]
 
+    def refit(self, cells: DataFrame, iterations: int) -> Self:
+        """Go on from these factors for a few more iterations, on cells that have changed."""
+        return self._learn(RatingMatrix.of(cells), self.settings, [iterations], self.users)[0]
+
     @classmethod
     def fit_stages(
         cls, cells: DataFrame, settings: FactorSettings, stages: Sequence[int]
@@ -59,10 +62,14 @@ class FactorModel(Storable):
 
     @classmethod
     def _learn(
-        cls, matrix: RatingMatrix, settings: FactorSettings, stages: Sequence[int]
+        cls,
+        matrix: RatingMatrix,
+        settings: FactorSettings,
+        stages: Sequence[int],
+        known_users: DataFrame | None = None,
     ) -> list[Self]:
         models = []
-        for done, factors in zip(stages, learn_factors(matrix, settings, stages)):
+        for done, factors in zip(stages, learn_factors(matrix, settings, stages, known_users)):
             users, items = matrix.by_id(*factors, settings.factors)
             models.append(cls(replace(settings, iterations=done), users, items, matrix.pairs))
         return models
@@ -87,12 +94,15 @@ class FactorModel(Storable):
     ) -> DataFrame:
         """The ``n`` best unheard items of every trained user, or of the trained ones of ``users``.
 
-        What counts as heard is the training pairs, unless newer ``heard`` pairs are given.
+        What counts as heard is the training pairs, unless newer ``heard`` pairs are given. If
+        ``users`` has a ``trained_as`` column, each takes the vector of the user named there.
         """
         queries = self.users.select("user_id", "vector")
         heard = self.pairs if heard is None else heard
         if users is not None:
-            queries, heard = queries.join(users, "user_id"), of_users(heard, users)
+            owner = "trained_as" if "trained_as" in users.columns else "user_id"
+            queries = queries.withColumnRenamed("user_id", owner).join(users, owner)
+            heard = of_users(heard, users)
         return self.catalog.top_matches(queries, "user_id", n, exclude=heard)
 
     def favourites(self, n: int, users: DataFrame) -> DataFrame:

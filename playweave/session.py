@@ -1,6 +1,6 @@
 """The Spark session, the library's tuning settings, and running independent jobs side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import dataclass
@@ -34,7 +34,8 @@ BROADCAST_ITEMS = Limit("spark.playweave.search.broadcastItems", 100_000)
 BROADCAST_BYTES = Limit("spark.playweave.search.broadcastBytes", 128 * 2**20)
 QUERIES_PER_TASK = Limit("spark.playweave.search.queriesPerTask", 10_000)
 ROWS_PER_KEY = Limit("spark.playweave.join.rowsPerKey", 1_000_000)
-PARTNERS_PER_TASK = Limit("spark.playweave.als.partnersPerTask", 2_000_000)
+PARTNERS_PER_TASK = Limit("spark.playweave.als.partnersPerTask", 250_000)
+TABLE_BUCKETS = Limit("spark.playweave.table.buckets", 16)
 
 
 def session_builder(name: str = "playweave") -> SparkSession.Builder:
@@ -50,7 +51,12 @@ def compute_partitions(spark: SparkSession) -> int:
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that one's idle cores serve the others."""
-    targets = [inheritable_thread_target(spark)(step) for step in steps]
+    return as_they_come(spark, steps)
+
+
+def as_they_come(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:
+    """Like :func:`concurrently`, starting each step while the next is still being prepared."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        targets = (inheritable_thread_target(spark)(step) for step in steps)
         running = [pool.submit(copy_context().run, target) for target in targets]
         return [step.result() for step in running]

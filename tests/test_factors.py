@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playweave.operators.factors import TRACK_SETTINGS, FactorModel, FactorSettings
+from playweave.operators.factors import TRACK_SETTINGS, FactorModel, FactorSettings, training
 from playweave.operators.hybrid import HybridModel
-from playweave.plans import factors, factors_sql, matrix_sql, serving, serving_sql
+from playweave.plans import factors, factors_sql, matrix_sql
 from playweave.plans.common import read_history, training_cells
 from tests.support import Dataset, assert_near_exact_lists, configured, tuples
 
@@ -87,16 +87,31 @@ def test_nonnegative_fit_prefers_played_songs(spark, data):
     assert model.scores[model.liked].mean() > model.scores[~model.liked].mean()
 
 
-@pytest.mark.parametrize("nonnegative", [False, True])
-def test_splitting_heavy_ids_still_solves_each_step_exactly(spark, odd, nonnegative):
+@pytest.mark.parametrize(
+    "settings, partners_per_task",
+    [(TRACK_SETTINGS, 30), (FactorSettings(factors=8, iterations=2, nonnegative=True), 12)],
+    ids=["in full", "nonnegative"],
+)
+def test_splitting_heavy_ids_does_not_change_the_model(
+    spark, odd, monkeypatch, settings, partners_per_task
+):
+    history = read_history(spark, odd.folder)
+    cells = training_cells(history.where("user_id IN (3, 20, 21) OR item_id IN (7, 11, 12)"))
+    whole = FactorModel.fit(cells, settings)
+    for side in (whole.users, whole.items):
+        assert side.where(F.col("positive_pairs") > partners_per_task).count() > 0
+    monkeypatch.setattr(training, "PARTS_PER_SUM", 8)
+    with configured(spark, {"spark.playweave.als.partnersPerTask": str(partners_per_task)}):
+        split = DenseModel.of(FactorModel.fit(cells, settings))
+    split.assert_learned()
+    assert np.abs(split.scores - DenseModel.of(whole).scores).max() < 1e-3
+
+
+def test_a_refit_goes_on_from_the_same_state(spark, odd):
     cells = training_cells(read_history(spark, odd.folder))
-    settings = FactorSettings(factors=8, nonnegative=nonnegative)
-    with configured(spark, {"spark.playweave.als.partnersPerTask": "15"}):
-        first, third = map(DenseModel.of, FactorModel.fit_stages(cells, settings, [1, 3]))
-    first.assert_learned()
-    third.assert_learned()
-    errors = [(one.weights * (one.scores - one.liked) ** 2).sum() for one in (first, third)]
-    assert errors[1] < errors[0]
+    first, third = FactorModel.fit_stages(cells, FactorSettings(factors=8), [1, 3])
+    refitted = DenseModel.of(first.refit(cells, 2))
+    assert np.abs(refitted.scores - DenseModel.of(third).scores).max() < 1e-5
 
 
 def test_without_any_positive_pair_every_vector_is_zero(spark, tmp_path):
@@ -114,9 +129,9 @@ def test_without_any_positive_pair_every_vector_is_zero(spark, tmp_path):
         (factors.als_recommend_unfiltered, factors_sql.UNFILTERED_LISTS_FROM_FACTORS),
         (factors.als_similar_tracks, factors_sql.SIMILAR_TRACKS_FROM_FACTORS),
         (factors.factor_lookup, factors_sql.LOOKUP_FROM_FACTORS),
-        (serving.serve_similar_requests, serving_sql.SIMILAR_ANSWERS_FROM_FACTORS),
+        (factors.explain_als_recommendations, factors_sql.EXPLANATIONS_FROM_FACTORS),
     ],
-    ids=["unheard", "unfiltered", "similar", "lookup", "similar calls"],
+    ids=["unheard", "unfiltered", "similar", "lookup", "explained"],
 )
 def test_lists_follow_from_the_saved_factors(spark, data, factor_dir, job, statement):
     data.assert_matches(job(spark, data.folder, model_dir=factor_dir), statement)
