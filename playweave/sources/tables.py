@@ -8,16 +8,20 @@ A folder takes one writer at a time.
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playweave.session import TABLE_BUCKETS
 from playweave.sources import files
 
 MARKERS = "_commits"
 SCHEMA_FILE = "_schema.json"
-MAX_LIVE_COMMITS = 32
+COMMITS_PER_MERGE = 16
+MERGED = "merged-"
+BUCKET = "bucket"
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -30,6 +34,11 @@ class Commit:
     label: str
     folder: str
 
+    @property
+    def merges(self) -> int:
+        """How often compaction has rewritten its rows."""
+        return int(self.label.removeprefix(MERGED)) if self.label.startswith(MERGED) else 0
+
 
 class VersionedFolder:
     """A folder whose commits may hold any files, such as the several tables of one model."""
@@ -89,6 +98,8 @@ class Table(VersionedFolder):
     """A table that can be replaced whole or appended to.
 
     Files are sorted by ``order_by``, so that a lookup on those columns skips most of each file.
+    With ``bucket_by`` they also lie in folders by a hash of that column, of which :meth:`read_near`
+    opens only those that it needs. The session sets their number when a table is first written.
     """
 
     def __init__(
@@ -97,15 +108,17 @@ class Table(VersionedFolder):
         path: str,
         order_by: Sequence[str] = (),
         file_format: str = "parquet",
+        bucket_by: str | None = None,
     ):
         super().__init__(spark, path)
+        self.bucket_by = bucket_by
         self.order_by = list(order_by)
         self.file_format = file_format
         self._options = JSON_OPTIONS if file_format == "json" else {}
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
-        return self._scan([self._write(rows, since=0)], rows.schema).drop("commit")
+        return self._scan([self._write(rows, since=0)]).drop("commit")
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows. A label is accepted only once, which makes a retried step harmless."""
@@ -115,6 +128,10 @@ class Table(VersionedFolder):
     def read(self) -> DataFrame:
         return self._current(self.live_commits())
 
+    def read_near(self, wanted: DataFrame) -> DataFrame:
+        """The rows of just the buckets in which ``wanted`` has a value of ``bucket_by``."""
+        return self._current(self.live_commits(), wanted)
+
     def read_commit(self, label: str) -> DataFrame:
         """The rows that were added under one label."""
         commits = [commit for commit in self.commits() if commit.label == label]
@@ -123,29 +140,55 @@ class Table(VersionedFolder):
         return self._current(commits)
 
     def compact(self) -> None:
-        """Once many additions have piled up, rewrite them as one, leaving the first commit be."""
-        additions = self.live_commits()[1:]
-        if len(additions) >= MAX_LIVE_COMMITS:
-            self._write(self._current(additions), since=additions[0].number)
+        """Merge the latest additions once many have piled up, and in turn many such merges.
+
+        A row is thus rewritten a logarithmic number of times, and never in the first commit. A
+        merge writes only the buckets that its own additions touch.
+        """
+        for level in count(1):
+            additions = self.live_commits()[1:][-COMMITS_PER_MERGE:]
+            if len(additions) < COMMITS_PER_MERGE or additions[0].merges >= level:
+                return
+            self._write(self._current(additions), additions[0].number, f"{MERGED}{level}")
 
     def _write(self, rows: DataFrame, since: int | None, label: str = "") -> str:
-        ordered = rows.sortWithinPartitions(self.order_by) if self.order_by else rows
+        folders = []
+        if self.bucket_by:
+            buckets, folders = TABLE_BUCKETS.of(self.spark), [BUCKET]
+            if since != 0 and self.exists():
+                buckets = self._schema(self.current())[BUCKET].metadata["buckets"]
+            bucket = _bucket(F.col(self.bucket_by), buckets)
+            rows = rows.select("*", bucket.alias(BUCKET, metadata={"buckets": buckets}))
+            rows = rows.hint("rebalance", BUCKET)
+        order = folders + self.order_by
+        ordered = rows.sortWithinPartitions(order) if order else rows
         with self.commit(label, since) as folder:
-            ordered.write.save(folder, self.file_format, **self._options)
+            ordered.write.save(folder, self.file_format, partitionBy=folders, **self._options)
             files.write_json(self.spark, f"{folder}/{SCHEMA_FILE}", rows.schema.jsonValue())
         return folder
 
-    def _current(self, commits: list[Commit]) -> DataFrame:
-        return self._all_rows(commits).drop("commit")
+    def _current(self, commits: list[Commit], near: DataFrame | None = None) -> DataFrame:
+        return self._all_rows(commits, near).drop("commit")
+
+    def _all_rows(self, commits: list[Commit], near: DataFrame | None = None) -> DataFrame:
+        return self._scan([commit.folder for commit in commits], near)
 
-    def _all_rows(self, commits: list[Commit]) -> DataFrame:
-        schema = files.read_json(self.spark, f"{commits[-1].folder}/{SCHEMA_FILE}")
-        return self._scan([commit.folder for commit in commits], StructType.fromJson(schema))
+    def _schema(self, folder: str) -> StructType:
+        return StructType.fromJson(files.read_json(self.spark, f"{folder}/{SCHEMA_FILE}"))
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.load(
+    def _scan(self, folders: list[str], near: DataFrame | None = None) -> DataFrame:
+        schema = self._schema(folders[-1]).add("commit", "integer")
+        rows = self.spark.read.load(
             folders, self.file_format, schema, basePath=self.path, **self._options
         )
+        buckets = BUCKET in schema.names and schema[BUCKET].metadata.get("buckets")
+        if not buckets:
+            return rows
+        if near is not None and self.bucket_by:
+            key = F.col(self.bucket_by).cast(schema[self.bucket_by].dataType)
+            touched = near.select(_bucket(key, buckets)).distinct().collect()
+            rows = rows.where(F.col(BUCKET).isin([bucket for (bucket,) in touched]))
+        return rows.drop(BUCKET)
 
 
 class KeyedTable(Table):
@@ -156,9 +199,14 @@ class KeyedTable(Table):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], newest: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        newest: Sequence[str] = (),
+        bucket_by: str | None = None,
     ):
-        super().__init__(spark, path, order_by=keys)
+        super().__init__(spark, path, order_by=keys, bucket_by=bucket_by)
         self.keys = list(keys)
         self.newest = list(newest)
 
@@ -169,13 +217,14 @@ class KeyedTable(Table):
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The current rows of just the keys that occur in ``wanted``."""
         keys = wanted.select(self.keys).distinct()
-        return self._latest(self._all_rows(self.live_commits()).join(keys, self.keys, "left_semi"))
+        rows = self._all_rows(self.live_commits(), near=wanted)
+        return self._latest(rows.join(keys, self.keys, "left_semi"))
 
-    def _current(self, commits: list[Commit]) -> DataFrame:
+    def _current(self, commits: list[Commit], near: DataFrame | None = None) -> DataFrame:
         if len(commits) == 1:
-            return super()._current(commits)
-        if self.newest:
-            return self._latest(self._all_rows(commits))
+            return super()._current(commits, near)
+        if self.newest or near is not None:
+            return self._latest(self._all_rows(commits, near))
         # The first commit is usually by far the largest, and this way it need not be shuffled.
         first, changes = super()._current(commits[:1]), self._all_rows(commits[1:])
         untouched = first.join(changes, self.keys, "left_anti").select(first.columns)
@@ -185,3 +234,7 @@ class KeyedTable(Table):
         latest_first = [F.desc(name) for name in (*self.newest, "commit")]
         age = F.rank().over(Window.partitionBy(self.keys).orderBy(latest_first))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age", "commit")
+
+
+def _bucket(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")

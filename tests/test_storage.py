@@ -1,5 +1,6 @@
 """Stored tables, scratch space and what the reporting jobs write."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from playweave.plans import listeners, listeners_sql, monitoring
 from playweave.sources import files, tables
 from playweave.sources.scratch import ScratchTable, scratch_scope, shared_folder
 from playweave.sources.tables import KeyedTable, Table, VersionedFolder
-from tests.support import stopped_before_commit, tuples
+from tests.support import configured, physical_plan, stopped_before_commit, tuples
 
 
 def test_a_stopped_write_is_invisible_and_a_label_is_taken_once(spark, output, monkeypatch):
@@ -28,7 +29,7 @@ def test_a_stopped_write_is_invisible_and_a_label_is_taken_once(spark, output, m
 
 
 def test_upserts_replace_all_rows_of_a_key_and_survive_compaction(spark, output, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LIVE_COMMITS", 3)
+    monkeypatch.setattr(tables, "COMMITS_PER_MERGE", 3)
     table = KeyedTable(spark, output, ["key"])
     writes = [[(0, 1), (1, 1), (1, 2)], [(1, 3)], [(2, 4), (2, 5)], [(1, 6), (1, 7)], [(2, 8)]]
     for number, rows in [*enumerate(writes), (1, writes[1])]:
@@ -37,6 +38,26 @@ def test_upserts_replace_all_rows_of_a_key_and_survive_compaction(spark, output,
     assert len(table.live_commits()) == 3
 
 
+def test_lookups_and_compaction_touch_only_their_own_buckets(spark, output, monkeypatch):
+    monkeypatch.setattr(tables, "COMMITS_PER_MERGE", 2)
+    table = KeyedTable(spark, output, ["key"], bucket_by="key")
+    table.replace(spark.range(0).selectExpr("id AS key", "0 AS value"))
+    assert table.read().count() == 0
+    table.replace(spark.range(200).selectExpr("id AS key", "0 AS value"))
+    with configured(spark, {"spark.playweave.table.buckets": "5"}):
+        for value, key in enumerate([1, 2, 3, 4, 7, 7], 1):
+            table.upsert(spark.createDataFrame([(key, value)], "key bigint, value int"))
+    assert [commit.merges for commit in table.live_commits()] == [0, 2, 1]
+    assert len(list(Path(table.current()).glob("bucket=*"))) == 1
+    assert dict(tuples(table.read().where("value > 0"))) == {1: 1, 2: 2, 3: 3, 4: 4, 7: 6}
+
+    wanted = spark.createDataFrame([(7,)], "key int")
+    assert tuples(table.read_keys(wanted)) == [(7, 6)]
+    for rows in (table.read_keys(wanted), table.read_near(wanted)):
+        assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+ = \d+", physical_plan(rows))
+    assert table.read_near(wanted).count() < 30
+
+
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     outside = ScratchTable(spark.range(1))
     with scratch_scope():
