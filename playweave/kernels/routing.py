@@ -9,6 +9,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from playweave.kernels.arrays import as_lists, as_matrix, as_numpy, round_scores, tiles, unit_length
 
@@ -87,14 +88,21 @@ class BlockRouter:
         return pa.array(np.concatenate(homes))
 
     def rival_blocks(self, lists: pa.Table, limit: int | None = None) -> pa.Array:
-        """Per list from a home ``block``, the others that could improve it, most promising first.
+        """Per list, the blocks not yet ``visited`` that could improve it, most promising first.
 
         That takes a score above its ``floor``, or an equal score and an id below its ``last_id``.
         Without a last id the list still has room, so reaching the floor is enough, and the
         ``limit`` on the number of blocks does not apply.
         """
         vectors, names = as_matrix(lists["vector"]), self.outline["block"]
-        homes, floors = as_numpy(lists["block"]), as_numpy(lists["floor"])
+        floors, visited = as_numpy(lists["floor"]), lists["visited"].combine_chunks()
+        done = pa.table(
+            {
+                "row": pc.list_parent_indices(visited),
+                "column": pc.index_in(visited.flatten(), value_set=pa.array(names)),
+            }
+        )
+        done_rows, done_columns = map(as_numpy, done.drop_null().columns)
         first_ids, id_ranks = np.unique(self.outline["first_id"], return_inverse=True)
         full = as_numpy(lists["last_id"].is_valid())
         ids_below = np.full(len(vectors), len(first_ids))
@@ -105,7 +113,8 @@ class BlockRouter:
         for tile in tiles(len(vectors), len(names)):
             lead = round_scores(self._ceilings(vectors[tile])) - floors[tile, None]
             rival = (lead > 0) | ((lead == 0) & (id_ranks < ids_below[tile, None]))
-            rival &= names != homes[tile, None]
+            own = slice(*np.searchsorted(done_rows, [tile.start, tile.stop]))
+            rival[done_rows[own] - tile.start, done_columns[own]] = False
             rows, columns = np.nonzero(rival)
             order = np.lexsort((-self._promise(vectors[tile])[rows, columns], rows))
             turns = np.arange(len(rows)) - np.searchsorted(rows, rows)

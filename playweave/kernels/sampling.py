@@ -5,6 +5,10 @@ import pyarrow as pa
 
 from playweave.kernels.arrays import as_lists, as_numpy
 
+# The increment of the SplitMix64 generator, and the shifts and multipliers that mix its output.
+INCREMENT = np.uint64(0x9E3779B97F4A7C15)
+MIXES = np.array([(30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)], np.uint64)
+
 
 def draw_from_ranges(seeds: pa.Array, starts: pa.Array, sizes: pa.Array, n: int) -> pa.ListArray:
     """Per row, up to ``n`` distinct numbers from its ranges, in an order that its seed fixes."""
@@ -12,12 +16,20 @@ def draw_from_ranges(seeds: pa.Array, starts: pa.Array, sizes: pa.Array, n: int)
     begins = np.concatenate([[0], ends])
     bounds = begins[np.concatenate([[0], np.cumsum(as_numpy(sizes.value_lengths()))])]
     totals = np.diff(bounds)
-    places = np.concatenate(
-        [
-            first + np.random.default_rng(seed).choice(total, min(n, total), replace=False)
-            for seed, first, total in zip(as_numpy(seeds).view(np.uint64), bounds, totals)
-        ]
-    )
+    turns = np.arange(min(n, totals.max(initial=0)))[:, None]
+    # Each turn picks among the numbers still left, then steps over those that earlier turns took.
+    picks = _random_numbers(as_numpy(seeds), turns) % np.maximum(totals - turns, 1)
+    for turn in reversed(range(len(turns))):
+        picks[turn + 1 :] += picks[turn + 1 :] >= picks[turn]
+    places = (bounds[:-1] + picks).T[(turns < totals).T]
     ranges = np.searchsorted(ends, places, side="right")
     drawn = as_numpy(starts.flatten())[ranges] + places - begins[ranges]
     return as_lists(drawn, np.minimum(totals, n))
+
+
+def _random_numbers(seeds: np.ndarray, turns: np.ndarray) -> np.ndarray:
+    """A number below 2^63 for every turn of every seed's generator."""
+    states = seeds.view(np.uint64) + (turns + 1).astype(np.uint64) * INCREMENT
+    for shift, multiplier in MIXES:
+        states = (states ^ states >> shift) * multiplier
+    return (states >> np.uint64(1)).view(np.int64)

@@ -1,11 +1,14 @@
 """Scores one batch of queries against one block of items and keeps each query's best."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from playweave.kernels.arrays import (
     SCORE_SCALE,
+    as_lists,
     as_matrix,
     as_numpy,
     round_scores,
@@ -25,11 +28,7 @@ class ItemBlock:
         self.cosine = cosine
         self.ids = items["item_id"].combine_chunks()
         self.columns = np.ascontiguousarray(self._vectors(items).T)
-        self.groups, traits = None, self.columns
-        if "group" in items.column_names:
-            self.groups = items["group"].combine_chunks().dictionary_encode()
-            traits = np.vstack([traits, self.groups.indices])
-        self.earlier_copies = _earlier_copies(traits)
+        self.earlier_copies = _earlier_copies(self.columns)
 
     def best_matches(self, queries: pa.Table, carry: tuple[str, ...] = ()) -> pa.Table:
         """Each query's first ``depth`` items that reach its ``floor`` and are not ``excluded``.
@@ -40,8 +39,6 @@ class ItemBlock:
         depths, floors = as_numpy(queries["depth"]), as_numpy(queries["floor"])
         excluded_rows, excluded_columns = self._excluded_cells(queries["excluded"].combine_chunks())
         reach = depths + np.bincount(excluded_rows, minlength=len(vectors))
-        if self.groups is not None:
-            query_groups = _positions(queries["group"], self.groups.dictionary)
 
         found = []
         for tile in tiles(len(vectors), len(self.ids)):
@@ -49,8 +46,6 @@ class ItemBlock:
             self._drop_surplus_ties(scores, vectors[tile], reach[tile].max())
             cells = slice(*np.searchsorted(excluded_rows, [tile.start, tile.stop]))
             scores[excluded_rows[cells] - tile.start, excluded_columns[cells]] = -np.inf
-            if self.groups is not None:
-                scores[query_groups[tile, None] != as_numpy(self.groups.indices)] = -np.inf
             rows, *entries = _best_per_row(scores, depths[tile], floors[tile])
             found.append((rows + tile.start, *entries))
 
@@ -73,8 +68,7 @@ class ItemBlock:
         """Of items that are sure to tie, no list gets further than the first ``reach``."""
         if (surplus := self.earlier_copies >= reach).any():
             scores += np.where(surplus, -np.inf, 0.0)
-        if self.groups is None:
-            scores[~vectors.any(axis=1), reach:] = -np.inf
+        scores[~vectors.any(axis=1), reach:] = -np.inf
 
     def _excluded_cells(self, excluded: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         rows = as_numpy(pc.list_parent_indices(excluded))
@@ -82,6 +76,48 @@ class ItemBlock:
         return rows[columns >= 0], columns[columns >= 0]
 
 
+class GroupedBlocks:
+    """A block per ``group`` of items, so that a query is scored against its own group only."""
+
+    def __init__(self, items: pa.Table, cosine: bool):
+        self.id_type = items.schema.field("item_id").type
+        self.blocks = {group: ItemBlock(own, cosine) for group, own in _by_group(items)}
+
+    def best_matches(self, queries: pa.Table, carry: tuple[str, ...] = ()) -> pa.Table:
+        entry = [("rank", pa.int32()), ("item_id", self.id_type), ("score", pa.float64())]
+        field = queries.schema.field
+        nothing = pa.schema([field("query_id"), *entry, *map(field, carry)]).empty_table()
+        found = [
+            self.blocks[group].best_matches(own, carry)
+            for group, own in _by_group(queries)
+            if group in self.blocks
+        ]
+        return pa.concat_tables(found or [nothing])
+
+
+def open_block(items: pa.Table, cosine: bool) -> ItemBlock | GroupedBlocks:
+    return (GroupedBlocks if "group" in items.column_names else ItemBlock)(items, cosine)
+
+
+def closest_rivals(queries: pa.ListArray, rivals: pa.ListArray) -> pa.ListArray:
+    """For each of a row's vectors, the place and cosine of the closest of its rivals, ties first."""
+    places, cosines = [], []
+    for own, others in zip(queries, rivals):
+        left, right = (unit_length(as_matrix(vectors.values)) for vectors in (own, others))
+        scores = round_scores(left @ right.T)
+        places.append(scores.argmax(axis=1).astype(np.int32))
+        cosines.append(scores.max(axis=1))
+    fields = [*map(np.concatenate, (places, cosines))]
+    return as_lists(pa.StructArray.from_arrays(fields, ["place", "similarity"]), [*map(len, places)])
+
+
+def _by_group(rows: pa.Table) -> Iterator[tuple[str, pa.Table]]:
+    rows, start = rows.sort_by("group"), 0
+    for run in rows["group"].value_counts().to_pylist():
+        yield run["values"], rows.slice(start, run["counts"])
+        start += run["counts"]
+
+
 def _positions(values: pa.Array | pa.ChunkedArray, among: pa.Array) -> np.ndarray:
     return as_numpy(pc.index_in(values, value_set=among).fill_null(-1))
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from playweave.functions.numbers import ratio, valid_duration
 from playweave.functions.text import route_of
-from playweave.operators.quantiles import exact_percentiles
+from playweave.operators.quantiles import exact_percentiles, extent
+from playweave.sources.scratch import materialize
 
 # The service's latency targets in milliseconds by percentile, and the limit for a slow call.
 LATENCY_TARGETS_MS = {50: 10, 95: 50, 99: 100}
@@ -54,21 +55,24 @@ def metrics_page(counters: Row) -> str:
 
 def latency_by_route(calls: DataFrame) -> DataFrame:
     """Per route: call counts, exact percentiles, and whether those are all below their targets."""
-    percents = list(LATENCY_TARGETS_MS)
-    by_route = exact_percentiles(calls, "duration_ms", percents, group="route")
+    counts = materialize(
+        calls.groupBy("route").agg(
+            F.count("*").alias("requests"),
+            F.count_if(_is_error()).alias("error_requests"),
+            F.count("duration_ms").alias("timed_requests"),
+            F.count_if(_is_slow()).alias("slow_requests"),
+            F.struct(*extent("duration_ms")).alias("extent"),
+        )
+    )
+    extents = counts.where("timed_requests > 0").select("route", "extent.*")
+    by_route = exact_percentiles(calls, "duration_ms", list(LATENCY_TARGETS_MS), "route", extents)
     percentiles = F.lit(None).cast("array<double>")
     for route, values in by_route.items():
         percentiles = F.when(F.col("route") == route, F.lit(values)).otherwise(percentiles)
     targets = F.lit(list(LATENCY_TARGETS_MS.values()))
     on_target = F.zip_with(percentiles, targets, lambda value, target: value < target)
-    counts = calls.groupBy("route").agg(
-        F.count("*").alias("requests"),
-        F.count_if(_is_error()).alias("error_requests"),
-        F.count("duration_ms").alias("timed_requests"),
-        F.count_if(_is_slow()).alias("slow_requests"),
-    )
     meets_targets = F.array_min(on_target).alias("meets_targets")
-    return counts.select("*", *_named_percentiles(percentiles), meets_targets)
+    return counts.drop("extent").select("*", *_named_percentiles(percentiles), meets_targets)
 
 
 def estimated_daily_latency(calls: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playweave.kernels.scoring import ItemBlock
+from playweave.kernels.scoring import open_block
 from playweave.operators.search.catalog import CatalogSize, VectorCatalog
 from playweave.session import compute_partitions
 
@@ -30,7 +30,7 @@ class BroadcastCatalog(VectorCatalog):
         shared, cosine = self._shared, self.cosine
 
         def score(batches):
-            block = ItemBlock(shared.value, cosine)
+            block = open_block(shared.value, cosine)
             for batch in batches:
                 yield from block.best_matches(pa.table(batch)).to_batches()
 

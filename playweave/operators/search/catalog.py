@@ -51,8 +51,9 @@ class VectorCatalog(ABC):
         """The best ``n`` items for each row of ``queries`` (``key``, ``vector``).
 
         Pairs in ``exclude`` (``key``, ``item_id``) are skipped before the cut, so a list is short
-        only if the catalog runs out or the rest scores below ``floor``. A ``depth`` column gives
-        queries shorter lists of their own. Returns ``key``, ``rank``, ``item_id`` and ``score``.
+        only if the catalog runs out or the rest scores below ``floor``. Columns named ``depth`` and
+        ``floor`` give queries shorter lists of their own. Returns ``key``, ``rank``, ``item_id``
+        and ``score``.
         """
         if n < 1:
             raise ValueError(f"a list needs at least one entry, not {n}")
@@ -62,11 +63,12 @@ class VectorCatalog(ABC):
         mismatch = F.raise_error(f"query vectors must have the items' width, {self.size.width}")
         vector = F.when(F.size("vector") == self.size.width, F.col("vector")).otherwise(mismatch)
         depth = F.least("depth", F.lit(n)) if "depth" in queries.columns else F.lit(n)
+        own_floor = F.col("floor") if "floor" in queries.columns else F.lit(None)
         queries = queries.select(
             F.col(key).alias("query_id"),
             vector.alias("vector"),
             depth.cast("int").alias("depth"),
-            F.lit(float(floor)).alias("floor"),
+            F.greatest(own_floor, F.lit(float(floor))).alias("floor"),
             *(["group"] if "group" in self.items.columns else []),
         )
         if exclude is not None:
@@ -78,11 +80,13 @@ class VectorCatalog(ABC):
     ) -> DataFrame:
         """The ``n`` closest other items of every item, or of those whose id is in ``only``.
 
-        Returns ``item_id``, ``rank``, ``similar_id`` and ``score``.
+        A ``depth`` column there gives items shorter lists of their own. Returns ``item_id``,
+        ``rank``, ``similar_id`` and ``score``.
         """
         seeds = self.items
         if only is not None:
-            seeds = seeds.join(only.select("item_id").distinct(), "item_id", "left_semi")
+            depth = F.max("depth" if "depth" in only.columns else F.lit(n)).alias("depth")
+            seeds = seeds.join(only.groupBy("item_id").agg(depth), "item_id")
         seeds = seeds.withColumn("seed_id", F.col("item_id"))
         matches = self.top_matches(seeds, "seed_id", n, exclude=seeds, floor=floor)
         return matches.toDF("item_id", "rank", "similar_id", "score")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playweave.kernels.arrays import as_matrix
 from playweave.kernels.routing import BlockRouter
-from playweave.kernels.scoring import ItemBlock
+from playweave.kernels.scoring import open_block
 from playweave.operators.joins import lookup, stack
 from playweave.operators.ranking import highest, top_per_group
 from playweave.operators.search.blocks import SMALLEST_IDS_BLOCK, build_blocks
@@ -16,27 +16,33 @@ from playweave.operators.search.catalog import CatalogSize, VectorCatalog
 from playweave.session import QUERIES_PER_TASK, compute_partitions, concurrently
 from playweave.sources.scratch import materialize
 
-# Cells of this multiple of the catalog's square root balance routing against scoring.
+# Cells of this multiple of the catalog's square root balance routing against scoring. Approximate
+# search visits a set number of them, so finer ones pay.
 CELL_ITEMS_PER_ROOT = 4
+APPROXIMATE_CELL_ITEMS_PER_ROOT = 2
 # Outlines rule out few blocks of wider vectors, so exact search ships queries to few, large cells.
 MAX_NARROW_WIDTH = 12
 WIDE_CELL_ITEMS = 50_000
+WAVE_GROWTH = 4
 CALIBRATION_QUERIES = 1000
 
 
 class PartitionedCatalog(VectorCatalog):
-    """Branch and bound in two equi-joins between queries and blocks.
+    """Branch and bound in a few equi-joins between queries and blocks.
 
     A query first visits its most promising block. The last entry found there is a floor for its
     final list, so it then visits only the blocks whose outline leaves room for something better.
-    That is exact. With ``recall``, the second visit stops after the number of blocks that reaches
-    this recall on a trial of the queries; a list that is not yet full is always completed exactly.
+    Wide vectors go there in growing waves, most promising blocks first, and the floor rises after
+    each, so that the many late visits are pruned or return next to nothing. That is exact. With
+    ``recall``, one wave goes to the number of blocks that reaches this recall on a trial of the
+    queries; a list that is not yet full is always completed exactly.
     """
 
     def __init__(self, items: DataFrame, cosine: bool, size: CatalogSize, recall: float | None):
         super().__init__(items, cosine, size)
         self.recall = recall
-        cell_items = CELL_ITEMS_PER_ROOT * math.isqrt(size.items)
+        per_root = CELL_ITEMS_PER_ROOT if recall is None else APPROXIMATE_CELL_ITEMS_PER_ROOT
+        cell_items = per_root * math.isqrt(size.items)
         if recall is None and size.width > MAX_NARROW_WIDTH:
             cell_items = max(cell_items, WIDE_CELL_ITEMS)
         self.blocks = build_blocks(items, cosine, size, cell_items)
@@ -54,10 +60,15 @@ class PartitionedCatalog(VectorCatalog):
         limit = None
         if self.recall is not None:
             limit = self._visits_for_recall(queries, found, excluded, n)
-        lists, _ = self._complete(queries, found, excluded, n, limit)
+        elif self.size.width > MAX_NARROW_WIDTH:
+            wave = WAVE_GROWTH
+            while wave * WAVE_GROWTH <= self.blocks.outlines.num_rows:
+                lists, queries = self._advance(queries, found, excluded, n, wave)
+                found, wave = materialize(lists), wave * WAVE_GROWTH
+        lists, _ = self._advance(queries, found, excluded, n, limit)
         return lists.select("query_id", "rank", "item_id", "score")
 
-    def _complete(
+    def _advance(
         self,
         queries: DataFrame,
         found: DataFrame,
@@ -65,16 +76,15 @@ class PartitionedCatalog(VectorCatalog):
         n: int,
         limit: int | None,
     ) -> tuple[DataFrame, DataFrame]:
-        """The final lists, and the further visits that they took, each with its ``turn`` from 0."""
+        """The lists after one more wave, and the queries with the ``rivals`` that it took them to."""
         unsettled = materialize(self._with_rival_blocks(queries, found, limit))
         # The block of smallest ids repeats other blocks, so a query that goes on starts afresh.
         is_zero = F.col("block") == SMALLEST_IDS_BLOCK
-        settled = found.where(is_zero).join(unsettled.where(is_zero), "query_id", "left_anti")
-        turns = F.posexplode("rivals").alias("turn", "block")
-        visits = unsettled.drop("block").select("*", turns).drop("rivals")
+        settled = found.where(is_zero).join(unsettled, "query_id", "left_anti")
+        visits = unsettled.withColumn("block", F.explode("rivals")).drop("rivals")
         entries = stack([settled, found.where(~is_zero), self._visit(visits, excluded)])
         best = top_per_group(entries, ["query_id"], highest("score"), n)
-        return best.where("rank <= depth"), visits
+        return best.where("rank <= depth"), unsettled
 
     def _visits_for_recall(
         self, queries: DataFrame, found: DataFrame, excluded: DataFrame | None, n: int
@@ -86,7 +96,8 @@ class PartitionedCatalog(VectorCatalog):
             return rows.join(F.broadcast(trial.select("query_id")), "query_id", "left_semi")
 
         excluded = None if excluded is None else of_trial(excluded)
-        exact, visits = self._complete(trial, of_trial(found), excluded, n, limit=None)
+        exact, routed = self._advance(trial, of_trial(found), excluded, n, limit=None)
+        visits = routed.select("query_id", F.posexplode("rivals").alias("turn", "block"))
         needed = F.percentile_approx(F.zeroifnull(F.col("turn") + 1), self.recall)
         return exact.join(visits, ["query_id", "block"], "left").agg(needed).first()[0] or 0
 
@@ -100,7 +111,7 @@ class PartitionedCatalog(VectorCatalog):
         is_zero = (F.array_min("vector") == 0) & (F.array_max("vector") == 0)
         home = F.when(is_zero, SMALLEST_IDS_BLOCK).otherwise(home_block("vector"))
         spread = queries.repartition(compute_partitions(self.spark), "query_id")
-        return spread.withColumn("block", home)
+        return spread.withColumn("block", home).withColumn("visited", F.array("block"))
 
     def _with_rival_blocks(
         self, queries: DataFrame, found: DataFrame, limit: int | None
@@ -112,17 +123,18 @@ class PartitionedCatalog(VectorCatalog):
         def rival_blocks(lists: pa.Array) -> pa.Array:
             return BlockRouter(*routes.value).rival_blocks(pa.Table.from_struct_array(lists), limit)
 
-        last_entries = found.where("rank = depth").select(
-            "query_id", F.col("item_id").alias("last_id"), F.col("score").alias("last_score")
+        last_entries = found.where("rank = depth").selectExpr(
+            "query_id", "item_id AS last_id", "score AS last_score", "block AS last_block"
         )
-        settled = (F.col("block") == SMALLEST_IDS_BLOCK) & F.isnotnull("last_id")
-        rivals = rival_blocks(F.struct("vector", "block", "floor", "last_id"))
+        settled = F.col("last_block").eqNullSafe(SMALLEST_IDS_BLOCK)
+        rivals = rival_blocks(F.struct("vector", "visited", "floor", "last_id"))
         return (
             queries.join(last_entries, "query_id", "left")
             .where(~settled)
             .withColumn("floor", F.greatest("floor", "last_score"))
             .withColumn("rivals", rivals)
-            .drop("last_id", "last_score")
+            .withColumn("visited", F.concat("visited", "rivals"))
+            .drop("last_id", "last_score", "last_block")
         )
 
     def _by_block(self, exclude: DataFrame) -> DataFrame:
@@ -142,7 +154,7 @@ class PartitionedCatalog(VectorCatalog):
         lanes = F.ceil(F.count("*") / QUERIES_PER_TASK.of(self.spark)).alias("lanes")
         lanes_per_block = F.broadcast(visits.groupBy("block").agg(lanes))
         visitors = (
-            self._with_exclusions(visits, excluded, ["query_id", "block"])
+            self._with_exclusions(visits.drop("visited"), excluded, ["query_id", "block"])
             .join(lanes_per_block, "block")
             .withColumn("lane", F.pmod(F.xxhash64("query_id"), "lanes"))
         )
@@ -152,7 +164,7 @@ class PartitionedCatalog(VectorCatalog):
         cosine = self.cosine
 
         def score(queries: pa.Table, items: pa.Table) -> pa.Table:
-            return ItemBlock(items, cosine).best_matches(queries, carry=("depth", "block"))
+            return open_block(items, cosine).best_matches(queries, carry=("depth", "block"))
 
         def by_lane(side: DataFrame) -> GroupedData:
             spread = side.drop("lanes").repartition(compute_partitions(self.spark), "block", "lane")

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from playweave.kernels.arrays import as_vectors, round_scores, unit_length
 from playweave.kernels.routing import BlockRouter
 from playweave.kernels.scoring import NO_FLOOR, ItemBlock
-from playweave.operators.search import open_catalog
+from playweave.operators.search import open_catalog, partitioned
 from playweave.operators.search.broadcast import BroadcastCatalog
 from playweave.operators.search.partitioned import PartitionedCatalog
 from playweave.plans import content, content_sql, factors, factors_sql
+from playweave.sources.scratch import materialize
 from tests.support import assert_near_exact_lists, assert_same_rows, configured, tuples
 
 small_vectors = arrays(
@@ -117,11 +118,53 @@ def test_blocks_stay_bounded_and_most_are_never_visited(spark):
         ids = members.item_id[members.block == home].tolist()
         last_entries.append(brute_force(query[None], ids, items[ids], True, [20])[-1])
     _, _, last_ids, floors = zip(*last_entries)
-    lists = {"vector": as_vectors(queries), "block": homes, "floor": floors, "last_id": last_ids}
+    lists = {"vector": as_vectors(queries), "floor": floors, "last_id": last_ids}
+    lists["visited"] = [[home] for home in homes]
     rivals = router.rival_blocks(pa.table(lists))
     assert len(homes) + len(rivals.flatten()) < 0.06 * len(queries) * blocks.outlines.num_rows
 
 
+@pytest.fixture
+def visits(monkeypatch) -> list:
+    """Each wave's visits, and the entries that they returned."""
+    waves, visit = [], PartitionedCatalog._visit
+
+    def recorded(catalog, visitors, excluded):
+        waves.append((visitors, visit(catalog, visitors, excluded)))
+        return waves[-1][1]
+
+    monkeypatch.setattr(PartitionedCatalog, "_visit", recorded)
+    return waves
+
+
+def test_waves_keep_wide_search_exact_while_late_visits_return_little(spark, monkeypatch, visits):
+    monkeypatch.setattr(partitioned, "WIDE_CELL_ITEMS", 1)
+    random = np.random.default_rng(3)
+    items, queries = random.normal(size=(8000, 64)), awkward_vectors(random, 60, 64)
+    with configured(spark, {"spark.playweave.search.broadcastItems": "0"}):
+        catalog = open_catalog(vector_table(spark, "item_id", np.arange(8000), items), cosine=False)
+    found = catalog.top_matches(vector_table(spark, "user_id", np.arange(60), queries), "user_id", 20)
+    assert_same_rows(tuples(found), brute_force(queries, range(8000), items, False, [20] * 60))
+    last_visits, last_entries = visits[-1]
+    assert len(visits) >= 3 and last_entries.count() < 0.2 * 20 * last_visits.count()
+
+
+def test_approximate_search_reaches_its_recall_on_a_fraction_of_the_pairs(spark, visits):
+    random = np.random.default_rng(4)
+    styles = random.normal(size=(300, 64))
+    items = styles[random.integers(0, 300, 20_000)] + 0.8 * random.normal(size=(20_000, 64))
+    stored = vector_table(spark, "item_id", np.arange(20_000), items)
+    catalog = open_catalog(materialize(stored), cosine=True, recall=0.95)
+    asking = vector_table(spark, "user_id", np.arange(3000), items[:3000])
+    found = catalog.top_matches(asking, "user_id", 20).toPandas()
+    unit = unit_length(items)
+    last_scores = np.array([np.partition(unit @ query, -20)[-20] for query in unit[:3000]])
+    assert len(found) == 60_000 and (found.score >= last_scores[found.user_id] - 1e-9).mean() >= 0.93
+    sizes = dict(tuples(catalog.blocks.outlines.select(["block", "size"])))
+    scored = sum(sizes[block] for wave in (0, -1) for (block,) in tuples(visits[wave][0].select("block")))
+    assert scored < 0.15 * 3000 * 20_000
+
+
 def test_vectors_of_unequal_width_are_refused(spark):
     schema = "item_id bigint, vector array<double>"
     with pytest.raises(ValueError, match="differ in width"):
