@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The service's routes.
-FIXED_ROUTES = ("/recommend", "/cold-start", "/feedback", "/health", "/metrics")
+COLD_START_ROUTE = "/cold-start"
+FIXED_ROUTES = ("/recommend", COLD_START_ROUTE, "/feedback", "/health", "/metrics")
 SIMILAR_ROUTE = "/track/{id}/similar"
 SIMILAR_PATH = r"\A/track/([^/]+)/similar\z"
 OTHER_ROUTE = "other"

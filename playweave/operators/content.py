@@ -42,6 +42,10 @@ class ContentModel(Storable):
         vector = F.array(*[scale.scaled() for scale in scales])
         return cls(scales, catalog.select("item_id", "genre", vector.alias("vector")))
 
+    def applied_to(self, catalog: DataFrame) -> Self:
+        """Other items on these scales, which stay as they are."""
+        return self._scaled(catalog, self.scales)
+
     def write(self, spark: SparkSession, folder: str) -> None:
         write_tables(spark, folder, vectors=self.vectors)
         files.write_json(spark, f"{folder}/scales.json", [asdict(scale) for scale in self.scales])

@@ -79,6 +79,10 @@ class DashboardModel(Storable):
             files.read_json(spark, f"{folder}/similarity.json")["floor"],
         )
 
+    def similar_songs(self, n: int, only: DataFrame | None = None) -> DataFrame:
+        """Each song's closest songs of its genre, down to this model's similarity floor."""
+        return similar_within_genre(self.content, n, self.similarity_floor, only)
+
     def candidates(
         self, interactions: DataFrame, depth: int, listeners: DataFrame | None = None
     ) -> DataFrame:

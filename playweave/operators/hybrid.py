@@ -1,6 +1,6 @@
 """The service's recommender: factor and content lists, blended by the user's activity."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,6 +65,10 @@ class HybridModel(Storable):
             BlendSettings.read(spark, f"{folder}/blend"),
         )
 
+    def with_recall(self, recall: float | None) -> Self:
+        """These models, finding only about this share of the best factor scores; all if None."""
+        return replace(self, factors=replace(self.factors, recall=recall))
+
     def prepared(self) -> Self:
         """Open both catalogs now, so that a long-running job does so once and not in a batch."""
         spark = self.content.vectors.sparkSession

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playweave.functions.plays import counted_plays, listen_confidence
-from playweave.operators.joins import lookup
+from playweave.operators.joins import lookup, stack
 from playweave.operators.ranking import number_rows
 
 PAIR = ["user_id", "item_id"]
@@ -25,6 +25,12 @@ def listening_cells(history: DataFrame) -> DataFrame:
     )
 
 
+def merged_cells(*tables: DataFrame) -> DataFrame:
+    """Several tables of cells added up, without ``last_played``."""
+    sums = (F.sum(name).alias(name) for name in ("history_rows", "total_plays", "confidence"))
+    return stack(tables).groupBy(PAIR).agg(*sums)
+
+
 def song_cells(interactions: DataFrame) -> DataFrame:
     """Cells from the trainer's interactions, which have no listening time and no default count."""
     plays = F.zeroifnull("play_count")

@@ -3,7 +3,7 @@
 A chart is a ranked list of fixed length that belongs to nobody: ``rank``, ``item_id``, ``score``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playweave.functions.plays import counted_plays
@@ -13,6 +13,7 @@ from playweave.operators.ranking import highest, in_rank_order, top_overall, top
 from playweave.operators.search import open_catalog
 from playweave.sources.scratch import materialize
 
+CHART = ["scope", "genre"]
 ALL_GENRES_SCOPE = "all"
 ENTRIES_PER_ARTIST = 2
 
@@ -35,19 +36,23 @@ def most_played(cells: DataFrame, n: int) -> DataFrame:
     return chart.select("rank", "item_id", "total_plays", share.alias("score"))
 
 
-def varied_charts(items: DataFrame, n: int, per_artist: int = ENTRIES_PER_ARTIST) -> DataFrame:
-    """A chart over all ``items`` and one per genre, in which no artist takes over.
+def chart_of(genre: Column) -> Column:
+    """The ``scope`` and ``genre`` that name a genre's chart or, for null, the overall one."""
+    scope = F.when(genre.isNull(), ALL_GENRES_SCOPE).otherwise("genre")
+    return F.struct(scope.alias("scope"), F.coalesce(genre, F.lit("")).alias("genre"))
 
-    They are told apart by ``scope`` and ``genre``; the overall chart has an empty genre.
-    """
-    overall = F.struct(F.lit(ALL_GENRES_SCOPE).alias("scope"), F.lit("").alias("genre"))
-    own_genre = F.struct(F.lit("genre").alias("scope"), "genre")
-    entrants = items.select(
-        F.inline(F.array(overall, own_genre)), "item_id", "artist", "total_plays"
-    ).dropna(subset="genre")
-    order = highest("total_plays")
-    varied = top_per_group(entrants, ["scope", "genre", "artist"], order, per_artist)
-    return top_per_group(varied, ["scope", "genre"], order, n)
+
+def varied_entrants(items: DataFrame, per_artist: int = ENTRIES_PER_ARTIST) -> DataFrame:
+    """Each artist's most played items, for the overall chart and for each genre's."""
+    charts = F.array_distinct(F.array(chart_of(F.lit(None)), chart_of(F.col("genre"))))
+    entrants = items.select(F.inline(charts), "item_id", "artist", "total_plays")
+    best = top_per_group(entrants, [*CHART, "artist"], highest("total_plays"), per_artist)
+    return best.drop("rank")
+
+
+def varied_charts(items: DataFrame, n: int, per_artist: int = ENTRIES_PER_ARTIST) -> DataFrame:
+    """A chart over all ``items`` and one per genre, in which no artist takes over."""
+    return top_per_group(varied_entrants(items, per_artist), CHART, highest("total_plays"), n)
 
 
 def offer_chart(users: DataFrame, chart: DataFrame, heard: DataFrame | None = None) -> DataFrame:

@@ -11,18 +11,24 @@ from playweave.operators.metrics import Truth
 from playweave.operators.plays import PAIR, listening_cells
 from playweave.operators.splits import split_by_time, train_and_test
 from playweave.session import concurrently
+from playweave.sources import files
 from playweave.sources.inputs import read_items
 from playweave.sources.schemas import LISTENING_HISTORY, TRACKS
 from playweave.sources.scratch import materialize, output_folder
-from playweave.sources.tables import Table
+from playweave.sources.tables import Table, VersionedFolder
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_items(spark, data_dir, LISTENING_HISTORY)
 
 
-def track_content(spark: SparkSession, data_dir: str) -> ContentModel:
-    return ContentModel.standardized(read_items(spark, data_dir, TRACKS))
+def track_content(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> ContentModel:
+    """The content model saved in ``model_dir``, alone or among others; without one, a new one."""
+    if model_dir is None:
+        return ContentModel.standardized(read_items(spark, data_dir, TRACKS))
+    folder = VersionedFolder(spark, model_dir).current()
+    part = f"{folder}/content"
+    return ContentModel.read(spark, part if files.exists(spark, part) else folder)
 
 
 def played_cells(history: DataFrame) -> DataFrame:
@@ -30,11 +36,13 @@ def played_cells(history: DataFrame) -> DataFrame:
     return materialize(listening_cells(history).select(*PAIR, "total_plays"))
 
 
-def content_and_cells(spark: SparkSession, data_dir: str) -> tuple[ContentModel, DataFrame]:
+def content_and_cells(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> tuple[ContentModel, DataFrame]:
     """The two inputs of content recommendation, computed side by side."""
     content, cells = concurrently(
         spark,
-        lambda: track_content(spark, data_dir),
+        lambda: track_content(spark, data_dir, model_dir),
         lambda: played_cells(read_history(spark, data_dir)),
     )
     return content, cells
@@ -63,7 +71,11 @@ def factor_model(
 
 
 def service_model(
-    spark: SparkSession, data_dir: str, cells: DataFrame, output_dir: str, model_dir: str | None
+    spark: SparkSession,
+    data_dir: str,
+    cells: DataFrame | None,
+    output_dir: str,
+    model_dir: str | None,
 ) -> HybridModel:
     """The models saved in ``model_dir``; without one, new models saved as ``service_model``."""
     if model_dir is not None:

@@ -1,9 +1,12 @@
-"""Jobs that recommend tracks and find similar ones by their sound."""
+"""Jobs that recommend tracks and find similar ones by their sound.
+
+With a ``model_dir`` they answer from the content model saved in it instead of fitting one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playweave.operators.content import ContentModel
+from playweave.operators.arrivals import absorb_tracks, neighbour_store, start_neighbour_lists
 from playweave.operators.diversity import rerank_for_diversity
 from playweave.operators.history import with_titles
 from playweave.operators.hybrid import CANDIDATES_PER_ENTRY
@@ -12,74 +15,124 @@ from playweave.operators.serving import with_liked_tracks
 from playweave.plans.common import as_tracks, content_and_cells, publish, track_content
 from playweave.sources.inputs import read_items, read_table
 from playweave.sources.schemas import RECOMMEND_REQUESTS, TRACKS
-from playweave.sources.scratch import materialize
+from playweave.sources.scratch import materialize, output_folder
 
 
 def content_recommend(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    n: int = 20,
 ) -> DataFrame:
     """For every user with history, the unheard tracks that sound closest to their taste.
 
     Writes ``content_lists``.
     """
-    content, cells = content_and_cells(spark, data_dir)
+    content, cells = content_and_cells(spark, data_dir, model_dir)
     lists = with_titles(content.recommend(cells, n), read_items(spark, data_dir, TRACKS))
     return publish(as_tracks(lists), output_dir, "content_lists", ["user_id", "rank"])
 
 
 def content_similar_tracks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    n: int = 20,
 ) -> DataFrame:
     """The tracks that sound most like each catalogued track. Writes ``content_neighbours``."""
     tracks = read_items(spark, data_dir, TRACKS)
-    neighbours = ContentModel.standardized(tracks).catalog.neighbours(n)
+    neighbours = track_content(spark, data_dir, model_dir).catalog.neighbours(n)
     titled = as_tracks(with_titles(neighbours, tracks, "similar_id"))
     return publish(titled, output_dir, "content_neighbours", ["track_id", "rank"])
 
 
-def liked_track_recommend(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def absorb_new_tracks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    list_dir: str | None = None,
+    n: int = 20,
+) -> DataFrame:
+    """Take new tracks into the saved content model and its 'sounds like this' lists, without a refit.
+
+    Returns the stored lists, whose ``list_state`` is 'added', 'updated' or 'unchanged' since they
+    were first made. If there are none yet, they and the model are first made from the tracks
+    catalogued before the latest day. Later runs may be given just the new tracks. The folders
+    default to ``content_model`` and ``neighbour_lists``.
+    """
+    folder = output_folder(spark, output_dir)
+    saved = model_dir or f"{folder}/content_model", list_dir or f"{folder}/neighbour_lists"
+    tracks, store = read_items(spark, data_dir, TRACKS), neighbour_store(spark, saved[1])
+    if not store.exists():
+        day = F.col("created_at").cast("date")
+        is_old = day.isNull() | (day < tracks.agg(F.max(day)).scalar())
+        start_neighbour_lists(tracks.where(is_old), *saved, n)
+    absorb_tracks(tracks, *saved, n)
+    return store.read()
+
+
+def liked_track_recommend(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, n: int = 20
+) -> DataFrame:
     """A list for every request that names liked tracks, from those tracks alone."""
     requests = with_liked_tracks(read_table(spark, data_dir, RECOMMEND_REQUESTS))
-    return as_tracks(track_content(spark, data_dir).recommend_from_liked(requests, n))
+    return as_tracks(track_content(spark, data_dir, model_dir).recommend_from_liked(requests, n))
 
 
-def new_track_recommend(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def new_track_recommend(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, n: int = 20
+) -> DataFrame:
     """The never-played tracks that fit each user's taste, which no factor model can reach."""
-    content, cells = content_and_cells(spark, data_dir)
+    content, cells = content_and_cells(spark, data_dir, model_dir)
     unplayed = content.vectors.join(cells.select("item_id").distinct(), "item_id", "left_anti")
     catalog = open_catalog(materialize(unplayed), cosine=True)
     return as_tracks(catalog.top_matches(content.profiles(cells), "user_id", n))
 
 
-def mmr_rerank(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def mmr_rerank(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, n: int = 20
+) -> DataFrame:
     """Each user's content candidates, picked anew so that the list does not all sound the same."""
-    content, cells = content_and_cells(spark, data_dir)
+    content, cells = content_and_cells(spark, data_dir, model_dir)
     candidates = content.recommend(cells, CANDIDATES_PER_ENTRY * n)
     picks = rerank_for_diversity(candidates.withColumn("original_rank", F.col("rank")), content, n)
     details = ["original_rank", F.col("score").alias("relevance"), "mmr_score"]
     return as_tracks(picks.select("user_id", "rank", "item_id", *details))
 
 
-def explain_features(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def explain_features(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, n: int = 20
+) -> DataFrame:
     """Why each content recommendation was made: the user's taste beside the track, per feature."""
-    content, cells = content_and_cells(spark, data_dir)
+    content, cells = content_and_cells(spark, data_dir, model_dir)
     profiles = materialize(content.profiles(cells))
     lists = content.catalog.top_matches(profiles, "user_id", n, exclude=cells)
     return as_tracks(content.explain(lists, profiles))
 
 
 def approx_content_recommend(
-    spark: SparkSession, data_dir: str, n: int = 20, recall: float = 0.95
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    n: int = 20,
+    recall: float = 0.95,
 ) -> DataFrame:
     """Content lists with true scores and about ``recall`` of the exact entries, for less work."""
-    content, cells = content_and_cells(spark, data_dir)
+    content, cells = content_and_cells(spark, data_dir, model_dir)
     catalog = open_catalog(content.vectors, cosine=True, recall=recall)
     return as_tracks(catalog.top_matches(content.profiles(cells), "user_id", n, exclude=cells))
 
 
 def approx_similar_tracks(
-    spark: SparkSession, data_dir: str, n: int = 20, recall: float = 0.95
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    n: int = 20,
+    recall: float = 0.95,
 ) -> DataFrame:
     """Sound-alike tracks that hold about ``recall`` of the exact neighbours, for less work."""
-    catalog = open_catalog(track_content(spark, data_dir).vectors, cosine=True, recall=recall)
-    return as_tracks(catalog.neighbours(n))
+    vectors = track_content(spark, data_dir, model_dir).vectors
+    return as_tracks(open_catalog(vectors, cosine=True, recall=recall).neighbours(n))

@@ -3,6 +3,7 @@
 from playweave.plans.common_sql import (
     ALL_PLAYS,
     CONTENT_RANKING,
+    FINITE_VALUE,
     LIKED_RANKING,
     TASTE_SCORE,
     TRACK_VECTORS,
@@ -34,6 +35,32 @@ SELECT n.*, title, artist
 FROM ({ALL_CONTENT_NEIGHBOURS}) n JOIN tracks t ON t.track_id = similar_track_id WHERE rank <= 20
 """
 
+Z_SCORE_AMONG_OLD = """coalesce(CASE
+    WHEN min({name}) FILTER (NOT is_new) OVER () < max({name}) FILTER (NOT is_new) OVER ()
+    THEN ({name} - avg({name}) FILTER (NOT is_new) OVER ())
+        / stddev_pop({name}) FILTER (NOT is_new) OVER () END, 0)"""
+
+ABSORB_NEW_TRACKS = f"""
+WITH vectors AS MATERIALIZED (
+    SELECT track_id, is_new, [{per_feature(Z_SCORE_AMONG_OLD)}] AS vector
+    FROM (
+        SELECT track_id, {per_feature(FINITE_VALUE)},
+            coalesce(created_at::DATE = max(created_at::DATE) OVER (), false) AS is_new
+        FROM tracks)
+), lists AS (
+    SELECT *, {rank_by("track_id", "score DESC, similar_track_id")}
+    FROM (
+        SELECT a.track_id, b.track_id AS similar_track_id, a.is_new, b.is_new AS lists_new,
+            round({cosine("a.vector", "b.vector")}, 9) AS score
+        FROM vectors a, vectors b WHERE a.track_id <> b.track_id)
+    QUALIFY rank <= 20
+)
+SELECT track_id, rank, similar_track_id, score,
+    CASE WHEN is_new THEN 'added' WHEN bool_or(lists_new) OVER (PARTITION BY track_id)
+        THEN 'updated' ELSE 'unchanged' END AS list_state
+FROM lists
+"""
+
 LIKED_TRACK_RECOMMEND = f"""
 WITH {TRACK_VECTORS}, {LIKED_RANKING} SELECT * FROM liked_ranking WHERE rank <= 20
 """

@@ -61,19 +61,25 @@ def dashboard_recommendations(
     return publish(lists, folder, "dashboard_lists", ["user_id", "rank"])
 
 
-def song_content_recommend(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def song_content_recommend(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, n: int = 20
+) -> DataFrame:
     """The unheard songs that sound most like each listener's most recent ones."""
-    content = ContentModel.normalized(read_items(spark, data_dir, SONGS))
+    content, _ = _content_and_floor(spark, data_dir, model_dir)
     return as_songs(like_recent_songs(content, read_items(spark, data_dir, INTERACTIONS), n))
 
 
 def dashboard_similar_songs(
-    spark: SparkSession, data_dir: str, n: int = 10, floor: float = SIMILARITY_FLOOR
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    n: int = 10,
+    floor: float | None = None,
 ) -> DataFrame:
-    """Each song's closest songs of the same genre whose similarity reaches ``floor``, labelled."""
-    songs = read_items(spark, data_dir, SONGS)
-    neighbours = similar_within_genre(ContentModel.normalized(songs), n, floor)
-    return _labelled_neighbours(neighbours, songs)
+    """Each song's closest songs of the same genre, labelled, down to ``floor`` or the model's own."""
+    content, own_floor = _content_and_floor(spark, data_dir, model_dir)
+    neighbours = similar_within_genre(content, n, own_floor if floor is None else floor)
+    return _labelled_neighbours(neighbours, read_items(spark, data_dir, SONGS))
 
 
 def als_similar_songs(
@@ -94,6 +100,15 @@ def _labelled_neighbours(neighbours: DataFrame, songs: DataFrame) -> DataFrame:
     return as_songs(labelled.select("item_id", "rank", "similar_id", similarity, "label"))
 
 
+def _content_and_floor(
+    spark: SparkSession, data_dir: str, model_dir: str | None
+) -> tuple[ContentModel, float]:
+    if model_dir is None:
+        return ContentModel.normalized(read_items(spark, data_dir, SONGS)), SIMILARITY_FLOOR
+    saved = DashboardModel.load(spark, model_dir)
+    return saved.content, saved.similarity_floor
+
+
 def _saved_model(
     spark: SparkSession, data_dir: str, output_dir: str | None, model_dir: str | None
 ) -> DashboardModel:

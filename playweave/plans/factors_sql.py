@@ -6,6 +6,26 @@ ALL_CANDIDATES_FROM_FACTORS = f"WITH {ALL_PLAYS}, {ALS_RANKING} SELECT * FROM al
 
 UNHEARD_LISTS_FROM_FACTORS = f"{ALL_CANDIDATES_FROM_FACTORS} WHERE rank <= 20"
 
+EXPLANATIONS_FROM_FACTORS = f"""
+WITH lists AS ({UNHEARD_LISTS_FROM_FACTORS}), played AS (
+    SELECT DISTINCT user_id, track_id FROM listening_history WHERE coalesce(play_count, 1) > 0
+), reasons AS (
+    SELECT user_id, rank, p.track_id AS because_track_id,
+        round({cosine("a.vector::DOUBLE[]", "b.vector::DOUBLE[]")}, 9) AS similarity
+    FROM lists l JOIN played p USING (user_id)
+    JOIN item_factors a ON a.item_id = l.track_id JOIN item_factors b ON b.item_id = p.track_id
+    QUALIFY row_number()
+        OVER (PARTITION BY user_id, rank ORDER BY similarity DESC, because_track_id) = 1
+), shared AS (
+    SELECT a.track_id, b.track_id AS because_track_id, count(*) AS listeners
+    FROM played a JOIN played b USING (user_id) GROUP BY ALL
+)
+SELECT user_id, rank, track_id, because_track_id, similarity,
+    CASE WHEN similarity IS NOT NULL THEN coalesce(listeners, 0) END AS shared_listeners
+FROM lists LEFT JOIN reasons USING (user_id, rank)
+LEFT JOIN shared USING (track_id, because_track_id)
+"""
+
 UNFILTERED_LISTS_FROM_FACTORS = f"""
 WITH {FACTOR_SCORES}
 SELECT user_id, {rank_by("user_id", "score DESC, item_id")}, item_id AS track_id, score,

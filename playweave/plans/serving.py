@@ -3,25 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playweave.operators.history import with_titles
-from playweave.operators.serving import (
-    OK,
-    answer_requests,
-    answer_similar_calls,
-    readable_reasons,
-    similar_track_calls,
-)
-from playweave.plans.common import (
-    as_tracks,
-    factor_model,
-    publish,
-    read_history,
-    service_model,
-    track_content,
-    training_cells,
-)
+from playweave.functions.plays import counted_plays
+from playweave.operators.browsing import answer_cold_starts, answer_similar_calls
+from playweave.operators.popularity import catalog_plays
+from playweave.operators.serving import OK, answer_requests, readable_reasons
+from playweave.plans.common import as_tracks, publish, read_history, service_model, training_cells
 from playweave.sources.inputs import read_items, read_table
-from playweave.sources.schemas import RECOMMEND_REQUESTS, REQUEST_LOG, TRACKS
+from playweave.sources.schemas import BROWSE_CALLS, RECOMMEND_REQUESTS, TRACKS
 from playweave.sources.scratch import materialize, output_folder
 from playweave.sources.tables import Table
 
@@ -32,6 +20,7 @@ def serve_recommend_requests(
     output_dir: str | None = None,
     model_dir: str | None = None,
     request_dir: str | None = None,
+    recall: float | None = None,
 ) -> DataFrame:
     """Answer every request with its own model, length and liked tracks, or with an error code.
 
@@ -42,18 +31,15 @@ def serve_recommend_requests(
     folder = output_folder(spark, output_dir)
     requests = read_table(spark, request_dir or data_dir, RECOMMEND_REQUESTS)
     cells = training_cells(read_history(spark, data_dir))
-    model = service_model(spark, data_dir, cells, folder, model_dir)
+    model = service_model(spark, data_dir, cells, folder, model_dir).with_recall(recall)
     responses = Table(spark, f"{folder}/responses", file_format="json").replace(
         answer_requests(model, requests, cells)
     )
     outcomes = responses.select("request_id", "status_code", "error")
     refusals = outcomes.where(F.col("status_code") != OK)
     publish(requests.join(refusals, "request_id"), folder, "rejected_requests")
-
-    entries = F.posexplode_outer("recommendations").alias("place", "entry")
-    rank = F.zeroifnull(F.col("place") + 1).alias("rank")
-    listed = responses.select("request_id", "status_code", entries)
-    return listed.select("request_id", rank, "status_code", "entry.*")
+    listed = _entries(responses, "recommendations")
+    return listed.select("request_id", "rank", "status_code", "entry.*")
 
 
 def serve_similar_requests(
@@ -61,25 +47,48 @@ def serve_similar_requests(
     data_dir: str,
     output_dir: str | None = None,
     model_dir: str | None = None,
-    n: int = 20,
-    model_type: str = "als",
+    call_dir: str | None = None,
+    recall: float | None = None,
 ) -> DataFrame:
-    """Answer every logged call for similar tracks, by the 'als' or the 'content' model.
+    """Answer every call for similar tracks with its own model and length, or with an error code.
 
-    Each track is searched once, however often it was asked for, and neighbours that have left the
-    catalog are dropped. The factors come from ``model_dir``, or are saved as ``factor_model``.
+    Returns a row per similar track, with its score, title and artist, and one of rank 0 for an error
+    or an empty list. Calls come from ``call_dir`` if given, and models from ``model_dir`` or a new
+    training. Writes one JSON line per call to ``similar_responses``.
     """
-    if model_type not in ("als", "content"):
-        raise ValueError(f"model_type must be 'als' or 'content', not {model_type!r}")
-    calls = materialize(similar_track_calls(read_table(spark, data_dir, REQUEST_LOG)))
-    if model_type == "als":
-        neighbours = factor_model(spark, data_dir, output_dir, model_dir).similar_items(n, calls)
-    else:
-        neighbours = track_content(spark, data_dir).catalog.neighbours(n, only=calls)
-    catalogued = with_titles(neighbours, read_items(spark, data_dir, TRACKS), "similar_id")
-    return as_tracks(answer_similar_calls(calls, catalogued))
+    folder = output_folder(spark, output_dir)
+    calls = read_table(spark, call_dir or data_dir, BROWSE_CALLS)
+    cells = None if model_dir else training_cells(read_history(spark, data_dir))
+    model = service_model(spark, data_dir, cells, folder, model_dir).with_recall(recall)
+    answers = as_tracks(answer_similar_calls(model, calls, read_items(spark, data_dir, TRACKS)))
+    responses = Table(spark, f"{folder}/similar_responses", file_format="json").replace(answers)
+    similar = ["entry.track_id AS similar_track_id", "entry.score", "entry.title", "entry.artist"]
+    listed = _entries(responses, "similar_tracks")
+    return listed.selectExpr("call_id", "rank", "status_code", "track_id", *similar)
+
+
+def serve_cold_start_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, call_dir: str | None = None
+) -> DataFrame:
+    """Answer every cold-start call with popular but varied tracks of its own genre and length.
+
+    Returns a row per list entry, and one of rank 0 for an empty list. Calls come from ``call_dir``
+    if given. Writes one JSON line per call to ``cold_start_responses``.
+    """
+    plays = read_history(spark, data_dir).withColumn("total_plays", counted_plays())
+    tracks = catalog_plays(read_items(spark, data_dir, TRACKS), plays)
+    answers = answer_cold_starts(read_table(spark, call_dir or data_dir, BROWSE_CALLS), tracks)
+    path = f"{output_folder(spark, output_dir)}/cold_start_responses"
+    listed = _entries(Table(spark, path, file_format="json").replace(answers), "recommendations")
+    return listed.select("call_id", "rank", "entry.track_id", "entry.total_plays")
 
 
 def explain_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable reasons for the answers to requests that ask for an explanation."""
     return readable_reasons(read_table(spark, data_dir, RECOMMEND_REQUESTS))
+
+
+def _entries(responses: DataFrame, listed: str) -> DataFrame:
+    """A row per ``entry`` with its ``rank``, and one of rank 0 for a response without any."""
+    rows = responses.select("*", F.posexplode_outer(listed).alias("place", "entry"))
+    return rows.withColumn("rank", F.zeroifnull(F.col("place") + 1))

@@ -7,10 +7,12 @@ from playweave.plans.common_sql import (
     LIKED_RANKING,
     SCALED_BY_BEST,
     SCALED_TO_RANGE,
+    TRACK_PLAYS,
     USER_TIERS,
     rank_by,
 )
-from playweave.plans.factors_sql import SIMILAR_TRACKS_FROM_FACTORS
+from playweave.plans.content_sql import ALL_CONTENT_NEIGHBOURS
+from playweave.plans.factors_sql import ALL_NEIGHBOURS_FROM_FACTORS
 
 EXPLAIN_REASONS = """
 SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY model)::INT AS reason_no,
@@ -25,15 +27,37 @@ FROM (
 
 SIMILAR_ANSWERS_FROM_FACTORS = f"""
 WITH calls AS (
-    SELECT log_id, CASE WHEN regexp_full_match(url_path, '/track/-?[0-9]+/similar')
-        THEN try_cast(split_part(url_path, '/', 3) AS BIGINT) END AS track_id
-    FROM request_log WHERE regexp_full_match(url_path, '/track/[^/]+/similar')
+    SELECT call_id, coalesce(n, 20) AS n, coalesce(model_type, 'als') AS model,
+        CASE WHEN regexp_full_match(url_path, '/track/-?[0-9]+/similar')
+            THEN try_cast(split_part(url_path, '/', 3) AS BIGINT) END AS track_id,
+        CASE WHEN track_id IS NULL OR n < 1 THEN 422
+            WHEN model NOT IN ('als', 'content') THEN 400 ELSE 200 END AS status_code
+    FROM browse_calls WHERE regexp_full_match(url_path, '/track/[^/]+/similar')
+), neighbours (model, track_id, place, similar_track_id, score) AS (
+    SELECT 'als', * FROM ({ALL_NEIGHBOURS_FROM_FACTORS})
+    UNION ALL SELECT 'content', * FROM ({ALL_CONTENT_NEIGHBOURS})
+), entries AS (
+    SELECT call_id, {rank_by("call_id", "place")}, similar_track_id, score, title, artist
+    FROM calls JOIN neighbours USING (model, track_id)
+    JOIN tracks t ON t.track_id = similar_track_id WHERE place <= n
+)
+SELECT call_id, coalesce(rank, 0) AS rank, status_code, track_id, similar_track_id, score, title,
+    artist
+FROM calls LEFT JOIN entries USING (call_id)
+"""
+
+SERVE_COLD_START_REQUESTS = f"""
+WITH {ALL_PLAYS}, {TRACK_PLAYS}, calls AS (FROM browse_calls WHERE url_path = '/cold-start'),
+entries AS (
+    SELECT call_id, {rank_by("call_id", "total_plays DESC, track_id")}, track_id, total_plays
+    FROM (
+        FROM calls c JOIN track_plays t ON c.genre IS NULL OR c.genre = t.genre
+        QUALIFY row_number()
+            OVER (PARTITION BY call_id, artist ORDER BY total_plays DESC, track_id) <= 2)
+    QUALIFY rank <= coalesce(n, 20)
 )
-SELECT log_id, track_id, CASE WHEN track_id IS NULL THEN 422 ELSE 200 END AS status_code,
-    coalesce(listed, []) AS similar_track_ids
-FROM calls
-LEFT JOIN (SELECT track_id, list(similar_track_id ORDER BY rank) AS listed
-           FROM ({SIMILAR_TRACKS_FROM_FACTORS}) GROUP BY track_id) USING (track_id)
+SELECT call_id, coalesce(rank, 0) AS rank, track_id, total_plays
+FROM calls LEFT JOIN entries USING (call_id)
 """
 
 ANSWERS_FROM_FACTORS = f"""

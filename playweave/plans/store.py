@@ -33,11 +33,12 @@ def warm_recommendation_store(
     model_dir: str | None = None,
     users: int = 1000,
     n: int = 20,
+    recall: float | None = None,
 ) -> DataFrame:
     """Precompute the blended lists of the most active users, replacing those in ``warm_lists``."""
     folder = output_folder(spark, output_dir)
     cells = training_cells(read_history(spark, data_dir))
-    model = service_model(spark, data_dir, cells, folder, model_dir)
+    model = service_model(spark, data_dir, cells, folder, model_dir).with_recall(recall)
     by_plays = highest("total_plays", ties="user_id")
     chosen = materialize(top_overall(user_totals(cells), by_plays, users, rank="activity_rank"))
     audience = model.blend.assign(chosen)
@@ -49,12 +50,16 @@ def warm_recommendation_store(
 
 
 def recommendation_store_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    recall: float | None = None,
 ) -> DataFrame:
     """Merge each day's answers into ``answered_lists``, which keeps one list per model and user."""
     folder = output_folder(spark, output_dir)
     cells = training_cells(read_history(spark, data_dir))
-    model = service_model(spark, data_dir, cells, folder, model_dir)
+    model = service_model(spark, data_dir, cells, folder, model_dir).with_recall(recall)
     requests = signed_in(read_table(spark, data_dir, RECOMMEND_REQUESTS))
     answers = materialize(
         answer_requests(model, requests, cells)

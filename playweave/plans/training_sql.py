@@ -39,3 +39,11 @@ WITH {EVENT_PLAYS}, cycles AS (
 )
 SELECT sizes.*, coalesce(lists, 0) AS live_lists FROM sizes LEFT JOIN served USING (cutoff)
 """
+
+SONG_PRECISION_BY_CHANCE = """
+WITH trained AS (SELECT DISTINCT song_id FROM song_split WHERE split = 'train')
+SELECT avg(hits / ((SELECT count(*) FROM trained) - heard))
+FROM (
+    SELECT count(*) FILTER (split = 'test') AS hits, count(*) FILTER (split = 'train') AS heard
+    FROM song_split JOIN trained USING (song_id) GROUP BY user_id HAVING heard > 0)
+"""

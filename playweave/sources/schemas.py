@@ -138,3 +138,14 @@ REQUEST_LOG = TableSpec(
         "cache_outcome": "string",
     },
 )
+BROWSE_CALLS = TableSpec(
+    "browse_calls",
+    {
+        "call_id": "bigint",
+        "called_at": "timestamp_ntz",
+        "url_path": "string",
+        "n": "int",
+        "model_type": "string",
+        "genre": "string",
+    },
+)

@@ -16,6 +16,7 @@ from playweave.sources.tables import KeyedTable, Table
 from playweave.streaming.runner import run_stream, stream_plays
 
 ARRIVAL_ORDER = ["received_at", "event_id"]
+HISTORY_COLUMNS = [*PAIR, "play_count", "total_listen_time", "played_at"]
 
 
 def stream_feedback_ingest(
@@ -38,8 +39,7 @@ def stream_feedback_ingest(
         .when(F.isnull("known_track"), "unknown_track")
         .otherwise("accepted")
     )
-    history_columns = [*PAIR, "play_count", "total_listen_time", "played_at"]
-    columns = ["event_id", status.alias("status"), *history_columns]
+    columns = ["event_id", status.alias("status"), *HISTORY_COLUMNS]
 
     def record(plays: DataFrame, label: str) -> None:
         checked = lookup(lookup(plays, users, "user_id"), tracks, "item_id", costly=True)
@@ -47,7 +47,7 @@ def stream_feedback_ingest(
         accepted.append(rows.where("status = 'accepted'"), label)
         rejected.append(rows.where("status != 'accepted'"), label)
 
-    plays = stream_plays(spark, data_dir, files_per_batch)
+    plays = stream_plays(spark, data_dir, files_per_batch, columns=HISTORY_COLUMNS)
     run_stream(plays, f"{folder}/checkpoints/ingest", record, poll_seconds)
     return stack([accepted.read(), rejected.read()])
 
@@ -61,8 +61,9 @@ def stream_feedback_totals(
 ) -> DataFrame:
     """Fold plays into running totals per user and track, kept in ``feedback_totals``."""
     folder = output_folder(spark, output_dir)
-    stored = KeyedTable(spark, f"{folder}/feedback_totals", ["user_id", "track_id"])
-    plays = stream_plays(spark, data_dir, files_per_batch).dropna(subset=PAIR)
+    keys = ["user_id", "track_id"]
+    stored = KeyedTable(spark, f"{folder}/feedback_totals", keys, bucket_by="user_id")
+    plays = stream_plays(spark, data_dir, files_per_batch, PAIR, HISTORY_COLUMNS)
     totals = plays.groupBy(PAIR).agg(
         F.count("*").alias("total_plays"),
         F.sum(listen_confidence()).alias("confidence"),
@@ -98,8 +99,8 @@ def stream_trending_daily(
         leaders = top_per_group(contenders, ["play_date"], highest("plays", ties="track_id"), n)
         charts.upsert(leaders.select("play_date", "rank", "track_id", "plays"), label)
 
-    plays = as_tracks(stream_plays(spark, data_dir, files_per_batch).dropna(subset="item_id"))
-    dated = plays.withColumn("play_date", F.col("played_at").cast("date"))
+    plays = stream_plays(spark, data_dir, files_per_batch, ["item_id"], ["item_id", "played_at"])
+    dated = as_tracks(plays).withColumn("play_date", F.col("played_at").cast("date"))
     daily = dated.groupBy(day_and_track).agg(F.count("*").alias("plays"))
     run_stream(daily, f"{folder}/checkpoints/trending", revise, poll_seconds)
     return charts.read()
@@ -118,8 +119,8 @@ def stream_tier_changes(
     That bounds the state per user, absorbs copies, and lets a late play correct an earlier finding.
     """
     folder = output_folder(spark, output_dir)
-    starting_counts = Table(spark, f"{folder}/starting_counts", ["user_id"])
-    earliest = KeyedTable(spark, f"{folder}/earliest_plays", ["user_id"])
+    starting_counts = Table(spark, f"{folder}/starting_counts", ["user_id"], bucket_by="user_id")
+    earliest = KeyedTable(spark, f"{folder}/earliest_plays", ["user_id"], bucket_by="user_id")
     changes = KeyedTable(spark, f"{folder}/tier_changes", ["user_id"])
     if not starting_counts.exists():
         starting_counts.replace(user_activity(read_history(spark, data_dir)).drop("total_plays"))
@@ -127,8 +128,8 @@ def stream_tier_changes(
     reached = F.col("history_rows") + F.col("rank")
 
     def detect(events: DataFrame, label: str) -> None:
-        counted = lookup(events, starting_counts.read(), "user_id").fillna(0, "history_rows")
-        plays = counted.where(F.col("history_rows") < thresholds[-1])
+        counted = lookup(events, starting_counts.read_near(events), "user_id")
+        plays = counted.fillna(0, "history_rows").where(F.col("history_rows") < thresholds[-1])
         if earliest.exists():
             plays = plays.unionByName(earliest.read_keys(events).drop("rank"))
         ordered = top_per_group(plays.distinct(), ["user_id"], ARRIVAL_ORDER, thresholds[-1])

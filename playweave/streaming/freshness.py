@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playweave.functions.plays import counted_plays
 from playweave.functions.times import MICROS_PER_SECOND, epoch_micros, seconds
 from playweave.operators.content import ContentModel
 from playweave.operators.joins import lookup, stack
-from playweave.operators.plays import PAIR, listening_cells, of_users
+from playweave.operators.plays import PAIR, of_users
 from playweave.operators.ranking import pack_lists
 from playweave.operators.serving import signed_in
 from playweave.operators.store import LIST_LIFETIME_SECONDS
@@ -32,11 +33,11 @@ def stream_refresh_lists(
     """Keep everyone's content list in ``live_lists`` current by rescoring just those who play."""
     folder = output_folder(spark, output_dir)
     content = track_content(spark, data_dir).prepared()
-    played = Table(spark, f"{folder}/played", PAIR)
-    store = KeyedTable(spark, f"{folder}/live_lists", ["user_id"])
+    played = Table(spark, f"{folder}/played", PAIR, bucket_by="user_id")
+    store = KeyedTable(spark, f"{folder}/live_lists", ["user_id"], bucket_by="user_id")
 
     def play_totals(rows: DataFrame) -> DataFrame:
-        return listening_cells(rows).select(*PAIR, "total_plays")
+        return rows.groupBy(PAIR).agg(F.sum(counted_plays()).alias("total_plays"))
 
     if not store.exists():
         cells = played.replace(play_totals(read_history(spark, data_dir)))
@@ -45,11 +46,11 @@ def stream_refresh_lists(
     def rescore(plays: DataFrame, label: str) -> None:
         played.append(play_totals(plays), label)
         played.compact()
-        theirs = of_users(played.read(), plays.select("user_id").distinct())
+        theirs = of_users(played.read_near(plays), plays.select("user_id").distinct())
         cells = materialize(theirs.groupBy(PAIR).agg(F.sum("total_plays").alias("total_plays")))
         store.upsert(_whole_lists(content, cells, n, refreshed=True), label)
 
-    plays = stream_plays(spark, data_dir, files_per_batch).dropna(subset=PAIR)
+    plays = stream_plays(spark, data_dir, files_per_batch, PAIR, [*PAIR, "play_count"])
     run_stream(plays, f"{folder}/checkpoints/refresh", rescore, poll_seconds)
     entries = store.read().select("*", F.posexplode("entries").alias("place", "entry"))
     return entries.select("user_id", (F.col("place") + 1).alias("rank"), "entry.*", "refreshed")
@@ -81,7 +82,7 @@ def stream_list_invalidation(
         outcomes.upsert(_list_validity(requests, plays), label)
 
     requests = signed_in(stream_table(spark, data_dir, RECOMMEND_REQUESTS, files_per_batch))
-    plays = stream_plays(spark, data_dir, files_per_batch).dropna(subset=PAIR)
+    plays = stream_plays(spark, data_dir, files_per_batch, PAIR, ["user_id", "received_at"])
     traffic = stack(
         [
             requests.select("user_id", F.col("requested_at").alias("time"), "request_id"),

@@ -1,30 +1,34 @@
 """Runs a stream into tables so that a restart neither loses nor doubles a batch."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playweave.functions.times import epoch_micros
 from playweave.operators.plays import as_history_rows
 from playweave.sources.inputs import stream_table
 from playweave.sources.schemas import FEEDBACK_EVENTS
 from playweave.sources.scratch import ScratchTable, scratch_scope
 
-HORIZON_SETTING = "spark.playweave.stream.copyHorizon"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
-def stream_plays(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    """Feedback events as history rows, each event once however late its copies come.
+def stream_plays(
+    spark: SparkSession,
+    data_dir: str,
+    files_per_batch: int | None,
+    required: Sequence[str] = (),
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Feedback events as history rows, each event once however late it or its copies come.
 
-    The seen ids stay in the state store for good, unless the session sets a horizon: then ids are
-    forgotten, and rows refused, once their ``received_at`` is that far behind the newest. Copies
-    that arrive together are dropped before the shuffle, so a flood of one event spares its task.
+    Events with a null in a ``required`` column are left out first, and only ``columns`` are carried
+    on. The seen ids stay in the state store for good. Copies that arrive together are dropped before
+    the shuffle, so a flood of one event spares its task.
     """
 
     def first_copies(batches):
@@ -32,13 +36,11 @@ def stream_plays(spark: SparkSession, data_dir: str, files_per_batch: int | None
             yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
 
     rows = as_history_rows(stream_table(spark, data_dir, FEEDBACK_EVENTS, files_per_batch))
-    rows = rows.mapInArrow(first_copies, rows.schema)
-    horizon = spark.conf.get(HORIZON_SETTING, None)
-    if horizon is None:
-        return rows.dropDuplicates(["event_id"])
-    timed = rows.withColumn("instant", F.timestamp_micros(epoch_micros("received_at")))
-    once = timed.withWatermark("instant", horizon).dropDuplicates(["event_id", "instant"])
-    return once.drop("instant")
+    for name in required:
+        rows = rows.where(F.isnotnull(name))
+    if columns is not None:
+        rows = rows.select("event_id", *columns)
+    return rows.mapInArrow(first_copies, rows.schema).dropDuplicates(["event_id"])
 
 
 def run_stream(

@@ -37,6 +37,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "feedback_events": _events(pick, requests),
         "request_log": _log(pick),
         "embeddings": _embeddings(pick),
+        "browse_calls": _browse_calls(pick),
     }
 
 
@@ -63,7 +64,9 @@ def _tracks(pick: random.Random) -> list[tuple]:
     rows = []
     for track in TRACK_IDS:
         texts = (f"Track {track}", pick.choice([*"ABCDEFGHIJKLMNa", ""]), pick.choice(GENRES))
-        rows.append((track, *long_texts.get(track, texts), *_features(pick, 6), None))
+        newest = TRAFFIC_START + timedelta(microseconds=track % 3 - 1)
+        created = newest if track % 17 == 3 else None if track % 2 else SKIPPED_HOUR
+        rows.append((track, *long_texts.get(track, texts), *_features(pick, 6), created))
     return rows
 
 
@@ -199,3 +202,13 @@ def _embeddings(pick: random.Random) -> list[tuple]:
     vectors = [[pick.gauss(0, 1) for _ in range(64)] for _ in range(150)]
     faulty = [[flaw, *vectors[0][1:]] for flaw in (None, NAN, INF)] + [None, [], [1.0] * 65]
     return list(enumerate(vectors + vectors[:1] * 30 + [[0.0] * 64] * 2 + faulty))
+
+
+def _browse_calls(pick: random.Random) -> list[tuple]:
+    tracks = [*[HIT_TRACK] * 6, "007", -4, 12, 124, 900, 99999, 2**62 + 1, 2**63, "x", "7.0"]
+    paths = [f"/track/{track}/similar" for track in tracks] + ["/cold-start"] * 12
+    paths += [None, "/cold-start/", "/track//similar"]
+    lengths = [None, None, 1, 5, 20, 300, 0, -1, 2**31 - 1]
+    models = [None, "als", "content", "content", "ALS", ""]
+    fields = (paths, lengths, models, [*GENRES, None, "polka"])
+    return [(number, TRAFFIC_START, *map(pick.choice, fields)) for number in range(300)]

@@ -18,7 +18,7 @@ def test_options_follow_each_jobs_parameters():
 
     assert parse("retrain_and_republish --cutoff 2026-01-02T06").cutoff == datetime(2026, 1, 2, 6)
     assert parse("als_cross_validation --regularizations 0.5 2").regularizations == [0.5, 2.0]
-    assert parse("stream_live_service --every-cycle").every_cycle is True
+    assert parse("stream_live_service --recall 0.9").recall == 0.9
     assert parse("warm_recommendation_store").users == 1000
     assert all(name in build_parser().format_help() for name in JOBS)
 

@@ -6,10 +6,12 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from playweave.operators.arrivals import start_neighbour_lists
+from playweave.operators.content import ContentModel
 from playweave.operators.store import ListStore
 from playweave.plans import (
+    content,
     content_sql,
-    factors_sql,
     popularity,
     popularity_sql,
     serving,
@@ -17,6 +19,8 @@ from playweave.plans import (
     store,
     store_sql,
 )
+from playweave.sources.inputs import read_items
+from playweave.sources.schemas import TRACKS
 from playweave.sources.tables import Table
 from tests.odd_tables import odd_tables
 from tests.support import Dataset, assert_same_rows, stopped_before_commit, tuples
@@ -29,14 +33,17 @@ def stored_lists(spark, *rows):
     return spark.createDataFrame(rows, schema)
 
 
+def json_lines(spark, path: str) -> list[dict]:
+    parts = Path(Table(spark, path).current()).glob("part-*")
+    return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+
+
 def test_every_request_gets_its_answer_or_its_error(spark, data, model_dir, output):
     answers = serving.serve_recommend_requests(spark, data.folder, output, model_dir)
     data.assert_matches(answers, serving_sql.ANSWERS_FROM_FACTORS)
 
-    parts = Path(Table(spark, f"{output}/responses").current()).glob("part-*")
-    written = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     listed = []
-    for response in written:
+    for response in json_lines(spark, f"{output}/responses"):
         tracks = [entry["track_id"] for entry in response["recommendations"]]
         listed.append((response["request_id"], response["status_code"], len(tracks), tracks))
     expected = data.rows(serving_sql.RESPONSES_FROM_FACTORS)
@@ -46,12 +53,46 @@ def test_every_request_gets_its_answer_or_its_error(spark, data, model_dir, outp
     assert_same_rows(tuples(rejected.select("request_id", "status_code")), refusals)
 
 
-def test_similar_track_calls_can_be_answered_by_sound(spark, data):
-    answers = serving.serve_similar_requests(spark, data.folder, model_type="content")
-    statement = serving_sql.SIMILAR_ANSWERS_FROM_FACTORS.replace(
-        factors_sql.SIMILAR_TRACKS_FROM_FACTORS, content_sql.CONTENT_SIMILAR_TRACKS
-    )
-    data.assert_matches(answers, statement)
+def test_similar_track_calls_get_whole_answers_from_the_saved_models(spark, data, model_dir, output):
+    answers = serving.serve_similar_requests(spark, data.folder, output, model_dir)
+    data.assert_matches(answers, serving_sql.SIMILAR_ANSWERS_FROM_FACTORS)
+    written = json_lines(spark, f"{output}/similar_responses")
+    assert len(written) == answers.select("call_id").distinct().count()
+    fields = {tuple(entry) for response in written for entry in response["similar_tracks"]}
+    assert fields == {("track_id", "title", "artist", "score")}
+
+
+def test_every_cold_start_call_gets_a_written_response(spark, data, output):
+    answers = serving.serve_cold_start_requests(spark, data.folder, output)
+    written = json_lines(spark, f"{output}/cold_start_responses")
+    entries = [
+        (response["call_id"], rank, entry["track_id"], entry["model"])
+        for response in written
+        for rank, entry in enumerate(response["recommendations"], 1)
+        if 0 <= entry["score"] <= 1
+    ]
+    listed = answers.where("rank > 0").selectExpr("call_id", "rank", "track_id", "'popularity'")
+    assert_same_rows(entries, tuples(listed))
+    assert len(written) == data.value("SELECT count_if(url_path = '/cold-start') FROM browse_calls")
+
+
+def test_new_tracks_are_absorbed_once_across_a_stop_and_then_served(spark, data, output, monkeypatch):
+    model_dir = f"{output}/content_model"
+    tracks = read_items(spark, data.folder, TRACKS)
+    newest_day = data.value("SELECT max(created_at)::DATE FROM tracks")
+    old = tracks.where(~F.col("created_at").cast("date").eqNullSafe(newest_day))
+    start_neighbour_lists(old, model_dir, f"{output}/neighbour_lists", 20)
+    before = ContentModel.load(spark, model_dir)
+    with stopped_before_commit(monkeypatch, "content_model"):
+        content.absorb_new_tracks(spark, data.folder, output)
+    assert ContentModel.load(spark, model_dir).vectors.count() == old.count()
+    for _ in range(2):
+        lists = content.absorb_new_tracks(spark, data.folder, output)
+        data.assert_matches(lists, content_sql.ABSORB_NEW_TRACKS)
+    assert lists.select("list_state").distinct().count() == 3
+    assert ContentModel.load(spark, model_dir).scales == before.scales
+    served = content.content_similar_tracks(spark, data.folder, model_dir=model_dir)
+    assert_same_rows(tuples(served.drop("title", "artist")), tuples(lists.drop("list_state")))
 
 
 def test_warming_again_replaces_the_lists(spark, data, model_dir, output):
@@ -96,7 +137,7 @@ def test_a_second_refresh_at_the_same_moment_writes_nothing(spark, data, output)
     second = store.refresh_stale_lists(spark, data.folder, output)
     assert_same_rows(tuples(second), tuples(first.withColumn("state", F.lit("fresh"))))
     commits = Table(spark, f"{output}/cached_lists").commits()
-    written = [spark.read.parquet(commit.folder).count() for commit in commits]
+    written = [spark.read.schema("user_id bigint").parquet(one.folder).count() for one in commits]
     assert written == [first.count(), first.where("state != 'fresh'").count(), 0]
 
 

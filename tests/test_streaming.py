@@ -1,13 +1,14 @@
 """Streams reach the batch result whatever the batching, and across stops within a batch."""
 
+import random
+import re
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 import pytest
-from pyspark.sql import functions as F
 
-from playweave.functions.times import moment
 from playweave.operators.hybrid import HybridModel
-from playweave.operators.releases import Release, Releases, cycles_between
+from playweave.operators.releases import Releases, latest_boundary
 from playweave.plans import serving_sql
 from playweave.streaming import (
     feedback,
@@ -20,7 +21,7 @@ from playweave.streaming import (
     service_sql,
 )
 from tests.odd_tables import odd_tables
-from tests.support import Dataset, configured, stopped_before_commit, tuples
+from tests.support import Dataset, assert_same_rows, physical_plan, stopped_before_commit, tuples
 
 STREAMED = ("feedback_events", "recommend_requests", "request_log")
 MIDNIGHT = datetime(2026, 1, 1)
@@ -65,16 +66,30 @@ def test_stream_resumes_without_losing_or_doubling(
     arriving.assert_matches(job(spark, arriving.folder, output, files_per_batch=1), statement)
 
 
-def test_a_horizon_keeps_copies_out_and_refuses_what_is_older(spark, tmp_path, output):
+def test_late_events_count_and_late_copies_do_not(spark, tmp_path, output):
     def event(number, day):
         return (number, 1, number, 180.0, None, None, MIDNIGHT + timedelta(days=day))
 
     data = Dataset(tmp_path)
-    with configured(spark, {"spark.playweave.stream.copyHorizon": "10 days"}):
-        for arrivals in ([(1, 0), (2, 30)], [(2, 30), (3, 25)], [(1, 0), (3, 25), (4, 19)]):
-            data.deliver(feedback_events=[event(*arrival) for arrival in arrivals])
-            totals = feedback.stream_feedback_totals(spark, data.folder, output)
-    assert sorted(tuples(totals.select("track_id", "total_plays"))) == [(1, 1), (2, 1), (3, 1)]
+    for arrivals in ([(1, 0), (2, 30)], [(2, 30), (3, 25)], [(1, 0), (3, 25), (4, 19)]):
+        data.deliver(feedback_events=[event(*arrival) for arrival in arrivals])
+        totals = feedback.stream_feedback_totals(spark, data.folder, output)
+    assert dict(tuples(totals.select("track_id", "total_plays"))) == {1: 1, 2: 1, 3: 1, 4: 1}
+
+
+def test_a_batch_of_one_user_reads_one_bucket_of_the_history(spark, arriving, output, monkeypatch):
+    freshness.stream_refresh_lists(spark, arriving.folder, output)
+    plans, of_users = [], freshness.of_users
+
+    def recorded(rows, users):
+        plans.append(physical_plan(rows))
+        return of_users(rows, users)
+
+    monkeypatch.setattr(freshness, "of_users", recorded)
+    arriving.deliver(feedback_events=[(10**6, 9, 55, 180.0, None, None, MIDNIGHT)])
+    lists = freshness.stream_refresh_lists(spark, arriving.folder, output)
+    arriving.assert_matches(lists, freshness_sql.STREAM_REFRESH_LISTS)
+    assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+ = \d+", *plans)
 
 
 def test_streamed_answers_equal_the_batch_answers(spark, arriving, output, monkeypatch):
@@ -87,21 +102,52 @@ def test_streamed_answers_equal_the_batch_answers(spark, arriving, output, monke
     arriving.assert_matches(answers, serving_sql.RESPONSES_FROM_FACTORS)
 
 
-def test_a_backlog_is_answered_from_all_its_plays_under_each_periods_models(spark, odd, output):
-    responses = live.stream_live_service(spark, odd.folder, output)
-    assert responses.count() == odd.value("SELECT count(*) FROM recommend_requests")
-    commits = Releases(spark, f"{output}/live_releases").commits()
-    first, last = (Release(spark, commit.folder) for commit in commits)
-    assert (first.cutoff, last.cutoff) == (MIDNIGHT, MIDNIGHT + timedelta(hours=36))
-    assert len(cycles_between(first.cutoff, last.cutoff)) == 7
-    for release, period in ((first, f"< '{last.cutoff}'"), (last, f">= '{last.cutoff}'")):
-        odd.register_factors(release.model.factors)
-        served = responses.where(F.col("model_cutoff") == moment(release.cutoff))
-        odd.assert_matches(
-            served.select("request_id", "status_code", "list_length", "track_ids"),
-            f"""FROM ({live_sql.BACKLOG_RESPONSES_FROM_FACTORS})
-            SEMI JOIN (FROM recommend_requests WHERE requested_at {period}) USING (request_id)""",
+def test_live_responses_use_only_the_past_however_the_traffic_is_batched(spark, tmp_path):
+    pick, tables = random.Random(2), odd_tables()
+    starts = [MIDNIGHT + timedelta(hours=hours) for hours in (0, 6, 12)]
+
+    def moments(count: int) -> list[datetime]:
+        offsets = (timedelta(seconds=100 * pick.randrange(9)) for _ in range(count))
+        return [pick.choice(starts) + offset for offset in offsets]
+
+    users, models = [3, 9, 10, 12, 555, None], ["ensemble", "content", "als"]
+    requests = [
+        (number, time, pick.choice(users), pick.choice([None] * 9 + [[5]]), 5, pick.choice(models), None)
+        for number, time in enumerate(moments(300), -1)
+    ]
+    plays = [
+        (number, pick.choice(users), pick.randrange(130), 200.0, None, None, time)
+        for number, time in enumerate(moments(30))
+    ]
+    whole, cut = (Dataset(tmp_path / name) for name in ("whole", "cut"))
+    whole.deliver(**tables | {"recommend_requests": requests, "feedback_events": plays})
+    responses = live.stream_live_service(spark, whole.folder, f"{whole.folder}/out")
+
+    whole.register(responses=responses)
+    outcomes = responses.select("request_id", "cache_outcome").dropna()
+    whole.assert_matches(outcomes, live_sql.CACHE_OUTCOMES_OF_RESPONSES)
+    assert outcomes.where("cache_outcome = 'hit'").count() > 20
+    releases = Releases(spark, f"{whole.folder}/out/live_releases").by_cutoff()
+    assert list(releases) == starts
+    for cutoff, release in releases.items():
+        whole.register_factors(release.model.factors)
+        for time in {row[1] for row in requests if latest_boundary(row[1]) == cutoff}:
+            whole.database.execute(f"SET VARIABLE as_of = TIMESTAMP '{time}'")
+            then = f"(FROM responses WHERE requested_at = '{time}')"
+            assert whole.rows(f"SELECT DISTINCT model_cutoff FROM {then}") == [(cutoff,)]
+            expected = f"({live_sql.RESPONSES_AS_OF_FROM_FACTORS}) SEMI JOIN {then} USING (request_id)"
+            answered = f"SELECT request_id, status_code, list_length, track_ids FROM {then}"
+            assert_same_rows(whole.rows(answered), whole.rows(f"FROM {expected}"))
+
+    cut.deliver(tracks=tables["tracks"], listening_history=tables["listening_history"])
+    edges = [MIDNIGHT, *(start + timedelta(seconds=250) for start in starts[:2]), datetime.max]
+    for first, last in pairwise(edges):
+        cut.deliver(
+            recommend_requests=[row for row in requests if first <= row[1] < last],
+            feedback_events=[row for row in plays if first <= row[-1] < last],
         )
+        in_batches = live.stream_live_service(spark, cut.folder, f"{cut.folder}/out")
+    assert_same_rows(tuples(in_batches), tuples(responses))
 
 
 def test_live_service_stores_expires_invalidates_and_retrains(spark, tmp_path, output, monkeypatch):
@@ -135,8 +181,9 @@ def test_live_service_stores_expires_invalidates_and_retrains(spark, tmp_path, o
     assert top_track not in second[6].track_ids
 
     twice = [request(number, 21_601, 3, n=9, model="als") for number in (11, 12)]
-    retrained = run([request(10, 21_600, 1, n=3), *twice])
+    very_late = (2, 1, 77, 200.0, None, None, MIDNIGHT - timedelta(days=9))
+    retrained = run([request(10, 21_600, 1, n=3), *twice], [very_late])
     assert retrained[10].model_cutoff == MIDNIGHT + timedelta(hours=6)
-    assert [retrained[number].cache_outcome for number in (10, 11, 12)] == ["miss", "hit", "miss"]
+    assert [retrained[number].cache_outcome for number in (10, 11, 12)] == ["miss", "miss", "hit"]
     assert retrained[11].track_ids == retrained[12].track_ids
-    assert set(retrained[11].track_ids) == {1, 2, top_track} - {3}
+    assert set(retrained[11].track_ids) == {1, 2, 77, top_track} - {3}
