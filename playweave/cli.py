@@ -4,7 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -51,29 +51,37 @@ JOB_MODULES = (
     service,
     live,
 )
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in JOB_MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = dict[str, Callable[..., DataFrame]]
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The public functions that these modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and inspect.getmodule(job) is module and name[0] != "_"
+    }
+
+
+JOBS = jobs_of(*JOB_MODULES)
+
+
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job and show or store its result. A failure ends the process with a non-zero code."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, result_dir = options.pop("job"), options.pop("result_dir")
     spark = session_builder(name).getOrCreate()
-    result = JOBS[name](spark, **options)
+    result = jobs[name](spark, **options)
     if result_dir is not None:
         result = Table(spark, result_dir).replace(result)
     result.show()
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="playweave", description="Run a recommendation job.")
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="playweave", description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)

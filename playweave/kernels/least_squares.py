@@ -40,11 +40,12 @@ class LeastSquares:
         _, pairs, width = partners.shape
         if self.nonnegative or pairs >= width or not self.regularization:
             return self.solve(self.systems(partners, ratings))
-        # On the Gram matrix's axes, Woodbury's identity leaves one unknown per pair, not per factor.
+        # On the Gram matrix's axes, Woodbury's identity leaves just one unknown per pair.
         turned = (partners.reshape(-1, width) @ self.axes).reshape(partners.shape)
         damped = turned / (np.maximum(self.spreads, 0) + pairs * self.regularization)
         extra_weights = self.alpha * ratings[:, :, None]
-        shares = np.linalg.solve(np.eye(pairs) + extra_weights * (damped @ turned.mT), 1 + extra_weights)
+        couplings = np.eye(pairs) + extra_weights * (damped @ turned.mT)
+        shares = np.linalg.solve(couplings, 1 + extra_weights)
         return (shares.mT @ damped)[:, 0] @ self.axes.T
 
     def systems(self, partners: np.ndarray, ratings: np.ndarray) -> np.ndarray:

@@ -100,7 +100,7 @@ def open_block(items: pa.Table, cosine: bool) -> ItemBlock | GroupedBlocks:
 
 
 def closest_rivals(queries: pa.ListArray, rivals: pa.ListArray) -> pa.ListArray:
-    """For each of a row's vectors, the place and cosine of the closest of its rivals, ties first."""
+    """For each of a row's vectors, the place and cosine of the first of its closest rivals."""
     places, cosines = [], []
     for own, others in zip(queries, rivals):
         left, right = (unit_length(as_matrix(vectors.values)) for vectors in (own, others))
@@ -108,7 +108,8 @@ def closest_rivals(queries: pa.ListArray, rivals: pa.ListArray) -> pa.ListArray:
         places.append(scores.argmax(axis=1).astype(np.int32))
         cosines.append(scores.max(axis=1))
     fields = [*map(np.concatenate, (places, cosines))]
-    return as_lists(pa.StructArray.from_arrays(fields, ["place", "similarity"]), [*map(len, places)])
+    best = pa.StructArray.from_arrays(fields, ["place", "similarity"])
+    return as_lists(best, [*map(len, places)])
 
 
 def _by_group(rows: pa.Table) -> Iterator[tuple[str, pa.Table]]:

@@ -13,7 +13,7 @@ from playweave.kernels.least_squares import LeastSquares
 VECTORS, GRAM, SYSTEM = range(3)
 # The address of vectors that are a result, and of Gram shares that are added up before delivery.
 NO_TILE = -1
-MESSAGE = pa.schema({"tile": pa.int32(), "kind": pa.int32(), "ids": pa.binary(), "data": pa.binary()})
+MESSAGE = pa.schema({"tile": "int32", "kind": "int32", "ids": "binary", "data": "binary"})
 PAIR = np.dtype([("idx", "i8"), ("partner", "i8"), ("rating", "f4"), ("split", "?")])
 ROUTE = np.dtype([("tile", "i4"), ("idx", "i8")])
 NUMBERS_PER_STEP = 2**17
@@ -55,8 +55,10 @@ class TileSolver:
     regularization: float
     nonnegative: bool
 
-    def solve_tile(self, tile: pa.Table, inbox: pa.Table, gram_to: list[int], keep: bool) -> pa.Table:
-        """Answer a tile's messages with those for the other side; with ``keep``, also its result."""
+    def solve_tile(
+        self, tile: pa.Table, inbox: pa.Table, gram_to: list[int], keep: bool
+    ) -> pa.Table:
+        """Answer a tile's messages with those for the other side and, to ``keep``, its result."""
         if len(tile) == 0:
             return MESSAGE.empty_table()
         pairs = np.frombuffer(tile["pairs"][0].as_buffer(), PAIR)
@@ -71,9 +73,10 @@ class TileSolver:
         vectors, outbox = np.zeros((len(ids), self.width), np.float32), []
         for rows in self._stacks(np.where(split, -counts, counts)):
             own = starts[rows, None] + np.arange(counts[rows[0]])
-            stack = partners[places[own]].astype(np.float64), pairs["rating"][own].astype(np.float64)
+            stack = partners[places[own]].astype(float), pairs["rating"][own].astype(float)
             if split[rows[0]]:
-                outbox += [(NO_TILE, SYSTEM, *part) for part in zip(ids[rows], problem.systems(*stack))]
+                systems = zip(ids[rows], problem.systems(*stack))
+                outbox += [(NO_TILE, SYSTEM, *part) for part in systems]
             else:
                 vectors[rows] = problem.vectors(*stack)
 

@@ -42,7 +42,8 @@ def absorb_tracks(tracks: DataFrame, model_dir: str, list_dir: str, n: int) -> N
         grown = replace(model, vectors=model.vectors.unionByName(new))
         stored = store.read().select(ENTRY)
         floors = stored.where(F.col("rank") == n).select("track_id", F.col("score").alias("floor"))
-        old = model.vectors.withColumnRenamed("item_id", "track_id").join(floors, "track_id", "left")
+        old = model.vectors.withColumnRenamed("item_id", "track_id")
+        old = old.join(floors, "track_id", "left")
         offers = open_catalog(new, cosine=True).top_matches(old, "track_id", n).toDF(*ENTRY)
         offers = materialize(offers.withColumn("is_new", F.lit(True)))
 

@@ -54,7 +54,7 @@ def answer_similar_calls(model: HybridModel, calls: DataFrame, catalog: DataFram
     )
     entry = F.struct(F.col("similar_id").alias("track_id"), "title", "artist", "score")
     lists = with_titles(neighbours, catalog, "similar_id").groupBy(key)
-    packed = lists.agg(F.sort_array(F.collect_list(F.struct("rank", entry.alias("entry")))).alias("all"))
+    packed = lists.agg(in_rank_order(F.struct("rank", entry.alias("entry"))).alias("all"))
     own = F.filter("all", lambda listed: listed["rank"] <= F.col("n"))["entry"]
     similar_tracks = F.coalesce(own, F.array()).alias("similar_tracks")
     return lookup(checked, packed, key).select(*checked.columns, similar_tracks)
@@ -63,8 +63,8 @@ def answer_similar_calls(model: HybridModel, calls: DataFrame, catalog: DataFram
 def answer_cold_starts(calls: DataFrame, items: DataFrame) -> DataFrame:
     """One response per cold-start call: the first ``n`` of the varied chart of its ``genre``.
 
-    ``items`` have their ``total_plays``, and an entry's score is its share of the leader's. As ``n``
-    has no limit, charts are numbered across tasks, and only the entries asked for are gathered.
+    ``items`` have their ``total_plays``, and an entry's score is its share of the leader's. As
+    ``n`` has no limit, charts are numbered across tasks, and only entries asked for are gathered.
     """
     asking = calls.where(F.col("url_path") == COLD_START_ROUTE).select(
         "call_id",

@@ -42,8 +42,8 @@ class Axis:
 class RatingMatrix:
     """The ``pairs`` by id, and the positive ones by number.
 
-    ``ratings`` has ``user``, ``item`` and ``rating``, and how many ``user_pairs`` and ``item_pairs``
-    those two have in all.
+    ``ratings`` has ``user``, ``item`` and ``rating``, and how many ``user_pairs`` and
+    ``item_pairs`` those two have in all.
     """
 
     pairs: DataFrame

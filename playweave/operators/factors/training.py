@@ -112,7 +112,9 @@ class _Run:
                 if self.splits[side]
             }
             loads = (tiles.count for tiles in self.tiles.values())
-            self.gram, *_ = concurrently(spark, lambda: gram_matrix(start, settings.factors), *loads)
+            self.gram, *_ = concurrently(
+                spark, lambda: gram_matrix(start, settings.factors), *loads
+            )
             self.inbox = _delivered(start, _routes(by_user)).union(self._to_all(self.gram))
         self.chained, self.stored = 0, owner.enter_context(ExitStack())
 
@@ -184,19 +186,21 @@ class _Run:
     def _packed(self, pairs: DataFrame, owner: ExitStack) -> DataFrame:
         """Tiles cached where their messages will arrive. Lost ones are rebuilt from the ratings."""
         grouped = self._dealt(pairs).groupBy("tile")
-        tiles = self._dealt(grouped.applyInArrow(pack_tile, "tile int, pairs binary, routes binary"))
+        packed = grouped.applyInArrow(pack_tile, "tile int, pairs binary, routes binary")
+        tiles = self._dealt(packed)
         owner.callback(tiles.unpersist)
         return tiles.persist()
 
     def _dealt(self, rows: DataFrame) -> DataFrame:
-        """A task per tile. Spark would shuffle a single partition again, so there are at least two."""
+        """A task per tile, but at least two: Spark would shuffle a single partition again."""
         return rows.repartitionById(min(max(self.tile_count, 2), MAX_TASKS), "tile")
 
     def _added_up(self, sent: DataFrame, kind: int) -> DataFrame:
         parts = sent.where(F.col("kind") == kind)
         if self.tile_count > PARTS_PER_SUM:
             lane = F.pmod(F.xxhash64("data"), F.lit(math.isqrt(self.tile_count)))
-            parts = parts.withColumn("lane", lane).groupBy("ids", "lane").applyInArrow(add_up, MESSAGES)
+            lanes = parts.withColumn("lane", lane).groupBy("ids", "lane")
+            parts = lanes.applyInArrow(add_up, MESSAGES)
         return parts.groupBy("ids").applyInArrow(add_up, MESSAGES)
 
     def _to_all(self, gram: np.ndarray) -> DataFrame:

@@ -41,7 +41,8 @@ def lookup(
         marked = side.withColumn("_hash", key_hash).join(hot_keys, "_hash", "left")
         return marked.select(*side.columns, lane.alias("_lane"))
 
-    spread = in_lanes(rows, F.pmod(F.xxhash64(*rows.columns), lanes))
+    # The partition's number spreads even identical rows, and stays the same when a task is redone.
+    spread = in_lanes(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), lanes))
     repeated = in_lanes(details, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return spread.join(repeated, [*keys, "_lane"], how).drop("_lane")
 

@@ -76,7 +76,7 @@ class PartitionedCatalog(VectorCatalog):
         n: int,
         limit: int | None,
     ) -> tuple[DataFrame, DataFrame]:
-        """The lists after one more wave, and the queries with the ``rivals`` that it took them to."""
+        """The lists after one more wave, and the queries with the ``rivals`` that they visited."""
         unsettled = materialize(self._with_rival_blocks(queries, found, limit))
         # The block of smallest ids repeats other blocks, so a query that goes on starts afresh.
         is_zero = F.col("block") == SMALLEST_IDS_BLOCK

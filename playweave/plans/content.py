@@ -56,7 +56,7 @@ def absorb_new_tracks(
     list_dir: str | None = None,
     n: int = 20,
 ) -> DataFrame:
-    """Take new tracks into the saved content model and its 'sounds like this' lists, without a refit.
+    """Take new tracks into the saved content model and its neighbour lists, without a refit.
 
     Returns the stored lists, whose ``list_state`` is 'added', 'updated' or 'unchanged' since they
     were first made. If there are none yet, they and the model are first made from the tracks

@@ -76,7 +76,7 @@ def dashboard_similar_songs(
     n: int = 10,
     floor: float | None = None,
 ) -> DataFrame:
-    """Each song's closest songs of the same genre, labelled, down to ``floor`` or the model's own."""
+    """Each song's closest songs of its genre, labelled, down to ``floor`` or the model's own."""
     content, own_floor = _content_and_floor(spark, data_dir, model_dir)
     neighbours = similar_within_genre(content, n, own_floor if floor is None else floor)
     return _labelled_neighbours(neighbours, read_items(spark, data_dir, SONGS))

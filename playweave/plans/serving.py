@@ -10,7 +10,7 @@ from playweave.operators.serving import OK, answer_requests, readable_reasons
 from playweave.plans.common import as_tracks, publish, read_history, service_model, training_cells
 from playweave.sources.inputs import read_items, read_table
 from playweave.sources.schemas import BROWSE_CALLS, RECOMMEND_REQUESTS, TRACKS
-from playweave.sources.scratch import materialize, output_folder
+from playweave.sources.scratch import output_folder
 from playweave.sources.tables import Table
 
 
@@ -52,9 +52,9 @@ def serve_similar_requests(
 ) -> DataFrame:
     """Answer every call for similar tracks with its own model and length, or with an error code.
 
-    Returns a row per similar track, with its score, title and artist, and one of rank 0 for an error
-    or an empty list. Calls come from ``call_dir`` if given, and models from ``model_dir`` or a new
-    training. Writes one JSON line per call to ``similar_responses``.
+    Returns a row per similar track, with its score, title and artist, and one of rank 0 for an
+    error or an empty list. Calls come from ``call_dir`` if given, and models from ``model_dir`` or
+    a new training. Writes one JSON line per call to ``similar_responses``.
     """
     folder = output_folder(spark, output_dir)
     calls = read_table(spark, call_dir or data_dir, BROWSE_CALLS)

@@ -27,8 +27,8 @@ def stream_plays(
     """Feedback events as history rows, each event once however late it or its copies come.
 
     Events with a null in a ``required`` column are left out first, and only ``columns`` are carried
-    on. The seen ids stay in the state store for good. Copies that arrive together are dropped before
-    the shuffle, so a flood of one event spares its task.
+    on. The seen ids stay in the state store for good. Copies that arrive together are dropped
+    before the shuffle, so a flood of one event spares its task.
     """
 
     def first_copies(batches):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playweave.kernels.arrays import as_vectors, round_scores, unit_length
 from playweave.kernels.routing import BlockRouter
 from playweave.kernels.scoring import NO_FLOOR, ItemBlock
+from playweave.operators.joins import stack
 from playweave.operators.search import open_catalog, partitioned
 from playweave.operators.search.broadcast import BroadcastCatalog
 from playweave.operators.search.partitioned import PartitionedCatalog
@@ -143,7 +144,8 @@ def test_waves_keep_wide_search_exact_while_late_visits_return_little(spark, mon
     items, queries = random.normal(size=(8000, 64)), awkward_vectors(random, 60, 64)
     with configured(spark, {"spark.playweave.search.broadcastItems": "0"}):
         catalog = open_catalog(vector_table(spark, "item_id", np.arange(8000), items), cosine=False)
-    found = catalog.top_matches(vector_table(spark, "user_id", np.arange(60), queries), "user_id", 20)
+    asking = vector_table(spark, "user_id", np.arange(60), queries)
+    found = catalog.top_matches(asking, "user_id", 20)
     assert_same_rows(tuples(found), brute_force(queries, range(8000), items, False, [20] * 60))
     last_visits, last_entries = visits[-1]
     assert len(visits) >= 3 and last_entries.count() < 0.2 * 20 * last_visits.count()
@@ -159,9 +161,11 @@ def test_approximate_search_reaches_its_recall_on_a_fraction_of_the_pairs(spark,
     found = catalog.top_matches(asking, "user_id", 20).toPandas()
     unit = unit_length(items)
     last_scores = np.array([np.partition(unit @ query, -20)[-20] for query in unit[:3000]])
-    assert len(found) == 60_000 and (found.score >= last_scores[found.user_id] - 1e-9).mean() >= 0.93
+    assert len(found) == 60_000
+    assert (found.score >= last_scores[found.user_id] - 1e-9).mean() >= 0.93
     sizes = dict(tuples(catalog.blocks.outlines.select(["block", "size"])))
-    scored = sum(sizes[block] for wave in (0, -1) for (block,) in tuples(visits[wave][0].select("block")))
+    (homes, _), *_, (rivals, _) = visits
+    scored = sum(sizes[block] for (block,) in tuples(stack([homes, rivals]).select("block")))
     assert scored < 0.15 * 3000 * 20_000
 
 

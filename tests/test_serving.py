@@ -53,7 +53,7 @@ def test_every_request_gets_its_answer_or_its_error(spark, data, model_dir, outp
     assert_same_rows(tuples(rejected.select("request_id", "status_code")), refusals)
 
 
-def test_similar_track_calls_get_whole_answers_from_the_saved_models(spark, data, model_dir, output):
+def test_similar_track_calls_get_whole_answers_from_saved_models(spark, data, model_dir, output):
     answers = serving.serve_similar_requests(spark, data.folder, output, model_dir)
     data.assert_matches(answers, serving_sql.SIMILAR_ANSWERS_FROM_FACTORS)
     written = json_lines(spark, f"{output}/similar_responses")
@@ -76,7 +76,7 @@ def test_every_cold_start_call_gets_a_written_response(spark, data, output):
     assert len(written) == data.value("SELECT count_if(url_path = '/cold-start') FROM browse_calls")
 
 
-def test_new_tracks_are_absorbed_once_across_a_stop_and_then_served(spark, data, output, monkeypatch):
+def test_new_tracks_are_absorbed_once_across_a_stop(spark, data, output, monkeypatch):
     model_dir = f"{output}/content_model"
     tracks = read_items(spark, data.folder, TRACKS)
     newest_day = data.value("SELECT max(created_at)::DATE FROM tracks")

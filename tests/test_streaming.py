@@ -112,7 +112,7 @@ def test_live_responses_use_only_the_past_however_the_traffic_is_batched(spark,
 
     users, models = [3, 9, 10, 12, 555, None], ["ensemble", "content", "als"]
     requests = [
-        (number, time, pick.choice(users), pick.choice([None] * 9 + [[5]]), 5, pick.choice(models), None)
+        (number, time, *map(pick.choice, (users, [None] * 9 + [[5]], [5], models)), None)
         for number, time in enumerate(moments(300), -1)
     ]
     plays = [
@@ -135,7 +135,8 @@ def test_live_responses_use_only_the_past_however_the_traffic_is_batched(spark,
             whole.database.execute(f"SET VARIABLE as_of = TIMESTAMP '{time}'")
             then = f"(FROM responses WHERE requested_at = '{time}')"
             assert whole.rows(f"SELECT DISTINCT model_cutoff FROM {then}") == [(cutoff,)]
-            expected = f"({live_sql.RESPONSES_AS_OF_FROM_FACTORS}) SEMI JOIN {then} USING (request_id)"
+            as_of = live_sql.RESPONSES_AS_OF_FROM_FACTORS
+            expected = f"({as_of}) SEMI JOIN {then} USING (request_id)"
             answered = f"SELECT request_id, status_code, list_length, track_ids FROM {then}"
             assert_same_rows(whole.rows(answered), whole.rows(f"FROM {expected}"))
 
