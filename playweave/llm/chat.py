@@ -11,23 +11,29 @@ from pyspark.sql import functions as F
 
 from playweave.llm.columns import let, or_empty
 from playweave.llm.reply_trees import best_paths, node
+from playweave.llm.tables import broadcast_if_few
 from playweave.operators.ranking import in_rank_order
 
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
 TEXT_ESCAPES = {"\\": r"\b", "###": r"\h", "</turn>": r"\e"}
 ROLE_ESCAPES = TEXT_ESCAPES | {":": r"\c"}
+TURNS_PER_PART = 4096
 UTF32_BYTES = 4
 
 
 def format_conversations(
-    messages: DataFrame, per_tree: int = 1, trained_roles: Sequence[str] = ("assistant",)
+    messages: DataFrame,
+    per_tree: int = 1,
+    trained_roles: Sequence[str] = ("assistant",),
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """One row for each path that :func:`best_paths` chooses. Messages are read twice.
 
     Beside ``conv_id``, ``branch`` and ``path_score``, a row has the ``formatted`` text and its
-    ``loss_mask``: the ``start`` and ``end`` of each text by a trained role. A null ``role`` or
-    ``text`` is empty. Of messages that repeat an id, the first by role and text is written. Texts
-    are never cut, so a path must fit in one string; a tree may have any size.
+    ``loss_mask``: the ``start`` and ``end`` of each text by a trained role. A path of more than
+    ``turns_per_part`` turns goes on in further rows, each a ``part`` from 0 of so many ``parts``,
+    so that no task gathers an endless conversation. Texts are never cut. A null ``role`` or
+    ``text`` is empty. Of messages that repeat an id, the first by role and text is written.
     """
     role, text = _escape(or_empty("role"), ROLE_ESCAPES), _escape(or_empty(), TEXT_ESCAPES)
     written = messages.select(
@@ -36,16 +42,23 @@ def format_conversations(
         text.alias("body"),
         or_empty("role").isin(*trained_roles).alias("trained"),
     )
-    on_paths = best_paths(messages, per_tree).withColumn("node", node()).join(written, "node")
+    places = best_paths(messages, per_tree).withColumns(
+        {
+            "node": node(),
+            "part": F.floor(F.col("position") / turns_per_part),
+            "parts": F.ceil(F.col("depth") / turns_per_part),
+        }
+    )
+    on_paths = written.join(broadcast_if_few(places), "node")
 
-    along = Window.partitionBy("conv_id", "branch").orderBy("position", "header", "body")
+    along = Window.partitionBy("conv_id", "branch", "part").orderBy("position", "header", "body")
     is_repeat = F.lag("position").over(along).eqNullSafe(F.col("position"))
     turn = F.concat("header", "body", F.lit(TURN_END))
     end = F.sum(F.length(turn)).over(along.rowsBetween(Window.unboundedPreceding, 0))
     turns = on_paths.withColumn("is_repeat", is_repeat).where("NOT is_repeat")
     turns = turns.withColumn("end", end - len(TURN_END))
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
-    return turns.groupBy("conv_id", "branch", "path_score").agg(
+    return turns.groupBy("conv_id", "branch", "path_score", "part", "parts").agg(
         F.array_join(in_rank_order(turn, rank="position"), "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("trained"), span))).alias("loss_mask"),
     )

@@ -4,13 +4,15 @@ Messages have a ``conv_id``, a ``message_id`` that is unique within it, the ``pa
 answer, and a ``score``. No row ever holds a path or a tree, and the joins carry no text.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playweave.operators.joins import lookup, stack
-from playweave.operators.ranking import top_per_group
+from playweave.operators.ranking import number_rows, top_per_group
 from playweave.sources.scratch import materialize
 
+PATH = ["conv_id", "branch", "path_score", "depth"]
+
 
 def node(message: str = "message_id") -> Column:
     """Names a message in a way that joins can match even if a part is null."""
@@ -18,22 +20,24 @@ def node(message: str = "message_id") -> Column:
 
 
 def thread_by_turn(turns: DataFrame) -> DataFrame:
-    """Flat conversations as trees of one branch, in which each row answers the row before it.
+    """Store flat conversations as trees of one branch, in which each row answers the one before.
 
-    Rows go by ``turn`` with nulls last, then by ``role`` and ``text``; repeated rows all stay.
+    Rows go by ``turn`` with nulls last, then by ``role`` and ``text``; repeated rows all stay. They
+    are numbered through the whole table, so a long conversation is spread over tasks, and a first
+    row's parent is simply missing from its conversation.
     """
-    order = (F.asc_nulls_last(name) for name in ("turn", "role", "text"))
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    numbered = turns.select("conv_id", number.alias("message_id"), "role", "text")
-    parent = F.nullif(F.col("message_id") - 1, F.lit(0))
-    return numbered.withColumns({"parent_id": parent, "score": F.lit(0.0)})
+    columns = ("conv_id", "turn", "role", "text")
+    numbered = number_rows(turns.select(*columns), [*map(F.asc_nulls_last, columns)], "message_id")
+    return numbered.withColumns({"parent_id": F.col("message_id") - 1, "score": F.lit(0.0)})
 
 
 def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """The messages on each tree's ``per_tree`` best paths from a root to a leaf.
 
-    A row has ``conv_id``, the path's rank as ``branch``, its mean score as ``path_score``, and a
-    ``message_id`` with its ``position`` from 0. Ties go to the longer path, then the smaller leaf.
+    A row has ``conv_id``, the path's rank as ``branch``, its mean score as ``path_score``, its
+    ``depth``, and a ``message_id`` with its ``position`` from 0. Ties go to the longer path, then
+    to the smaller leaf.
+
     A null or NaN score is 0. A message whose parent is null or missing is a root. Messages that
     repeat an id are one, with the smallest parent and the highest score. Messages in or below a
     cycle have no root and so lie on no path.
@@ -55,6 +59,7 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     paths = leaves.select(
         "node.conv_id",
         (F.col("total") / F.col("depth")).alias("path_score"),
+        "depth",
         "node",
         (F.col("depth") - 1).alias("position"),
     )
@@ -62,7 +67,7 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     members = top_per_group(paths, ["conv_id"], order, per_tree, rank="branch")
     for power, level in reversed([*enumerate(levels[:-1])]):
         members = _with_ancestors(members, level, 2**power)
-    return members.select("conv_id", "branch", "path_score", "position", "node.message_id")
+    return members.select(*PATH, "position", "node.message_id")
 
 
 def _rooted(level: DataFrame) -> DataFrame:
@@ -96,4 +101,4 @@ def _with_ancestors(members: DataFrame, level: DataFrame, distance: int) -> Data
     above = F.struct(F.col("up").alias("node"), (F.col("position") - distance).alias("position"))
     both = F.inline(F.array(F.struct("node", "position"), above))
     joined = members.join(jumps, "node", "left")
-    return joined.select("conv_id", "branch", "path_score", both).where("position >= 0")
+    return joined.select(*PATH, both).where("position >= 0")

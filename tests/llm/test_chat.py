@@ -11,8 +11,10 @@ from playweave.llm.tables import CONVERSATIONS
 from tests.llm.corpus import ODD_TEXTS, assert_native, table, with_extras
 from tests.support import assert_same_rows, tuples
 
-MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, score double, role string, text string"
-CONTROLS = ["\\", r"\h", r"\b", r"\e", r"\c", "#", "###", "### user: ", "</turn>", "</turn", "\n", ": "]
+MESSAGES = (
+    "conv_id bigint, message_id bigint, parent_id bigint, score double, role string, text string"
+)
+CONTROLS = [*"\\#\n", r"\h", r"\b", r"\e", r"\c", "###", "### user: ", "</turn>", "</turn", ": "]
 
 
 def plain_paths(conv_id, messages: dict[int, tuple], keep: int) -> list[tuple]:
@@ -61,9 +63,13 @@ def test_each_chosen_branch_becomes_one_conversation(spark):
 
 def test_any_turns_come_back_exactly(spark):
     pick = random.Random(7)
-    texts = [*ODD_TEXTS, "\ufeffmarked", *("".join(pick.choices(CONTROLS, k=6)) for _ in range(150))]
+    forgeries = ["".join(pick.choices(CONTROLS, k=6)) for _ in range(150)]
+    texts = [*ODD_TEXTS, "\ufeffmarked", *forgeries]
     roles = ["user", "assistant", "assistant", None, "a: b</turn>\n### ", "\\"]
-    rows = [(n % 25 or None, pick.choice([0, 1, 2, None]), pick.choice(roles), text) for n, text in enumerate(texts)]
+    rows = [
+        (number % 25 or None, pick.choice([0, 1, 2, None]), pick.choice(roles), text)
+        for number, text in enumerate(texts)
+    ]
     rows += rows[:20] + [(30, turn, "assistant", text) for turn, text in enumerate(texts[:11])]
     chats = format_conversations(thread_by_turn(table(spark, rows, CONVERSATIONS.ddl)))
     assert_native(chats)
@@ -81,3 +87,11 @@ def test_any_turns_come_back_exactly(spark):
         assert [*map(tuple, turns)] == [(role or "", said or "") for _, _, role, said in own]
         assert trained == [said or "" for _, _, role, said in own if role == "assistant"]
         assert text.count("###") == text.count("</turn>") == len(own)
+
+
+def test_a_long_conversation_goes_on_in_parts(spark, large_data_paths):
+    rows = [(1, turn, "assistant", str(turn)) for turn in range(7)]
+    messages = thread_by_turn(table(spark, rows, CONVERSATIONS.ddl))
+    parts = format_conversations(messages, turns_per_part=3).sort("part")
+    texts = masked_texts(F.col("formatted"), F.col("loss_mask"))
+    assert tuples(parts.select("parts", texts)) == [(3, [*"012"]), (3, [*"345"]), (3, ["6"])]
