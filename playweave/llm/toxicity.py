@@ -28,16 +28,16 @@ class ToxicitySettings:
 
     Training draws whole labelled texts by hash, ``sample_chars`` characters in expectation at most.
     A feature enters if its G statistic against the label reaches ``min_evidence``, which by default
-    is one chance in a thousand; the ``max_features`` strongest bound the model's size.
+    is one chance in a hundred; the ``max_features`` strongest bound the model's size.
     """
 
     sample_chars: int = 100_000_000
-    min_evidence: float = 10.8
+    min_evidence: float = 6.6
     max_features: int = 100_000
     epochs: int = 8
     alpha: float = 0.5
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 4.0
     l2: float = 0.01
     seed: int = 42
 
@@ -68,7 +68,8 @@ class ToxicityModel(Storable):
         chars = rows.agg(F.sum(F.length("text") + 1)).first()[0] or 1
         drawn = rows.withColumn("draw", seeded_uniform(settings.seed, "text", "label"))
         with scratch_scope():
-            sample = materialize(drawn.where(F.col("draw") < settings.sample_chars / chars).distinct())
+            is_drawn = F.col("draw") < settings.sample_chars / chars
+            sample = materialize(drawn.where(is_drawn).distinct())
             base_rate = sample.agg(F.avg("label")).first()[0] or 0.0
             if base_rate in (0.0, 1.0):
                 return cls([], [], CERTAIN_MARGIN if base_rate else -CERTAIN_MARGIN)
