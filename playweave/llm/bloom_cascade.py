@@ -28,7 +28,7 @@ class CascadeTooLarge(ValueError):
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """``size`` 64-bit ``words``, spelled as decimal numbers, in which a key sets ``hashes`` bits."""
+    """``size`` 64-bit ``words``, spelled in decimal, in which a key sets ``hashes`` bits."""
 
     seed: int
     hashes: int
@@ -39,7 +39,8 @@ class BloomFilter:
         bits = keys.select(F.explode(F.transform(self._probes(), self._bit_of(F.col("key")))))
         ones = bits.selectExpr(f"col DIV {WORD_BITS}", f"shiftleft(1L, int(col % {WORD_BITS}))")
         zeros = keys.sparkSession.range(self.size).selectExpr("id AS place", "0L AS word")
-        merged = zeros.union(ones).groupBy("place").agg(F.bit_or("word").cast("string").alias("word"))
+        word = F.bit_or("word").cast("string").alias("word")
+        merged = zeros.union(ones).groupBy("place").agg(word)
         (words,) = merged.agg(F.array_join(in_rank_order("word", rank="place"), ",")).first()
         return replace(self, words=words)
 
@@ -49,7 +50,8 @@ class BloomFilter:
 
         def is_set(probe: Column) -> Column:
             bit = self._bit_of(key)(probe)
-            return F.bit_get(words[(bit / WORD_BITS).cast("int")], (bit % WORD_BITS).cast("int")) == 1
+            word = words[(bit / WORD_BITS).cast("int")]
+            return F.bit_get(word, (bit % WORD_BITS).cast("int")) == 1
 
         return F.forall(self._probes(), is_set)
 
@@ -66,7 +68,9 @@ class BloomCascade:
     levels: tuple[BloomFilter, ...]
 
     @classmethod
-    def build(cls, listed: DataFrame, universe: DataFrame, error_share: float = ERROR_SHARE) -> Self:
+    def build(
+        cls, listed: DataFrame, universe: DataFrame, error_share: float = ERROR_SHARE
+    ) -> Self:
         """Encode the ``key`` column of ``listed``, exactly for every ``key`` of ``universe``.
 
         Each level is sized to let through about ``error_share`` as many keys as it holds, however

@@ -21,7 +21,7 @@ def connected_components(links: DataFrame, links_per_step: int = LINKS_PER_STEP)
     """
     edges, previous = links.toDF("node", "root"), None
     while True:
-        dealt = edges.select(F.greatest("node", "root"), F.least("node", "root")).toDF("node", "root")
+        dealt = edges.selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
         table = ScratchTable(_contract(dealt.hint("rebalance", "node"), links_per_step))
         if previous:
             previous.drop()

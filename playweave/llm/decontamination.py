@@ -24,7 +24,7 @@ LEAKS = "array<struct<item_id bigint, start bigint, end bigint, edits int, cover
 
 @dataclass(frozen=True)
 class LeakRules:
-    """An item has leaked if one of its windows occurs with at most ``error_rate`` edits a character.
+    """An item has leaked if a window of it occurs with at most ``error_rate`` edits a character.
 
     Windows have ``window_chars`` characters and overlap by half. A shorter item is one window, and
     one below ``min_chars`` is too common a phrase to count. Texts are compared without case, with

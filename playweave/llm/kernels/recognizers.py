@@ -101,7 +101,12 @@ HOST_WORDS = "address client host ip login server"
 RECOGNIZERS = (
     Recognizer("email", _emails, bool, 0.85, "contact correo courriel email mail", base=True),
     Recognizer(
-        "ip", _matches(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"), _is_ipv4, 0.6, HOST_WORDS, True
+        "ip",
+        _matches(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"),
+        _is_ipv4,
+        0.6,
+        HOST_WORDS,
+        base=True,
     ),
     Recognizer(
         "card",

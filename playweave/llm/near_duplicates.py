@@ -36,7 +36,7 @@ def simhash(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``fingerprint`` and ``component_id``; see :func:`link_fingerprints`."""
+    """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, by :func:`link_fingerprints`."""
     prints = simhash(docs, shingle_words).select("doc_id", "fingerprint")
     return link_fingerprints(materialize(prints), max_distance)
 
@@ -58,7 +58,8 @@ def drop_near_duplicates(
     kept = docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
     if surplus.where("stays").isEmpty():
         return kept
-    repeated = docs.join(broadcast_if_few(surplus.where("stays").select("doc_id")), "doc_id", "semi")
+    repeats = broadcast_if_few(surplus.where("stays").select("doc_id"))
+    repeated = docs.join(repeats, "doc_id", "left_semi")
     firsts = repeated.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.struct("text")).alias("row"))
     return kept.unionByName(firsts.select("row.*"))
 

@@ -24,7 +24,7 @@ CONVERSATIONS = TableSpec(
     "conversations", {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
 )
 
-BROADCAST_IDS = Limit("spark.playweave.corpus.broadcastIds", 2_000_000)
+BROADCAST_IDS = Limit("spark.playweave.corpus.broadcastIds", 1_000_000)
 
 
 def broadcast_if_few(ids: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def split_url(url: Column) -> Column:
-    """The ``host`` after the first ``://``, with A to Z lowered, and the ``path`` up to any query."""
+    """The ``host`` after the first ``://``, with A to Z lowered, and the ``path`` after that."""
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     return F.struct(F.translate(host, UPPER, LOWER).alias("host"), path.alias("path"))
 

@@ -49,7 +49,7 @@ def with_extras(rows: DataFrame, *names: str) -> DataFrame:
 
 def assert_extras_survive(rows: DataFrame, *names: str) -> None:
     extras = ("odd.name", *names)
-    assert {tuple(row[name] for name in extras) for row in rows.collect()} == {("mine",) * len(extras)}
+    assert {row[name] for row in rows.collect() for name in extras} == {"mine"}
 
 
 def assert_native(rows: DataFrame) -> None:
@@ -59,7 +59,8 @@ def assert_native(rows: DataFrame) -> None:
 def corpus_folder(folder: Path, **rows: list[tuple]) -> Dataset:
     """A data folder with all corpus tables, which are empty unless rows are given."""
     for spec in SPECS:
-        pq.write_table(_arrow(rows.get(spec.name, []), spec.columns), folder / f"{spec.name}.parquet")
+        content = _arrow(rows.get(spec.name, []), spec.columns)
+        pq.write_table(content, folder / f"{spec.name}.parquet")
     return with_corpus_views(Dataset(folder))
 
 

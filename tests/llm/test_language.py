@@ -1,6 +1,7 @@
 """Cross-parsing against brute force, and language identification on held-out texts."""
 
 import zlib
+from itertools import batched
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -27,7 +28,7 @@ def test_the_automaton_finds_the_longest_phrases(reference, texts):
     texts = [*texts, "".join(texts) * 3, reference * 9]
     parser = CrossParser(suffix_automaton(reference.encode()))
     expected = [
-        sum(plain_phrases(text[at:][:LANE_BYTES], reference) for at in range(0, len(text), LANE_BYTES))
+        sum(plain_phrases("".join(lane), reference) for lane in batched(text, LANE_BYTES))
         for text in texts
     ]
     assert parser.phrases(Lanes([text.encode() for text in texts])).tolist() == expected

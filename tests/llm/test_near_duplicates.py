@@ -12,7 +12,14 @@ from playweave.llm.components import connected_components
 from playweave.llm.kernels.simhash import GolayKeys
 from playweave.llm.near_duplicates import drop_near_duplicates, link_fingerprints
 from playweave.llm.tables import DOCUMENTS
-from tests.llm.corpus import ODD_TEXTS, assert_extras_survive, corpus_folder, prose, table, with_extras
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_extras_survive,
+    corpus_folder,
+    prose,
+    table,
+    with_extras,
+)
 from tests.support import configured, tuples
 
 
@@ -75,7 +82,8 @@ def test_crowded_and_small_buckets_lose_no_link(spark, distance, paired_size):
     centre = pick.getrandbits(64) | 2**63
     values = [centre ^ sum(1 << 4 * bit for bit in pick.sample(range(16), 4)) for _ in range(250)]
     for _ in range(250):
-        values.append(values[-1] ^ sum(1 << bit for bit in pick.sample(range(64), pick.randint(0, 4))))
+        flips = pick.sample(range(64), pick.randint(0, 4))
+        values.append(values[-1] ^ sum(1 << bit for bit in flips))
     prints = dict(zip(pick.sample(range(10_000), len(values)), values))
     rows = [(key, signed(bits)) for key, bits in prints.items()] + [(None, signed(centre))]
     stored = table(spark, rows, "doc_id bigint, fingerprint bigint")

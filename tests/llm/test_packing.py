@@ -23,7 +23,7 @@ from playweave.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, assert_extras_survive, documents, prose, table, with_extras
 from tests.support import tuples
 
-PIECES = [*"  \n\n\t.,'saZ1é\u00a0\u2003\x85\x1c\uffff", "'ll", "the", "<|endoftext|>", "\U0001f3b5"]
+PIECES = [*"  \n\n\t.,#'saZ1éÿ×я\u00a0\u2003\x85\x1c\U0001f3b5", "'ll", "the", "<|endoftext|>"]
 PIECE_COLUMNS = "doc_id bigint, piece int, length bigint"
 
 
@@ -70,7 +70,8 @@ def test_exchanges_empty_bins_that_best_fit_needs():
 def test_sequences_give_back_every_documents_ids(spark, plain_ids):
     texts = [*ODD_TEXTS, *(" a" * size for size in (62, 63, 64, 127, 128))]
     texts += [prose(seed, seed) for seed in range(80)]
-    pieces = with_extras(tokenize_into_pieces(documents(spark, texts), capacity=64), "offset", "shard")
+    pieces = tokenize_into_pieces(documents(spark, texts), capacity=64)
+    pieces = with_extras(pieces, "offset", "shard")
     placed = materialize(pack_pieces(pieces, capacity=64, pieces_per_shard=30))
     assert_extras_survive(placed, "shard")
     sequences = dict(tuples(assemble_sequences(placed).select("sequence_id", "ids")))

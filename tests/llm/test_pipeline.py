@@ -1,6 +1,5 @@
 """Every stage's decisions take effect, and every job copes with empty tables."""
 
-import inspect
 import os
 from pathlib import Path
 
@@ -9,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from playweave.cli import jobs_of
 from playweave.llm import jobs
 from playweave.llm.packing import TOKENIZER_FILE
 from playweave.llm.tables import DOCUMENTS
@@ -16,7 +16,7 @@ from playweave.sources.inputs import read_table
 from playweave.sources.scratch import materialize
 from tests.llm.corpus import corpus_folder, prose
 
-JOBS = [job for job in vars(jobs).values() if inspect.getmodule(job) is jobs and callable(job)]
+JOBS = jobs_of(jobs).values()
 
 
 @pytest.fixture
@@ -24,16 +24,18 @@ def planted(tmp_path):
     """Documents from 100 on are made up to be caught by one stage each."""
     texts = {key: prose(key, 60 * key) for key in range(1, 21)}
     texts |= {100: None, 101: "123 !!!", 102: "日本語のテキスト"}
-    texts |= {103: texts[3], 104: f"{texts[20].upper()} ba", 105: f"{prose(50, 80)} {prose(51, 30)}"}
+    texts |= {103: texts[3], 104: f"{texts[20].upper()} ba"}
+    texts |= {105: f"{prose(50, 80)} {prose(51, 30)}"}
     texts |= {106: f"{prose(52, 40)} someone@example.com"}
-    rows = [(key, text, "en" if key < 100 else None, "a", len(text or "")) for key, text in texts.items()]
+    rows = [(key, text, "en" if key < 100 else None, "a", 0) for key, text in texts.items()]
     return corpus_folder(tmp_path, documents=rows, benchmark=[(1, prose(51, 30))]), texts
 
 
 def test_each_stage_drops_just_what_it_should(spark, planted):
     data, texts = planted
     docs, ids = read_table(spark, data.folder, DOCUMENTS), set(texts)
-    for (_, stage), gone in zip(corpus_pipeline.STAGES, [{100, 101, 102}, {103, 104}, {105}, set()]):
+    losses = [{100, 101, 102}, {103, 104}, {105}, set()]
+    for (_, stage), gone in zip(corpus_pipeline.STAGES, losses):
         docs, ids = materialize(stage(spark, docs, data.folder)), ids - gone
         assert dict(docs.dtypes) == DOCUMENTS.columns
         assert sorted(row.doc_id for row in docs.collect()) == sorted(ids)

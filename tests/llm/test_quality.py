@@ -39,5 +39,5 @@ def test_lines_go_only_above_the_limit_of_their_own_host(spark):
     assert_extras_survive(judged, "digest", "lines", "words", "key")
     outcomes = [(row.doc_id, row.kept, row.clean_text) for row in judged.collect()]
     expected = [(key, True, prose(key, 30)) for key in (1, 2)] + [(4, False, "short")]
-    expected += [(None, True, rows[2][1].split("\n")[0])] + [(row[0], True, row[1]) for row in rows[4:]]
+    expected += [(None, True, prose(None, 30))] + [(row[0], True, row[1]) for row in rows[4:]]
     assert sorted(outcomes, key=str) == sorted(expected, key=str)

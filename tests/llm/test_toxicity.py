@@ -46,7 +46,8 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, corpus):
 def test_a_skip_gram_is_learned_where_no_word_gives_it_away(spark, output):
     def text(seed: int, toxic: int) -> str:
         first, second = ("you", "turnip") if toxic else ("turnip", "you")
-        return f"{prose(seed, 40)} {first} {prose(-seed, 1 + seed % 4 // 2)} {second} {prose(seed, 5)}"
+        between = prose(-seed, 1 + seed % 4 // 2)
+        return f"{prose(seed, 40)} {first} {between} {second} {prose(seed, 5)}"
 
     rows = [(text(seed, seed % 2), seed % 2) for seed in range(400)]
     rows += [rows[1]] * 200 + [(None, 0), ("unlabelled", None), ("mislabelled", 7)]

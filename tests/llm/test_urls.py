@@ -10,7 +10,8 @@ from playweave.llm.urls import filter_urls, rule_table
 from tests.llm.corpus import assert_extras_survive, assert_native, corpus_folder, table, with_extras
 from tests.support import configured, physical_plan, tuples
 
-HOSTS = ["net", "Example.NET", "a.example.net", "badexample.net", "xnet", "example.com", "É.org", ""]
+HOSTS = ["net", "Example.NET", "a.example.net", "badexample.net", "xnet", "example.com", "É.org"]
+HOSTS += ["", "example.org"]
 HOSTS += ["a.net:80", "u@casino.example.org", "casinos.com", "a.net.", ".net", "a." * 5000 + "net"]
 TAILS = ["", "/", "/en", "/en/", "/EN/", "/de/x?y", "/fr/#z", "?/en/", "/fr/://b.net/", "/\n"]
 
