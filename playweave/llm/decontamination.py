@@ -47,12 +47,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     Beside ``doc_id`` and ``item_id``, ``start`` and ``end`` enclose the best occurrence of each
     matched window, ties going to the first; ``edits`` is that of the closest window, and
     ``coverage`` the share of the item's windows that matched. Null and empty texts match nothing,
-    on either side. Repeated documents or items give repeated rows.
+    on either side. A repeated item counts once, and a repeated document gives its rows again.
 
     The benchmark is measured and searched for in blocks of bounded size, one pass over the corpus
     for each. The corpus is never shuffled.
     """
     items = benchmark.select("item_id", "text").where(F.length("text") >= rules.min_chars)
+    items = materialize(items.distinct())
     chars = items.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0]
     blocks = max(1, math.ceil(chars / BENCHMARK_CHARS.of(docs.sparkSession)))
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))

@@ -7,6 +7,7 @@ import numpy as np
 from playweave.llm.kernels.text import GOLDEN_RATIO, Folded, fold, offsets, ranges
 
 Q = 8
+MAX_SLOT_BITS = 22
 HITS_PER_STEP = 2**20
 BANDS_PER_STEP = 2**10
 # An alignment's cell holds its edits in the high bits and the diagonal it began on in the low ones.
@@ -38,7 +39,7 @@ class PatternIndex:
 
         grams = self._lengths - Q + 1
         places = ranges(self._starts, grams)
-        self._bits = min(24, (8 * len(places) + 1).bit_length())
+        self._bits = min(MAX_SLOT_BITS, (8 * len(places) + 1).bit_length())
         slots = self._slots(folded.symbols)[places]
         order = np.argsort(slots, kind="stable")
         self._sizes = np.bincount(slots, minlength=1 << self._bits).astype(np.int32)

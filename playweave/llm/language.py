@@ -6,6 +6,7 @@ the language that describes the text in the fewest bits wins.
 """
 
 from dataclasses import dataclass
+from itertools import chain
 from typing import Self
 
 import numpy as np
@@ -21,6 +22,7 @@ from playweave.sources.storable import Storable
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
+RESIDENT_PARSERS = 8
 PASSAGE_CHARS = 256
 PASSAGES_PER_LANGUAGE = 256
 MIN_SCORE = 0.5
@@ -80,16 +82,19 @@ class LanguageModel(Storable):
         automata = docs.sparkSession.sparkContext.broadcast([*map(suffix_automaton, references)])
 
         def prepare():
-            parsers = [CrossParser(edges) for edges in automata.value]
+            # A parser's table takes megabytes, so only the first few are kept between steps.
+            resident = [*map(CrossParser, automata.value[:RESIDENT_PARSERS])]
 
             def identify(texts: list[str]) -> list[tuple[str, float]]:
-                if not parsers:
+                if not languages:
                     return [(UNDETERMINED, 0.0)] * len(texts)
                 lanes = Lanes(spelling(texts))
-                bits = phrase_bits * [parser.phrases(lanes) for parser in parsers]
+                parsers = chain(resident, map(CrossParser, automata.value[RESIDENT_PARSERS:]))
+                parses = [(one.phrases(lanes), lanes.count(one.alphabet)) for one in parsers]
+                phrases, spelled = np.stack(parses, axis=1)
+                bits = phrase_bits * phrases
                 odds = np.exp2((bits.min(axis=0) - bits) / BITS_PER_DOUBLING).sum(axis=0)
-                letters = np.maximum(lanes.count(np.ones(256)), 1)
-                scores = [lanes.count(parser.alphabet) / letters / odds for parser in parsers]
+                scores = spelled / np.maximum(lanes.count(np.ones(256)), 1) / odds
                 return [
                     (languages[best], scores[best][row])
                     if any(map(str.isalpha, texts[row]))

@@ -26,7 +26,7 @@ def plain_paths(conv_id, messages: dict[int, tuple], keep: int) -> list[tuple]:
         if len(path) <= len(messages):
             paths.append((-mean(messages[key][1] or 0.0 for key in path), -len(path), leaf, path))
     return [
-        (conv_id, branch, -loss, position, key)
+        (conv_id, branch, -loss, len(path), position, key)
         for branch, (loss, _, _, path) in enumerate(sorted(paths)[:keep], 1)
         for position, key in enumerate(path)
     ]

@@ -6,7 +6,7 @@ from itertools import batched
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from playweave.llm import jobs
+from playweave.llm import jobs, language
 from playweave.llm.kernels.automata import LANE_BYTES, CrossParser, Lanes, suffix_automaton
 from playweave.llm.language import LanguageModel
 from tests.llm.corpus import ODD_TEXTS, assert_extras_survive, documents, prose, table, with_extras
@@ -63,7 +63,8 @@ def test_small_languages_odd_texts_and_unknown_scripts(spark, output):
     assert set(texts[:3]) <= kept_texts and kept_texts.isdisjoint([None, "", ODD_TEXTS[7]])
 
 
-def test_ties_go_to_the_first_language_and_no_labels_to_none(spark):
+def test_ties_go_to_the_first_language_and_no_labels_to_none(spark, monkeypatch):
+    monkeypatch.setattr(language, "RESIDENT_PARSERS", 1)
     docs = documents(spark, ["same words"])
     tied = LanguageModel({"b": "same words ", "a": "same words "}).identify(docs).first()
     assert (tied.lang_pred, tied.score) == ("a", 0.5)
