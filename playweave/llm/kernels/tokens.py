@@ -1,80 +1,89 @@
 """Tokenising with a byte-level BPE, once per distinct word instead of once per occurrence."""
 
+import codecs
 import json
+from itertools import count
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from playweave.llm.kernels.text import SPACE, offsets
+from playweave.llm.kernels.text import offsets
 
 ID_TYPE = np.dtype("<u4")
 MAX_CACHED_BYTES = 2**25
 WORDS_PER_CALL = 256
-SEPARATOR = "\uffff"
+# Latin and Cyrillic letters after at most one space: the split pattern never cuts such a word.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
+# Punctuation that ends a word, which leaves out what the names of special tokens are made of.
+STOPS = "!\"#$%&'()*+,.:;=?"
+# Byte-level vocabularies spell these bytes as themselves, and the others from U+0100 on.
+VISIBLE_BYTES = ((0x21, 0x7E), (0xA1, 0xAC), (0xAE, 0xFF))
+# UTF-8 never uses this byte, so no merge reaches across it.
+SEPARATOR = "\xff"
 
 
 class WordTokenizer:
     """Gives exactly the ids of a ``tokenizers`` definition, as little-endian 32-bit numbers.
 
-    New words are tokenised many to a call, with a separator token between them. Texts that contain
-    the separator, and tokenizers whose tokens may span words, are tokenised whole.
+    New plain words go to the BPE model many at a time, with a separator between them. A tokenizer
+    whose tokens may span words is given whole texts.
     """
 
     def __init__(self, definition: str):
-        self._whole, self._listed = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
-        for tokenizer in (self._whole, self._listed):
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-        self._listed.add_special_tokens([SEPARATOR])
+        self._whole = Tokenizer.from_str(definition)
+        self._whole.no_truncation()
+        self._whole.no_padding()
+        self._bare = Tokenizer(self._whole.model)
         self._by_word = _words_are_independent(json.loads(definition))
+        visible = [byte for first, last in VISIBLE_BYTES for byte in range(first, last + 1)]
+        stand_ins = count(256)
+        self._spelling = "".join(chr(b if b in visible else next(stand_ins)) for b in range(256))
         self._forget()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        whole = [not self._by_word or SEPARATOR in text for text in texts]
-        by_word = self._encode_words([text for text, apart in zip(texts, whole) if not apart])
-        return [
-            _ids(self._whole, text).tobytes() if apart else next(by_word)
-            for text, apart in zip(texts, whole)
-        ]
-
-    def _encode_words(self, texts: list[str]):
+        if not self._by_word:
+            return [_ids(self._whole, text).tobytes() for text in texts]
         encoded = [text.encode() for text in texts]
         data, bounds = b"".join(encoded), offsets([len(text) for text in encoded])
         starts_word = _word_starts(data)
         starts_word[bounds] = True
         cuts = np.flatnonzero(starts_word)
-        words = _cut(data, cuts, pa.large_string()).dictionary_encode()
+        words = _cut(data, cuts).dictionary_encode()
         _, starts, ids = self._look_up(words.dictionary).take(words.indices).buffers()
         edges = np.frombuffer(starts, np.int64)[np.searchsorted(cuts, bounds)].tolist()
-        return (ids[start:end].to_pybytes() for start, end in zip(edges, edges[1:]))
+        return [ids[start:end].to_pybytes() for start, end in zip(edges, edges[1:])]
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._word_ids.nbytes > MAX_CACHED_BYTES:
             self._forget()
-        asked = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        asked = pc.index_in(self._words, value_set=words)
         places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        learned = [
-            self._encode_list(new[start : start + WORDS_PER_CALL])
-            for start in range(0, len(new), WORDS_PER_CALL)
-        ]
-        self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = pa.concat_arrays([self._word_ids, *learned])
+        places[asked.drop_null()] = pc.indices_nonzero(asked.is_valid())
+        new = np.flatnonzero(places < 0)
+        plain = pc.match_substring_regex(words.take(new).view(pa.large_string()), PLAIN_WORD)
+        plain, other = new[np.asarray(plain)], new[~np.asarray(plain)]
+        new = np.concatenate([plain, other])
+        places[new] = len(self._words) + np.arange(len(new))
+
+        calls = range(WORDS_PER_CALL, len(plain), WORDS_PER_CALL)
+        learned = map(self._encode_plain, np.split(np.asarray(words.take(plain)), calls))
+        singly = [_ids(self._whole, word.decode()).tobytes() for word in words.take(other).tolist()]
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._word_ids = pa.concat_arrays([self._word_ids, *learned, pa.array(singly, words.type)])
         return self._word_ids.take(places)
 
-    def _encode_list(self, words: pa.Array) -> pa.Array:
-        ids = _ids(self._listed, SEPARATOR.join(["", *words.to_numpy(zero_copy_only=False), ""]))
-        separates = ids == self._listed.token_to_id(SEPARATOR)
+    def _encode_plain(self, words: np.ndarray) -> pa.Array:
+        joined = SEPARATOR.encode("latin-1").join([b"", *words, b""])
+        ids = _ids(self._bare, codecs.charmap_decode(joined, "strict", self._spelling)[0])
+        separates = ids == self._bare.token_to_id(SEPARATOR)
         edges = np.flatnonzero(separates) - np.arange(len(words) + 1)
-        return _cut(ids[~separates].tobytes(), edges * ID_TYPE.itemsize, pa.large_binary())
+        return _cut(ids[~separates].tobytes(), edges * ID_TYPE.itemsize)
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._word_ids = pa.array([], pa.large_binary())
+        self._words = self._word_ids = pa.array([], pa.large_binary())
 
 
 def cut_into_pieces(ids: bytes, capacity: int) -> list[tuple[int, int, int, bytes]]:
@@ -91,34 +100,40 @@ def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
     return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
 
-def _cut(data: bytes, edges: np.ndarray, kind: pa.DataType) -> pa.Array:
+def _cut(data: bytes, edges: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
-    return pa.Array.from_buffers(kind, len(edges) - 1, buffers)
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
 
 
 def _word_starts(text: bytes) -> np.ndarray:
     """Marks places, the end included, where the byte-level split pattern is sure to cut."""
-    data = np.frombuffer(text, np.uint8)
-    printable = (data > SPACE) & (data < 0x7F)
-    letter = (data >= ord("a")) & (data <= ord("z"))
-    blank = (data == SPACE) | (data == ord("\n"))
-    stop = (data == ord(".")) | (data == ord(","))
-    starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = printable[:-1] & blank[1:] | letter[:-1] & stop[1:]
-    starts[:-2] |= (data[:-1] == SPACE) & printable[1:]
+
+    def among(symbols: str) -> np.ndarray:
+        marks = bytes(chr(byte) in symbols for byte in range(256))
+        return np.frombuffer(text.translate(marks), bool)
+
+    printable, blank = among(ascii_letters + digits + punctuation), among(" \n")
+    starts = np.zeros(len(text) + 1, bool)
+    starts[1:-1] = printable[:-1] & blank[1:] | among(ascii_letters)[:-1] & among(STOPS)[1:]
+    starts[:-2] |= among(" ")[:-1] & printable[1:]
+    starts[2:-1] |= printable[:-2] & among("\n")[1:-1] & printable[2:]
     return starts
 
 
 def _words_are_independent(definition: dict) -> bool:
     """Whether no token can reach across the places that :func:`_word_starts` marks."""
-    splitter = definition["pre_tokenizer"] or {}
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    options = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and "merges" in model
+        and not any(map(model.get, options))
+        and [token for token in model["vocab"] if SEPARATOR in token] == [SEPARATOR]
         and not any(
-            set(token["content"]) & set(" \n.,")
+            _word_starts(token["content"].encode()).any()
             or any(token[option] for option in ("lstrip", "rstrip", "single_word"))
             for token in definition["added_tokens"]
         )

@@ -21,7 +21,7 @@ CAPACITY = 1024
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECES_PER_SHARD = 8192
-BYTES_PER_STEP = 2**20
+BYTES_PER_STEP = 2**21
 
 
 def tokenize_into_pieces(
