@@ -1,6 +1,7 @@
 """The factor model: fitting it, saving it, and recommending from it."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property, partial
 from typing import Self
@@ -17,7 +18,7 @@ from playweave.operators.plays import of_users
 from playweave.operators.search import VectorCatalog, open_catalog
 from playweave.session import concurrently
 from playweave.sources import files
-from playweave.sources.scratch import materialize
+from playweave.sources.scratch import kept_until, materialize
 from playweave.sources.storable import Storable, write_tables
 
 
@@ -68,11 +69,14 @@ class FactorModel(Storable):
         stages: Sequence[int],
         known_users: DataFrame | None = None,
     ) -> list[Self]:
-        models = []
-        for done, factors in zip(stages, learn_factors(matrix, settings, stages, known_users)):
-            users, items = matrix.by_id(*factors, settings.factors)
-            models.append(cls(replace(settings, iterations=done), users, items, matrix.pairs))
-        return models
+        with ExitStack() as messages:
+            with kept_until(messages):
+                states = learn_factors(matrix, settings, stages, known_users)
+            sides = [matrix.by_id(*factors, settings.factors) for factors in states]
+        return [
+            cls(replace(settings, iterations=done), users, items, matrix.pairs)
+            for done, (users, items) in zip(stages, sides)
+        ]
 
     def write(self, spark: SparkSession, folder: str) -> None:
         write_tables(spark, folder, users=self.users, items=self.items, pairs=self.pairs)

@@ -120,8 +120,9 @@ def _list_validity(requests: DataFrame, plays: DataFrame) -> DataFrame:
     """Count the plays within each request's lifetime without pairing requests with plays.
 
     A lifetime is the end of one slot and the start of the next. Running totals through each slot,
-    backwards for the first part and forwards for the second, give both. A busy account is thereby
-    split by slot, and costs the sum of its requests and plays rather than their product.
+    backwards for the first part and forwards for the second, give both. They run within each
+    second and then over the seconds' sums, so a busy account is split that finely, and costs the
+    sum of its requests and plays rather than their product.
     """
 
     def in_both_directions(rows: DataFrame, slots_ahead: int) -> DataFrame:
@@ -131,21 +132,33 @@ def _list_validity(requests: DataFrame, plays: DataFrame) -> DataFrame:
         parts = F.stack(F.lit(2), *backwards, *forwards).alias("forwards", "slot", "position")
         return rows.select("user_id", "request_id", "time", parts)
 
-    passed = (
-        Window.partitionBy(*USER_SLOT, "forwards")
-        .orderBy("position", F.asc_nulls_last("request_id"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    direction = [*USER_SLOT, "forwards"]
+    second = [*direction, "second"]
+    timeline = stack([in_both_directions(requests, 1), in_both_directions(plays, 0)])
+    timeline = materialize(
+        timeline.withColumn("second", F.floor(F.col("position") / MICROS_PER_SECOND))
     )
     play_time = F.when(F.isnull("request_id"), F.col("time"))
+    start = Window.unboundedPreceding
+    before = Window.partitionBy(direction).orderBy("second").rowsBetween(start, -1)
+    earlier_seconds = timeline.groupBy(second).agg(
+        F.zeroifnull(F.sum(F.count(play_time)).over(before)).alias("earlier_plays"),
+        F.min(F.min(play_time)).over(before).alias("earlier_first"),
+    )
+    order = ["position", F.asc_nulls_last("request_id")]
+    passed = Window.partitionBy(second).orderBy(order).rowsBetween(start, Window.currentRow)
+    within_second = timeline.withColumns(
+        {"plays": F.count(play_time).over(passed), "first_play": F.min(play_time).over(passed)}
+    )
     tallies = {
-        "plays": F.count(play_time).over(passed),
-        "first_play": F.min(play_time).over(passed),
+        "plays": F.col("plays") + F.col("earlier_plays"),
+        "first_play": F.least("first_play", "earlier_first"),
     }
-    timeline = stack([in_both_directions(requests, 1), in_both_directions(plays, 0)])
     expiry = F.col("time") + seconds(LIST_LIFETIME_SECONDS)
     return (
-        timeline.withColumns(tallies)
-        .dropna(subset="request_id")
+        within_second.dropna(subset="request_id")
+        .join(earlier_seconds, second)
+        .withColumns(tallies)
         .groupBy("request_id", "user_id", "time")
         .agg(F.sum("plays").alias("plays"), F.min("first_play").alias("first_play"))
         .select(
