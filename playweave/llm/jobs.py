@@ -65,18 +65,21 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every document whether it holds benchmark passages, of how many items, and where."""
+    """Say for every document whether it holds benchmark passages, of how many items, and where.
+
+    Rows that share an id, or have none, are reported on together.
+    """
     docs = read_table(spark, data_dir, DOCUMENTS)
     leaks = find_leaks(docs, read_table(spark, data_dir, BENCHMARK))
-    by_document = leaks.groupBy("doc_id").agg(
-        F.count("*").alias("n_items"),
+    found = leaks.groupBy(F.col("doc_id").alias("owner")).agg(
+        F.count_distinct(F.struct("item_id")).alias("n_items"),
         F.min("edits").alias("fewest_edits"),
         F.min("start").alias("first_start"),
         F.max("end").alias("last_end"),
     )
-    report = docs.select("doc_id").join(by_document, "doc_id", "left").fillna({"n_items": 0})
-    contaminated = (F.col("n_items") > 0).alias("contaminated")
-    return report.select("doc_id", contaminated, *by_document.columns[1:])
+    report = docs.join(found, F.col("doc_id").eqNullSafe(F.col("owner")), "left")
+    contaminated = F.isnotnull("n_items").alias("contaminated")
+    return report.select("doc_id", contaminated, *found.columns[1:]).fillna({"n_items": 0})
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,3 +55,14 @@ def test_the_packed_tokens_spell_the_cleaned_documents(spark, planted):
 @pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_empty_results(spark, tmp_path, job):
     assert job(spark, corpus_folder(tmp_path).folder).collect() == []
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_repeated_rows_and_rows_of_nulls_are_all_reported_on(spark, tmp_path, job):
+    tables = {
+        "documents": [(), (None, prose(0, 30), "en"), (1, prose(0, 30), "en", "a", 0)] * 2,
+        "labels": [(), (None, 1), (1, None), (1, 1)] * 2,
+        "benchmark": [(), (None, prose(0, 30))] * 2,
+        "pages": [(), (None, "http://a.net/"), (1, "http://a.net/")] * 2,
+    }
+    assert len(job(spark, corpus_folder(tmp_path, **tables).folder).collect()) == 6
