@@ -30,8 +30,9 @@ BROADCAST_IDS = Limit("spark.playweave.corpus.broadcastIds", 1_000_000)
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
     """Store rows of a few numbers each, ready to be joined to a far larger table.
 
-    If they are counted to be few, they are broadcast and that table stays where it is. Otherwise
-    the join shuffles both sides.
+    If the numbers are counted to be few, they are broadcast and that table stays where it is.
+    Otherwise the join shuffles both sides.
     """
     stored = materialize(ids)
-    return F.broadcast(stored) if stored.count() <= BROADCAST_IDS.of(ids.sparkSession) else stored
+    numbers = stored.count() * len(stored.columns)
+    return F.broadcast(stored) if numbers <= BROADCAST_IDS.of(ids.sparkSession) else stored
