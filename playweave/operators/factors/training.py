@@ -39,7 +39,7 @@ from playweave.sources.scratch import kept_until, materialize
 
 MESSAGES = from_arrow_schema(MESSAGE)
 FACTORS = "idx bigint, vector array<float>"
-MIN_PAIRS_PER_TILE = 20_000
+MIN_PAIRS_PER_TASK = 20_000
 MAX_TASKS = 2**17
 # Up to this many tiles send their Gram shares to one another. More have them added up first.
 MAX_CHAINED_TILES = 64
@@ -95,8 +95,11 @@ class _Run:
             settings.factors, settings.alpha, settings.regularization, settings.nonnegative
         )
         pairs, tile_pairs = matrix.users.positive_pairs, PARTNERS_PER_TASK.of(spark)
-        cores = min(spark.sparkContext.defaultParallelism, math.ceil(pairs / MIN_PAIRS_PER_TILE))
+        most_tasks = min(MAX_TASKS, math.ceil(pairs / MIN_PAIRS_PER_TASK))
+        cores = min(spark.sparkContext.defaultParallelism, most_tasks)
         self.tile_count = max(cores, math.ceil(pairs / tile_pairs))
+        # Spark would shuffle a single partition again at every step.
+        self.tasks = max(2, min(self.tile_count, most_tasks))
         axes = {"user": matrix.users, "item": matrix.items}
         self.splits = {side: axis.most_partners > tile_pairs for side, axis in axes.items()}
 
@@ -192,8 +195,7 @@ class _Run:
         return tiles.persist()
 
     def _dealt(self, rows: DataFrame) -> DataFrame:
-        """A task per tile, but at least two: Spark would shuffle a single partition again."""
-        return rows.repartitionById(min(max(self.tile_count, 2), MAX_TASKS), "tile")
+        return rows.repartitionById(self.tasks, "tile")
 
     def _added_up(self, sent: DataFrame, kind: int) -> DataFrame:
         parts = sent.where(F.col("kind") == kind)
