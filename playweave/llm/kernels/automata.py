@@ -5,6 +5,7 @@ import numpy as np
 from playweave.llm.kernels.text import SPACE, fold, offsets
 
 LANE_BYTES = 256
+RUN_UP_BYTES = 64
 # UTF-8 never uses this byte, so it can fill a text's last lane.
 FILLER = 0xFF
 
@@ -52,6 +53,8 @@ class Lanes:
         filled = (text.ljust(n * LANE_BYTES, bytes([FILLER])) for text, n in zip(texts, counts))
         self.rows = np.frombuffer(b"".join(filled), np.uint8).reshape(-1, LANE_BYTES).T.copy()
         self._bounds = offsets(counts)
+        self.continues = np.ones(sum(counts) + 1, bool)
+        self.continues[self._bounds] = False
 
     def per_text(self, per_lane: np.ndarray) -> np.ndarray:
         return np.diff(offsets(per_lane)[self._bounds])
@@ -87,11 +90,35 @@ class CrossParser:
         self._table, self._start = table.ravel(), dead_end * width
 
     def phrases(self, lanes: Lanes) -> np.ndarray:
-        """The number of phrases in each text. A phrase also ends with its lane."""
-        places = np.full(lanes.rows.shape[1], self._start, np.int32)
+        """The number of phrases in each text, exactly as if it were parsed from end to end.
+
+        Greedy parses that start at different places soon fall into step, so a short run-up nearly
+        always finds the state in which a lane is entered. The few wrong guesses show against the
+        lane before, and those lanes are parsed again in order, each at most once.
+        """
+        fresh = np.full(lanes.rows.shape[1], self._start, np.int32)
+        _, guesses = self._side_by_side(lanes.rows[-RUN_UP_BYTES:], fresh)
+        entries = np.where(lanes.continues[:-1], np.roll(guesses, 1), fresh)
+        counts, exits = self._side_by_side(lanes.rows, entries)
+        for lane in np.flatnonzero(lanes.continues[:-1] & (entries != np.roll(exits, 1))):
+            while lanes.continues[lane] and entries[lane] != exits[lane - 1]:
+                entries[lane] = exits[lane - 1]
+                counts[lane], exits[lane] = self._alone(lanes.rows[:, lane], int(entries[lane]))
+                lane += 1
+        return lanes.per_text(counts)
+
+    def _side_by_side(self, rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The phrases that start in each lane, and the place at which it is left."""
         counts = np.zeros_like(places)
-        for symbols in lanes.rows:
+        for symbols in rows:
             places = self._table.take(self._columns.take(symbols) + places)
             counts += places & 1
             places &= ~1
-        return lanes.per_text(counts)
+        return counts, places
+
+    def _alone(self, symbols: np.ndarray, place: int) -> tuple[int, int]:
+        table, count = memoryview(self._table), 0
+        for column in self._columns.take(symbols).tolist():
+            entry = table[place + column]
+            count, place = count + (entry & 1), entry & ~1
+        return count, place

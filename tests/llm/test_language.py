@@ -1,7 +1,7 @@
 """Cross-parsing against brute force, and language identification on held-out texts."""
 
+import math
 import zlib
-from itertools import batched
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,7 +17,7 @@ SYLLABLES = {"soft": "la le mi mo nu", "hard": "krak tsch zek grö", "cyrillic":
 def plain_phrases(text: str, reference: str) -> int:
     phrases = 0
     while text:
-        size = max(n for n in range(len(text) + 1) if text[:n] in reference)
+        size = max(n for n in range(min(len(text), len(reference)) + 1) if text[:n] in reference)
         text, phrases = text[max(size, 1) :], phrases + 1
     return phrases
 
@@ -27,13 +27,19 @@ def plain_phrases(text: str, reference: str) -> int:
 def test_the_automaton_finds_the_longest_phrases(reference, texts):
     texts = [*texts, "".join(texts) * 3, reference * 9]
     parser = CrossParser(suffix_automaton(reference.encode()))
-    expected = [
-        sum(plain_phrases("".join(lane), reference) for lane in batched(text, LANE_BYTES))
-        for text in texts
-    ]
+    expected = [plain_phrases(text, reference) for text in texts]
     assert parser.phrases(Lanes([text.encode() for text in texts])).tolist() == expected
 
 
+def test_phrases_run_across_lanes_even_where_parses_never_fall_into_step():
+    sizes = [0, LANE_BYTES, LANE_BYTES + 1, 0, 100_000, 1]
+    for longest in (7, 3 * LANE_BYTES + 1):
+        parser = CrossParser(suffix_automaton(b"a" * longest))
+        phrases = parser.phrases(Lanes([b"a" * size for size in sizes]))
+        assert phrases.tolist() == [math.ceil(size / longest) for size in sizes]
+        assert parser.phrases(Lanes([b""])).tolist() == [0]
+
+
 def test_held_out_documents_get_their_language(spark, corpus):
     languages = dict(corpus.rows("SELECT doc_id, lang FROM documents"))
     rows = jobs.language_predictions(spark, corpus.folder).collect()
