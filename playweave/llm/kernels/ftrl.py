@@ -7,31 +7,42 @@ from playweave.llm.kernels.text import SPACE, fold, ranges, scramble
 FEATURE_BITS = 23
 FEATURES = 1 << FEATURE_BITS
 MAX_SKIP = 2
+STEM_LENGTHS = range(3, 9)
 PRIOR_EXAMPLES = 4
 
 
 def hashed_features(
     texts: list[str], wanted: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """Text numbers and feature numbers of all distinct words, bigrams and skip-grams, in order.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, feature number and strength of each text's words, bigrams and skip-grams.
 
-    Words have half of the numbers to themselves, so the far more numerous pairs cannot drown them.
+    They come in order. Strength is 1 for one occurrence and grows with the logarithm of more. A
+    word also counts as its stems, which are its first few letters, so that the rare forms of one
+    insult pool their evidence. Words and stems have half of the numbers to themselves, so the far
+    more numerous pairs cannot drown them.
     """
     folded = fold(texts)
     ends = np.flatnonzero(folded.symbols == SPACE) + 1
     lengths = np.diff(ends, prepend=0)
+    starts = ends - lengths
     placed = ranges(np.zeros_like(lengths), lengths) << 21 | folded.symbols
-    words = np.add.reduceat(scramble(placed.view(np.uint64)), ends - lengths)
+    sums = np.insert(np.cumsum(scramble(placed.view(np.uint64))), 0, 0)
+    words = sums[ends] - sums[starts]
     rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(ends, folded.bounds, "right")))
 
     keys = [rows << FEATURE_BITS | _bucket(words)]
+    for letters in STEM_LENGTHS:
+        long = lengths > letters
+        stems = sums[starts[long] + letters] - sums[starts[long]]
+        keys.append(rows[long] << FEATURE_BITS | _bucket(stems))
     for distance in range(1, MAX_SKIP + 2):
         pairs = scramble(words[:-distance] + np.uint64(distance > 1)) + words[distance:]
         key = rows[distance:] << FEATURE_BITS | FEATURES // 2 | _bucket(pairs)
         keys.append(key[rows[:-distance] == rows[distance:]])
     keys = np.concatenate(keys)
     keys = np.sort(keys if wanted is None else keys[wanted.take(keys % FEATURES)])
-    return np.divmod(keys[np.diff(keys, prepend=-1) > 0], FEATURES)
+    firsts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return *np.divmod(keys[firsts], FEATURES), np.log2(1 + np.diff(firsts, append=len(keys)))
 
 
 def association(

@@ -1,4 +1,4 @@
-"""Toxicity scores from a sparse logistic regression over hashed words, bigrams and skip-grams."""
+"""Toxicity scores from a sparse logistic regression over hashed word n-grams and skip-grams."""
 
 import math
 from dataclasses import asdict, dataclass
@@ -20,6 +20,7 @@ from playweave.sources.storable import Storable
 COUNT_BLOCKS = 256
 CHARS_PER_COUNTING_TASK = 2**24
 CERTAIN_MARGIN = 30.0
+TERM = np.dtype([("coordinate", "<i4"), ("strength", "<f2")])
 
 
 @dataclass(frozen=True)
@@ -101,8 +102,8 @@ class ToxicityModel(Storable):
             wanted[features] = True
 
             def scores(texts: list[str]) -> np.ndarray:
-                rows, found = hashed_features(texts, wanted)
-                terms = weights[np.searchsorted(features, found)]
+                rows, found, strengths = hashed_features(texts, wanted)
+                terms = strengths * weights[np.searchsorted(features, found)]
                 return sigmoid(bias + np.bincount(rows, terms, len(texts)))
 
             return scores
@@ -125,7 +126,7 @@ def _informative_features(
         counts = np.zeros(2 * FEATURES, np.int32)
         for batch in batches:
             for step in steps(batch["text"]):
-                rows, features = hashed_features(batch["text"][step].to_pylist())
+                rows, features, _ = hashed_features(batch["text"][step].to_pylist())
                 np.add.at(counts, 2 * features + batch["label"][step].to_numpy()[rows], np.int32(1))
         for block, part in enumerate(np.split(counts, COUNT_BLOCKS)):
             yield pa.record_batch({"block": [block], "counts": [part.tobytes()]})
@@ -155,21 +156,25 @@ def _regress(
         wanted = np.zeros(FEATURES, bool)
         wanted[features] = True
 
-        def coordinates(texts: list[str]) -> list[np.ndarray]:
-            rows, found = hashed_features(texts, wanted)
+        def packed_terms(texts: list[str]) -> list[bytes]:
+            rows, found, strengths = hashed_features(texts, wanted)
+            terms = np.empty(len(rows), TERM)
+            terms["coordinate"], terms["strength"] = np.searchsorted(features, found), strengths
             ends = np.searchsorted(rows, np.arange(1, len(texts)))
-            return np.split(np.searchsorted(features, found).astype(np.int32), ends)
+            return [own.tobytes() + bias for own in np.split(terms, ends)]
 
-        return coordinates
+        return packed_terms
 
-    reduced = sample.select("draw", "label", per_text(prepare, "array<int>").alias("coordinates"))
+    bias = np.array([(len(features), 1.0)], TERM).tobytes()
+    reduced = sample.select("draw", "label", per_text(prepare, "binary").alias("terms"))
     table = reduced.toArrow().sort_by("draw")
     labels = table["label"].to_numpy()
-    examples = [np.append(own, len(features)) for own in table["coordinates"].to_numpy()]
+    examples = [np.frombuffer(own.as_buffer(), TERM) for own in table["terms"]]
     values = np.append(values, 1.0)
     learner = Ftrl(len(values), settings.alpha, settings.beta, settings.l1, settings.l2)
     random = np.random.default_rng(settings.seed)
     for _ in range(settings.epochs):
         for row in random.permutation(len(examples)):
-            learner.learn(examples[row], values[examples[row]], labels[row])
+            own = examples[row]["coordinate"].astype(np.intp)
+            learner.learn(own, values[own] * examples[row]["strength"], labels[row])
     return learner.weights() * values

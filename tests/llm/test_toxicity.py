@@ -14,11 +14,12 @@ LABELLED = "text string, toxic int"
 
 def test_features_are_words_bigrams_and_skip_grams_of_each_text_alone():
     texts = ["a b c d e", "", "A, b!", "a a a a"]
-    rows, features = hashed_features(texts)
+    rows, features, strengths = hashed_features(texts)
     assert np.bincount(rows).tolist() == [5 + 4 + 3 + 2, 0, 3, 3]
     for row, text in enumerate(texts):
         assert features[rows == row].tolist() == hashed_features([text])[1].tolist()
     assert set(features[rows == 2]) < set(features[rows == 0])
+    assert set(strengths[rows < 3]) == {1} and sorted(strengths[rows == 3]) == [2, 2, np.log2(5)]
 
 
 def test_l1_leaves_uninformative_weights_at_exactly_zero():
@@ -61,6 +62,16 @@ def test_a_skip_gram_is_learned_where_no_word_gives_it_away(spark, output):
     assert predicted == [0, 1] * 20 + [0] * len(ODD_TEXTS)
 
 
+def test_unseen_forms_of_an_insult_are_caught_by_their_stem(spark):
+    def text(seed: int) -> str:
+        forms = [f"grumpf{ending}" for ending in prose(-seed, 3, "us ix or um ek yl az").split()]
+        return " ".join([prose(seed, 40), *(f"{form}{seed}" for form in forms if seed % 2)])
+
+    model = ToxicityModel.fit(table(spark, [(text(n), n % 2) for n in range(200)], LABELLED))
+    scored = model.score(documents(spark, [*map(text, range(1000, 1020))]))
+    assert [row.predicted for row in scored.sort("doc_id").collect()] == [0, 1] * 10
+
+
 def test_with_one_label_or_none_every_text_gets_that_label(spark):
     for rows, expected in (([], 0), ([("mild", 0)], 0), ([("rude", 1)], 1)):
         model = ToxicityModel.fit(table(spark, rows, LABELLED))
