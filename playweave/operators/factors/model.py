@@ -15,7 +15,7 @@ from playweave.operators.factors.settings import TRACK_SETTINGS, FactorSettings
 from playweave.operators.factors.training import gram_matrix, learn_factors
 from playweave.operators.joins import lookup, stack, with_totals
 from playweave.operators.plays import of_users
-from playweave.operators.search import VectorCatalog, open_catalog
+from playweave.operators.search import Blocks, PartitionedCatalog, VectorCatalog, open_catalog
 from playweave.session import concurrently
 from playweave.sources import files
 from playweave.sources.scratch import kept_until, materialize
@@ -28,7 +28,8 @@ class FactorModel(Storable):
 
     ``users`` and ``items`` hold each id with its matrix position ``idx``, its number of ``pairs``
     and ``positive_pairs``, and its ``vector``. ``pairs`` holds the training confidences. With a
-    ``recall``, which is not saved, its lists are approximate; see :func:`open_catalog`.
+    ``recall`` its lists are approximate; see :func:`open_catalog`. Such a model is saved with its
+    search ``index`` but without the recall, so it is exact when loaded until one is asked for again.
     """
 
     settings: FactorSettings
@@ -36,6 +37,7 @@ class FactorModel(Storable):
     items: DataFrame
     pairs: DataFrame
     recall: float | None = None
+    index: Blocks | None = None
 
     @classmethod
     def fit(cls, cells: DataFrame, settings: FactorSettings = TRACK_SETTINGS) -> Self:
@@ -81,17 +83,25 @@ class FactorModel(Storable):
     def write(self, spark: SparkSession, folder: str) -> None:
         write_tables(spark, folder, users=self.users, items=self.items, pairs=self.pairs)
         files.write_json(spark, f"{folder}/settings.json", asdict(self.settings))
+        index = self.index
+        if self.recall is not None and isinstance(self.catalog, PartitionedCatalog):
+            index = self.catalog.blocks
+        if index:
+            index.write(spark, f"{folder}/index")
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Self:
         settings = FactorSettings(**files.read_json(spark, f"{folder}/settings.json"))
         tables = (spark.read.parquet(f"{folder}/{name}") for name in ("users", "items", "pairs"))
-        return cls(settings, *tables)
+        path = f"{folder}/index"
+        index = Blocks.read(spark, path) if files.exists(spark, path) else None
+        return cls(settings, *tables, index=index)
 
     @cached_property
     def catalog(self) -> VectorCatalog:
         """The items, prepared once for search by dot product."""
-        return open_catalog(self.items, cosine=False, recall=self.recall)
+        blocks = None if self.recall is None else self.index
+        return open_catalog(self.items, cosine=False, recall=self.recall, blocks=blocks)
 
     def recommend(
         self, n: int, users: DataFrame | None = None, heard: DataFrame | None = None

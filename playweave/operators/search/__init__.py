@@ -6,16 +6,21 @@ rows: tasks score them in small matrices and emit only each query's best.
 
 from pyspark.sql import DataFrame
 
+from playweave.operators.search.blocks import Blocks
 from playweave.operators.search.broadcast import BroadcastCatalog
 from playweave.operators.search.catalog import CatalogSize, VectorCatalog
 from playweave.operators.search.partitioned import PartitionedCatalog
 from playweave.session import BROADCAST_BYTES, BROADCAST_ITEMS
 
-__all__ = ["VectorCatalog", "open_catalog"]
+__all__ = ["Blocks", "PartitionedCatalog", "VectorCatalog", "open_catalog"]
 
 
 def open_catalog(
-    items: DataFrame, cosine: bool, group: str | None = None, recall: float | None = None
+    items: DataFrame,
+    cosine: bool,
+    group: str | None = None,
+    recall: float | None = None,
+    blocks: Blocks | None = None,
 ) -> VectorCatalog:
     """Prepare items (``item_id``, ``vector``) for any number of searches.
 
@@ -23,6 +28,7 @@ def open_catalog(
     one is partitioned by direction. Both give the same, exact lists. With ``recall``, the catalog
     is always partitioned and each query visits only as much of it as finding that share of the
     exact entries takes. With ``group``, queries match only items with their value of that column.
+    The ``blocks`` of an earlier catalog of the same items and measure spare it the partitioning.
     """
     if recall is not None and not 0 < recall <= 1:
         raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
@@ -37,4 +43,4 @@ def open_catalog(
     small = size.items <= BROADCAST_ITEMS.of(spark) and size.bytes <= BROADCAST_BYTES.of(spark)
     if size.items == 0 or (small and recall is None):
         return BroadcastCatalog(items, cosine, size)
-    return PartitionedCatalog(items, cosine, size, recall)
+    return PartitionedCatalog(items, cosine, size, recall, blocks)

@@ -2,16 +2,20 @@
 
 import math
 from dataclasses import dataclass
+from typing import Self
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playweave.functions.numbers import seeded_uniform
 from playweave.kernels.arrays import as_matrix
 from playweave.kernels.routing import Bands, choose_bands, place_items
 from playweave.operators.search.catalog import CatalogSize
+from playweave.sources import files
 from playweave.sources.scratch import materialize
+from playweave.sources.storable import Storable, write_tables
 
 MAX_CELLS = 8192
 SAMPLED_ITEMS_PER_CELL = 40
@@ -24,7 +28,7 @@ SMALLEST_IDS = 2048
 
 
 @dataclass(frozen=True)
-class Blocks:
+class Blocks(Storable):
     """Items with their ``block``, and what a router needs to know of the blocks.
 
     ``outlines`` has one row per block: under three times ``MAX_CELLS`` plus two per partition,
@@ -35,6 +39,18 @@ class Blocks:
     bands: Bands
     outlines: pa.Table
 
+    def write(self, spark: SparkSession, folder: str) -> None:
+        write_tables(spark, folder, items=self.items)
+        bands = [(start, pivots.tolist()) for start, pivots in self.bands.items()]
+        routes = {"bands": bands, "outlines": self.outlines.to_pydict()}
+        files.write_json(spark, f"{folder}/routes.json", routes)
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> Self:
+        routes = files.read_json(spark, f"{folder}/routes.json")
+        bands = {start: np.array(pivots) for start, pivots in routes["bands"]}
+        return cls(spark.read.parquet(f"{folder}/items"), bands, pa.table(routes["outlines"]))
+
 
 def build_blocks(items: DataFrame, cosine: bool, size: CatalogSize, cell_items: int) -> Blocks:
     """Group items into cells of about ``cell_items``, and cut crowded cells into several blocks.

@@ -11,7 +11,7 @@ from playweave.kernels.routing import BlockRouter
 from playweave.kernels.scoring import open_block
 from playweave.operators.joins import lookup, stack
 from playweave.operators.ranking import highest, top_per_group
-from playweave.operators.search.blocks import SMALLEST_IDS_BLOCK, build_blocks
+from playweave.operators.search.blocks import SMALLEST_IDS_BLOCK, Blocks, build_blocks
 from playweave.operators.search.catalog import CatalogSize, VectorCatalog
 from playweave.session import QUERIES_PER_TASK, compute_partitions, concurrently
 from playweave.sources.scratch import materialize
@@ -38,18 +38,28 @@ class PartitionedCatalog(VectorCatalog):
     queries; a list that is not yet full is always completed exactly.
     """
 
-    def __init__(self, items: DataFrame, cosine: bool, size: CatalogSize, recall: float | None):
+    def __init__(
+        self,
+        items: DataFrame,
+        cosine: bool,
+        size: CatalogSize,
+        recall: float | None,
+        blocks: Blocks | None = None,
+    ):
         super().__init__(items, cosine, size)
         self.recall = recall
-        per_root = CELL_ITEMS_PER_ROOT if recall is None else APPROXIMATE_CELL_ITEMS_PER_ROOT
-        cell_items = per_root * math.isqrt(size.items)
-        if recall is None and size.width > MAX_NARROW_WIDTH:
-            cell_items = max(cell_items, WIDE_CELL_ITEMS)
-        self.blocks = build_blocks(items, cosine, size, cell_items)
+        self.blocks = blocks or build_blocks(items, cosine, size, self._cell_items())
         self._routes = self.spark.sparkContext.broadcast(
             (self.blocks.bands, self.blocks.outlines, cosine)
         )
 
+    def _cell_items(self) -> int:
+        root = math.isqrt(self.size.items)
+        if self.recall is not None:
+            return APPROXIMATE_CELL_ITEMS_PER_ROOT * root
+        is_wide = self.size.width > MAX_NARROW_WIDTH
+        return max(CELL_ITEMS_PER_ROOT * root, WIDE_CELL_ITEMS if is_wide else 0)
+
     def _search(self, queries: DataFrame, n: int, exclude: DataFrame | None) -> DataFrame:
         queries, excluded = concurrently(
             self.spark,

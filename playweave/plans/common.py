@@ -1,6 +1,7 @@
 """Steps that many jobs share."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,13 +62,21 @@ def past_and_future(history: DataFrame) -> tuple[DataFrame, Truth]:
 
 
 def factor_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None, model_dir: str | None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    model_dir: str | None,
+    recall: float | None = None,
 ) -> FactorModel:
-    """The factors saved in ``model_dir``; without one, new factors saved as ``factor_model``."""
+    """The factors saved in ``model_dir``; without one, new factors saved as ``factor_model``.
+
+    With a ``recall`` they recommend approximately, and new ones are saved with their search index.
+    """
     if model_dir is not None:
-        return FactorModel.load(spark, model_dir)
-    model = FactorModel.fit(training_cells(read_history(spark, data_dir)))
-    return model.save(spark, f"{output_folder(spark, output_dir)}/factor_model")
+        return replace(FactorModel.load(spark, model_dir), recall=recall)
+    model = replace(FactorModel.fit(training_cells(read_history(spark, data_dir))), recall=recall)
+    saved = model.save(spark, f"{output_folder(spark, output_dir)}/factor_model")
+    return replace(saved, recall=recall)
 
 
 def service_model(
@@ -76,12 +85,16 @@ def service_model(
     cells: DataFrame | None,
     output_dir: str,
     model_dir: str | None,
+    recall: float | None = None,
 ) -> HybridModel:
-    """The models saved in ``model_dir``; without one, new models saved as ``service_model``."""
+    """The models saved in ``model_dir``; without one, new models saved as ``service_model``.
+
+    A ``recall`` acts as in :func:`factor_model`.
+    """
     if model_dir is not None:
-        return HybridModel.load(spark, model_dir)
-    model = HybridModel.fit(cells, read_items(spark, data_dir, TRACKS))
-    return model.save(spark, f"{output_dir}/service_model")
+        return HybridModel.load(spark, model_dir).with_recall(recall)
+    model = HybridModel.fit(cells, read_items(spark, data_dir, TRACKS)).with_recall(recall)
+    return model.save(spark, f"{output_dir}/service_model").with_recall(recall)
 
 
 def publish(

@@ -31,7 +31,7 @@ def serve_recommend_requests(
     folder = output_folder(spark, output_dir)
     requests = read_table(spark, request_dir or data_dir, RECOMMEND_REQUESTS)
     cells = training_cells(read_history(spark, data_dir))
-    model = service_model(spark, data_dir, cells, folder, model_dir).with_recall(recall)
+    model = service_model(spark, data_dir, cells, folder, model_dir, recall)
     responses = Table(spark, f"{folder}/responses", file_format="json").replace(
         answer_requests(model, requests, cells)
     )
@@ -59,7 +59,7 @@ def serve_similar_requests(
     folder = output_folder(spark, output_dir)
     calls = read_table(spark, call_dir or data_dir, BROWSE_CALLS)
     cells = None if model_dir else training_cells(read_history(spark, data_dir))
-    model = service_model(spark, data_dir, cells, folder, model_dir).with_recall(recall)
+    model = service_model(spark, data_dir, cells, folder, model_dir, recall)
     answers = as_tracks(answer_similar_calls(model, calls, read_items(spark, data_dir, TRACKS)))
     responses = Table(spark, f"{folder}/similar_responses", file_format="json").replace(answers)
     similar = ["entry.track_id AS similar_track_id", "entry.score", "entry.title", "entry.artist"]

@@ -38,7 +38,7 @@ def warm_recommendation_store(
     """Precompute the blended lists of the most active users, replacing those in ``warm_lists``."""
     folder = output_folder(spark, output_dir)
     cells = training_cells(read_history(spark, data_dir))
-    model = service_model(spark, data_dir, cells, folder, model_dir).with_recall(recall)
+    model = service_model(spark, data_dir, cells, folder, model_dir, recall)
     by_plays = highest("total_plays", ties="user_id")
     chosen = materialize(top_overall(user_totals(cells), by_plays, users, rank="activity_rank"))
     audience = model.blend.assign(chosen)
@@ -59,7 +59,7 @@ def recommendation_store_upsert(
     """Merge each day's answers into ``answered_lists``, which keeps one list per model and user."""
     folder = output_folder(spark, output_dir)
     cells = training_cells(read_history(spark, data_dir))
-    model = service_model(spark, data_dir, cells, folder, model_dir).with_recall(recall)
+    model = service_model(spark, data_dir, cells, folder, model_dir, recall)
     requests = signed_in(read_table(spark, data_dir, RECOMMEND_REQUESTS))
     answers = materialize(
         answer_requests(model, requests, cells)

@@ -1,5 +1,7 @@
 """Vector search against brute force, in every layout of the catalog."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from playweave.kernels.arrays import as_vectors, round_scores, unit_length
 from playweave.kernels.routing import BlockRouter
 from playweave.kernels.scoring import NO_FLOOR, ItemBlock
+from playweave.operators.factors import TRACK_SETTINGS, FactorModel
 from playweave.operators.joins import stack
 from playweave.operators.search import open_catalog, partitioned
 from playweave.operators.search.broadcast import BroadcastCatalog
@@ -169,6 +172,23 @@ def test_approximate_search_reaches_its_recall_on_a_fraction_of_the_pairs(spark,
     assert scored < 0.15 * 3000 * 20_000
 
 
+@pytest.mark.parametrize("as_id", [int, "é{}".format], ids=["integer ids", "text ids"])
+def test_a_saved_index_gives_the_same_lists_without_being_built_again(
+    spark, output, monkeypatch, as_id
+):
+    random, ids = np.random.default_rng(5), [*map(as_id, range(2000))]
+    items = vector_table(spark, "item_id", ids, awkward_vectors(random, 2000, 16))
+    users = vector_table(spark, "user_id", np.arange(50), awkward_vectors(random, 50, 16))
+    heard = spark.createDataFrame(pa.table({"user_id": np.arange(50), "item_id": ids[:50]}))
+    model = FactorModel(TRACK_SETTINGS, users, items, heard, recall=0.9)
+    loaded = model.save(spark, output)
+    assert loaded.recall is None and isinstance(loaded.catalog, BroadcastCatalog)
+
+    monkeypatch.delattr(partitioned, "build_blocks")
+    resaved = replace(loaded.save(spark, output), recall=0.9)
+    assert_same_rows(tuples(resaved.recommend(10)), tuples(model.recommend(10)))
+
+
 def test_vectors_of_unequal_width_are_refused(spark):
     schema = "item_id bigint, vector array<double>"
     with pytest.raises(ValueError, match="differ in width"):
