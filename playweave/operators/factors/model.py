@@ -29,7 +29,7 @@ class FactorModel(Storable):
     ``users`` and ``items`` hold each id with its matrix position ``idx``, its number of ``pairs``
     and ``positive_pairs``, and its ``vector``. ``pairs`` holds the training confidences. With a
     ``recall`` its lists are approximate; see :func:`open_catalog`. Such a model is saved with its
-    search ``index`` but without the recall, so it is exact when loaded until one is asked for again.
+    search ``index`` but without the recall, so a loaded one is exact until it is given one.
     """
 
     settings: FactorSettings
