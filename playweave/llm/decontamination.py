@@ -6,7 +6,8 @@ The filter is that of Rasmussen, Stoye and Myers (2006), and loses no match with
 import math
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playweave.llm.columns import per_text
@@ -52,12 +53,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     The benchmark is measured and searched for in blocks of bounded size, one pass over the corpus
     for each. The corpus is never shuffled.
     """
-    items = benchmark.select("item_id", "text").where(F.length("text") >= rules.min_chars)
-    items = materialize(items.distinct())
-    chars = items.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0]
-    blocks = max(1, math.ceil(chars / BENCHMARK_CHARS.of(docs.sparkSession)))
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    return stack(_search(docs, items.where(block == number), rules) for number in range(blocks))
+    return stack(_search(docs, items, rules) for items in _blocks(benchmark, rules))
 
 
 def drop_contaminated(
@@ -65,17 +61,44 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents, unchanged, in which :func:`find_leaks` finds nothing.
 
-    Rows that share an id, or have none, are each judged by their own text.
+    Rows that share an id, or have none, are each judged by their own text. A benchmark of one block
+    filters the rows as they are read, so nothing is joined or shuffled however many have leaked;
+    store the result if it is read twice. Further blocks are searched for beforehand.
     """
-    identity = F.struct("doc_id", F.xxhash64("text").alias("digest"))
-    leaks = find_leaks(docs.select(identity.alias("doc_id"), "text"), benchmark, rules)
-    bad = broadcast_if_few(leaks.select("doc_id.*").distinct())
-    same = docs["doc_id"].eqNullSafe(bad["doc_id"]) & (F.xxhash64(docs["text"]) == bad["digest"])
-    return docs.join(bad, same, "left_anti")
+    first, *further = _blocks(benchmark, rules)
+    if further:
+        digest = F.xxhash64(docs["text"])
+        named = docs.select(F.struct("doc_id", digest.alias("digest")).alias("doc_id"), "text")
+        leaks = stack(_search(named, items, rules) for items in further)
+        bad = broadcast_if_few(leaks.select("doc_id.*").distinct())
+        same = docs["doc_id"].eqNullSafe(bad["doc_id"]) & (digest == bad["digest"])
+        docs = docs.join(bad, same, "left_anti")
+    return docs.where(F.size(_leaks(_broadcast(first), rules)) == 0)
+
+
+def _blocks(benchmark: DataFrame, rules: LeakRules) -> list[DataFrame]:
+    """The distinct items that are long enough to count, dealt into at least one block."""
+    items = benchmark.select("item_id", "text").where(F.length("text") >= rules.min_chars)
+    items = materialize(items.distinct())
+    chars = items.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0]
+    blocks = max(1, math.ceil(chars / BENCHMARK_CHARS.of(benchmark.sparkSession)))
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    return [items.where(block == number) for number in range(blocks)]
+
+
+def _broadcast(items: DataFrame) -> Broadcast:
+    return items.sparkSession.sparkContext.broadcast([*map(tuple, items.collect())])
 
 
 def _search(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
-    block = docs.sparkSession.sparkContext.broadcast([*map(tuple, items.collect())])
+    block = _broadcast(items)
+    leaks = materialize(docs.select("doc_id", F.inline(_leaks(block, rules))))
+    block.destroy()
+    return leaks
+
+
+def _leaks(block: Broadcast, rules: LeakRules) -> Column:
+    """What a row's ``text`` holds of one block of items."""
     settings = astuple(rules)
 
     def prepare():
@@ -85,6 +108,4 @@ def _search(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
             [(ids[item], *match) for item, *match in leaks] for leaks in index.search(texts)
         ]
 
-    leaks = materialize(docs.select("doc_id", F.inline(per_text(prepare, LEAKS, BYTES_PER_STEP))))
-    block.destroy()
-    return leaks
+    return per_text(prepare, LEAKS, BYTES_PER_STEP)
