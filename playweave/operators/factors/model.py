@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from contextlib import ExitStack
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, partial
 from typing import Self
 
@@ -21,6 +21,8 @@ from playweave.sources import files
 from playweave.sources.scratch import kept_until, materialize
 from playweave.sources.storable import Storable, write_tables
 
+DOT_INDEX, COSINE_INDEX = "index", "cosine_index"
+
 
 @dataclass(frozen=True)
 class FactorModel(Storable):
@@ -29,7 +31,7 @@ class FactorModel(Storable):
     ``users`` and ``items`` hold each id with its matrix position ``idx``, its number of ``pairs``
     and ``positive_pairs``, and its ``vector``. ``pairs`` holds the training confidences. With a
     ``recall`` its lists are approximate; see :func:`open_catalog`. Such a model is saved with its
-    search ``index`` but without the recall, so a loaded one is exact until it is given one.
+    search ``indexes`` but without the recall, so a loaded one is exact until it is given one.
     """
 
     settings: FactorSettings
@@ -37,7 +39,7 @@ class FactorModel(Storable):
     items: DataFrame
     pairs: DataFrame
     recall: float | None = None
-    index: Blocks | None = None
+    indexes: dict[str, Blocks] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, cells: DataFrame, settings: FactorSettings = TRACK_SETTINGS) -> Self:
@@ -83,25 +85,35 @@ class FactorModel(Storable):
     def write(self, spark: SparkSession, folder: str) -> None:
         write_tables(spark, folder, users=self.users, items=self.items, pairs=self.pairs)
         files.write_json(spark, f"{folder}/settings.json", asdict(self.settings))
-        index = self.index
-        if self.recall is not None and isinstance(self.catalog, PartitionedCatalog):
-            index = self.catalog.blocks
-        if index:
-            index.write(spark, f"{folder}/index")
+        indexes = self.indexes
+        if self.recall is not None:
+            by_dot, by_cosine = concurrently(spark, lambda: self.catalog, lambda: self.directions)
+            if isinstance(by_dot, PartitionedCatalog):
+                indexes = {DOT_INDEX: by_dot.blocks, COSINE_INDEX: by_cosine.blocks}
+        for name, index in indexes.items():
+            index.write(spark, f"{folder}/{name}")
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Self:
         settings = FactorSettings(**files.read_json(spark, f"{folder}/settings.json"))
         tables = (spark.read.parquet(f"{folder}/{name}") for name in ("users", "items", "pairs"))
-        path = f"{folder}/index"
-        index = Blocks.read(spark, path) if files.exists(spark, path) else None
-        return cls(settings, *tables, index=index)
+        saved = {DOT_INDEX, COSINE_INDEX}.intersection(files.list_names(spark, folder))
+        indexes = {name: Blocks.read(spark, f"{folder}/{name}") for name in saved}
+        return cls(settings, *tables, indexes=indexes)
 
     @cached_property
     def catalog(self) -> VectorCatalog:
         """The items, prepared once for search by dot product."""
-        blocks = None if self.recall is None else self.index
-        return open_catalog(self.items, cosine=False, recall=self.recall, blocks=blocks)
+        return self._open(DOT_INDEX, cosine=False)
+
+    @cached_property
+    def directions(self) -> VectorCatalog:
+        """The items, prepared once for search by cosine."""
+        return self._open(COSINE_INDEX, cosine=True)
+
+    def _open(self, index: str, cosine: bool) -> VectorCatalog:
+        blocks = None if self.recall is None else self.indexes.get(index)
+        return open_catalog(self.items, cosine, recall=self.recall, blocks=blocks)
 
     def recommend(
         self, n: int, users: DataFrame | None = None, heard: DataFrame | None = None
@@ -127,7 +139,7 @@ class FactorModel(Storable):
 
     def similar_items(self, n: int, only: DataFrame | None = None) -> DataFrame:
         """Each item's ``n`` neighbours by the cosine of their vectors."""
-        return open_catalog(self.items, cosine=True, recall=self.recall).neighbours(n, only=only)
+        return self.directions.neighbours(n, only=only)
 
     def score(self, pairs: DataFrame, name: str = "score") -> DataFrame:
         """Add the model's score to pairs; it is null where either id is untrained."""
