@@ -99,6 +99,17 @@ def open_block(items: pa.Table, cosine: bool) -> ItemBlock | GroupedBlocks:
     return (GroupedBlocks if "group" in items.column_names else ItemBlock)(items, cosine)
 
 
+def pack_lists(matches: pa.Table) -> pa.Table:
+    """Fold each query's run of ranked matches into one row, whose ``entries`` sort best first."""
+    firsts = np.flatnonzero(as_numpy(matches["rank"]) == 1)
+    fields = [pc.subtract(0.0, matches["score"]), matches["item_id"], matches["block"]]
+    entries = pa.StructArray.from_arrays(
+        [field.combine_chunks() for field in fields], ["loss", "item_id", "block"]
+    )
+    lists = as_lists(entries, np.diff(firsts, append=len(entries)))
+    return matches.select(["query_id", "depth"]).take(firsts).append_column("entries", lists)
+
+
 def closest_rivals(queries: pa.ListArray, rivals: pa.ListArray) -> pa.ListArray:
     """For each of a row's vectors, the place and cosine of the first of its closest rivals."""
     places, cosines = [], []

@@ -20,7 +20,7 @@ class BroadcastCatalog(VectorCatalog):
         super().__init__(items, cosine, size)
         self._shared = self.spark.sparkContext.broadcast(items.toArrow())
 
-    def _search(self, queries: DataFrame, n: int, exclude: DataFrame | None) -> DataFrame:
+    def _search(self, queries: DataFrame, exclude: DataFrame | None) -> DataFrame:
         if exclude is not None:
             exclude = (
                 exclude.join(F.broadcast(self.items.select("item_id")), "item_id", "left_semi")

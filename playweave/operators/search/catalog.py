@@ -73,7 +73,7 @@ class VectorCatalog(ABC):
         )
         if exclude is not None:
             exclude = exclude.select(F.col(key).alias("query_id"), "item_id")
-        return self._search(queries, n, exclude).withColumnRenamed("query_id", key)
+        return self._search(queries, exclude).withColumnRenamed("query_id", key)
 
     def neighbours(
         self, n: int, floor: float = NO_FLOOR, only: DataFrame | None = None
@@ -92,7 +92,7 @@ class VectorCatalog(ABC):
         return matches.toDF("item_id", "rank", "similar_id", "score")
 
     @abstractmethod
-    def _search(self, queries: DataFrame, n: int, exclude: DataFrame | None) -> DataFrame:
+    def _search(self, queries: DataFrame, exclude: DataFrame | None) -> DataFrame:
         """Answer queries that have the columns which the scoring kernel reads."""
 
     def _match_schema(self, queries: DataFrame, key: str = "query_id") -> str:

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from playweave.kernels.arrays import as_matrix
 from playweave.kernels.routing import BlockRouter
-from playweave.kernels.scoring import open_block
+from playweave.kernels.scoring import open_block, pack_lists
 from playweave.operators.joins import lookup, stack
-from playweave.operators.ranking import highest, top_per_group
 from playweave.operators.search.blocks import SMALLEST_IDS_BLOCK, Blocks, build_blocks
 from playweave.operators.search.catalog import CatalogSize, VectorCatalog
 from playweave.session import QUERIES_PER_TASK, compute_partitions, concurrently
@@ -36,6 +35,9 @@ class PartitionedCatalog(VectorCatalog):
     each, so that the many late visits are pruned or return next to nothing. That is exact. With
     ``recall``, one wave goes to the number of blocks that reaches this recall on a trial of the
     queries; a list that is not yet full is always completed exactly.
+
+    A list travels as one row. Each of its ``entries`` has the negated score as its ``loss``, the
+    ``item_id`` and the ``block`` it came from, so that sorting the array merges lists.
     """
 
     def __init__(
@@ -60,7 +62,7 @@ class PartitionedCatalog(VectorCatalog):
         is_wide = self.size.width > MAX_NARROW_WIDTH
         return max(CELL_ITEMS_PER_ROOT * root, WIDE_CELL_ITEMS if is_wide else 0)
 
-    def _search(self, queries: DataFrame, n: int, exclude: DataFrame | None) -> DataFrame:
+    def _search(self, queries: DataFrame, exclude: DataFrame | None) -> DataFrame:
         queries, excluded = concurrently(
             self.spark,
             lambda: materialize(self._with_home_block(queries)),
@@ -69,35 +71,33 @@ class PartitionedCatalog(VectorCatalog):
         found = materialize(self._visit(queries, excluded))
         limit = None
         if self.recall is not None:
-            limit = self._visits_for_recall(queries, found, excluded, n)
+            limit = self._visits_for_recall(queries, found, excluded)
         elif self.size.width > MAX_NARROW_WIDTH:
             wave = WAVE_GROWTH
             while wave * WAVE_GROWTH <= self.blocks.outlines.num_rows:
-                lists, queries = self._advance(queries, found, excluded, n, wave)
+                lists, queries = self._advance(queries, found, excluded, wave)
                 found, wave = materialize(lists), wave * WAVE_GROWTH
-        lists, _ = self._advance(queries, found, excluded, n, limit)
-        return lists.select("query_id", "rank", "item_id", "score")
+        lists, _ = self._advance(queries, found, excluded, limit)
+        return lists.select("query_id", F.posexplode("entries")).selectExpr(
+            "query_id", "pos + 1 AS rank", "col.item_id", "0D - col.loss AS score"
+        )
 
     def _advance(
-        self,
-        queries: DataFrame,
-        found: DataFrame,
-        excluded: DataFrame | None,
-        n: int,
-        limit: int | None,
+        self, queries: DataFrame, found: DataFrame, excluded: DataFrame | None, limit: int | None
     ) -> tuple[DataFrame, DataFrame]:
         """The lists after one more wave, and the queries with the ``rivals`` that they visited."""
         unsettled = materialize(self._with_rival_blocks(queries, found, limit))
         # The block of smallest ids repeats other blocks, so a query that goes on starts afresh.
-        is_zero = F.col("block") == SMALLEST_IDS_BLOCK
+        is_zero = F.col("entries")[0]["block"] == SMALLEST_IDS_BLOCK
         settled = found.where(is_zero).join(unsettled, "query_id", "left_anti")
         visits = unsettled.withColumn("block", F.explode("rivals")).drop("rivals")
-        entries = stack([settled, found.where(~is_zero), self._visit(visits, excluded)])
-        best = top_per_group(entries, ["query_id"], highest("score"), n)
-        return best.where("rank <= depth"), unsettled
+        lists = stack([settled, found.where(~is_zero), self._visit(visits, excluded)])
+        best = F.slice(F.sort_array(F.flatten(F.collect_list("entries"))), 1, F.col("depth"))
+        spread = lists.repartition(compute_partitions(self.spark), "query_id")
+        return spread.groupBy("query_id", "depth").agg(best.alias("entries")), unsettled
 
     def _visits_for_recall(
-        self, queries: DataFrame, found: DataFrame, excluded: DataFrame | None, n: int
+        self, queries: DataFrame, found: DataFrame, excluded: DataFrame | None
     ) -> int:
         """How many rival blocks hold the wanted share of some trial queries' exact entries."""
         trial = materialize(queries.orderBy(F.xxhash64("query_id")).limit(CALIBRATION_QUERIES))
@@ -106,10 +106,11 @@ class PartitionedCatalog(VectorCatalog):
             return rows.join(F.broadcast(trial.select("query_id")), "query_id", "left_semi")
 
         excluded = None if excluded is None else of_trial(excluded)
-        exact, routed = self._advance(trial, of_trial(found), excluded, n, limit=None)
+        exact, routed = self._advance(trial, of_trial(found), excluded, limit=None)
         visits = routed.select("query_id", F.posexplode("rivals").alias("turn", "block"))
         needed = F.percentile_approx(F.zeroifnull(F.col("turn") + 1), self.recall)
-        return exact.join(visits, ["query_id", "block"], "left").agg(needed).first()[0] or 0
+        entries = exact.select("query_id", F.inline("entries"))
+        return entries.join(visits, ["query_id", "block"], "left").agg(needed).first()[0] or 0
 
     def _with_home_block(self, queries: DataFrame) -> DataFrame:
         routes = self._routes
@@ -133,8 +134,12 @@ class PartitionedCatalog(VectorCatalog):
         def rival_blocks(lists: pa.Array) -> pa.Array:
             return BlockRouter(*routes.value).rival_blocks(pa.Table.from_struct_array(lists), limit)
 
-        last_entries = found.where("rank = depth").selectExpr(
-            "query_id", "item_id AS last_id", "score AS last_score", "block AS last_block"
+        last = F.element_at("entries", -1)
+        last_entries = found.where("size(entries) = depth").select(
+            "query_id",
+            last["item_id"].alias("last_id"),
+            (-last["loss"]).alias("last_score"),
+            last["block"].alias("last_block"),
         )
         settled = F.col("last_block").eqNullSafe(SMALLEST_IDS_BLOCK)
         rivals = rival_blocks(F.struct("vector", "visited", "floor", "last_id"))
@@ -157,7 +162,7 @@ class PartitionedCatalog(VectorCatalog):
         )
 
     def _visit(self, visits: DataFrame, excluded: DataFrame | None) -> DataFrame:
-        """Score each query in the ``block`` that its row names.
+        """Each query's list from the ``block`` that its row names, unless it finds nothing there.
 
         A block that many queries visit is repeated over as many lanes as keep each group bounded.
         """
@@ -174,11 +179,14 @@ class PartitionedCatalog(VectorCatalog):
         cosine = self.cosine
 
         def score(queries: pa.Table, items: pa.Table) -> pa.Table:
-            return open_block(items, cosine).best_matches(queries, carry=("depth", "block"))
+            matches = open_block(items, cosine).best_matches(queries, carry=("depth", "block"))
+            return pack_lists(matches)
 
         def by_lane(side: DataFrame) -> GroupedData:
             spread = side.drop("lanes").repartition(compute_partitions(self.spark), "block", "lane")
             return spread.groupBy("block", "lane")
 
-        schema = f"{self._match_schema(visits)}, depth int, block bigint"
+        key_type = visits.schema["query_id"].dataType.simpleString()
+        entry = f"struct<loss double, item_id {self.id_type}, block bigint>"
+        schema = f"query_id {key_type}, depth int, entries array<{entry}>"
         return by_lane(visitors).cogroup(by_lane(members)).applyInArrow(score, schema)

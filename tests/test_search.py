@@ -130,7 +130,7 @@ def test_blocks_stay_bounded_and_most_are_never_visited(spark):
 
 @pytest.fixture
 def visits(monkeypatch) -> list:
-    """Each wave's visits, and the entries that they returned."""
+    """Each wave's visits, and the lists that they returned."""
     waves, visit = [], PartitionedCatalog._visit
 
     def recorded(catalog, visitors, excluded):
@@ -150,8 +150,10 @@ def test_waves_keep_wide_search_exact_while_late_visits_return_little(spark, mon
     asking = vector_table(spark, "user_id", np.arange(60), queries)
     found = catalog.top_matches(asking, "user_id", 20)
     assert_same_rows(tuples(found), brute_force(queries, range(8000), items, False, [20] * 60))
-    last_visits, last_entries = visits[-1]
+    (_, home_lists), *_, (last_visits, last_lists) = visits
+    last_entries = last_lists.select(F.explode("entries"))
     assert len(visits) >= 3 and last_entries.count() < 0.2 * 20 * last_visits.count()
+    assert tuples(home_lists.select(F.size("entries"))) == [(20,)] * 60
 
 
 def test_approximate_search_reaches_its_recall_on_a_fraction_of_the_pairs(spark, visits):
@@ -187,6 +189,9 @@ def test_a_saved_index_gives_the_same_lists_without_being_built_again(
     monkeypatch.delattr(partitioned, "build_blocks")
     resaved = replace(loaded.save(spark, output), recall=0.9)
     assert_same_rows(tuples(resaved.recommend(10)), tuples(model.recommend(10)))
+    read, built = (one.directions.blocks.outlines.to_pydict() for one in (resaved, model))
+    assert read == built
+    assert_same_rows(*(tuples(one.similar_items(10, only=heard)) for one in (resaved, model)))
 
 
 def test_vectors_of_unequal_width_are_refused(spark):
