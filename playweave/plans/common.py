@@ -70,7 +70,7 @@ def factor_model(
 ) -> FactorModel:
     """The factors saved in ``model_dir``; without one, new factors saved as ``factor_model``.
 
-    With a ``recall`` they recommend approximately, and new ones are saved with their search index.
+    With a ``recall`` they recommend approximately, and new ones are saved with search indexes.
     """
     if model_dir is not None:
         return replace(FactorModel.load(spark, model_dir), recall=recall)
