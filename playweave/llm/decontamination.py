@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playweave.llm.columns import per_text
-from playweave.llm.kernels.qgrams import PatternIndex, Q
+from playweave.llm.kernels.qgrams import WINDOW_WORDS, PatternIndex, Q
 from playweave.llm.tables import broadcast_if_few
 from playweave.operators.joins import stack
 from playweave.session import Limit
@@ -27,19 +27,23 @@ LEAKS = "array<struct<item_id bigint, start bigint, end bigint, edits int, cover
 class LeakRules:
     """An item has leaked if a window of it occurs with at most ``error_rate`` edits a character.
 
-    Windows have ``window_chars`` characters and overlap by half. A shorter item is one window, and
-    one below ``min_chars`` is too common a phrase to count. Texts are compared without case, with
-    one space for any spacing and punctuation. The budget stays below one edit in eight characters,
-    beyond which a match need share no q-gram.
+    Every run of ``window_chars`` characters is a window, wherever it starts, and so is every
+    shorter run of ``window_words`` words. An item below ``window_chars`` is a window itself. Items
+    and runs of words below ``min_chars`` are too common a phrase to count. Texts are compared
+    without case, with one space for any spacing and punctuation. The budget stays below one edit in
+    eight characters, beyond which a match need share no q-gram.
     """
 
     window_chars: int = 80
     min_chars: int = 24
     error_rate: float = 0.1
+    window_words: int = WINDOW_WORDS
 
     def __post_init__(self):
         if not Q <= self.window_chars <= MAX_WINDOW_CHARS or not 0 <= self.error_rate < 1 / Q:
             raise ValueError(f"need {Q} to {MAX_WINDOW_CHARS} window_chars and error_rate < 1/{Q}")
+        if self.window_words < 1:
+            raise ValueError("window_words must be at least 1")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:

@@ -4,83 +4,89 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from playweave.llm.kernels.text import GOLDEN_RATIO, Folded, fold, offsets, ranges
+from playweave.llm.kernels.text import GOLDEN_RATIO, SPACE, Folded, fold, offsets, ranges
 
-Q = 8
+Q, SHORT_Q = 8, 4
+WINDOW_WORDS = 13
 MAX_SLOT_BITS = 22
 HITS_PER_STEP = 2**20
+BANDS_PER_SIEVE = 2**12
 BANDS_PER_STEP = 2**10
 # An alignment's cell holds its edits in the high bits and the diagonal it began on in the low ones.
 EDIT = 1 << 12
 
 
 class PatternIndex:
-    """Overlapping windows of benchmark texts, indexed by their q-grams.
+    """Benchmark texts, indexed once by their q-grams, and the windows that slide through them.
 
     By the q-gram lemma, a window of m characters that occurs with at most k edits shares at least
     m + 1 - (k + 1) q q-grams with the text, on at most k + 1 neighbouring diagonals. Bands that
-    overlap by that many diagonals and have fewer hits can hold no match.
+    overlap by that many diagonals and have fewer hits within a window can hold no match of it.
     """
 
-    def __init__(self, texts: list[str], window: int, min_chars: int, error_rate: float):
+    def __init__(
+        self,
+        texts: list[str],
+        window: int,
+        min_chars: int,
+        error_rate: float,
+        words: int = WINDOW_WORDS,
+    ):
         folded = fold(texts)
-        windows = [
-            (item, first + start, min(window, size))
-            for item, (first, size) in enumerate(zip(folded.bounds, np.diff(folded.bounds) - 1))
-            if size >= max(min_chars, Q)
-            for start in [*range(0, size - window, window // 2), max(0, size - window)]
-        ]
-        self._items, self._starts, self._lengths = np.array(windows, np.int64).reshape(-1, 3).T
+        self._starts, self._lengths = _windows(folded, window, words, max(min_chars, Q))
+        self._items = np.searchsorted(folded.bounds, self._starts, side="right") - 1
+        self._windows_of = np.bincount(self._items)
         self._symbols, self._window = folded.symbols, window
+        self._short_grams = _grams(folded.symbols, SHORT_Q).copy()
         allowed = (error_rate * self._lengths + 1e-9).astype(np.int64)
         self._budgets = np.minimum(allowed, self._lengths // Q - 1)
         self._needed = self._lengths + 1 - (self._budgets + 1) * Q
         self._step = int(self._budgets.max(initial=0)) + 1
+        least, sizes = np.full(len(texts), window, np.int32), np.diff(folded.bounds)
+        np.minimum.at(least, self._items, self._needed.astype(np.int32))
+        self._least_needed = np.repeat(least, sizes)
 
-        grams = self._lengths - Q + 1
-        places = ranges(self._starts, grams)
-        self._bits = min(MAX_SLOT_BITS, (8 * len(places) + 1).bit_length())
-        slots = self._slots(folded.symbols)[places]
-        order = np.argsort(slots, kind="stable")
+        items = np.flatnonzero(self._windows_of)
+        depths = ranges(folded.bounds[items], sizes[items] - Q)
+        self._bits = min(MAX_SLOT_BITS, (8 * len(depths) + 1).bit_length())
+        slots = self._slots(folded.symbols)[depths]
         self._sizes = np.bincount(slots, minlength=1 << self._bits).astype(np.int32)
         self._taken, self._firsts = self._sizes > 0, offsets(self._sizes).astype(np.int32)
-        self._owners = np.repeat(np.arange(len(grams)), grams)[order]
-        self._depths = places[order] - self._starts[self._owners]
+        self._depths = depths[np.argsort(slots, kind="stable")]
 
     def search(self, texts: list[str]) -> list[list[tuple[int, int, int, int, float]]]:
         """For each text and item in it: item, start, end, fewest edits and share of its windows."""
         folded = fold(texts)
-        # Diagonals are numbered through all texts, with gaps that no band can reach across.
-        gap = self._window + 4 * self._step
-        shifts = gap * np.arange(1, len(texts) + 1)
-        bands = np.unique(np.concatenate([np.zeros(0, np.int64), *self._filter(folded, shifts)]))
-        windows, diagonals = bands >> 32, (bands & 0xFFFFFFFF) * self._step
-        lowest = folded.bounds[:-1] + shifts - self._window - self._step
-        rows = np.searchsorted(lowest, diagonals, side="right") - 1
-        firsts = diagonals - shifts[rows] - self._step
-
-        best: dict[tuple[int, int], dict[int, tuple[int, int, int]]] = {}
-        for at in range(0, len(bands), BANDS_PER_STEP):
-            some = slice(at, at + BANDS_PER_STEP)
-            for row, window, *match in self._align(folded, rows[some], windows[some], firsts[some]):
-                known = best.setdefault((row, int(self._items[window])), {})
-                known[window] = min(match, known.get(window, match))
-        found, windows_of = [[] for _ in texts], np.bincount(self._items)
-        for (row, item), matches in sorted(best.items()):
-            edits, ends, starts = zip(*matches.values())
-            start, last = folded.origins[[min(starts), max(ends) - 1]] - folded.starts[row]
-            found[row].append((item, start, last + 1, min(edits), len(edits) / windows_of[item]))
+        best = np.zeros((0, 5), np.int64)
+        for bands in self._filter(folded):
+            steps = range(0, bands.shape[1], BANDS_PER_STEP)
+            matches = [self._verify(folded, *bands[:, at : at + BANDS_PER_STEP]) for at in steps]
+            best = np.concatenate([best, *matches])
+            best = best[np.lexsort(best.T[::-1])]
+            best = best[_group_starts(best[:, 0], best[:, 1])]
+
+        rows, windows, edits, ends, starts = best.T
+        found, groups = [[] for _ in texts], _group_starts(rows, self._items[windows])
+        for some in map(slice, groups, [*groups[1:], len(best)]):
+            row, item = rows[some.start], int(self._items[windows[some.start]])
+            span = folded.origins[[starts[some].min(), ends[some].max() - 1]] - folded.starts[row]
+            share = (some.stop - some.start) / self._windows_of[item]
+            found[row].append((item, span[0], span[1] + 1, int(edits[some].min()), share))
         return found
 
     def _slots(self, symbols: np.ndarray) -> np.ndarray:
         """A hash of the q-gram at every position. Collisions add hits but never lose one."""
-        data = symbols.astype(np.uint8).tobytes()
-        grams = np.ndarray((max(0, len(data) - Q + 1),), "<u8", data, strides=(1,))
-        return ((grams * GOLDEN_RATIO) >> np.uint64(64 - self._bits)).view(np.int64)
+        return ((_grams(symbols, Q) * GOLDEN_RATIO) >> np.uint64(64 - self._bits)).view(np.int64)
+
+    def _filter(self, folded: Folded) -> Iterator[np.ndarray]:
+        """The bands with enough hits in a window, for a bounded number of hits at a time.
 
-    def _filter(self, folded: Folded, shifts: np.ndarray) -> Iterator[np.ndarray]:
-        """The bands with enough hits, as window and first bin. A band is two bins of diagonals."""
-        slots = self._slots(folded.symbols)
+        Each has its row and window, and where in the text the window would start on the widened
+        band's first diagonal and on that of its first hit.
+        """
+        # Places are numbered through all texts, with gaps that no band can reach across.
+        shifts = (self._window + 4 * self._step) * np.arange(1, len(folded.bounds))
+        slots, short_grams = self._slots(folded.symbols), _grams(folded.symbols, SHORT_Q).copy()
         places = np.flatnonzero(self._taken.take(slots))
         slots = slots[places]
         sizes = self._sizes.take(slots)
@@ -89,34 +95,140 @@ class PatternIndex:
         cuts = np.unique(np.searchsorted(hits, np.arange(0, hits[-1], HITS_PER_STEP), "right") - 1)
         for first, last in zip(cuts, [*cuts[1:] - 1, len(places) - 1]):
             some = slice(first, np.searchsorted(places, places[last] + self._window + self._step))
-            entries = ranges(self._firsts.take(slots[some]), sizes[some])
-            bins = (np.repeat(places[some], sizes[some]) - self._depths.take(entries)) // self._step
-            keys, counts = np.unique(self._owners.take(entries) << 32 | bins, return_counts=True)
-            counts[:-1] += counts[1:] * (np.diff(keys) == 1)
-            yield keys[counts >= self._needed.take(keys >> 32)]
+            depths = self._depths.take(ranges(self._firsts.take(slots[some]), sizes[some]))
+            windows, anchors, *starts = self._slide(np.repeat(places[some], sizes[some]), depths)
+            rows = np.searchsorted(folded.bounds[:-1] + shifts, anchors, side="right") - 1
+            bands = np.stack([rows, windows, *(start - shifts[rows] for start in starts)])
+            parts = np.hsplit(bands, range(BANDS_PER_SIEVE, len(rows), BANDS_PER_SIEVE))
+            yield np.hstack([part[:, self._sieve(short_grams, *part[1:3])] for part in parts])
+
+    def _slide(self, places: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Count hits in every window of every band, which is two bins of diagonals.
+
+        A hit joins a place in the texts to a depth in the benchmark. For each window and band with
+        enough of them, this gives the window, its first hit's place, and the two starts.
+        """
+        step, reach, span = self._step, self._window - Q, len(self._symbols) + self._window
+        diagonals = places - depths + span
+        bins = diagonals // step
+        # A hit lies in two bands. Hits sort by band, by depth, and by diagonal within the band.
+        codes = (bins * span + depths) * 2 * step + diagonals - bins * step
+        codes = np.sort(np.concatenate([codes, codes - span * 2 * step + step]))
+        keys = codes // (2 * step)
+        lasts = np.arange(len(keys)) + self._least_needed.take(keys - keys // span * span) - 1
+        hits = np.flatnonzero(keys.take(lasts, mode="clip") - keys <= reach)
+
+        # Each window is counted from its first hit, so it starts after the hit before that one.
+        gaps = np.where(hits > 0, keys[hits] - keys[hits - 1] - 1, reach)
+        depths = keys[hits] % span
+        lowest = np.searchsorted(self._starts, depths - np.minimum(gaps, reach))
+        counts = np.searchsorted(self._starts, depths, side="right") - lowest
+        hits, depths = np.repeat(hits, counts), np.repeat(depths, counts)
+        windows = ranges(lowest, counts)
+        ends = keys[hits] - depths + self._starts[windows] + self._lengths[windows] - Q
+        stops, lower = np.searchsorted(keys, ends, "right"), offsets(codes - keys * 2 * step < step)
+        # Hits that all lie in a band's upper bin are left to the next band, which has them too.
+        enough = (stops - hits >= self._needed[windows]) & (lower[stops] > lower[hits])
+
+        hits, depths, windows = hits[enough], depths[enough], windows[enough]
+        edges, starts = keys[hits] // span * step - span, self._starts[windows]
+        diagonals = edges + codes[hits] % (2 * step)
+        return windows, diagonals + depths, edges - step + starts, diagonals + starts
+
+    def _sieve(self, grams: np.ndarray, windows: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """Which bands also meet the lemma for short grams, as one common phrase does not.
+
+        Overlapping windows of a band share their comparisons.
+        """
+        starts, most = self._starts[windows], self._window - SHORT_Q + 1
+        diagonals, advances = firsts - starts, np.diff(starts, prepend=-most)
+        follows = (diagonals == np.roll(diagonals, 1)) & (advances >= 0)
+        added = np.where(follows, np.minimum(advances, most), most)
+        depths = ranges(starts + most - added, added)
+        wanted = self._short_grams.take(depths, mode="clip")
+        places, shared = depths + np.repeat(diagonals, added), np.zeros(len(depths), bool)
+        for diagonal in range(4 * self._step):
+            shared |= grams.take(places + diagonal, mode="clip") == wanted
+        counts, begins = offsets(shared), np.cumsum(added) - most
+        sizes = self._lengths[windows] - SHORT_Q + 1
+        return counts[begins + sizes] - counts[begins] >= sizes - SHORT_Q * self._budgets[windows]
+
+    def _verify(
+        self,
+        folded: Folded,
+        rows: np.ndarray,
+        windows: np.ndarray,
+        firsts: np.ndarray,
+        starts: np.ndarray,
+    ) -> np.ndarray:
+        """Like :meth:`_align`, but a window that stands unchanged at ``starts`` is not aligned."""
+        lengths, along = self._lengths[windows], np.arange(self._window)[:, None]
+        wanted = self._symbols.take(self._starts[windows] + along, mode="clip")
+        equal = (folded.symbols.take(starts + along, mode="clip") == wanted) | (along >= lengths)
+        inside = (starts >= folded.bounds[rows]) & (starts + lengths <= folded.bounds[rows + 1])
+        exact = equal.all(axis=0) & inside
+        matches = np.stack([rows, windows, np.zeros_like(rows), starts + lengths, starts], axis=1)
+        if exact.all():
+            return matches
+        edited = self._align(folded, rows[~exact], windows[~exact], firsts[~exact])
+        return np.concatenate([matches[exact], edited])
 
     def _align(
         self, folded: Folded, rows: np.ndarray, windows: np.ndarray, firsts: np.ndarray
-    ) -> list[list[int]]:
+    ) -> np.ndarray:
         """Row, window, edits, end and start of each band's best alignment within the budget.
 
-        A band is widened by a bin on either side, since a match may begin or end with edits.
+        A band is widened by a bin on either side, since a match may begin or end with edits. It is
+        given up once all its cells exceed the budget, since edits only add up.
         """
-        width, lengths = 4 * self._step, self._lengths[windows]
+        width = 4 * self._step
         low, high = folded.bounds[rows], folded.bounds[rows + 1]
         places = firsts + np.arange(self._window + width)[:, None]
         inside = (places >= low) & (places < high)
         text = np.where(inside, folded.symbols.take(places, mode="clip"), -1)
-        slope = EDIT * np.arange(width, dtype=np.int32)[:, None]
-        cells = np.repeat(slope // EDIT, len(rows), axis=1)
-        for depth in range(lengths.max()):
+        cells = np.repeat(np.arange(width, dtype=np.int32)[:, None], len(rows), axis=1)
+        jumps = [1 << power for power in range((width - 1).bit_length())]
+        for depth in range(self._lengths[windows].max()):
             wanted = self._symbols.take(self._starts[windows] + depth, mode="clip")
             below = cells + np.int32(EDIT) * (text[depth : depth + width] != wanted)
             np.minimum(below[:-1], cells[1:] + EDIT, out=below[:-1])
-            below = np.minimum.accumulate(below - slope, axis=0) + slope
-            cells = np.where(depth < lengths, below, cells)
+            for jump in jumps:
+                np.minimum(below[jump:], below[:-jump] + EDIT * jump, out=below[jump:])
+            np.copyto(cells, below, where=depth < self._lengths[windows])
+            if depth % Q == Q - 1:
+                alive = np.flatnonzero(cells.min(axis=0) // EDIT <= self._budgets[windows])
+                rows, windows, firsts, text, cells = (
+                    part.take(alive, axis=-1) for part in (rows, windows, firsts, text, cells)
+                )
         exits = (cells // EDIT).argmin(axis=0)
         edits, entries = np.divmod(cells[exits, np.arange(len(rows))], EDIT)
-        ends = np.minimum(firsts + exits + lengths, high)
-        matches = np.stack([rows, windows, edits, ends, np.maximum(firsts + entries, low)], axis=1)
-        return matches[edits <= self._budgets[windows]].tolist()
+        ends = np.minimum(firsts + exits + self._lengths[windows], folded.bounds[rows + 1])
+        starts = np.maximum(firsts + entries, folded.bounds[rows])
+        matches = np.stack([rows, windows, edits, ends, starts], axis=1)
+        return matches[edits <= self._budgets[windows]]
+
+
+def _grams(symbols: np.ndarray, size: int) -> np.ndarray:
+    """The low bytes of ``size`` symbols from every position on, as one number each."""
+    data = symbols.astype(np.uint8).tobytes()
+    return np.ndarray((max(0, len(data) - size + 1),), f"<u{size}", data, strides=(1,))
+
+
+def _windows(folded: Folded, chars: int, words: int, shortest: int) -> np.ndarray:
+    """Sorted starts, and lengths, of all runs of so many characters and shorter ones of words."""
+    sizes = np.diff(folded.bounds) - 1
+    widths = np.minimum(sizes, chars)
+    counts = np.where(sizes >= shortest, sizes - widths + 1, 0)
+    by_chars = np.stack([ranges(folded.bounds[:-1], counts), np.repeat(widths, counts)])
+
+    edges = np.append(0, np.flatnonzero(folded.symbols == SPACE) + 1)
+    starts, ends = edges[:-words], edges[words:] - 1
+    items, lengths = np.searchsorted(folded.bounds, starts, side="right") - 1, ends - starts
+    kept = (ends < folded.bounds[items + 1]) & (lengths >= shortest) & (lengths < widths[items])
+    windows = np.concatenate([by_chars, np.stack([starts, lengths])[:, kept]], axis=1)
+    return windows.take(np.argsort(windows[0], kind="stable"), axis=1)
+
+
+def _group_starts(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    """Where a new pair begins among sorted pairs of numbers from 0 up."""
+    return np.flatnonzero(np.diff(major, prepend=-1) | np.diff(minor, prepend=-1))
