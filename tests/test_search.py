@@ -209,9 +209,14 @@ def test_vectors_of_unequal_width_are_refused(spark):
     [
         (content.approx_content_recommend, content_sql.ALL_CONTENT_CANDIDATES, 0.9),
         (content.approx_similar_tracks, content_sql.ALL_CONTENT_NEIGHBOURS, 0.9),
-        (factors.approx_embedding_neighbours, factors_sql.ALL_EMBEDDING_NEIGHBOURS, 0.8),
+        (factors.approx_embedding_neighbours, factors_sql.ALL_EMBEDDING_NEIGHBOURS, 0.9),
     ],
     ids=["content lists", "similar tracks", "embeddings"],
 )
 def test_approximate_lists_are_full_and_near_the_exact_ones(spark, data, job, ranking, recall):
     assert_near_exact_lists(job(spark, data.folder), data.rows(ranking), 20, recall)
+
+
+def test_approximate_neighbours_hold_nine_in_ten_of_the_samples_exact_ones(spark, sample):
+    lists = factors.approx_embedding_neighbours(spark, sample.folder)
+    assert_near_exact_lists(lists, sample.rows(factors_sql.ALL_EMBEDDING_NEIGHBOURS), 20, 0.9)
