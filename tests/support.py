@@ -34,8 +34,8 @@ class Dataset:
     def __init__(self, folder: Path):
         self.folder = str(folder)
         self.database = duckdb.connect()
-        for name in SPECS:
-            self._view(name)
+        for path in Path(folder).glob("*.parquet"):
+            self._view(path.stem)
 
     @classmethod
     def write(cls, folder: Path, **tables: list[tuple]) -> "Dataset":
@@ -79,9 +79,8 @@ class Dataset:
 
     def _view(self, name: str) -> None:
         path = Path(self.folder, f"{name}.parquet")
-        if path.exists():
-            source = path / "*.parquet" if path.is_dir() else path
-            self.database.execute(f"CREATE OR REPLACE VIEW {name} AS FROM '{source}'")
+        source = path / "*.parquet" if path.is_dir() else path
+        self.database.execute(f"CREATE OR REPLACE VIEW {name} AS FROM '{source}'")
 
 
 def tuples(rows: pa.Table | DataFrame) -> list[tuple]:
