@@ -3,17 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playweave.llm.columns import in_fold, total
+from playweave.llm.columns import in_fold, or_empty, total
 from playweave.llm.decontamination import find_leaks
 from playweave.llm.language import LanguageModel
+from playweave.llm.line_dedup import drop_repeated_lines
+from playweave.llm.manifest import verification_report
 from playweave.llm.near_duplicates import near_duplicate_groups
 from playweave.llm.packing import pack_pieces, tokenize_into_pieces
 from playweave.llm.personal_data import BASE_KINDS, find_personal_data
 from playweave.llm.quality import MEASURES, apply_quality_rules
-from playweave.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES, broadcast_if_few
+from playweave.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES, broadcast_if_few
 from playweave.llm.toxicity import ToxicityModel
 from playweave.llm.urls import DEFAULT_RULES, filter_urls, hosts_named, rule_table
+from playweave.llm.vector_codes import ProductCodebooks
+from playweave.operators.joins import lookup
 from playweave.sources.inputs import read_table
+from playweave.sources.scratch import materialize
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +100,32 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, PAGES)
     judged = filter_urls(pages, rule_table(spark, DEFAULT_RULES), hosts_named(pages))
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every usable embedding to 16 bytes, and say what that loses by row and label."""
+    vectors = read_table(spark, data_dir, EMBEDDINGS)
+    codebooks = ProductCodebooks.fit(vectors)
+    same_label = F.struct("label").alias("same_label")
+    coded = materialize(codebooks.encode(vectors).select("vec_id", "code", "error", same_label))
+    by_label = coded.groupBy("same_label").agg(F.try_sum("error").alias("label_error"))
+    return lookup(coded, materialize(by_label), "same_label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256).alias("codebooks_sha256"),
+    )
+
+
+def repeated_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the lines that each document loses as repeats, with a digest of what is left."""
+    cleaned = drop_repeated_lines(read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text"))
+    digest = F.sha2(or_empty(), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def copy_verdicts(spark: SparkSession, data_dir: str, copy_dir: str | None = None) -> DataFrame:
+    """Prove for every document whether it is unchanged in a copy, by default the folder itself."""
+    docs, copy = (read_table(spark, path, DOCUMENTS) for path in (data_dir, copy_dir or data_dir))
+    return verification_report(docs, copy)

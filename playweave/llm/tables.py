@@ -20,6 +20,9 @@ DOCUMENTS = TableSpec(
 LABELS = TableSpec("labels", {"doc_id": "bigint", "toxic": "int"})
 BENCHMARK = TableSpec("benchmark", {"item_id": "bigint", "text": "string"})
 PAGES = TableSpec("pages", {"page_id": "bigint", "url": "string"})
+EMBEDDINGS = TableSpec(
+    "embeddings", {"vec_id": "bigint", "embedding": "array<float>", "label": "bigint"}
+)
 CONVERSATIONS = TableSpec(
     "conversations", {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
 )

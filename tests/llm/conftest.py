@@ -1,10 +1,9 @@
 import pytest
 
-from tests.llm.corpus import with_corpus_views
 from tests.support import Dataset
 
 
 @pytest.fixture(scope="session")
 def corpus(sample) -> Dataset:
     """A thousand documents with copies, boilerplate, personal data and benchmark passages."""
-    return with_corpus_views(sample)
+    return sample

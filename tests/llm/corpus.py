@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playweave.llm import tables
 from tests.support import ARROW_TYPES, Dataset, physical_plan
 
-SPECS = (tables.DOCUMENTS, tables.LABELS, tables.BENCHMARK, tables.PAGES, tables.CONVERSATIONS)
+SPECS = [spec for spec in vars(tables).values() if isinstance(spec, tables.TableSpec)]
 ODD_TEXTS = [
     None,
     "",
@@ -61,14 +61,7 @@ def corpus_folder(folder: Path, **rows: list[tuple]) -> Dataset:
     for spec in SPECS:
         content = _arrow(rows.get(spec.name, []), spec.columns)
         pq.write_table(content, folder / f"{spec.name}.parquet")
-    return with_corpus_views(Dataset(folder))
-
-
-def with_corpus_views(data: Dataset) -> Dataset:
-    for spec in SPECS:
-        source = f"{data.folder}/{spec.name}.parquet"
-        data.database.execute(f"CREATE OR REPLACE VIEW {spec.name} AS FROM '{source}'")
-    return data
+    return Dataset(folder)
 
 
 def _arrow(rows: list[tuple], columns: dict[str, str]) -> pa.Table:

@@ -63,6 +63,7 @@ def test_repeated_rows_and_rows_of_nulls_are_all_reported_on(spark, tmp_path, jo
         "documents": [(), (None, prose(0, 30), "en"), (1, prose(0, 30), "en", "a", 0)] * 2,
         "labels": [(), (None, 1), (1, None), (1, 1)] * 2,
         "benchmark": [(), (None, prose(0, 30))] * 2,
+        "embeddings": [(), (None, []), (1, [0.5] * 16), (1, [0.5] * 16, 3)] * 2,
         "pages": [(), (None, "http://a.net/"), (1, "http://a.net/")] * 2,
     }
     assert len(job(spark, corpus_folder(tmp_path, **tables).folder).collect()) == 6
