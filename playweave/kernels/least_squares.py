@@ -8,7 +8,7 @@ import pyarrow as pa
 from playweave.kernels.arrays import as_matrix
 
 BLOCK_PIVOTS = 10
-MAX_PIVOTS = 1000
+MAX_PIVOTS = 100_000
 TOLERANCE = 1e-10
 
 
@@ -21,13 +21,23 @@ def partial_gram(batches: Iterable[pa.RecordBatch], width: int) -> pa.RecordBatc
     return pa.record_batch({"place": np.arange(total.size), "total": total.ravel()})
 
 
-class LeastSquares:
-    """Solves for one side's vectors, given the Gram matrix of the other side's.
+def partial_systems(
+    partners: np.ndarray, ratings: np.ndarray, alpha: float, regularization: float
+) -> np.ndarray:
+    """Each id's matrix without the Gram term, with the right-hand side as its last row.
 
-    ``partners`` is a stack of equally many partner vectors per id, and ``ratings`` matches it. A
-    system is a matrix without the Gram term, with the right-hand side as its last row. Systems of
-    disjoint pieces of an id's pairs add up to the system of all of them.
+    ``partners`` is a stack of equally many partner vectors per id, and ``ratings`` matches it.
+    Systems of disjoint pieces of an id's pairs add up to the system of all of them.
     """
+    _, pairs, width = partners.shape
+    extra_weights = alpha * ratings[:, None, :]
+    matrices = (partners.mT * extra_weights) @ partners
+    matrices += pairs * regularization * np.eye(width)
+    return np.concatenate([matrices, (1 + extra_weights) @ partners], axis=1)
+
+
+class LeastSquares:
+    """Solves for one side's vectors, given the Gram matrix of the other side's."""
 
     def __init__(self, gram: np.ndarray, alpha: float, regularization: float, nonnegative: bool):
         self.gram = gram
@@ -39,7 +49,7 @@ class LeastSquares:
     def vectors(self, partners: np.ndarray, ratings: np.ndarray) -> np.ndarray:
         _, pairs, width = partners.shape
         if self.nonnegative or pairs >= width or not self.regularization:
-            return self.solve(self.systems(partners, ratings))
+            return self.solve(partial_systems(partners, ratings, self.alpha, self.regularization))
         # On the Gram matrix's axes, Woodbury's identity leaves just one unknown per pair.
         turned = (partners.reshape(-1, width) @ self.axes).reshape(partners.shape)
         damped = turned / (np.maximum(self.spreads, 0) + pairs * self.regularization)
@@ -48,13 +58,6 @@ class LeastSquares:
         shares = np.linalg.solve(couplings, 1 + extra_weights)
         return (shares.mT @ damped)[:, 0] @ self.axes.T
 
-    def systems(self, partners: np.ndarray, ratings: np.ndarray) -> np.ndarray:
-        _, pairs, width = partners.shape
-        extra_weights = self.alpha * ratings[:, None, :]
-        matrices = (partners.mT * extra_weights) @ partners
-        matrices += pairs * self.regularization * np.eye(width)
-        return np.concatenate([matrices, (1 + extra_weights) @ partners], axis=1)
-
     def solve(self, systems: np.ndarray) -> np.ndarray:
         solver = _solve_nonnegative if self.nonnegative else np.linalg.solve
         return solver(self.gram + systems[:, :-1], systems[:, -1:].mT)[:, :, 0]
@@ -71,7 +74,7 @@ def _solve_nonnegative(matrices: np.ndarray, rights: np.ndarray) -> np.ndarray:
             wrong &= wrong.cumsum(axis=1) == 1
         left = wrong.any(axis=(1, 2))
         if not left.any():
-            break
+            return np.maximum(solutions, 0)
         unsolved, free = unsolved[left], (free ^ wrong)[left]
         matrices, rights = matrices[left], rights[left]
-    return np.maximum(solutions, 0)
+    raise ArithmeticError("a non-negative system is too ill-conditioned; raise the regularization")

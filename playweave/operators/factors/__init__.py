@@ -1,5 +1,6 @@
 """Collaborative filtering by implicit-feedback ALS (Hu, Koren and Volinsky, 2008)."""
 
+from playweave.operators.factors.folding import FoldedModel
 from playweave.operators.factors.model import FactorModel, recommend_from_factors
 from playweave.operators.factors.settings import SONG_SETTINGS, TRACK_SETTINGS, FactorSettings
 
@@ -8,5 +9,6 @@ __all__ = [
     "TRACK_SETTINGS",
     "FactorModel",
     "FactorSettings",
+    "FoldedModel",
     "recommend_from_factors",
 ]

@@ -6,13 +6,15 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, partial
 from typing import Self
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playweave.functions.vectors import dot
+from playweave.operators.factors.grid import Grid, gram_matrix
 from playweave.operators.factors.matrix import RatingMatrix
 from playweave.operators.factors.settings import TRACK_SETTINGS, FactorSettings
-from playweave.operators.factors.training import gram_matrix, learn_factors
+from playweave.operators.factors.training import learn_factors
 from playweave.operators.joins import lookup, stack, with_totals
 from playweave.operators.plays import of_users
 from playweave.operators.search import Blocks, PartitionedCatalog, VectorCatalog, open_catalog
@@ -82,6 +84,26 @@ class FactorModel(Storable):
             for done, (users, items) in zip(stages, sides)
         ]
 
+    def solve_users(self, cells: DataFrame) -> DataFrame:
+        """The vector that suits each user of the cells best while the items stay as they are.
+
+        That is one exact least-squares solve per user, trained or not, over all of their cells.
+        Items that the model lacks are ignored, and without a positive pair the vector is zero.
+        """
+        items = self.items.select("item_id", "vector")
+        counts = F.when(F.isnotnull("idx"), F.col("confidence")).otherwise(0.0)
+        with ExitStack() as work:
+            with kept_until(work):
+                marked = lookup(cells, self.items.select("item_id", "idx"), "item_id")
+                matrix = RatingMatrix.of(materialize(marked.withColumn("confidence", counts)))
+            partners = matrix.items.ids.where("positive_pairs > 0").join(items, "item_id")
+            solved = Grid(matrix, self.settings, work).solve_against(partners, "item", self._gram)
+            return materialize(matrix.users.with_vectors(solved, self.settings.factors).drop("idx"))
+
+    @cached_property
+    def _gram(self) -> np.ndarray:
+        return gram_matrix(self.items, self.settings.factors)
+
     def write(self, spark: SparkSession, folder: str) -> None:
         write_tables(spark, folder, users=self.users, items=self.items, pairs=self.pairs)
         files.write_json(spark, f"{folder}/settings.json", asdict(self.settings))
@@ -120,14 +142,12 @@ class FactorModel(Storable):
     ) -> DataFrame:
         """The ``n`` best unheard items of every trained user, or of the trained ones of ``users``.
 
-        What counts as heard is the training pairs, unless newer ``heard`` pairs are given. If
-        ``users`` has a ``trained_as`` column, each takes the vector of the user named there.
+        What counts as heard is the training pairs, unless newer ``heard`` pairs are given.
         """
         queries = self.users.select("user_id", "vector")
         heard = self.pairs if heard is None else heard
         if users is not None:
-            owner = "trained_as" if "trained_as" in users.columns else "user_id"
-            queries = queries.withColumnRenamed("user_id", owner).join(users, owner)
+            queries = queries.join(users, "user_id")
             heard = of_users(heard, users)
         return self.catalog.top_matches(queries, "user_id", n, exclude=heard)
 
@@ -155,8 +175,7 @@ class FactorModel(Storable):
         would be the sum of all squared scores, which the two Gram matrices give; the positive pairs
         then correct that.
         """
-        width = self.settings.factors
-        all_squares = float((gram_matrix(self.users, width) * gram_matrix(self.items, width)).sum())
+        all_squares = float((gram_matrix(self.users, self.settings.factors) * self._gram).sum())
         weight, score = 1 + self.settings.alpha * F.col("confidence"), F.col("score")
         correction = F.zeroifnull(F.sum(weight * (1 - score) ** 2 - score**2))
         errors = self.score(self.pairs.where("confidence > 0")).agg(

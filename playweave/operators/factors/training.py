@@ -1,50 +1,17 @@
-"""Alternating least squares over tiles of bounded size, with one result however they are cut.
-
-Each side's pairs are laid out in tiles once. In a half-iteration, a tile receives the vectors of
-its partners, solves for its own ids, and sends each vector to the tiles of the other side that need
-it. An id's system is a sum over its pairs, so a hit track or a shared account is split over many
-tiles, and their small partial systems are added up.
-"""
+"""Alternating least squares from one seeded start, with one result however the grid is cut."""
 
 import math
 from collections.abc import Sequence
 from contextlib import ExitStack
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from playweave.functions.numbers import seeded_uniform
-from playweave.kernels.arrays import as_numpy
-from playweave.kernels.least_squares import partial_gram
-from playweave.kernels.tiles import (
-    GRAM,
-    MESSAGE,
-    NO_TILE,
-    SYSTEM,
-    VECTORS,
-    TileSolver,
-    add_up,
-    pack_tile,
-    pack_vectors,
-    unpack_vectors,
-)
+from playweave.operators.factors.grid import FACTOR, SIDES, Grid
 from playweave.operators.factors.matrix import Axis, RatingMatrix
 from playweave.operators.factors.settings import FactorSettings
-from playweave.operators.joins import lookup
-from playweave.session import PARTNERS_PER_TASK, concurrently
-from playweave.sources.scratch import kept_until, materialize
-
-MESSAGES = from_arrow_schema(MESSAGE)
-FACTORS = "idx bigint, vector array<float>"
-MIN_PAIRS_PER_TASK = 20_000
-MAX_TASKS = 2**17
-# Up to this many tiles send their Gram shares to one another. More have them added up first.
-MAX_CHAINED_TILES = 64
-MAX_CHAINED_STEPS = 10
-PARTS_PER_SUM = 1024
+from playweave.sources.scratch import ScratchTable
 
 
 def learn_factors(
@@ -56,168 +23,26 @@ def learn_factors(
     """User and item factors (``idx``, ``vector``) after each number of iterations, from one run.
 
     Users start from their ``vector`` in ``known_users``, or else from one that their id and the
-    seed fix. The data's size and the session decide only how the work is laid out.
+    seed fix. The data's size and the session decide only how the work is laid out. Lineage is cut
+    by storing one side's vectors, once each; their copies exist only in the shuffle.
     """
-    spark = matrix.ratings.sparkSession
     if min(stages) < 1:
         raise ValueError("training takes at least one iteration")
     if matrix.users.positive_pairs == 0:
-        nothing = spark.createDataFrame([], FACTORS)
+        nothing = matrix.ratings.sparkSession.createDataFrame(FACTOR.empty_table())
         return [(nothing, nothing)] * len(stages)
+    factors, done, kept, passing = _start(matrix.users, settings, known_users), 0, {}, None
     with ExitStack() as owner:
-        run = _Run(matrix, settings, _start(matrix.users, settings, known_users), owner)
-        kept = {}
-        for iteration in range(1, max(stages) + 1):
-            items, users = (run.solve(side, keep=iteration in stages) for side in ("item", "user"))
-            kept[iteration] = (users, items)
-    return [kept[iteration] for iteration in stages]
-
-
-def gram_matrix(factors: DataFrame, width: int) -> np.ndarray:
-    """The sum of every vector's outer product with itself: ``width`` squared numbers."""
-    parts = factors.select("vector").mapInArrow(
-        lambda batches: [partial_gram(batches, width)], "place bigint, total double"
-    )
-    totals = parts.groupBy("place").agg(F.sum("total").alias("total")).toArrow()
-    gram = np.zeros(width * width)
-    gram[as_numpy(totals["place"])] = as_numpy(totals["total"])
-    return gram.reshape(width, width)
-
-
-class _Run:
-    """The tiles of both sides, and the messages that are under way between them."""
-
-    def __init__(
-        self, matrix: RatingMatrix, settings: FactorSettings, start: DataFrame, owner: ExitStack
-    ):
-        self.spark = spark = start.sparkSession
-        self.solver = TileSolver(
-            settings.factors, settings.alpha, settings.regularization, settings.nonnegative
-        )
-        pairs, tile_pairs = matrix.users.positive_pairs, PARTNERS_PER_TASK.of(spark)
-        most_tasks = min(MAX_TASKS, math.ceil(pairs / MIN_PAIRS_PER_TASK))
-        cores = min(spark.sparkContext.defaultParallelism, most_tasks)
-        self.tile_count = max(cores, math.ceil(pairs / tile_pairs))
-        # Spark would shuffle a single partition again at every step.
-        self.tasks = max(2, min(self.tile_count, most_tasks))
-        axes = {"user": matrix.users, "item": matrix.items}
-        self.splits = {side: axis.most_partners > tile_pairs for side, axis in axes.items()}
-
-        with kept_until(owner):
-            ratings = materialize(matrix.ratings)
-            by_item = self._placed(ratings, "item", "user", tile_pairs)
-            by_user = self._placed(ratings, "user", "item", tile_pairs)
-            placed = {"item": by_item, "user": by_user}
-            self.tiles = {side: self._packed(rows, owner) for side, rows in placed.items()}
-            self.split_routes = {
-                side: materialize(_routes(rows.where("split")))
-                for side, rows in placed.items()
-                if self.splits[side]
-            }
-            loads = (tiles.count for tiles in self.tiles.values())
-            self.gram, *_ = concurrently(
-                spark, lambda: gram_matrix(start, settings.factors), *loads
-            )
-            self.inbox = _delivered(start, _routes(by_user)).union(self._to_all(self.gram))
-        self.chained, self.stored = 0, owner.enter_context(ExitStack())
-
-    def solve(self, side: str, keep: bool) -> DataFrame | None:
-        """Advance by half an iteration. With ``keep``, return that side's factors.
-
-        Without split ids, a few tiles need nothing between two steps but a shuffle, so several
-        steps run as one job.
-        """
-        solver, relayed = self.solver, self.split_routes or self.tile_count > MAX_CHAINED_TILES
-        gram_to = [NO_TILE] if relayed else list(range(self.tile_count))
-
-        def solve_tile(tile: pa.Table, inbox: pa.Table) -> pa.Table:
-            return solver.solve_tile(tile, inbox, gram_to, keep)
-
-        # Fresh column names keep Spark from mistaking the steps of one job for a self-join.
-        tiles = self.tiles[side].toDF("own", "pairs", "routes").groupBy("own")
-        self.inbox = tiles.cogroup(self._dealt(self.inbox).groupBy("tile")).applyInArrow(
-            solve_tile, MESSAGES
-        )
-        self.chained += 1
-        if not (keep or relayed or self.chained == MAX_CHAINED_STEPS):
-            return None
-        with self.stored.pop_all(), ExitStack() as scope:
-            if not keep:
-                scope.enter_context(kept_until(self.stored))
-            return self._store(side, relayed)
-
-    def _store(self, side: str, relayed: bool) -> DataFrame:
-        sent, self.chained = materialize(self.inbox), 0
-        self.inbox = sent.where(f"tile != {NO_TILE}")
-        factors = sent.where(f"tile = {NO_TILE} AND kind = {VECTORS}").mapInArrow(
-            lambda batches: map(unpack_vectors, batches), FACTORS
-        )
-        if not relayed:
-            return factors
-        solver, partner_gram = self.solver, self.gram
-        (total,) = self._added_up(sent, GRAM).collect()
-        self.gram = np.frombuffer(total["data"]).reshape(partner_gram.shape)
-        if self.splits[side]:
-            split = materialize(
-                self._added_up(sent, SYSTEM).mapInArrow(
-                    lambda batches: (solver.solve_systems(one, partner_gram) for one in batches),
-                    FACTORS,
-                )
-            )
-            self.gram = self.gram + gram_matrix(split, solver.width)
-            self.inbox = self.inbox.union(_delivered(split, self.split_routes[side]))
-            factors = factors.union(split)
-        self.inbox = self.inbox.union(self._to_all(self.gram))
-        return factors
-
-    def _placed(self, ratings: DataFrame, own: str, partner: str, tile_pairs: int) -> DataFrame:
-        """Pairs as one side sees them: with their tile there, and their tile on the other side."""
-
-        def tile(side: str, other: str) -> Column:
-            piece = F.pmod(F.xxhash64(other), F.ceil(F.col(f"{side}_pairs") / tile_pairs))
-            return F.pmod(F.shiftright(F.xxhash64(side), 1) + piece, F.lit(self.tile_count))
-
-        return ratings.select(
-            F.col(own).alias("idx"),
-            F.col(partner).alias("partner"),
-            "rating",
-            (F.col(f"{own}_pairs") > tile_pairs).alias("split"),
-            tile(own, partner).cast("int").alias("tile"),
-            tile(partner, own).cast("int").alias("partner_tile"),
-        )
-
-    def _packed(self, pairs: DataFrame, owner: ExitStack) -> DataFrame:
-        """Tiles cached where their messages will arrive. Lost ones are rebuilt from the ratings."""
-        grouped = self._dealt(pairs).groupBy("tile")
-        packed = grouped.applyInArrow(pack_tile, "tile int, pairs binary, routes binary")
-        tiles = self._dealt(packed)
-        owner.callback(tiles.unpersist)
-        return tiles.persist()
-
-    def _dealt(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(self.tasks, "tile")
-
-    def _added_up(self, sent: DataFrame, kind: int) -> DataFrame:
-        parts = sent.where(F.col("kind") == kind)
-        if self.tile_count > PARTS_PER_SUM:
-            lane = F.pmod(F.xxhash64("data"), F.lit(math.isqrt(self.tile_count)))
-            lanes = parts.withColumn("lane", lane).groupBy("ids", "lane")
-            parts = lanes.applyInArrow(add_up, MESSAGES)
-        return parts.groupBy("ids").applyInArrow(add_up, MESSAGES)
-
-    def _to_all(self, gram: np.ndarray) -> DataFrame:
-        tasks = math.ceil(self.tile_count / PARTS_PER_SUM)
-        fields = F.col("id").cast("int"), F.lit(GRAM), F.lit(b""), F.lit(gram.tobytes())
-        return self.spark.range(self.tile_count, numPartitions=tasks).select(*fields)
-
-
-def _routes(pairs: DataFrame) -> DataFrame:
-    return pairs.select("idx", F.col("partner_tile").alias("tile")).distinct()
-
-
-def _delivered(factors: DataFrame, routes: DataFrame) -> DataFrame:
-    addressed = lookup(routes, factors, "idx", "inner")
-    return addressed.groupBy("tile").applyInArrow(pack_vectors, MESSAGES)
+        grid = Grid(matrix, settings, owner)
+        for wanted in sorted({2 * iteration - back for iteration in stages for back in (0, 1)}):
+            while done < wanted:
+                steps = min(grid.longest_sweep, wanted - done)
+                stored = ScratchTable(grid.sweep(factors, SIDES[done % 2], steps))
+                if passing:
+                    passing.drop()
+                factors, done, passing = stored.rows, done + steps, stored
+            kept[done], passing = factors, None
+    return [(kept[2 * iteration], kept[2 * iteration - 1]) for iteration in stages]
 
 
 def _start(users: Axis, settings: FactorSettings, known: DataFrame | None) -> DataFrame:

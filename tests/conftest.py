@@ -73,12 +73,22 @@ def sample() -> Dataset:
     return Dataset(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
-@pytest.fixture(scope="session")
-def saved_models(spark, data, tmp_path_factory) -> str:
+def trained_models(spark, data: Dataset, folder: Path) -> str:
     cells = training_cells(read_history(spark, data.folder))
-    path = str(tmp_path_factory.mktemp("models"))
-    HybridModel.fit(cells, read_items(spark, data.folder, TRACKS)).save(spark, path)
-    return path
+    HybridModel.fit(cells, read_items(spark, data.folder, TRACKS)).save(spark, str(folder))
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def odd_models(spark, odd, tmp_path_factory) -> str:
+    return trained_models(spark, odd, tmp_path_factory.mktemp("models"))
+
+
+@pytest.fixture(scope="session")
+def saved_models(spark, data, odd, odd_models, tmp_path_factory) -> str:
+    if data is odd:
+        return odd_models
+    return trained_models(spark, data, tmp_path_factory.mktemp("models"))
 
 
 @pytest.fixture

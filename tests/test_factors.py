@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playweave.operators.factors import TRACK_SETTINGS, FactorModel, FactorSettings, training
+from playweave.operators.factors import TRACK_SETTINGS, FactorModel, FactorSettings
 from playweave.operators.hybrid import HybridModel
 from playweave.plans import factors, factors_sql, matrix_sql
 from playweave.plans.common import read_history, training_cells
@@ -41,6 +41,20 @@ class DenseModel:
         items = {key: vector for side, key, _, vector in rows if side != "user"}
         return cls(users, items, pairs, TRACK_SETTINGS)
 
+    def best_users(self) -> np.ndarray:
+        return self._minimisers(self.items, self.weights, self.liked)
+
+    def best_items(self) -> np.ndarray:
+        return self._minimisers(self.users, self.weights.T, self.liked.T)
+
+    def _minimisers(self, fixed: np.ndarray, weights: np.ndarray, liked: np.ndarray) -> np.ndarray:
+        """The normal equations over all combinations, written out for one id after the other."""
+        ridge, solved = self.settings.regularization * np.eye(fixed.shape[1]), []
+        for own_weights, own_likes in zip(weights, liked):
+            weighted, penalty = fixed.T * own_weights, max(own_likes.sum(), 1) * ridge
+            solved.append(np.linalg.solve(weighted @ fixed + penalty, weighted @ own_likes))
+        return np.array(solved)
+
     def assert_learned(self) -> None:
         """It beats zero factors, and no allowed change of a user's vector lowers the objective."""
         misses = self.scores - self.liked
@@ -92,15 +106,12 @@ def test_nonnegative_fit_prefers_played_songs(spark, data):
     [(TRACK_SETTINGS, 30), (FactorSettings(factors=8, iterations=2, nonnegative=True), 12)],
     ids=["in full", "nonnegative"],
 )
-def test_splitting_heavy_ids_does_not_change_the_model(
-    spark, odd, monkeypatch, settings, partners_per_task
-):
+def test_splitting_heavy_ids_does_not_change_the_model(spark, odd, settings, partners_per_task):
     history = read_history(spark, odd.folder)
     cells = training_cells(history.where("user_id IN (3, 20, 21) OR item_id IN (7, 11, 12)"))
     whole = FactorModel.fit(cells, settings)
     for side in (whole.users, whole.items):
         assert side.where(F.col("positive_pairs") > partners_per_task).count() > 0
-    monkeypatch.setattr(training, "PARTS_PER_SUM", 8)
     with configured(spark, {"spark.playweave.als.partnersPerTask": str(partners_per_task)}):
         split = DenseModel.of(FactorModel.fit(cells, settings))
     split.assert_learned()
