@@ -26,3 +26,12 @@ def epoch_micros(time: ColumnOrName) -> Column:
     """Microseconds since 1970, exactly. This is slow enough to be worth doing once per row."""
     elapsed = (as_column(time) - moment(EPOCH)).cast("decimal(18, 6)")
     return (elapsed * MICROS_PER_SECOND).cast("bigint")
+
+
+def from_epoch_micros(micros: ColumnOrName) -> Column:
+    return moment(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * as_column(micros)
+
+
+def minute_number(time: ColumnOrName) -> Column:
+    """Whole minutes since 1970."""
+    return (as_column(time) - moment(EPOCH)).cast("interval minute").cast("bigint")

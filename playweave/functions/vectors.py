@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from playweave.functions.numbers import ColumnOrName
+from playweave.functions.numbers import ColumnOrName, as_column
 
 
 def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
@@ -17,3 +17,13 @@ def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
 def elements(names: Sequence[str], vector: str = "vector") -> list[Column]:
     """A vector's elements as named columns."""
     return [F.col(vector)[place].alias(name) for place, name in enumerate(names)]
+
+
+def count_at_most(ascending: ColumnOrName, value: ColumnOrName, bits: int) -> Column:
+    """How many of fewer than ``2 ** bits`` sorted elements are at most a value, by bisection."""
+
+    def advanced(count: Column, step: Column) -> Column:
+        is_passed = F.get(ascending, count + step - 1) <= as_column(value)
+        return F.when(is_passed, count + step).otherwise(count)
+
+    return F.aggregate(F.lit([2**bit for bit in reversed(range(bits))]), F.lit(0), advanced)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playweave.session import ROWS_PER_KEY
+from playweave.session import ROWS_PER_KEY, Limit
 from playweave.sources.scratch import materialize
 
 MAX_HOT_KEYS = 10_000
@@ -19,6 +19,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     costly: bool = False,
+    lane_rows: Limit = ROWS_PER_KEY,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to ``details``: left, inner, semi or anti.
 
@@ -34,7 +35,7 @@ def lookup(
         rows = materialize(rows)
 
     key_hash = F.xxhash64(*keys)
-    hot_keys = F.broadcast(_hot_keys(rows.select(key_hash.alias("_hash"))))
+    hot_keys = F.broadcast(_hot_keys(rows.select(key_hash.alias("_hash")), lane_rows))
     lanes = F.coalesce("_lanes", F.lit(1))
 
     def in_lanes(side, lane):
@@ -47,6 +48,18 @@ def lookup(
     return spread.join(repeated, [*keys, "_lane"], how).drop("_lane")
 
 
+def split_by_load(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys that one task can take, and those of heavy keys if a sample finds any."""
+    if _is_small(rows):
+        return rows, None
+    key_hash = F.xxhash64(*keys)
+    hot_keys = F.broadcast(_hot_keys(rows.select(key_hash.alias("_hash")), ROWS_PER_KEY))
+    if hot_keys.isEmpty():
+        return rows, None
+    is_hot = key_hash == F.col("_hash")
+    return rows.join(hot_keys, is_hot, "left_anti"), rows.join(hot_keys, is_hot, "left_semi")
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables, matching columns by name and filling absent ones with null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
@@ -66,9 +79,9 @@ def _is_small(rows: DataFrame) -> bool:
     return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _hot_keys(hashes: DataFrame) -> DataFrame:
+def _hot_keys(hashes: DataFrame, lane_rows: Limit) -> DataFrame:
     """The keys that need several lanes. Any beyond the limit has under 0.01% of the rows."""
-    rows_per_lane = ROWS_PER_KEY.of(hashes.sparkSession)
+    rows_per_lane = lane_rows.of(hashes.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_PER_LANE / rows_per_lane)
     lanes = F.ceil(F.count("*") / (fraction * rows_per_lane)).alias("_lanes")
     loads = hashes.sample(fraction, seed=0).groupBy("_hash").agg(lanes)

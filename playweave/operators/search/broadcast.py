@@ -22,11 +22,8 @@ class BroadcastCatalog(VectorCatalog):
 
     def _search(self, queries: DataFrame, exclude: DataFrame | None) -> DataFrame:
         if exclude is not None:
-            exclude = (
-                exclude.join(F.broadcast(self.items.select("item_id")), "item_id", "left_semi")
-                .groupBy("query_id")
-                .agg(F.collect_set("item_id").alias("excluded"))
-            )
+            catalogued = F.broadcast(self.items.select("item_id"))
+            exclude = self._gathered(exclude.join(catalogued, "item_id", "left_semi"))
         shared, cosine = self._shared, self.cosine
 
         def score(batches):
@@ -35,5 +32,5 @@ class BroadcastCatalog(VectorCatalog):
                 yield from block.best_matches(pa.table(batch)).to_batches()
 
         spread = queries.repartition(compute_partitions(self.spark), "query_id")
-        ready = self._with_exclusions(spread, exclude, ["query_id"])
+        ready = self._with_exclusions(spread, exclude)
         return ready.mapInArrow(score, self._match_schema(queries))

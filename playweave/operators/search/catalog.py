@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playweave.kernels.scoring import NO_FLOOR
+from playweave.operators.joins import lookup
+from playweave.session import QUERIES_PER_TASK
 
 BYTES_PER_ELEMENT = 8
 
@@ -54,6 +56,9 @@ class VectorCatalog(ABC):
         only if the catalog runs out or the rest scores below ``floor``. Columns named ``depth`` and
         ``floor`` give queries shorter lists of their own. Returns ``key``, ``rank``, ``item_id``
         and ``score``.
+
+        Queries with an ``owner`` and an ``as_of`` time share their owner's exclusions, which then
+        have one row per ``owner`` and ``item_id``, and hold ``since`` a time.
         """
         if n < 1:
             raise ValueError(f"a list needs at least one entry, not {n}")
@@ -64,15 +69,18 @@ class VectorCatalog(ABC):
         vector = F.when(F.size("vector") == self.size.width, F.col("vector")).otherwise(mismatch)
         depth = F.least("depth", F.lit(n)) if "depth" in queries.columns else F.lit(n)
         own_floor = F.col("floor") if "floor" in queries.columns else F.lit(None)
+        dated = ["owner", "as_of"] if "as_of" in queries.columns else []
         queries = queries.select(
             F.col(key).alias("query_id"),
             vector.alias("vector"),
             depth.cast("int").alias("depth"),
             F.greatest(own_floor, F.lit(float(floor))).alias("floor"),
             *(["group"] if "group" in self.items.columns else []),
+            *dated,
         )
         if exclude is not None:
-            exclude = exclude.select(F.col(key).alias("query_id"), "item_id")
+            whose = ["owner", "since"] if dated else [F.col(key).alias("query_id")]
+            exclude = exclude.select(*whose, "item_id")
         return self._search(queries, exclude).withColumnRenamed("query_id", key)
 
     def neighbours(
@@ -99,9 +107,21 @@ class VectorCatalog(ABC):
         key_type = queries.schema[key].dataType.simpleString()
         return f"{key} {key_type}, rank int, item_id {self.id_type}, score double"
 
+    def _gathered(self, exclude: DataFrame, *within: str) -> DataFrame:
+        """Exclusions as one array for each query or owner, which is the first column."""
+        if "since" in exclude.columns:
+            dated = F.collect_list(F.struct("item_id", "since"))
+            return exclude.groupBy("owner", *within).agg(dated.alias("excluded"))
+        return exclude.groupBy("query_id", *within).agg(F.collect_set("item_id").alias("excluded"))
+
     def _with_exclusions(
-        self, queries: DataFrame, excluded: DataFrame | None, on: list[str]
+        self, queries: DataFrame, excluded: DataFrame | None, *within: str
     ) -> DataFrame:
         if excluded is None:
             return queries.withColumn("excluded", F.lit(None).cast(f"array<{self.id_type}>"))
-        return queries.join(excluded, on, "left")
+        if "owner" not in excluded.columns:
+            return queries.join(excluded, ["query_id", *within], "left")
+        keys = ["owner", *within]
+        shared = lookup(queries, excluded, keys, costly=True, lane_rows=QUERIES_PER_TASK)
+        so_far = F.filter("excluded", lambda heard: heard["since"] <= F.col("as_of"))
+        return shared.withColumn("excluded", so_far["item_id"])

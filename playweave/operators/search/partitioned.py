@@ -103,7 +103,8 @@ class PartitionedCatalog(VectorCatalog):
         trial = materialize(queries.orderBy(F.xxhash64("query_id")).limit(CALIBRATION_QUERIES))
 
         def of_trial(rows: DataFrame) -> DataFrame:
-            return rows.join(F.broadcast(trial.select("query_id")), "query_id", "left_semi")
+            whose = rows.columns[0]
+            return rows.join(F.broadcast(trial.select(whose)), whose, "left_semi")
 
         excluded = None if excluded is None else of_trial(excluded)
         exact, routed = self._advance(trial, of_trial(found), excluded, limit=None)
@@ -155,11 +156,7 @@ class PartitionedCatalog(VectorCatalog):
     def _by_block(self, exclude: DataFrame) -> DataFrame:
         """Exclusions per query and block. A block's size bounds each set, even a heavy user's."""
         places = self.blocks.items.select("item_id", "block")
-        return (
-            lookup(exclude, places, "item_id", "inner")
-            .groupBy("query_id", "block")
-            .agg(F.collect_set("item_id").alias("excluded"))
-        )
+        return self._gathered(lookup(exclude, places, "item_id", "inner"), "block")
 
     def _visit(self, visits: DataFrame, excluded: DataFrame | None) -> DataFrame:
         """Each query's list from the ``block`` that its row names, unless it finds nothing there.
@@ -169,7 +166,7 @@ class PartitionedCatalog(VectorCatalog):
         lanes = F.ceil(F.count("*") / QUERIES_PER_TASK.of(self.spark)).alias("lanes")
         lanes_per_block = F.broadcast(visits.groupBy("block").agg(lanes))
         visitors = (
-            self._with_exclusions(visits.drop("visited"), excluded, ["query_id", "block"])
+            self._with_exclusions(visits.drop("visited"), excluded, "block")
             .join(lanes_per_block, "block")
             .withColumn("lane", F.pmod(F.xxhash64("query_id"), "lanes"))
         )

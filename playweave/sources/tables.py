@@ -5,7 +5,7 @@ in ``_commits``. A stopped write leaves no marker and is ignored. Nothing is ove
 A folder takes one writer at a time.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
@@ -236,5 +236,34 @@ class KeyedTable(Table):
         return rows.withColumn("_age", age).where("_age = 1").drop("_age", "commit")
 
 
+class TotalsTable(Table):
+    """Totals per key, to which a write adds without reading. Reading and compaction merge them.
+
+    ``totals`` maps each further column to ``sum``, ``min`` or ``max``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        totals: Mapping[str, Callable[[str], Column]],
+        bucket_by: str | None = None,
+    ):
+        super().__init__(spark, path, order_by=keys, bucket_by=bucket_by)
+        self._merges = [merge(name).alias(name) for name, merge in totals.items()]
+
+    def add(self, rows: DataFrame, label: str = "") -> None:
+        self.append(self._merged(rows), label)
+        self.compact()
+
+    def _current(self, commits: list[Commit], near: DataFrame | None = None) -> DataFrame:
+        rows = super()._current(commits, near)
+        return rows if len(commits) == 1 else self._merged(rows)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.order_by).agg(*self._merges)
+
+
 def _bucket(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")

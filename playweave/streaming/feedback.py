@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playweave.functions.plays import listen_confidence
+from playweave.functions.times import MICROS_PER_DAY
 from playweave.operators.blend import SERVICE_BLEND
 from playweave.operators.joins import lookup, stack
 from playweave.operators.plays import PAIR, as_history_rows, user_activity
@@ -12,11 +13,25 @@ from playweave.plans.common import as_tracks, read_history
 from playweave.sources.inputs import read_items, read_table, stream_table
 from playweave.sources.schemas import APP_USERS, FEEDBACK_EVENTS, TRACKS
 from playweave.sources.scratch import materialize, output_folder
-from playweave.sources.tables import KeyedTable, Table
-from playweave.streaming.runner import run_stream, stream_plays
+from playweave.sources.tables import KeyedTable, Table, TotalsTable
+from playweave.streaming.once import (
+    HISTORY_COLUMNS,
+    EventLedger,
+    arriving_plays,
+    first_arrivals,
+    run_plays,
+    stream_plays,
+)
+from playweave.streaming.runner import run_stream
 
 ARRIVAL_ORDER = ["received_at", "event_id"]
-HISTORY_COLUMNS = [*PAIR, "play_count", "total_listen_time", "played_at"]
+DAY_AND_TRACK = ["play_date", "track_id"]
+PLAY_TOTALS = {
+    "total_plays": F.sum,
+    "confidence": F.sum,
+    "first_played": F.min,
+    "last_played": F.max,
+}
 
 
 def stream_feedback_ingest(
@@ -47,8 +62,8 @@ def stream_feedback_ingest(
         accepted.append(rows.where("status = 'accepted'"), label)
         rejected.append(rows.where("status != 'accepted'"), label)
 
-    plays = stream_plays(spark, data_dir, files_per_batch, columns=HISTORY_COLUMNS)
-    run_stream(plays, f"{folder}/checkpoints/ingest", record, poll_seconds)
+    plays = stream_plays(spark, data_dir, files_per_batch)
+    run_plays(plays, f"{folder}/checkpoints/ingest", record, poll_seconds)
     return stack([accepted.read(), rejected.read()])
 
 
@@ -59,18 +74,20 @@ def stream_feedback_totals(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Fold plays into running totals per user and track, kept in ``feedback_totals``."""
+    """Fold plays into running totals per user and track, kept in ``feedback_totals``.
+
+    A batch adds its own sums to that table, so the only state is the ids of recent events.
+    """
     folder = output_folder(spark, output_dir)
     keys = ["user_id", "track_id"]
-    stored = KeyedTable(spark, f"{folder}/feedback_totals", keys, bucket_by="user_id")
-    plays = stream_plays(spark, data_dir, files_per_batch, PAIR, HISTORY_COLUMNS)
-    totals = plays.groupBy(PAIR).agg(
-        F.count("*").alias("total_plays"),
-        F.sum(listen_confidence()).alias("confidence"),
-        F.min("played_at").alias("first_played"),
-        F.max("played_at").alias("last_played"),
-    )
-    run_stream(as_tracks(totals), f"{folder}/checkpoints/totals", stored.upsert, poll_seconds)
+    stored = TotalsTable(spark, f"{folder}/feedback_totals", keys, PLAY_TOTALS, bucket_by="user_id")
+    values = F.col("play_count"), listen_confidence(), F.col("played_at"), F.col("played_at")
+
+    def add(plays: DataFrame, label: str) -> None:
+        stored.add(as_tracks(plays).withColumns(dict(zip(PLAY_TOTALS, values))), label)
+
+    plays = stream_plays(spark, data_dir, files_per_batch, PAIR)
+    run_plays(plays, f"{folder}/checkpoints/totals", add, poll_seconds)
     return stored.read()
 
 
@@ -81,28 +98,51 @@ def stream_trending_daily(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
     n: int = 100,
+    open_days: int = 2,
 ) -> DataFrame:
     """Keep each day's play counts in ``daily_plays`` and its leading tracks in ``trending``.
 
-    Counts only grow, so a day's new leaders are among its old ones and the tracks just played. A
-    late play therefore revises its own day without that day's counts being read again.
+    Only the latest ``open_days`` are counted in the state store. An older day is closed: its ids
+    and counts leave the store, and ``daily_plays`` keeps its last counts. Plays that come later
+    still, or whose device is a day ahead, are counted in ``play_corrections``, and the charts show
+    the sum of both. Counts only grow, so a day's new leaders are among its old ones and the tracks
+    just played, and no day is ranked anew.
     """
     folder = output_folder(spark, output_dir)
-    day_and_track = ["play_date", "track_id"]
-    counts = KeyedTable(spark, f"{folder}/daily_plays", day_and_track)
+    counts = KeyedTable(spark, f"{folder}/daily_plays", DAY_AND_TRACK)
+    corrections = TotalsTable(spark, f"{folder}/play_corrections", DAY_AND_TRACK, {"plays": F.sum})
     charts = KeyedTable(spark, f"{folder}/trending", ["play_date"])
-
-    def revise(changed: DataFrame, label: str) -> None:
+    checkpoint = f"{folder}/checkpoints/trending"
+    ledger = EventLedger(spark, checkpoint)
+
+    def revise(batch: DataFrame, label: str) -> None:
+        counted = batch.where(F.isnotnull("plays"))
+        open_now = counted.selectExpr("clock", "true AS on_time").distinct()
+        arrived = lookup(batch.where(F.isnull("plays")), open_now, "clock")
+        late = _dated(ledger.admit(arrived, label).where(F.isnull("on_time")))
+        corrections.add(as_tracks(late).withColumn("plays", F.lit(1)), label)
+        changed = counted.select(*DAY_AND_TRACK, "plays")
         counts.upsert(changed, label)
-        known = stack([changed, charts.read_keys(changed)]) if charts.exists() else changed
-        contenders = known.groupBy(day_and_track).agg(F.max("plays").alias("plays"))
+
+        corrected = corrections.read_commit(label)
+        on_time = stack([changed, _stored_for(corrected, counts)]).distinct()
+        extra = _stored_for(stack([changed, corrected]), corrections)
+        known = stack([on_time, extra]).groupBy(DAY_AND_TRACK).agg(F.sum("plays").alias("plays"))
+        if charts.exists():
+            known = stack([known, charts.read_keys(stack([changed, corrected]))])
+        contenders = known.groupBy(DAY_AND_TRACK).agg(F.max("plays").alias("plays"))
         leaders = top_per_group(contenders, ["play_date"], highest("plays", ties="track_id"), n)
         charts.upsert(leaders.select("play_date", "rank", "track_id", "plays"), label)
 
-    plays = stream_plays(spark, data_dir, files_per_batch, ["item_id"], ["item_id", "played_at"])
-    dated = as_tracks(plays).withColumn("play_date", F.col("played_at").cast("date"))
-    daily = dated.groupBy(day_and_track).agg(F.count("*").alias("plays"))
-    run_stream(daily, f"{folder}/checkpoints/trending", revise, poll_seconds)
+    plays = arriving_plays(spark, data_dir, files_per_batch, ["item_id"], ["item_id", "played_at"])
+    # A day's plays share one event time, so it closes at once. No device can move the watermark on.
+    midnight = F.timestamp_micros(F.unix_date("play_date") * F.lit(MICROS_PER_DAY))
+    has_begun = F.col("play_date") <= F.col("received_at").cast("date")
+    plays = _dated(plays).withColumn("clock", F.when(has_begun, midnight))
+    timely = plays.where(has_begun).select("event_id", "clock", "play_date", "item_id")
+    daily = as_tracks(first_arrivals(timely, f"{open_days} days")).groupBy("clock", *DAY_AND_TRACK)
+    traffic = stack([plays, daily.agg(F.count("*").alias("plays"))])
+    run_stream(traffic, checkpoint, revise, poll_seconds)
     return charts.read()
 
 
@@ -144,3 +184,15 @@ def stream_tier_changes(
     events = plays.dropna(subset=PAIR).select("user_id", "event_id", "received_at")
     run_stream(events, f"{folder}/checkpoints/tiers", detect, poll_seconds)
     return changes.read()
+
+
+def _dated(plays: DataFrame) -> DataFrame:
+    return plays.withColumn("play_date", F.col("played_at").cast("date"))
+
+
+def _stored_for(keys: DataFrame, table: Table) -> DataFrame:
+    """A table's counts for these days and tracks. The span of the days lets it skip files."""
+    day = F.unix_date("play_date")
+    span = keys.agg(F.min(day), F.max(day)).first()
+    is_near = F.col("play_date").between(*(F.date_from_unix_date(F.lit(end)) for end in span))
+    return table.read().where(is_near).join(keys.select(DAY_AND_TRACK), DAY_AND_TRACK, "left_semi")

@@ -16,7 +16,7 @@ from playweave.sources.inputs import stream_table
 from playweave.sources.schemas import RECOMMEND_REQUESTS
 from playweave.sources.scratch import materialize, output_folder
 from playweave.sources.tables import KeyedTable, Table
-from playweave.streaming.runner import run_stream, stream_plays
+from playweave.streaming.once import run_plays, stream_plays
 
 SLOT_MICROS = LIST_LIFETIME_SECONDS * MICROS_PER_SECOND
 USER_SLOT = ["user_id", "slot"]
@@ -51,7 +51,7 @@ def stream_refresh_lists(
         store.upsert(_whole_lists(content, cells, n, refreshed=True), label)
 
     plays = stream_plays(spark, data_dir, files_per_batch, PAIR, [*PAIR, "play_count"])
-    run_stream(plays, f"{folder}/checkpoints/refresh", rescore, poll_seconds)
+    run_plays(plays, f"{folder}/checkpoints/refresh", rescore, poll_seconds)
     entries = store.read().select("*", F.posexplode("entries").alias("place", "entry"))
     return entries.select("user_id", (F.col("place") + 1).alias("rank"), "entry.*", "refreshed")
 
@@ -72,7 +72,9 @@ def stream_list_invalidation(
     log = Table(spark, f"{folder}/traffic", ["slot"])
     outcomes = KeyedTable(spark, f"{folder}/list_validity", ["request_id"])
 
-    def decide(arrived: DataFrame, label: str) -> None:
+    def decide(batch: DataFrame, label: str) -> None:
+        time = F.coalesce("requested_at", "received_at").alias("time")
+        arrived = _with_slots(batch.select("user_id", time, "request_id"))
         log.append(arrived, label)
         log.compact()
         first, last = arrived.agg(F.min("slot") - 1, F.max("slot") + 1).first()
@@ -82,14 +84,9 @@ def stream_list_invalidation(
         outcomes.upsert(_list_validity(requests, plays), label)
 
     requests = signed_in(stream_table(spark, data_dir, RECOMMEND_REQUESTS, files_per_batch))
-    plays = stream_plays(spark, data_dir, files_per_batch, PAIR, ["user_id", "received_at"])
-    traffic = stack(
-        [
-            requests.select("user_id", F.col("requested_at").alias("time"), "request_id"),
-            plays.select("user_id", F.col("received_at").alias("time")),
-        ]
-    )
-    run_stream(_with_slots(traffic), f"{folder}/checkpoints/invalidation", decide, poll_seconds)
+    plays = stream_plays(spark, data_dir, files_per_batch, PAIR, ["user_id"])
+    traffic = stack([requests.select("user_id", "requested_at", "request_id"), plays])
+    run_plays(traffic, f"{folder}/checkpoints/invalidation", decide, poll_seconds)
     return outcomes.read()
 
 

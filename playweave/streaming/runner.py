@@ -1,15 +1,10 @@
 """Runs a stream into tables so that a restart neither loses nor doubles a batch."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playweave.operators.plays import as_history_rows
-from playweave.sources.inputs import stream_table
-from playweave.sources.schemas import FEEDBACK_EVENTS
 from playweave.sources.scratch import ScratchTable, scratch_scope
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -17,32 +12,6 @@ DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
-def stream_plays(
-    spark: SparkSession,
-    data_dir: str,
-    files_per_batch: int | None,
-    required: Sequence[str] = (),
-    columns: Sequence[str] | None = None,
-) -> DataFrame:
-    """Feedback events as history rows, each event once however late it or its copies come.
-
-    Events with a null in a ``required`` column are left out first, and only ``columns`` are carried
-    on. The seen ids stay in the state store for good. Copies that arrive together are dropped
-    before the shuffle, so a flood of one event spares its task.
-    """
-
-    def first_copies(batches):
-        for batch in batches:
-            yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
-
-    rows = as_history_rows(stream_table(spark, data_dir, FEEDBACK_EVENTS, files_per_batch))
-    for name in required:
-        rows = rows.where(F.isnotnull(name))
-    if columns is not None:
-        rows = rows.select("event_id", *columns)
-    return rows.mapInArrow(first_copies, rows.schema).dropDuplicates(["event_id"])
-
-
 def run_stream(
     stream: DataFrame,
     checkpoint: str,
@@ -52,14 +21,16 @@ def run_stream(
     """Call ``handle`` with each batch's new or changed rows and a label for its commits.
 
     Spark repeats an unfinished batch with the same rows and label, and tables accept a label once.
-    The rows are stored first, so the handler may read them often and gets adaptive planning.
+    The rows are stored first, so the handler may read them often and gets adaptive planning. It is
+    spared the later batches that have no rows, such as those that only move a watermark.
     """
     spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope():
             rows = spark.read.schema(batch.schema).parquet(ScratchTable(batch).path)
-            handle(rows, f"batch-{number}")
+            if number == 0 or not rows.isEmpty():
+                handle(rows, f"batch-{number}")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     if poll_seconds is None:
