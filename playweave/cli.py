@@ -28,7 +28,7 @@ from playweave.plans import (
 )
 from playweave.session import session_builder
 from playweave.sources.tables import Table
-from playweave.streaming import feedback, freshness, live, service
+from playweave.streaming import expiry, feedback, folding, freshness, live, service
 
 JOB_MODULES = (
     ingest,
@@ -48,6 +48,8 @@ JOB_MODULES = (
     monitoring,
     feedback,
     freshness,
+    folding,
+    expiry,
     service,
     live,
 )

@@ -95,6 +95,30 @@ class HybridModel(Storable):
         audience = self.audience(cells) if audience is None else audience
         return top_per_group(self._scored(cells, audience, n), ["user_id"], highest("score"), n)
 
+    def lists_by_model(
+        self, cells: DataFrame, n: int, vectors: DataFrame | None = None
+    ) -> DataFrame:
+        """Each user's factor, content and blended list, by ``model_type``, from two searches.
+
+        ``vectors`` stand in for the trained ones of the users of the cells.
+        """
+        depth, audience = CANDIDATES_PER_ENTRY * n, self.audience(cells)
+        queries = of_users(self.factors.users, audience) if vectors is None else vectors
+        by_factors, by_content = concurrently(
+            cells.sparkSession,
+            lambda: materialize(self.factors.catalog.top_matches(queries, "user_id", depth, cells)),
+            lambda: materialize(self.content.recommend(cells, depth)),
+        )
+        lists = {"als": by_factors, "content": by_content}
+        asked = {name: of_users(own, weighing(audience, name)) for name, own in lists.items()}
+        candidates = with_comparable_scores(merge_candidates("user_id", **asked), "user_id")
+        scored = candidates.join(audience, "user_id").withColumn("score", hybrid_score())
+        lists["ensemble"] = top_per_group(scored, ["user_id"], highest("score"), n)
+        return stack(
+            own.select(F.lit(name).alias("model_type"), *by_factors.columns)
+            for name, own in lists.items()
+        ).where(F.col("rank") <= n)
+
     def recommend_varied(self, cells: DataFrame, n: int) -> DataFrame:
         """Like :meth:`recommend`, but picking candidates by the tier's diversity weight."""
         scored = self._scored(cells, self.audience(cells), n)

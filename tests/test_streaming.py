@@ -11,6 +11,8 @@ from playweave.operators.hybrid import HybridModel
 from playweave.operators.releases import Releases, latest_boundary
 from playweave.plans import serving_sql
 from playweave.streaming import (
+    expiry,
+    expiry_sql,
     feedback,
     feedback_sql,
     freshness,
@@ -52,8 +54,9 @@ def arriving(tmp_path) -> Dataset:
             "list_validity",
         ),
         (service.stream_service_metrics, service_sql.STREAM_SERVICE_METRICS, "traffic_windows"),
+        (expiry.stream_expire_lists, expiry_sql.STREAM_EXPIRE_LISTS, "timed_lists"),
     ],
-    ids=["ingest", "totals", "trending", "tiers", "lists", "invalidation", "metrics"],
+    ids=["ingest", "totals", "trending", "tiers", "lists", "invalidation", "metrics", "expiry"],
 )
 def test_stream_resumes_without_losing_or_doubling(
     spark, arriving, output, monkeypatch, job, statement, last_table
@@ -170,8 +173,8 @@ def test_live_service_stores_expires_invalidates_and_retrains(spark, tmp_path, o
     assert [first[number].cache_outcome for number in range(1, 5)] == ["miss"] * 3 + [None]
 
     top_track = first[2].track_ids[0]
-    play = (1, 2, top_track, 200.0, "content", None, MIDNIGHT + timedelta(seconds=20))
-    again = [request(5, 309, 1), request(6, 30, 2), request(7, 310, 3)]
+    play = (1, 2, top_track, 200.0, "content", None, MIDNIGHT + timedelta(seconds=30.2))
+    again = [request(5, 309, 1), request(6, 30.9, 2), request(7, 310, 3)]
     again.append(request(8, 30, 1, liked=[8]))
     with stopped_before_commit(monkeypatch, "live_responses"):
         run([*again, request(9, 21_590, 1, n=3)], [play, play])
