@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playweave.operators.plays import feedback_plays, user_activity, user_totals
+from playweave.operators.ranges import HistoryStore
 from playweave.operators.ranking import highest, pack_lists, top_overall
 from playweave.operators.serving import OK, answer_requests, signed_in, with_defaults
 from playweave.operators.store import (
@@ -22,7 +23,12 @@ from playweave.plans.common import (
     training_cells,
 )
 from playweave.sources.inputs import read_table
-from playweave.sources.schemas import APP_USERS, FEEDBACK_EVENTS, RECOMMEND_REQUESTS
+from playweave.sources.schemas import (
+    APP_USERS,
+    FEEDBACK_EVENTS,
+    LISTENING_HISTORY,
+    RECOMMEND_REQUESTS,
+)
 from playweave.sources.scratch import materialize, output_folder
 
 
@@ -116,6 +122,36 @@ def merge_feedback_totals(
     return as_tracks(stored.totals.read())
 
 
+def history_range_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store_dir: str | None = None,
+    lookups_path: str | None = None,
+    days: int = 30,
+) -> DataFrame:
+    """Report the last month's listening of every request's user and of each of its liked tracks.
+
+    The history is first stored as ``clustered_history``, unless a ``store_dir`` names such a store.
+    A Parquet table at ``lookups_path`` is answered instead of the requests; each of its rows has
+    its own ``side``, ``entity_id``, ``since`` and ``until``.
+    """
+    path = store_dir or f"{output_folder(spark, output_dir)}/clustered_history"
+    store = HistoryStore(spark, path)
+    if store_dir is None:
+        store.replace(read_table(spark, data_dir, LISTENING_HISTORY))
+    if lookups_path is not None:
+        return store.activity(spark.read.parquet(lookups_path))
+
+    requests, until = read_table(spark, data_dir, RECOMMEND_REQUESTS), F.col("requested_at")
+    span = until - F.make_dt_interval(F.lit(days)), until
+    liked = F.explode(F.array_distinct(F.array_compact("liked_track_ids")))
+    of_users = signed_in(requests).select("request_id", F.lit("user"), "user_id", *span)
+    of_tracks = requests.select("request_id", F.lit("track"), liked, *span)
+    lookups = of_users.union(of_tracks).toDF("request_id", "side", "entity_id", "since", "until")
+    return store.activity(lookups).drop("since", "until")
+
+
 def cache_tier_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all users by their plays, and plan whose lists go to the hot and to the warm cache."""
     accounts = read_table(spark, data_dir, APP_USERS)

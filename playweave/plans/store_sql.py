@@ -82,3 +82,21 @@ SELECT coalesce(p.cache_tier, 'unplanned') AS cache_tier,
 FROM ({CACHE_TIER_PLAN}) p FULL JOIN recommend_requests r ON nullif(r.user_id, 0) = p.user_id
 GROUP BY 1
 """
+
+HISTORY_RANGE_LOOKUP = """
+WITH lookups AS (
+    SELECT request_id, requested_at, 'user' AS side, user_id AS entity_id
+    FROM recommend_requests WHERE user_id <> 0
+    UNION SELECT request_id, requested_at, 'track', unnest(liked_track_ids) FROM recommend_requests
+), sided AS (
+    SELECT 'user' AS side, user_id AS entity_id, * FROM listening_history
+    UNION ALL SELECT 'track', track_id, * FROM listening_history
+)
+SELECT request_id, l.side, l.entity_id, count(played_at) AS history_rows,
+    coalesce(sum(greatest(coalesce(play_count, 1), 0)) FILTER (played_at IS NOT NULL), 0)::BIGINT
+        AS total_plays,
+    max(played_at) AS last_played
+FROM lookups l LEFT JOIN sided s ON s.side = l.side AND s.entity_id = l.entity_id
+    AND played_at >= requested_at - INTERVAL 30 DAY AND played_at < requested_at
+WHERE l.entity_id IS NOT NULL GROUP BY request_id, l.side, l.entity_id
+"""

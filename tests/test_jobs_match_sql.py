@@ -51,11 +51,13 @@ def test_large_data_paths_give_the_same_rows(spark, data, large_data_paths, name
     [
         "coverage_and_novelty",
         "export_service_metrics",
+        "history_range_lookup",
         "latency_report",
         "matrix_stats",
         "popularity_baseline_metrics",
         "retrain_and_republish",
         "setup_trainer_store",
+        "stream_expire_lists",
         "stream_trending_daily",
         "temporal_split",
     ],
