@@ -143,3 +143,21 @@ SELECT avg(coalesce(tracks, 0) * least(20 / size, 1) / truth_size)
 FROM (SELECT user_id, count(*) AS truth_size FROM truth GROUP BY user_id)
 JOIN candidates USING (user_id) LEFT JOIN findable USING (user_id)
 """
+
+LISTENING_OUTCOMES = """
+SELECT user_id, model_type AS model, listen_seconds AS outcome
+FROM (SELECT DISTINCT * FROM feedback_events)
+WHERE user_id IS NOT NULL AND isfinite(listen_seconds) AND listen_seconds >= 0
+    AND model_type IN ('als', 'content', 'ensemble')
+"""
+
+# The exact columns of the decision between models. Its intervals are random, so SQL has none.
+LISTENING_GAPS = f"""
+WITH means AS (
+    SELECT model, count(DISTINCT user_id) AS users, avg(outcome) AS mean
+    FROM ({LISTENING_OUTCOMES}) GROUP BY model
+)
+SELECT a.model AS model_a, b.model AS model_b, a.users AS users_a, b.users AS users_b,
+    a.mean AS mean_a, b.mean AS mean_b, a.mean - b.mean AS difference
+FROM means a JOIN means b ON a.model < b.model
+"""
