@@ -24,7 +24,7 @@ def answer_similar_calls(model: HybridModel, calls: DataFrame, catalog: DataFram
 
     Each of its ``similar_tracks`` has an id, a title, an artist and a score. An unknown track gets
     none, and neighbours that have left the catalog are dropped. A track is searched once per model,
-    however often it was asked for.
+    however often it was asked for, and a call meets only the list cut to its own length.
     """
     searches: dict[str, Callable[[int, DataFrame], DataFrame]] = {
         "als": model.factors.similar_items,
@@ -44,7 +44,8 @@ def answer_similar_calls(model: HybridModel, calls: DataFrame, catalog: DataFram
     )
     checked = materialize(filled.withColumn("status_code", status))
     key = ["model_type", "item_id", "status_code"]
-    wanted = checked.where(F.col("status_code") == OK).groupBy(key).agg(F.max("n").alias("depth"))
+    lengths = materialize(checked.where(F.col("status_code") == OK).select(*key, "n").distinct())
+    wanted = lengths.groupBy(key).agg(F.max("n").alias("depth"))
     deepest = wanted.agg(F.max("depth")).first()[0] or 1
     neighbours = stack(
         search(deepest, wanted.where(F.col("model_type") == name)).withColumns(
@@ -53,11 +54,10 @@ def answer_similar_calls(model: HybridModel, calls: DataFrame, catalog: DataFram
         for name, search in searches.items()
     )
     entry = F.struct(F.col("similar_id").alias("track_id"), "title", "artist", "score")
-    lists = with_titles(neighbours, catalog, "similar_id").groupBy(key)
-    packed = lists.agg(in_rank_order(F.struct("rank", entry.alias("entry"))).alias("all"))
-    own = F.filter("all", lambda listed: listed["rank"] <= F.col("n"))["entry"]
-    similar_tracks = F.coalesce(own, F.array()).alias("similar_tracks")
-    return lookup(checked, packed, key).select(*checked.columns, similar_tracks)
+    cut = with_titles(neighbours, catalog, "similar_id").join(lengths, key).where("rank <= n")
+    lists = cut.groupBy(*key, "n").agg(in_rank_order(entry).alias("entries"))
+    similar_tracks = F.coalesce("entries", F.array()).alias("similar_tracks")
+    return lookup(checked, lists, [*key, "n"]).select(*checked.columns, similar_tracks)
 
 
 def answer_cold_starts(calls: DataFrame, items: DataFrame) -> DataFrame:
