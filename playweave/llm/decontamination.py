@@ -4,6 +4,7 @@ The filter is that of Rasmussen, Stoye and Myers (2006), and loses no match with
 """
 
 import math
+import warnings
 from dataclasses import astuple, dataclass
 
 from pyspark import Broadcast
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playweave.llm.columns import per_text
+from playweave.llm.kernels.phrases import PhraseIndex
 from playweave.llm.kernels.qgrams import WINDOW_WORDS, PatternIndex, Q
 from playweave.llm.tables import broadcast_if_few
 from playweave.operators.joins import stack
@@ -20,6 +22,7 @@ from playweave.sources.scratch import materialize
 BENCHMARK_CHARS = Limit("spark.playweave.corpus.benchmarkChars", 1_000_000)
 MAX_WINDOW_CHARS = 4096
 BYTES_PER_STEP = 2**19
+WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 LEAKS = "array<struct<item_id bigint, start bigint, end bigint, edits int, coverage double>>"
 
 
@@ -28,10 +31,10 @@ class LeakRules:
     """An item has leaked if a window of it occurs with at most ``error_rate`` edits a character.
 
     Every run of ``window_chars`` characters is a window, wherever it starts, and so is every
-    shorter run of ``window_words`` words. An item below ``window_chars`` is a window itself. Items
-    and runs of words below ``min_chars`` are too common a phrase to count. Texts are compared
-    without case, with one space for any spacing and punctuation. The budget stays below one edit in
-    eight characters, beyond which a match need share no q-gram.
+    shorter run of ``window_words`` words with at least ``min_chars``. An item below
+    ``window_chars`` is a window itself. One below ``min_chars`` has to occur without any edit and
+    as whole words. Texts are compared without case, with one space for any spacing and punctuation.
+    The budget stays below one edit in eight characters, beyond which a match need share no q-gram.
     """
 
     window_chars: int = 80
@@ -52,7 +55,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     Beside ``doc_id`` and ``item_id``, ``start`` and ``end`` enclose the best occurrence of each
     matched window, ties going to the first; ``edits`` is that of the closest window, and
     ``coverage`` the share of the item's windows that matched. Null and empty texts match nothing,
-    on either side. A repeated item counts once, and a repeated document gives its rows again.
+    on either side. A repeated item counts once, and a repeated document gives its rows again. An
+    item without any letter or digit cannot be searched for, and a warning says how many there are.
+    An empty table on either side gives no rows.
 
     The benchmark is measured and searched for in blocks of bounded size, one pass over the corpus
     for each. The corpus is never shuffled.
@@ -81,10 +86,17 @@ def drop_contaminated(
 
 
 def _blocks(benchmark: DataFrame, rules: LeakRules) -> list[DataFrame]:
-    """The distinct items that are long enough to count, dealt into at least one block."""
-    items = benchmark.select("item_id", "text").where(F.length("text") >= rules.min_chars)
-    items = materialize(items.distinct())
-    chars = items.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0]
+    """The distinct items that have a text, dealt into at least one block."""
+    items = materialize(benchmark.select("item_id", "text").where("text != ''").distinct())
+    is_wordless = ~F.col("text").rlike(WORD_CHARACTER)
+    chars, wordless, example = items.agg(
+        F.zeroifnull(F.sum(F.length("text"))),
+        F.count_if(is_wordless),
+        F.min(F.when(is_wordless, F.col("item_id"))),
+    ).first()
+    if wordless:
+        message = f"{wordless} benchmark items, such as {example}, have no word to search for"
+        warnings.warn(message, stacklevel=3)
     blocks = max(1, math.ceil(chars / BENCHMARK_CHARS.of(benchmark.sparkSession)))
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     return [items.where(block == number) for number in range(blocks)]
@@ -103,13 +115,14 @@ def _search(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
 
 def _leaks(block: Broadcast, rules: LeakRules) -> Column:
     """What a row's ``text`` holds of one block of items."""
-    settings = astuple(rules)
+    settings, shortest = astuple(rules), max(rules.min_chars, Q)
 
     def prepare():
-        ids = [item_id for item_id, _ in block.value]
-        index = PatternIndex([text for _, text in block.value], *settings)
+        ids, items = ([row[field] for row in block.value] for field in range(2))
+        passages, phrases = PatternIndex(items, *settings), PhraseIndex(items, shortest)
         return lambda texts: [
-            [(ids[item], *match) for item, *match in leaks] for leaks in index.search(texts)
+            [(ids[item], *match) for item, *match in edited + exact]
+            for edited, exact in zip(passages.search(texts), phrases.search(texts))
         ]
 
     return per_text(prepare, LEAKS, BYTES_PER_STEP)
