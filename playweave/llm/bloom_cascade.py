@@ -7,19 +7,23 @@ mistake. A key is listed if it passes an odd number of levels.
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from contextlib import ExitStack
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playweave.llm.columns import let, spare_names
+from playweave.operators.joins import stack
 from playweave.operators.ranking import in_rank_order
 from playweave.session import Limit
-from playweave.sources.scratch import materialize, scratch_scope
+from playweave.sources.scratch import kept_until, materialize
 
-CASCADE_BYTES = Limit("spark.playweave.corpus.cascadeBytes", 8 * 2**20)
+CASCADE_BYTES = Limit("spark.playweave.corpus.cascadeBytes", 32 * 2**20)
 ERROR_SHARE = 1 / 64
 WORD_BITS = 64
+WORDS_PER_PAGE = 4096
 
 
 class CascadeTooLarge(ValueError):
@@ -28,29 +32,25 @@ class CascadeTooLarge(ValueError):
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """``size`` 64-bit ``words``, spelled in decimal, in which a key sets ``hashes`` bits."""
+    """The layout of ``size`` 64-bit words in which a key sets ``hashes`` bits."""
 
     seed: int
     hashes: int
     size: int
-    words: str = ""
 
-    def holding(self, keys: DataFrame) -> Self:
+    def pages(self, keys: DataFrame) -> DataFrame:
+        """The ``words`` that hold these keys, in runs that sort by their ``page``."""
         bits = keys.select(F.explode(F.transform(self._probes(), self._bit_of(F.col("key")))))
         ones = bits.selectExpr(f"col DIV {WORD_BITS}", f"shiftleft(1L, int(col % {WORD_BITS}))")
         zeros = keys.sparkSession.range(self.size).selectExpr("id AS place", "0L AS word")
-        word = F.bit_or("word").cast("string").alias("word")
-        merged = zeros.union(ones).groupBy("place").agg(word)
-        (words,) = merged.agg(F.array_join(in_rank_order("word", rank="place"), ",")).first()
-        return replace(self, words=words)
-
-    def passes(self, key: Column) -> Column:
-        # Spark folds this into one constant array before any task runs.
-        words = F.split(F.lit(self.words), ",").cast("array<bigint>")
+        merged = zeros.union(ones).groupBy("place").agg(F.bit_or("word").alias("word"))
+        page = F.array(F.lit(self.seed), F.expr(f"place DIV {WORDS_PER_PAGE}")).alias("page")
+        return merged.groupBy(page).agg(in_rank_order("word", rank="place").alias("words"))
 
+    def passes(self, key: Column, words: Column, start: int = 0) -> Column:
         def is_set(probe: Column) -> Column:
             bit = self._bit_of(key)(probe)
-            word = words[(bit / WORD_BITS).cast("int")]
+            word = words[start + (bit / WORD_BITS).cast("int")]
             return F.bit_get(word, (bit % WORD_BITS).cast("int")) == 1
 
         return F.forall(self._probes(), is_set)
@@ -65,7 +65,13 @@ class BloomFilter:
 
 @dataclass(frozen=True)
 class BloomCascade:
+    """The filters, and one stored row with the ``words`` of all of them.
+
+    Tasks get that row through a scalar subquery, as packed numbers that are no part of the plan.
+    """
+
     levels: tuple[BloomFilter, ...]
+    words: DataFrame
 
     @classmethod
     def build(
@@ -74,28 +80,50 @@ class BloomCascade:
         """Encode the ``key`` column of ``listed``, exactly for every ``key`` of ``universe``.
 
         Each level is sized to let through about ``error_share`` as many keys as it holds, however
-        large the universe. Repeated keys count once and null keys not at all.
+        large the universe. Repeated keys count once, and null keys and those outside it not at all.
         """
         both = listed.selectExpr("key", "true AS listed").union(universe.selectExpr("key", "false"))
+        keys = both.dropna().groupBy("key").agg(F.max("listed"), ~F.min("listed"))
         room, levels = CASCADE_BYTES.of(listed.sparkSession), []
-        with scratch_scope():
-            keys = materialize(both.dropna().groupBy("key").agg(F.max("listed").alias("listed")))
-            held, others = keys.where("listed"), keys.where("NOT listed")
-            n_held, n_others = keys.agg(F.count_if("listed"), F.count_if(~F.col("listed"))).first()
-            while n_held:
-                hashes = math.ceil(-math.log2(error_share * n_held / max(n_held, n_others)))
-                size = math.ceil(n_held * hashes / math.log(2) / WORD_BITS)
-                room -= size * WORD_BITS // 8
-                if room < 0:
-                    raise CascadeTooLarge(f"the filters exceed {CASCADE_BYTES.key}")
-                levels.append(BloomFilter(len(levels), hashes, size).holding(held))
-                errors = materialize(others.where(levels[-1].passes(F.col("key"))))
-                held, others, n_held, n_others = errors, held, errors.count(), n_held
-        return cls(tuple(levels))
-
-    def contains(self, key: Column) -> Column:
-        """Whether a key is listed. One from outside the universe may be misjudged."""
-        held = F.lit(False)
-        for level in reversed(self.levels):
-            held = F.when(level.passes(key), ~held).otherwise(False)
-        return key.isNotNull() & held
+        pages = [BloomFilter(0, 1, 0).pages(listed.limit(0))]
+        with ExitStack() as work:
+            with kept_until(work):
+                keys = materialize(keys.toDF("key", "listed", "occurs").where("occurs"))
+                held, others = keys.where("listed"), keys.where("NOT listed")
+                n_held, n_others = held.count(), others.count()
+                while n_held:
+                    hashes = math.ceil(-math.log2(error_share * n_held / max(n_held, n_others)))
+                    size = math.ceil(n_held * hashes / math.log(2) / WORD_BITS)
+                    room -= size * WORD_BITS // 8
+                    if room < 0:
+                        raise CascadeTooLarge(f"the filters exceed {CASCADE_BYTES.key}")
+                    levels.append(BloomFilter(len(levels), hashes, size))
+                    pages.append(materialize(levels[-1].pages(held)))
+                    level = cls((levels[-1],), _one_row(pages[-1]))
+                    errors = materialize(level.only_listed(others))
+                    held, others, n_held, n_others = errors, held, errors.count(), n_held
+            return cls(tuple(levels), materialize(_one_row(stack(pages))))
+
+    def with_listed(self, rows: DataFrame, name: str, keys: Column) -> DataFrame:
+        """Add the listed ones of each row's keys. One outside the universe may be misjudged."""
+
+        def is_listed(key: Column, words: Column) -> Column:
+            held, start = F.lit(False), sum(level.size for level in self.levels)
+            for level in reversed(self.levels):
+                start -= level.size
+                held = F.when(level.passes(key, words, start), ~held).otherwise(False)
+            return key.isNotNull() & held
+
+        # The column is used once, so Spark puts the subquery in its place and no row copies it.
+        (bits,) = spare_names(rows, "bits")
+        hits = let(F.col(bits), lambda words: F.filter(keys, lambda key: is_listed(key, words)))
+        return rows.withColumn(bits, self.words.scalar()).withColumn(name, hits).drop(bits)
+
+    def only_listed(self, keys: DataFrame) -> DataFrame:
+        """The listed values of the ``key`` column."""
+        marked = self.with_listed(keys.select("key"), "hits", F.array("key"))
+        return marked.select(F.explode("hits").alias("key"))
+
+
+def _one_row(pages: DataFrame) -> DataFrame:
+    return pages.agg(F.flatten(in_rank_order("words", rank="page")).alias("words"))

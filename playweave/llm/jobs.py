@@ -95,10 +95,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by the default rules, and else by whether its host is spam."""
+def url_verdicts(spark: SparkSession, data_dir: str, block_list: str | None = None) -> DataFrame:
+    """Allow or block every page by the default rules, and else by whether its host is listed.
+
+    ``block_list`` is a text file or folder with one host a line. Without it, the hosts that have a
+    spam word in their name are listed.
+    """
     pages = read_table(spark, data_dir, PAGES)
-    judged = filter_urls(pages, rule_table(spark, DEFAULT_RULES), hosts_named(pages))
+    hosts = hosts_named(pages)
+    if block_list is not None:
+        hosts = spark.read.text(block_list).select(F.trim("value").alias("host"))
+    judged = filter_urls(pages, rule_table(spark, DEFAULT_RULES), hosts)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playweave.llm.bloom_cascade import BloomCascade, CascadeTooLarge
 from playweave.llm.columns import let, or_empty, spare_names
-from playweave.operators.joins import lookup
+from playweave.operators.joins import stack
 from playweave.sources.scratch import materialize
 
 # Host, start of the path, and verdict.
@@ -21,6 +21,7 @@ DEFAULT_RULES = (
 SPAM_WORDS = tuple("ads adserver bets betting casino pills poker porn viagra warez xxx".split())
 LISTED = "listed"
 MAX_SHAPES = 10_000
+MAX_HALVINGS = 24
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -50,10 +51,13 @@ def filter_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame) ->
     starts with its own. The longest rule wins, and of equally long ones a block. Without a rule, a
     URL is blocked if it lies on or below a ``host`` of ``blocked_hosts``, whatever its port or user
     name. A null URL or one without ``://`` has an empty host and path and is allowed. Rules and
-    hosts that are null or empty are ignored, and a null rule path is empty. All rows are returned.
+    hosts that are null or empty are ignored, and a null rule path is empty. All rows are returned,
+    none for an empty table, and columns with the added names are replaced.
 
     Every key that any URL could match is known beforehand, so a Bloom filter cascade answers
-    exactly, and pages are neither joined nor shuffled. Only lists too large for that are joined.
+    exactly, and pages are neither joined nor shuffled. If one cascade would be too large to send,
+    the hosts are halved by their hash, and each half gets its own. Rules in more than 10,000
+    combinations of host depth and path length are refused, as each URL probes once for each.
     """
     listed = materialize(_listed_keys(rules, blocked_hosts))
     shapes = listed.drop("key").distinct().limit(MAX_SHAPES + 1).collect()
@@ -61,15 +65,17 @@ def filter_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame) ->
         raise ValueError(f"rules have more than {MAX_SHAPES} combinations of depth and path length")
     address = split_url(or_empty("url"))
     keys = let(address, lambda parts: _candidate_keys(parts, shapes))
-    universe = pages.select("url", F.explode(keys).alias("key"))
     (hits,) = spare_names(pages, "hits")
-    try:
-        cascade = BloomCascade.build(listed, universe)
-        matched = pages.withColumn(hits, F.filter(keys, cascade.contains))
-    except CascadeTooLarge:
-        found = lookup(universe, listed.select("key"), "key", "left_semi")
-        by_url = found.groupBy("url").agg(F.collect_set("key").alias(hits))
-        matched = lookup(pages, by_url, "url")
+
+    def matched(share: DataFrame, halvings: int = 0) -> DataFrame:
+        try:
+            cascade = BloomCascade.build(listed, share.select(F.explode(keys).alias("key")))
+        except CascadeTooLarge:
+            if halvings == MAX_HALVINGS:
+                raise
+            half = F.bit_get(F.xxhash64(address["host"]), F.lit(halvings))
+            return stack(matched(share.where(half == bit), halvings + 1) for bit in (0, 1))
+        return cascade.with_listed(share, hits, keys)
 
     best = F.col(hits)
     verdicts = {
@@ -78,7 +84,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame) ->
         "rule": F.when(best["is_rule"], best["name"]),
         "verdict": F.when(best["blocks"], "block").otherwise("allow"),
     }
-    decided = matched.withColumn(hits, F.array_max(F.transform(hits, _precedence)))
+    decided = matched(pages).withColumn(hits, F.array_max(F.transform(hits, _precedence)))
     return decided.withColumns(verdicts).drop(hits)
 
 

@@ -22,7 +22,7 @@ def test_a_cascade_of_weak_filters_is_still_exact(spark):
     cascade = BloomCascade.build(listed.union(listed), universe, error_share=0.2)
     assert len(cascade.levels) >= 4
     assert sum(level.size for level in cascade.levels) * 64 < 20 * listed.count()
-    found = universe.where(cascade.contains(F.col("key")))
+    found = cascade.only_listed(universe)
     assert sorted(tuples(found)) == sorted(tuples(listed))
 
 
@@ -35,8 +35,22 @@ def test_verdicts_equal_sql_without_a_join(spark, corpus, tmp_path):
         assert "Join" not in physical_plan(verdicts) and "Exchange" not in physical_plan(verdicts)
 
 
-@pytest.mark.parametrize("cascade_bytes", ["0", "1000000"])
-def test_ties_and_listed_hosts_with_a_cascade_or_a_join(spark, cascade_bytes):
+@pytest.mark.parametrize("cascade_bytes, cascades", [("9000", 2), ("1000000", 1)])
+def test_a_long_block_list_matches_as_plain_sets_do(spark, tmp_path, cascade_bytes, cascades):
+    blocked = {f"h{number}.com" for number in range(0, 60_000, 3)}
+    hosts = [f"{'www.' * (number % 2)}h{number}.com" for number in range(24_000)]
+    (tmp_path / "hosts.txt").write_text("\n".join(blocked))
+    data = corpus_folder(tmp_path, pages=[*enumerate(f"http://{host}/" for host in hosts)])
+    with configured(spark, {"spark.playweave.corpus.cascadeBytes": cascade_bytes}):
+        verdicts = jobs.url_verdicts(spark, data.folder, str(tmp_path / "hosts.txt"))
+    expected = [(host, host.removeprefix("www.") in blocked) for host in hosts]
+    assert sorted(tuples(verdicts.selectExpr("host", "verdict = 'block'"))) == sorted(expected)
+    plan = physical_plan(verdicts)
+    assert "Join" not in plan and " AS bits" not in plan and len(plan) < 20_000 * cascades
+    assert plan.count("url:string") == cascades
+
+
+def test_ties_and_listed_hosts(spark):
     rules = [("a.com", "/x", "allow"), ("A.com", "/x", "block"), ("b.com", "/ok", "allow")]
     rules += [(None, "/", "block"), ("", "", "block"), ("d.com", None, "block")]
     expected = {
@@ -50,8 +64,7 @@ def test_ties_and_listed_hosts_with_a_cascade_or_a_join(spark, cascade_bytes):
     pages = table(spark, [(None, url) for url in expected] * 2, PAGES.ddl)
     pages = with_extras(pages, "host", "verdict", "key", "hits")
     hosts = table(spark, [("b.com",), (None,)], "host string")
-    with configured(spark, {"spark.playweave.corpus.cascadeBytes": cascade_bytes}):
-        judged = filter_urls(pages, rule_table(spark, rules), hosts)
+    judged = filter_urls(pages, rule_table(spark, rules), hosts)
     assert {row.url: (row.rule, row.verdict) for row in judged.collect()} == expected
     assert judged.count() == pages.count()
     assert_extras_survive(judged, "key", "hits")
