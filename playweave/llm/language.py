@@ -10,18 +10,20 @@ from itertools import chain
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playweave.functions.numbers import ratio
 from playweave.llm.columns import per_text, spare_names
 from playweave.llm.kernels.automata import CrossParser, Lanes, spelling, suffix_automaton
+from playweave.llm.tables import broadcast_if_few
 from playweave.operators.ranking import top_per_group
 from playweave.sources import files
 from playweave.sources.scratch import materialize
 from playweave.sources.storable import Storable
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
+LANGUAGES_PER_PASS = 128
 RESIDENT_PARSERS = 8
 PASSAGE_CHARS = 256
 PASSAGES_PER_LANGUAGE = 256
@@ -29,6 +31,7 @@ MIN_SCORE = 0.5
 BITS_PER_DOUBLING = 4.0
 BYTES_PER_STEP = 2**20
 LETTER = r"\p{L}"
+GUESS = "struct<bits double, lang string, odds double, spelled double>"
 
 
 @dataclass(frozen=True)
@@ -46,10 +49,7 @@ class LanguageModel(Storable):
         """
         usable = F.isnotnull("lang") & F.col("text").rlike(LETTER)
         rows = labelled.where(usable).select("lang", "text", F.xxhash64("text").alias("draw"))
-        draws = materialize(rows.select("lang", "draw").distinct())
-        if draws.select("lang").distinct().count() > MAX_LANGUAGES:
-            raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-        drawn = F.broadcast(_lowest_draws(draws, passages))
+        drawn = broadcast_if_few(_lowest_draws(rows.select("lang", "draw").distinct(), passages))
         pattern = F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}")
         cut = rows.join(drawn, ["lang", "draw"], "left_semi").select(
             "lang", F.explode(F.regexp_extract_all("text", pattern, 0)).alias("passage")
@@ -74,46 +74,66 @@ class LanguageModel(Storable):
         The score is the winner's share of the odds, times the share of the text that its reference
         can spell at all. Ties go to the language that sorts first. A text that is null or has no
         letter is ``und`` with score 0, as is every text if no language was learned. Repeated rows
-        get equal answers.
+        get equal answers, an empty table stays empty, and columns so named are replaced.
+
+        Any number of languages is parsed against, a bounded group of them in each pass.
         """
-        languages = sorted(self.references)
+        languages, (name,) = sorted(self.references), spare_names(docs, "guesses")
+        judged = docs.withColumn(name, F.array().cast(f"array<{GUESS}>"))
+        for first in range(0, len(languages), LANGUAGES_PER_PASS):
+            guess = self._best_of(docs.sparkSession, languages[first : first + LANGUAGES_PER_PASS])
+            so_far = materialize(judged) if first else judged
+            judged = so_far.withColumn(name, F.array_compact(F.array_append(name, guess)))
+        best = F.array_min(name)
+
+        def with_odds(odds: Column, guess: Column) -> Column:
+            return odds + guess["odds"] * 2 ** ((best["bits"] - guess["bits"]) / BITS_PER_DOUBLING)
+
+        answers = {
+            "lang_pred": F.coalesce(best["lang"], F.lit(UNDETERMINED)),
+            "score": ratio(best["spelled"], F.aggregate(name, F.lit(0.0), with_odds)),
+        }
+        return judged.withColumns(answers).drop(name)
+
+    def keep_identified(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+        """The documents, unchanged, whose language is determined with at least ``min_score``.
+
+        A model that has learned no language has no ground to reject any, and keeps them all.
+        """
+        if not self.references:
+            return docs
+        judged = self.identify(docs.select("text", F.struct("*").alias("row")))
+        known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+        return judged.where(known).select("row.*")
+
+    def _best_of(self, spark: SparkSession, languages: list[str]) -> Column:
+        """A text's best guess among these, with the odds of them all against it, or null."""
         references = [self.references[lang].encode() for lang in languages]
         phrase_bits = np.log2([len(reference) for reference in references])[:, None]
-        automata = docs.sparkSession.sparkContext.broadcast([*map(suffix_automaton, references)])
+        automata = spark.sparkContext.broadcast([*map(suffix_automaton, references)])
 
         def prepare():
             # A parser's table takes megabytes, so only the first few are kept between steps.
             resident = [*map(CrossParser, automata.value[:RESIDENT_PARSERS])]
 
-            def identify(texts: list[str]) -> list[tuple[str, float]]:
-                if not languages:
-                    return [(UNDETERMINED, 0.0)] * len(texts)
+            def guesses(texts: list[str]) -> list[tuple | None]:
                 lanes = Lanes(spelling(texts))
                 parsers = chain(resident, map(CrossParser, automata.value[RESIDENT_PARSERS:]))
                 parses = [(one.phrases(lanes), lanes.count(one.alphabet)) for one in parsers]
                 phrases, spelled = np.stack(parses, axis=1)
                 bits = phrase_bits * phrases
                 odds = np.exp2((bits.min(axis=0) - bits) / BITS_PER_DOUBLING).sum(axis=0)
-                scores = spelled / np.maximum(lanes.count(np.ones(256)), 1) / odds
+                shares = spelled / np.maximum(lanes.count(np.ones(256)), 1)
                 return [
-                    (languages[best], scores[best][row])
+                    (bits[best, row], languages[best], odds[row], shares[best, row])
                     if any(map(str.isalpha, texts[row]))
-                    else (UNDETERMINED, 0.0)
+                    else None
                     for row, best in enumerate(bits.argmin(axis=0))
                 ]
 
-            return identify
+            return guesses
 
-        guess = per_text(prepare, "struct<lang string, score double>", BYTES_PER_STEP, once=True)
-        (name,) = spare_names(docs, "guess")
-        answers = {"lang_pred": F.col(name)["lang"], "score": F.col(name)["score"]}
-        return docs.withColumn(name, guess).withColumns(answers).drop(name)
-
-    def keep_identified(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """The documents, unchanged, whose language is determined with at least ``min_score``."""
-        judged = self.identify(docs.select("text", F.struct("*").alias("row")))
-        known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-        return judged.where(known).select("row.*")
+        return per_text(prepare, GUESS, BYTES_PER_STEP, once=True)
 
 
 def _lowest_draws(rows: DataFrame, n: int) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import zlib
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -75,3 +76,18 @@ def test_ties_go_to_the_first_language_and_no_labels_to_none(spark, monkeypatch)
     tied = LanguageModel({"b": "same words ", "a": "same words "}).identify(docs).first()
     assert (tied.lang_pred, tied.score) == ("a", 0.5)
     assert LanguageModel.fit(docs.limit(0)).identify(docs).first().lang_pred == "und"
+
+
+def test_hundreds_of_languages_are_judged_as_plain_parsing_judges_them(spark):
+    rows = [(prose(number, 12), f"made-up-{number:03}") for number in range(257)]
+    model = LanguageModel.fit(table(spark, rows, "text string, lang string"))
+    texts = [rows[0][0], rows[256][0], *(prose(seed, 3) for seed in range(300, 310))]
+    for row in model.identify(documents(spark, texts)).collect():
+        costs = sorted(
+            (plain_phrases(f"{row.text} ", f"{text} ") * math.log2(len(text) + 1), lang, text)
+            for text, lang in rows
+        )
+        (fewest, lang, reference), letters = costs[0], row.text.replace(" ", "")
+        odds = sum(2 ** ((fewest - bits) / 4) for bits, _, _ in costs)
+        spelled = sum(letter in reference for letter in letters) / len(letters)
+        assert (row.lang_pred, row.score) == (lang, pytest.approx(spelled / odds))
