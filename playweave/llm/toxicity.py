@@ -29,12 +29,11 @@ class ToxicitySettings:
 
     Training draws whole labelled texts by hash, ``sample_chars`` characters in expectation at most.
     A feature enters if its G statistic against the label reaches ``min_evidence``, which by default
-    is one chance in a hundred; the ``max_features`` strongest bound the model's size.
+    is one chance in a hundred. L1 and the width of the hash bound the model's size.
     """
 
     sample_chars: int = 100_000_000
     min_evidence: float = 6.6
-    max_features: int = 100_000
     epochs: int = 8
     alpha: float = 0.5
     beta: float = 1.0
@@ -91,7 +90,8 @@ class ToxicityModel(Storable):
         """Add ``score``, the chance that the whole ``text`` is toxic, and ``predicted``, 0 or 1.
 
         A score of exactly 0.5 predicts 1. A null or empty text is scored by the bias alone, and
-        repeated rows get equal scores.
+        repeated rows get equal scores. An empty table stays empty. Columns so named are replaced,
+        so rename a language ``score`` that should stay.
         """
         sparse = np.array(self.features, np.int64), np.array(self.weights), self.bias
         shared = docs.sparkSession.sparkContext.broadcast(sparse)
@@ -142,8 +142,7 @@ def _informative_features(
 
     blocks = sample.mapInArrow(count, "block bigint, counts binary").groupBy("block")
     screened = blocks.applyInArrow(screen, "feature bigint, value double, evidence double")
-    strongest = screened.orderBy(F.desc("evidence"), "feature").limit(settings.max_features)
-    chosen = strongest.toArrow().sort_by("feature")
+    chosen = screened.toArrow().sort_by("feature")
     return chosen["feature"].to_numpy(), chosen["value"].to_numpy()
 
 

@@ -1,8 +1,11 @@
 """Toxicity on held-out texts. The insults are made up for the tests."""
 
+import math
 import zlib
+from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from playweave.llm import jobs
 from playweave.llm.kernels.ftrl import Ftrl, hashed_features
@@ -31,6 +34,33 @@ def test_l1_leaves_uninformative_weights_at_exactly_zero():
     assert harmless < -3 and toxic > 3 and not any(noise)
 
 
+def test_learning_follows_the_published_update_coordinate_by_coordinate():
+    def weight(at: int) -> float:
+        shrunk = math.copysign(max(abs(pulls[at]) - 0.3, 0), pulls[at])
+        return -shrunk / ((1 + math.sqrt(squares[at])) / 0.5 + 0.1)
+
+    random, learner = np.random.default_rng(1), Ftrl(12, alpha=0.5, beta=1.0, l1=0.3, l2=0.1)
+    pulls, squares = defaultdict(float), defaultdict(float)
+    for label in random.integers(0, 2, 200):
+        features, values = random.choice(12, 4, replace=False), random.uniform(0, 2, 4)
+        learner.learn(features, values, label)
+        chance = 1 / (1 + math.exp(-sum(weight(at) * x for at, x in zip(features, values))))
+        for at, slope in zip(features, (chance - label) * values):
+            slowing = (math.sqrt(squares[at] + slope**2) - math.sqrt(squares[at])) / 0.5
+            pulls[at] += slope - slowing * weight(at)
+            squares[at] += slope**2
+    assert learner.weights() == pytest.approx([*map(weight, range(12))])
+
+
+def test_scores_equal_plain_word_counts_and_a_tie_predicts_toxic(spark):
+    (insult,) = hashed_features(["ox"])[1].tolist()
+    texts = ["ox", "Ox, ox and OX!", "boxer", f"{prose(0, 20_000)} ox ox", None]
+    for row in ToxicityModel([insult], [1.5], -1.5).score(documents(spark, texts)).collect():
+        count = [word.strip(",!") for word in (row.text or "").lower().split()].count("ox")
+        assert row.score == pytest.approx(1 / (1 + math.exp(1.5 - 1.5 * math.log2(1 + count))))
+        assert row.predicted == (count >= 1)
+
+
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, corpus):
     labels = dict(corpus.rows("SELECT doc_id, toxic FROM labels"))
     rows = jobs.toxicity_scores(spark, corpus.folder).collect()
