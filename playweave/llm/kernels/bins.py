@@ -6,8 +6,6 @@ from itertools import combinations
 
 import numpy as np
 
-MAX_IDLE_SWEEPS = 3
-
 
 def pack(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     """Bins as lists of positions in ``lengths``."""
@@ -48,12 +46,10 @@ class SwapSearch:
             self._owners[items] = number
 
     def run(self) -> list[list[int]]:
-        """Sweep until no fewer bins are possible, or several sweeps in a row have emptied none."""
-        fewest, idle = -(-self._lengths.sum() // self._capacity), 0
-        while (used := np.count_nonzero(self._fills)) > fewest and idle < MAX_IDLE_SWEEPS:
-            if not self._sweep():
-                break
-            idle = idle + 1 if np.count_nonzero(self._fills) == used else 0
+        """Sweep until no fewer bins are possible, or no exchange raises the squared fill."""
+        fewest, is_improving = -(-self._lengths.sum() // self._capacity), True
+        while is_improving and np.count_nonzero(self._fills) > fewest:
+            is_improving = self._sweep()
         return [items for items in self._bins if items]
 
     def _sweep(self) -> bool:

@@ -60,7 +60,8 @@ def pack_pieces(
     is an error. A full piece is a sequence by itself and is not shuffled. The others are dealt by
     hash into shards of about ``pieces_per_shard``, each with the whole mix of lengths. A shard is
     packed by best fit, longest first and ties to the smaller id, and then improved by moves and
-    one-for-one and two-for-one exchanges. Repeated rows are all packed.
+    one-for-one and two-for-one exchanges. Repeated rows are all packed, an empty table stays
+    empty, and columns with the added names are replaced.
     """
     stored = materialize(pieces.drop("sequence_id", "offset"))
     is_short = F.col("length") < capacity

@@ -60,6 +60,28 @@ def test_every_item_is_packed_once_in_no_more_bins_than_best_fit(lengths):
     assert len(bins) <= len(best_fit_decreasing(lengths, 30))
 
 
+def test_small_cases_are_within_one_bin_of_the_exhaustive_optimum():
+    def fewest(left: list[int], fills: tuple[int, ...] = ()) -> int:
+        if not left:
+            return len(fills)
+        placed = {
+            tuple(sorted((*fills[:at], fill + left[0], *fills[at + 1 :])))
+            for at, fill in enumerate((*fills, 0))
+            if fill + left[0] <= 30
+        }
+        return min(fewest(left[1:], own) for own in placed)
+
+    cases = np.random.default_rng(2).integers(5, 18, (100, 8))
+    excess = [len(pack(lengths, 30)) - fewest(lengths.tolist()) for lengths in cases]
+    assert set(excess) <= {0, 1} and sum(excess) <= 3
+
+
+def test_equally_long_pieces_are_placed_by_their_ids(spark):
+    pieces = table(spark, [(key, 0, 5) for key in (4, 2, 3, 1)], PIECE_COLUMNS)
+    placed = pack_pieces(pieces, capacity=10).sort("sequence_id", "offset")
+    assert tuples(placed.select("doc_id", "offset")) == [(1, 0), (2, 5), (3, 0), (4, 5)]
+
+
 def test_exchanges_empty_bins_that_best_fit_needs():
     worked = np.array([4, 4, 3, 3, 3, 3])
     assert (len(best_fit_decreasing(worked, 10)), len(pack(worked, 10))) == (3, 2)
