@@ -34,6 +34,7 @@ def format_conversations(
     ``turns_per_part`` turns goes on in further rows, each a ``part`` from 0 of so many ``parts``,
     so that no task gathers an endless conversation. Texts are never cut. A null ``role`` or
     ``text`` is empty. Of messages that repeat an id, the first by role and text is written.
+    Other columns are ignored, and an empty table gives no rows.
     """
     role, text = _escape(or_empty("role"), ROLE_ESCAPES), _escape(or_empty(), TEXT_ESCAPES)
     written = messages.select(
@@ -42,14 +43,16 @@ def format_conversations(
         text.alias("body"),
         or_empty("role").isin(*trained_roles).alias("trained"),
     )
-    places = best_paths(messages, per_tree).withColumns(
+    places = best_paths(messages, per_tree).select(
+        node().alias("node"), "branch", "path_score", "depth", "position"
+    )
+    on_paths = written.join(broadcast_if_few(places), "node").withColumns(
         {
-            "node": node(),
+            "conv_id": F.col("node.conv_id"),
             "part": F.floor(F.col("position") / turns_per_part),
             "parts": F.ceil(F.col("depth") / turns_per_part),
         }
     )
-    on_paths = written.join(broadcast_if_few(places), "node")
 
     along = Window.partitionBy("conv_id", "branch", "part").orderBy("position", "header", "body")
     is_repeat = F.lag("position").over(along).eqNullSafe(F.col("position"))

@@ -7,6 +7,7 @@ answer, and a ``score``. No row ever holds a path or a tree, and the joins carry
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playweave.llm.tables import broadcast_if_few
 from playweave.operators.joins import lookup, stack
 from playweave.operators.ranking import number_rows, top_per_group
 from playweave.sources.scratch import materialize
@@ -20,15 +21,29 @@ def node(message: str = "message_id") -> Column:
 
 
 def thread_by_turn(turns: DataFrame) -> DataFrame:
-    """Store flat conversations as trees of one branch, in which each row answers the one before.
+    """Flat conversations as trees of one branch, in which each row answers the one before.
 
     Rows go by ``turn`` with nulls last, then by ``role`` and ``text``; repeated rows all stay. They
-    are numbered through the whole table, so a long conversation is spread over tasks, and a first
-    row's parent is simply missing from its conversation.
+    are ordered through the whole table, so a long conversation is spread over tasks. Only rows that
+    share their turn take their text into that sort. The turns are read several times.
     """
-    columns = ("conv_id", "turn", "role", "text")
-    numbered = number_rows(turns.select(*columns), [*map(F.asc_nulls_last, columns)], "message_id")
-    return numbered.withColumns({"parent_id": F.col("message_id") - 1, "score": F.lit(0.0)})
+    columns, slot = ("conv_id", "turn", "role", "text"), F.struct("conv_id", "turn").alias("slot")
+    rows = turns.select(*columns, slot)
+    shared = broadcast_if_few(rows.groupBy("slot").count().where("count > 1").select("slot"))
+    alone = rows.join(shared, "slot", "left_anti").withColumn("copy", F.lit(0).cast("long"))
+    rivals = rows.join(shared, "slot", "left_semi")
+    named = alone.unionByName(number_rows(rivals, [*map(F.asc_nulls_last, columns)], "copy"))
+    messages = named.select(*columns, F.struct("turn", "copy").alias("message_id"))
+
+    order = map(F.asc_nulls_last, ("conv_id", "message_id.turn", "message_id.copy"))
+    placed = number_rows(messages.select("conv_id", "message_id"), [*order], "place")
+    earlier = placed.select((F.col("place") + 1).alias("place"), node().alias("before"))
+    links = placed.join(earlier, "place").where("conv_id <=> before.conv_id")
+    # Being aggregated tells Spark that a reader who needs no parent needs no join either.
+    parent_id = F.min("before.message_id").alias("parent_id")
+    parents = links.groupBy(node().alias("node")).agg(parent_id)
+    threaded = messages.withColumn("node", node()).join(parents, "node", "left")
+    return threaded.drop("node").withColumn("score", F.lit(0.0))
 
 
 def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
@@ -64,9 +79,9 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         (F.col("depth") - 1).alias("position"),
     )
     order = [F.desc("path_score"), F.desc("position"), "node"]
-    members = top_per_group(paths, ["conv_id"], order, per_tree, rank="branch")
+    members = materialize(top_per_group(paths, ["conv_id"], order, per_tree, rank="branch"))
     for power, level in reversed([*enumerate(levels[:-1])]):
-        members = _with_ancestors(members, level, 2**power)
+        members = members.unionByName(materialize(_ancestors(members, level, 2**power)))
     return members.select(*PATH, "position", "node.message_id")
 
 
@@ -95,10 +110,8 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
         levels.append(materialize(climbed))
 
 
-def _with_ancestors(members: DataFrame, level: DataFrame, distance: int) -> DataFrame:
-    """Add each member's ancestor at this distance. Halving distances reach every ancestor once."""
+def _ancestors(members: DataFrame, level: DataFrame, distance: int) -> DataFrame:
+    """The members' ancestors at this distance. Halving distances reach every ancestor once."""
     jumps = level.where("up IS NOT NULL").select("node", "up")
-    above = F.struct(F.col("up").alias("node"), (F.col("position") - distance).alias("position"))
-    both = F.inline(F.array(F.struct("node", "position"), above))
-    joined = members.join(jumps, "node", "left")
-    return joined.select(*PATH, both).where("position >= 0")
+    deep_enough = members.where(F.col("position") >= distance).join(jumps, "node")
+    return deep_enough.selectExpr(*PATH, "up AS node", f"position - {distance} AS position")
