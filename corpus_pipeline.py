@@ -1,6 +1,8 @@
 """Prepares a raw corpus for training: identify, deduplicate, decontaminate, redact and pack.
 
-Every stage takes the documents that the one before it kept. All but the last return documents.
+Every stage takes the documents that the one before it kept, and reads their whole texts, however
+long. All but the last return documents, with any further columns untouched. An empty table stays
+empty throughout.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +19,46 @@ from playweave.sources.scratch import ScratchTable
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the corpus is labelled with, and drop texts that are in none."""
+    """Learn the languages that the corpus is labelled with, and drop texts that are in none.
+
+    Null, empty and letterless texts go, and repeated rows share their fate. A score exactly at the
+    threshold stays. If no document has a language, there is nothing to judge by and all stay.
+    """
     return LanguageModel.fit(docs).keep_identified(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents whose fingerprints are linked."""
+    """Keep the first of each group of documents whose fingerprints are linked.
+
+    The smallest id is first, and of repeated rows one stays. Null and empty texts are one group.
+    Rows without an id all stay.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's benchmark, edited or not."""
+    """Drop the documents that hold a passage of the folder's benchmark, edited or not.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts stay, and a match that
+    uses exactly the edit budget counts.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, BENCHMARK))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and bring the lengths up to date."""
+    """Replace personal data and credentials by tags, and bring the lengths up to date.
+
+    All rows stay, a null text with a null length. Overlapping finds become one tag.
+    """
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece, with its ids, a place in a sequence."""
+    """Tokenise the documents and give each piece, with its ids, a place in a sequence.
+
+    A null or empty text is just its end token. Rows that repeat or lack an id are all packed, and
+    equally long pieces in the order of their ids. Other columns are left behind.
+    """
     return pack_pieces(tokenize_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 

@@ -17,6 +17,7 @@ LETTERS = re.compile(r"[^\W\d_]+")
 NOT_DIGITS = re.compile("[^0-9]+")
 MAILBOX = re.compile("[A-Za-z0-9._%+-]*")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+ASSIGNED = re.compile(r"""[=:](?!//)[ \t]?["']?([A-Za-z0-9_+/-]{12,}+)(?![@\w])""")
 
 
 class Span(NamedTuple):
@@ -77,6 +78,15 @@ def _ibans(text: str) -> Iterator[tuple[int, int]]:
             yield match.start(), match.start() + group.end()
 
 
+def _assigned_values(text: str) -> Iterator[tuple[int, int]]:
+    return (match.span(1) for match in ASSIGNED.finditer(text))
+
+
+def _looks_generated(value: str) -> bool:
+    """Keys switch between letters and digits again and again, which words and numbers do not."""
+    return len(re.findall("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])", value)) >= 3
+
+
 def _is_ipv4(address: str) -> bool:
     parts = (part.lstrip("0") for part in address.split("."))
     return all((len(part), part) <= (3, "255") for part in parts)
@@ -96,6 +106,7 @@ def _is_routing_number(number: str) -> bool:
 CARD_WORDS = "amex card carte credit debit karte kreditkarte mastercard tarjeta visa"
 PHONE_WORDS = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
 HOST_WORDS = "address client host ip login server"
+CREDENTIAL_WORDS = "apikey auth credential key passwd password pwd secret token"
 
 # Earlier entries win where two would cover the same characters.
 RECOGNIZERS = (
@@ -124,6 +135,7 @@ RECOGNIZERS = (
         PHONE_WORDS,
         base=True,
     ),
+    Recognizer("credential", _assigned_values, _looks_generated, 0.45, CREDENTIAL_WORDS),
     Recognizer("iban", _ibans, iban_checks, 0.85, "account bank compte cuenta iban konto"),
     Recognizer(
         "card",

@@ -12,6 +12,7 @@ from playweave.llm.components import connected_components
 from playweave.llm.kernels.simhash import GolayKeys, fingerprint
 from playweave.llm.tables import broadcast_if_few
 from playweave.operators.joins import lookup
+from playweave.operators.ranking import number_rows
 from playweave.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -24,7 +25,7 @@ def simhash(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
 
     Words lie between ASCII white space and have A to Z lowered. Every shingle votes with its XXH64,
     as often as it occurs; a tied bit is 0. A text with too few words is one shingle, and a null
-    text or one without words has the fingerprint 0.
+    text or one without words has the fingerprint 0. A column so named is replaced.
     """
 
     def signed_fingerprints(texts: list[str]) -> list[int]:
@@ -46,22 +47,28 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
-    Of rows that repeat an id, the one that sorts first stays. Rows without an id all stay.
+    Rows that repeat an id are each judged by their own text, and of near copies under one id, a
+    fixed one stays. Rows without an id all stay, and an empty table stays empty.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance).dropna(subset="doc_id")
-    by_id = groups.groupBy("doc_id").agg(
-        F.bool_or(F.col("component_id") == F.col("doc_id")).alias("stays"),
-        F.count("*").alias("rows"),
-    )
+    leads = F.col("component_id") == F.col("doc_id")
+    by_id = groups.groupBy("doc_id").agg(F.max(leads).alias("stays"), F.count("*").alias("rows"))
     surplus = materialize(by_id.where("NOT stays OR rows > 1"))
     ids = broadcast_if_few(surplus.select("doc_id"))
     kept = docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
     if surplus.where("stays").isEmpty():
         return kept
+
+    # An id no longer tells groups apart, so ids with their fingerprints are numbered instead.
     repeats = broadcast_if_few(surplus.where("stays").select("doc_id"))
-    repeated = docs.join(repeats, "doc_id", "left_semi")
-    firsts = repeated.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.struct("text")).alias("row"))
-    return kept.unionByName(firsts.select("row.*"))
+    named = groups.selectExpr("doc_id AS id", "fingerprint").distinct()
+    numbered = number_rows(named, named.columns, "doc_id")
+    leading = link_fingerprints(numbered, max_distance).where(leads)
+    leaders = numbered.join(leading, "doc_id", "semi").selectExpr("id AS doc_id", "fingerprint")
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    repeated = simhash(rows.join(repeats, "doc_id", "left_semi"), shingle_words)
+    firsts = repeated.groupBy(leaders.columns).agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return kept.unionByName(firsts.join(leaders, leaders.columns, "left_semi").select("row.*"))
 
 
 def link_fingerprints(

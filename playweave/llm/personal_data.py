@@ -17,11 +17,11 @@ def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFra
     Regular expressions propose spans, checks such as Luhn's and mod-97 confirm them, and words
     nearby raise or lower their ``score``. Addresses for mail and IPv4, cards and international
     phone numbers are ``base`` spans, which are always reported, ties in that order, even if they
-    overlap. Bank accounts, identity numbers, IPv6 addresses and other forms of cards and phone
-    numbers are added if they reach ``min_score``.
+    overlap. Credentials, bank accounts, identity numbers, IPv6 addresses and other forms of cards
+    and phone numbers are added if they reach ``min_score``.
 
     A null or empty text has no spans. Each row is read by itself, repeated ones too, in time that
-    is linear in its length.
+    is linear in its length. An empty table stays empty, and a column ``spans`` is replaced.
     """
 
     def spans(texts: list[str]) -> list:

@@ -67,7 +67,8 @@ def apply_quality_rules(
     Lines are compared in lower case, with every number as 0 and without punctuation or spacing;
     lines that leave nothing are never removed. A null text is empty, and so fails. Null hosts are
     one host. Rows with one id, or without any, count as one document, but each is judged and
-    returned. A line exactly at a limit stays.
+    returned. A line exactly at a limit stays. An empty table stays empty, and columns with the
+    added names are replaced.
     """
     digest, measured, removal = spare_names(docs, "digest", "measures", "removal")
     removals = _removals(docs, host, rules).select(F.struct("*").alias(removal))

@@ -110,3 +110,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert kept.columns == docs.columns
     assert sorted(tuples(kept.select("doc_id")), key=str) == [(1,), (5,), (7,), (None,)]
     assert_extras_survive(kept, "fingerprint", "component_id", "row")
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
+    a, b, c = (prose(seed, 900) for seed in range(3))
+    rows = [(0, a, "en"), (1, a, "en"), (1, b, "fr"), (1, b, "de")]
+    rows += [(1, c, "en"), (1, f"{c} ba", "en")]
+    kept = drop_near_duplicates(table(spark, rows, DOCUMENTS.ddl)).collect()
+    found = sorted((row.doc_id, row.text[:50], row.lang) for row in kept)
+    assert found == sorted([(0, a[:50], "en"), (1, b[:50], "de"), (1, c[:50], "en")])

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playweave.llm import jobs
-from playweave.llm.kernels.recognizers import find_spans, luhn, redact
+from playweave.llm.kernels.recognizers import find_spans, redact
 from playweave.llm.personal_data import find_personal_data, redact_personal_data
 from tests.llm.corpus import ODD_TEXTS, assert_extras_survive, corpus_folder, documents, with_extras
 from tests.support import tuples
@@ -24,6 +24,11 @@ PLAIN_RULES = {
 PIECES = [*"@@..+- (a_é\n01", "b.c", "256", "0255", "1.2.3", "5550123", CARD, "\U0001f3b5"]
 
 
+def luhn(digits: str) -> bool:
+    doubled = digits[-2::-2].translate(str.maketrans("0123456789", "0246813579"))
+    return sum(map(int, digits[::-2] + doubled)) % 10 == 0
+
+
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
     found = [
         (kind, *match.span())

@@ -1,6 +1,7 @@
 """Every stage's decisions take effect, and every job copes with empty tables."""
 
 import os
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,14 @@ from playweave.llm.packing import TOKENIZER_FILE
 from playweave.llm.tables import DOCUMENTS
 from playweave.sources.inputs import read_table
 from playweave.sources.scratch import materialize
-from tests.llm.corpus import corpus_folder, prose
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_extras_survive,
+    corpus_folder,
+    prose,
+    table,
+    with_extras,
+)
 
 JOBS = jobs_of(jobs).values()
 
@@ -27,6 +35,7 @@ def planted(tmp_path):
     texts |= {103: texts[3], 104: f"{texts[20].upper()} ba"}
     texts |= {105: f"{prose(50, 80)} {prose(51, 30)}"}
     texts |= {106: f"{prose(52, 40)} someone@example.com"}
+    texts |= {107: f'{prose(53, 40)} token = "{"0a1b" * 10}" {prose(54, 9)}'}
     rows = [(key, text, "en" if key < 100 else None, "a", 0) for key, text in texts.items()]
     return corpus_folder(tmp_path, documents=rows, benchmark=[(1, prose(51, 30))]), texts
 
@@ -49,9 +58,25 @@ def test_the_packed_tokens_spell_the_cleaned_documents(spark, planted):
         ids.setdefault(row.doc_id, []).extend(np.frombuffer(row.ids, "<u4").tolist())
     tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)))
     expected = {key: texts[key] for key in range(1, 21)} | {106: f"{prose(52, 40)} [EMAIL]"}
+    expected[107] = texts[107].replace("0a1b" * 10, "[CREDENTIAL]")
     assert {key: tokenizer.decode(own[:-1]) for key, own in ids.items()} == expected
 
 
+@pytest.mark.parametrize("lang", ["en", None], ids=["labelled", "unlabelled"])
+def test_every_stage_takes_odd_rows_and_clashing_columns(spark, planted, lang):
+    names = ("row", "score", "fingerprint", "digest", "spans", "piece", "length", "ids")
+    rows = [(), (None, prose(1, 50), lang), (2, prose(2, 50), lang), (3, prose(3, 90_000), lang)]
+    docs = with_extras(table(spark, rows * 2 + [*enumerate(ODD_TEXTS, 10)], DOCUMENTS.ddl), *names)
+    *cleaning, (_, pack) = corpus_pipeline.STAGES
+    for _, stage in cleaning:
+        docs = materialize(stage(spark, docs, planted[0].folder))
+        assert_extras_survive(docs, *names)
+    ids = Counter(row.doc_id for row in docs.collect())
+    assert (ids[None], ids[2], ids[3], ids[10]) == ((2, 1, 1, 0) if lang else (4, 1, 1, 1))
+    firsts = pack(spark, docs, planted[0].folder).where("piece = 0")
+    assert Counter(row.doc_id for row in firsts.collect()) == ids
+
+
 @pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_empty_results(spark, tmp_path, job):
     assert job(spark, corpus_folder(tmp_path).folder).collect() == []
