@@ -6,6 +6,8 @@ The filter is that of Rasmussen, Stoye and Myers (2006), and loses no match with
 import math
 import warnings
 from dataclasses import astuple, dataclass
+from functools import lru_cache
+from itertools import product
 
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -14,14 +16,17 @@ from pyspark.sql import functions as F
 from playweave.llm.columns import per_text
 from playweave.llm.kernels.phrases import PhraseIndex
 from playweave.llm.kernels.qgrams import WINDOW_WORDS, PatternIndex, Q
+from playweave.llm.kernels.text import runs
 from playweave.llm.tables import broadcast_if_few
 from playweave.operators.joins import stack
 from playweave.session import Limit
 from playweave.sources.scratch import materialize
 
-BENCHMARK_CHARS = Limit("spark.playweave.corpus.benchmarkChars", 1_000_000)
+BENCHMARK_CHARS = Limit("spark.playweave.corpus.benchmarkChars", 32_000_000)
+INDEX_CHARS = 1_000_000
 MAX_WINDOW_CHARS = 4096
-BYTES_PER_STEP = 2**19
+CHARS_PER_SEARCH = 2**19
+BYTES_PER_STEP = 2**23
 WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 LEAKS = "array<struct<item_id bigint, start bigint, end bigint, edits int, coverage double>>"
 
@@ -59,8 +64,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     item without any letter or digit cannot be searched for, and a warning says how many there are.
     An empty table on either side gives no rows.
 
-    The benchmark is measured and searched for in blocks of bounded size, one pass over the corpus
-    for each. The corpus is never shuffled.
+    The benchmark is measured and sent to the tasks in blocks of 32 million characters, with one
+    scan of the corpus for each. The corpus is never shuffled.
     """
     return stack(_search(docs, items, rules) for items in _blocks(benchmark, rules))
 
@@ -114,15 +119,29 @@ def _search(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
 
 
 def _leaks(block: Broadcast, rules: LeakRules) -> Column:
-    """What a row's ``text`` holds of one block of items."""
+    """What a row's ``text`` holds of one block of items.
+
+    A task holds the index of a million characters at a time. With more, it goes through them in
+    turn for each large batch of texts, whose search costs far more than indexing anew.
+    """
     settings, shortest = astuple(rules), max(rules.min_chars, Q)
 
     def prepare():
         ids, items = ([row[field] for row in block.value] for field in range(2))
-        passages, phrases = PatternIndex(items, *settings), PhraseIndex(items, shortest)
-        return lambda texts: [
-            [(ids[item], *match) for item, *match in edited + exact]
-            for edited, exact in zip(passages.search(texts), phrases.search(texts))
-        ]
+        shares = runs([*map(len, items)], INDEX_CHARS)
+
+        @lru_cache(maxsize=1)
+        def indexes(share: slice) -> tuple[PatternIndex, PhraseIndex]:
+            return PatternIndex(items[share], *settings), PhraseIndex(items[share], shortest)
+
+        def search(texts: list[str]) -> list[list[tuple]]:
+            leaks, searches = [[] for _ in texts], runs([*map(len, texts)], CHARS_PER_SEARCH)
+            for share in shares:
+                for index, rows in product(indexes(share), searches):
+                    for own, found in zip(leaks[rows], index.search(texts[rows])):
+                        own += [(ids[share.start + item], *match) for item, *match in found]
+            return leaks
+
+        return search
 
     return per_text(prepare, LEAKS, BYTES_PER_STEP)

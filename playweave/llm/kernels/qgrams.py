@@ -1,6 +1,6 @@
 """Approximate search for short patterns: a q-gram filter over diagonal bands, then alignment."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -9,7 +9,7 @@ from playweave.llm.kernels.text import GOLDEN_RATIO, SPACE, Folded, fold, offset
 Q, SHORT_Q = 8, 4
 WINDOW_WORDS = 13
 MAX_SLOT_BITS = 22
-HITS_PER_STEP = 2**20
+HITS_PER_STEP = 2**16
 BANDS_PER_SIEVE = 2**12
 BANDS_PER_STEP = 2**10
 # An alignment's cell holds its edits in the high bits and the diagonal it began on in the low ones.
@@ -36,7 +36,7 @@ class PatternIndex:
         self._starts, self._lengths = _windows(folded, window, words, max(min_chars, Q))
         self._items = np.searchsorted(folded.bounds, self._starts, side="right") - 1
         self._windows_of = np.bincount(self._items)
-        self._symbols, self._window = folded.symbols, window
+        self._symbols, self._bounds, self._window = folded.symbols, folded.bounds, window
         self._short_grams = _grams(folded.symbols, SHORT_Q).copy()
         allowed = (error_rate * self._lengths + 1e-9).astype(np.int64)
         self._budgets = np.minimum(allowed, self._lengths // Q - 1)
@@ -57,11 +57,9 @@ class PatternIndex:
     def search(self, texts: list[str]) -> list[list[tuple[int, int, int, int, float]]]:
         """For each text and item in it: item, start, end, fewest edits and share of its windows."""
         folded = fold(texts)
-        best = np.zeros((0, 5), np.int64)
-        for bands in self._filter(folded):
-            steps = range(0, bands.shape[1], BANDS_PER_STEP)
-            matches = [self._verify(folded, *bands[:, at : at + BANDS_PER_STEP]) for at in steps]
-            best = np.concatenate([best, *matches])
+        best, short_grams = np.zeros((0, 5), np.int64), _grams(folded.symbols, SHORT_Q).copy()
+        for bands in self._filter(folded, lambda row: self._found_whole(best[best[:, 0] == row])):
+            best = np.concatenate([best, *self._matches(folded, short_grams, bands, best)])
             best = best[np.lexsort(best.T[::-1])]
             best = best[_group_starts(best[:, 0], best[:, 1])]
 
@@ -78,29 +76,59 @@ class PatternIndex:
         """A hash of the q-gram at every position. Collisions add hits but never lose one."""
         return ((_grams(symbols, Q) * GOLDEN_RATIO) >> np.uint64(64 - self._bits)).view(np.int64)
 
-    def _filter(self, folded: Folded) -> Iterator[np.ndarray]:
+    def _found_whole(self, matches: np.ndarray) -> np.ndarray:
+        """The items all of whose windows are exact among one text's matches."""
+        items, exact = np.unique(self._items[matches[matches[:, 2] == 0, 1]], return_counts=True)
+        return items[exact == self._windows_of[items]]
+
+    def _filter(self, folded: Folded, done: Callable[[int], np.ndarray]) -> Iterator[np.ndarray]:
         """The bands with enough hits in a window, for a bounded number of hits at a time.
 
         Each has its row and window, and where in the text the window would start on the widened
-        band's first diagonal and on that of its first hit.
+        band's first diagonal and on that of its first hit. A text that goes on from one lot of hits
+        to the next is no longer searched for the items that are ``done`` in its row.
         """
         # Places are numbered through all texts, with gaps that no band can reach across.
         shifts = (self._window + 4 * self._step) * np.arange(1, len(folded.bounds))
-        slots, short_grams = self._slots(folded.symbols), _grams(folded.symbols, SHORT_Q).copy()
+        slots = self._slots(folded.symbols)
         places = np.flatnonzero(self._taken.take(slots))
         slots = slots[places]
         sizes = self._sizes.take(slots)
         places += np.repeat(shifts, np.diff(np.searchsorted(places, folded.bounds)))
-        hits = offsets(sizes)
+        hits, text_starts = offsets(sizes), folded.bounds[:-1] + shifts
         cuts = np.unique(np.searchsorted(hits, np.arange(0, hits[-1], HITS_PER_STEP), "right") - 1)
         for first, last in zip(cuts, [*cuts[1:] - 1, len(places) - 1]):
             some = slice(first, np.searchsorted(places, places[last] + self._window + self._step))
             depths = self._depths.take(ranges(self._firsts.take(slots[some]), sizes[some]))
-            windows, anchors, *starts = self._slide(np.repeat(places[some], sizes[some]), depths)
-            rows = np.searchsorted(folded.bounds[:-1] + shifts, anchors, side="right") - 1
-            bands = np.stack([rows, windows, *(start - shifts[rows] for start in starts)])
-            parts = np.hsplit(bands, range(BANDS_PER_SIEVE, len(rows), BANDS_PER_SIEVE))
-            yield np.hstack([part[:, self._sieve(short_grams, *part[1:3])] for part in parts])
+            spots = np.repeat(places[some], sizes[some])
+            row = np.searchsorted(text_starts, spots[0], side="right") - 1
+            if len(skipped := done(row)):
+                items = np.searchsorted(self._bounds, depths, side="right") - 1
+                is_open = (spots >= folded.bounds[row + 1] + shifts[row]) | ~np.isin(items, skipped)
+                spots, depths = spots[is_open], depths[is_open]
+            windows, anchors, *starts = self._slide(spots, depths)
+            rows = np.searchsorted(text_starts, anchors, side="right") - 1
+            yield np.stack([rows, windows, *(start - shifts[rows] for start in starts)])
+
+    def _matches(
+        self, folded: Folded, short_grams: np.ndarray, bands: np.ndarray, known: np.ndarray
+    ) -> list[np.ndarray]:
+        """Sieve and verify bands in order. Nothing later can beat a window's exact match in a text.
+
+        A repetitive text meets every window in band after band, and this skips all but the first.
+        """
+
+        def exact(matches: np.ndarray) -> np.ndarray:
+            return (matches[:, 0] * len(self._starts) + matches[:, 1])[matches[:, 2] == 0]
+
+        found, settled = [], exact(known)
+        for part in np.hsplit(bands, range(BANDS_PER_SIEVE, bands.shape[1], BANDS_PER_SIEVE)):
+            part = part[:, ~np.isin(part[0] * len(self._starts) + part[1], settled)]
+            part = part[:, self._sieve(short_grams, *part[1:3])]
+            for at in range(0, part.shape[1], BANDS_PER_STEP):
+                found.append(self._verify(folded, *part[:, at : at + BANDS_PER_STEP]))
+                settled = np.union1d(settled, exact(found[-1]))
+        return found
 
     def _slide(self, places: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, ...]:
         """Count hits in every window of every band, which is two bins of diagonals.

@@ -1,7 +1,6 @@
 """Batches of texts as flat arrays of code points."""
 
 import unicodedata
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -61,8 +60,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def steps(texts: pa.Array, size: int = BYTES_PER_STEP) -> Iterator[slice]:
-    """Row ranges of about ``size`` bytes of text. No text is cut, so a range may be longer."""
-    starts = offsets(pc.binary_length(texts).to_numpy())[:-1]
-    firsts = np.unique(starts // size, return_index=True)[1].tolist()
-    yield from map(slice, firsts, [*firsts[1:], len(texts)])
+def runs(lengths: np.ndarray | list[int], size: int) -> list[slice]:
+    """Ranges of rows whose lengths add up to about ``size``. No row is cut, so one may be more."""
+    firsts = np.unique(offsets(lengths)[:-1] // size, return_index=True)[1].tolist()
+    return [*map(slice, firsts, [*firsts[1:], len(lengths)])]
+
+
+def steps(texts: pa.Array, size: int = BYTES_PER_STEP) -> list[slice]:
+    """Row ranges of about ``size`` bytes of text."""
+    return runs(pc.binary_length(texts).to_numpy(), size)
