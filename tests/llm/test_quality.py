@@ -1,5 +1,8 @@
 """Quality measures and boilerplate removal."""
 
+import re
+from collections import Counter
+
 from playweave.llm import jobs, jobs_sql
 from playweave.llm.quality import QualityRules, apply_quality_rules
 from playweave.llm.tables import DOCUMENTS
@@ -12,6 +15,33 @@ from tests.llm.corpus import (
     table,
     with_extras,
 )
+from tests.support import tuples
+
+
+def plain_verdicts(rows: list[tuple]) -> list[tuple]:
+    def words_of(text: str) -> list[str]:
+        return re.findall("[^ \t-\r]+", text)
+
+    def normal(line: str) -> str:
+        return re.sub("[0-9]+", "0", "".join(filter(str.isalnum, line.lower())))
+
+    rows = [(key, (text or "").split("\n"), host) for key, text, _, host in rows]
+    holders = Counter((host, key) for _, own, host in rows for key in {*map(normal, own)} - {""})
+    sizes, verdicts = Counter(host for *_, host in rows), []
+    for key, lines, host in rows:
+        words, worded = words_of("\n".join(lines)), [*filter(words_of, lines)]
+        runs = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
+        twice = {run for run, count in Counter(runs).items() if count > 1}
+        repeats = {at + n for at, run in enumerate(runs) if run in twice for n in range(8)}
+        symbols = sum(char in "#*$%&|<>" for word in words for char in word)
+        measures = len(words), len("".join(words)), symbols, len(worded) - len({*worded})
+        limit = min(100, max(5, sizes[host] / 100))
+        staying = [line for line in lines if holders[host, normal(line)] <= limit]
+        gone, left = len(lines) - len(staying), len(words_of("\n".join(staying)))
+        failed = len(words) < 20 or 100 * len(repeats) > 30 * len(words)
+        kept = not failed and left >= max(10, 0.3 * len(words))
+        verdicts.append((key, *measures, len(repeats), failed, kept, gone, left))
+    return verdicts
 
 
 def test_verdicts_equal_sql_on_the_sample(spark, corpus):
@@ -26,7 +56,9 @@ def test_verdicts_equal_sql_on_odd_texts_and_a_hot_line(spark, tmp_path, large_d
     texts += [f"Page {n}!\n{prose(n, n % 40)}\n{prose(n % 9, 30)}\npage  0" for n in range(120)]
     rows = [(key, text, None, [None, "a", "a"][key % 3]) for key, text in enumerate(texts)]
     data = corpus_folder(tmp_path, documents=rows)
-    data.assert_matches(jobs.quality_verdicts(spark, data.folder), jobs_sql.QUALITY_VERDICTS)
+    verdicts = jobs.quality_verdicts(spark, data.folder)
+    data.assert_matches(verdicts, jobs_sql.QUALITY_VERDICTS)
+    assert sorted(tuples(verdicts)) == plain_verdicts(rows)
 
 
 def test_lines_go_only_above_the_limit_of_their_own_host(spark):
