@@ -82,7 +82,8 @@ class BandSolver:
 
     def _solve(self, band: Band, inbox: pa.Table, gram: np.ndarray | None) -> np.ndarray:
         if gram is None:
-            gram = _received(inbox, GRAM, (np.float64, (self.width, self.width))).sum(axis=0)
+            gram, half = np.zeros((self.width, self.width)), np.triu_indices(self.width)
+            gram[half] = gram.T[half] = _received(inbox, GRAM, (float, half[0].shape)).sum(axis=0)
         problem = LeastSquares(gram, self.alpha, self.regularization, self.nonnegative)
         partners, counts = _received(inbox, VECTORS, (np.float32, (self.width,))), band.ids["pairs"]
         starts = np.cumsum(counts) - counts
@@ -106,9 +107,10 @@ class BandSolver:
             stack = vectors[pairs["row"]].astype(float), pairs["rating"].astype(float)
             system[:] = partial_systems(*stack, self.alpha, self.regularization)[0]
         exact = vectors.astype(np.float64)
+        half_gram = (exact.T @ exact)[np.triu_indices(self.width)]
         mail = {
             VECTORS: (band.routes["band"], vectors[band.routes["row"]]),
-            GRAM: (np.array(gram_to), np.tile(exact.T @ exact, (len(gram_to), 1, 1))),
+            GRAM: (np.array(gram_to), np.tile(half_gram, (len(gram_to), 1))),
             SYSTEM: (band.shares["band"][firsts], systems),
         }
         return pa.concat_tables(_messages(band.number, kind, *mail[kind]) for kind in mail)

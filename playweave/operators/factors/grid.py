@@ -24,7 +24,7 @@ from playweave.kernels.least_squares import partial_gram
 from playweave.operators.factors.matrix import RatingMatrix
 from playweave.operators.factors.settings import FactorSettings
 from playweave.session import BAND_BYTES, PARTNERS_PER_TASK, concurrently
-from playweave.sources.scratch import kept_until, materialize
+from playweave.sources.scratch import ScratchTable, kept_until, materialize
 
 SIDES = ("user", "item")
 FACTOR = pa.schema({"idx": pa.int64(), "vector": pa.list_(pa.float32())})
@@ -71,11 +71,10 @@ class Grid:
         # Spark would shuffle a single partition again at every step.
         self.tasks = max(2, min(self.bands, MAX_TASKS))
         with kept_until(owner):
-            ratings = materialize(matrix.ratings)
-        self._packed = [self._pack(ratings, *sides).persist() for sides in (SIDES, SIDES[::-1])]
-        for bands in self._packed:
-            owner.callback(bands.unpersist)
-        concurrently(ratings.sparkSession, *(bands.count for bands in self._packed))
+            ratings = ScratchTable(matrix.ratings)
+            packs = (partial(self._pack, ratings.rows, owner, *way) for way in (SIDES, SIDES[::-1]))
+            self._packed = concurrently(matrix.ratings.sparkSession, *packs)
+            ratings.drop()
 
     def messages(self, factors: DataFrame, side: str, with_gram: bool = False) -> DataFrame:
         """What one side's ``idx`` and ``vector`` rows, one for each of its ids, send the other."""
@@ -109,7 +108,7 @@ class Grid:
         met = bands.cogroup(self._dealt(rows).groupBy("band"))
         return met.applyInArrow(at_band, from_arrow_schema(gives))
 
-    def _pack(self, ratings: DataFrame, own: str, partner: str) -> DataFrame:
+    def _pack(self, ratings: DataFrame, owner: ExitStack, own: str, partner: str) -> DataFrame:
         most_partners = PARTNERS_PER_TASK.of(ratings.sparkSession)
         pairs = ratings.select(
             F.col(own).alias("idx"),
@@ -124,7 +123,10 @@ class Grid:
         blanks = {"partner": F.lit(0), "rating": F.lit(0).cast("float")}
         routes = pairs.where(only_routes).withColumns(blanks).distinct()
         by_band = self._dealt(pairs.where(~only_routes).union(routes)).groupBy("band")
-        return self._dealt(by_band.applyInArrow(pack_band, PACKED))
+        bands = self._dealt(materialize(by_band.applyInArrow(pack_band, PACKED)))
+        owner.callback(bands.unpersist)
+        bands.persist().count()
+        return bands
 
     def _band_of(self, idx: str) -> Column:
         return F.pmod(F.xxhash64(idx), F.lit(self.bands)).cast("int")

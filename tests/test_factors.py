@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playweave.operators import evidence
 from playweave.operators.factors import TRACK_SETTINGS, FactorModel, FactorSettings
 from playweave.operators.hybrid import HybridModel
 from playweave.plans import factors, factors_sql, matrix_sql
@@ -148,6 +149,16 @@ def test_lists_follow_from_the_saved_factors(spark, data, factor_dir, job, state
     data.assert_matches(job(spark, data.folder, model_dir=factor_dir), statement)
 
 
+def test_shared_listeners_add_up_over_blocks_also_for_a_hit(spark, monkeypatch):
+    monkeypatch.setattr(evidence, "WORDS_PER_BLOCK", 7)
+    users = spark.range(5000).selectExpr("id AS user_id", "id AS idx")
+    played = users.selectExpr("user_id", "explode(array(1, 2, 301, 700, 4999)) AS item_id")
+    wanted = [(1, 2), (301, 1), (2, 301), (700, 301), (4999, 700)]
+    pairs = spark.createDataFrame(wanted, "item_id int, because_id int")
+    shared = evidence._shared_listeners(pairs, played.where("user_id % item_id = 0"), users)
+    assert sorted(tuples(shared)) == sorted((a, b, 4999 // np.lcm(a, b) + 1) for a, b in wanted)
+
+
 def test_approximate_lists_are_near_the_exact_ones(spark, data, factor_dir):
     lists = factors.approx_als_recommend(spark, data.folder, model_dir=factor_dir)
     assert_near_exact_lists(lists, data.rows(factors_sql.ALL_CANDIDATES_FROM_FACTORS), 20, 0.9)
