@@ -49,7 +49,9 @@ class LanguageModel(Storable):
         """
         usable = F.isnotnull("lang") & F.col("text").rlike(LETTER)
         rows = labelled.where(usable).select("lang", "text", F.xxhash64("text").alias("draw"))
-        drawn = broadcast_if_few(_lowest_draws(rows.select("lang", "draw").distinct(), passages))
+        # Stored draws fill few partitions, so cutting each of those leaves little for one language.
+        draws = materialize(rows.select("lang", "draw").distinct())
+        drawn = broadcast_if_few(_lowest_draws(draws, passages))
         pattern = F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}")
         cut = rows.join(drawn, ["lang", "draw"], "left_semi").select(
             "lang", F.explode(F.regexp_extract_all("text", pattern, 0)).alias("passage")
