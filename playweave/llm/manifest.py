@@ -116,6 +116,12 @@ class Manifest(Storable):
         verified = F.col("folded_root").eqNullSafe(F.col("root"))
         return self._with_proofs(received, folded).withColumn("verified", verified)
 
+    def unlisted(self, copy: DataFrame) -> DataFrame:
+        """The ``doc_id`` and ``leaf`` of a copy's rows that were added or altered."""
+        digests = materialize(copy.select("doc_id", leaf_digest(self.fields).alias("leaf")))
+        listed = self.leaves.select("leaf").distinct()
+        return lookup(digests, listed, "leaf", "left_anti").select(digests.columns)
+
     def _with_proofs(self, leaves: DataFrame, *further: Column) -> DataFrame:
         root = F.lit(self.root).cast("string").alias("root")
         proven = _extended(leaves, self.branches)

@@ -101,3 +101,5 @@ def test_a_lone_document_is_its_own_root_and_is_missed_in_an_empty_copy(spark, o
     assert intact.leaf == intact.subroot == intact.folded_root == manifest.root
     assert (intact.proof, intact.verified) == ([], True)
     assert (missing.folded_root, missing.verified) == (None, False)
+    grown = documents(spark, ["only", "smuggled in"])
+    assert tuples(manifest.unlisted(grown).select("doc_id")) == [(1,)]
