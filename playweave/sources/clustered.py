@@ -75,7 +75,7 @@ class ClusteredTable(VersionedFolder):
 
         Each bound names a clustering column, and gives the wanted value or the least and greatest
         one, never null. However many boxes there are, only their cells, which the layout bounds,
-        and a bounded list of values reach the driver.
+        and a bounded list of values are collected.
         """
         curve, rows = self._open()
         spans = {name: (F.lit(0), F.lit(2**RANK_BITS - 1)) for name in curve.edges}
