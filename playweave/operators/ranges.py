@@ -1,11 +1,13 @@
-"""The listening history, stored once for lookups by user or by track within a time range."""
+"""Plays, stored once for lookups by who played or by what was played, within a time range."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playweave.functions.plays import counted_plays
+from playweave.functions.times import moment
 from playweave.operators.asof import totals_as_of
 from playweave.operators.joins import lookup, stack
 from playweave.session import concurrently
@@ -65,3 +67,39 @@ class HistoryStore:
         within["last_played"] = F.when(within["history_rows"] > 0, F.max("last_played"))
         answers = totals.groupBy(RANGE).agg(*(total.alias(name) for name, total in within.items()))
         return lookup(lookups, answers, RANGE).fillna(0, counts).select(*lookups.columns, *TOTALS)
+
+
+class InteractionStore:
+    """One copy of the trainer's interactions, clustered by listener, song and time."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = ClusteredTable(spark, path)
+
+    def replace(self, interactions: DataFrame) -> DataFrame:
+        """Store the rows unchanged, and return them as stored."""
+        ids = ["user_id", "song_id"]
+        self.table.replace(interactions, by=[*ids, "last_played"], probed=ids)
+        return self.table.read()
+
+    def rows_around(
+        self, wanted: DataFrame, period: tuple[datetime, datetime] | None = None
+    ) -> DataFrame:
+        """The stored rows that :meth:`rows_of` has to read."""
+        bounds = {name: name for name in wanted.columns}
+        if period is None:
+            return self.table.read_around(wanted, **bounds)
+        since, until = map(moment, period)
+        rows = self.table.read_around(wanted, **bounds, last_played=(since, until))
+        return rows.where((F.col("last_played") >= since) & (F.col("last_played") < until))
+
+    def rows_of(
+        self, wanted: DataFrame, period: tuple[datetime, datetime] | None = None
+    ) -> DataFrame:
+        """The interactions of the ``wanted`` rows, which hold a ``user_id``, a ``song_id`` or both.
+
+        A ``period`` keeps those last played from its start up to but not at its end. A stored row
+        comes once however often it is wanted, and null or unknown ids match nothing.
+        """
+        keys = materialize(wanted.dropna().distinct())
+        rows = self.rows_around(keys, period)
+        return lookup(rows, keys, keys.columns, "left_semi").select(rows.columns)

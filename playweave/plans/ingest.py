@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playweave.operators.joins import stack, with_totals
+from playweave.operators.ranges import InteractionStore
 from playweave.operators.unify import CommonStore
 from playweave.operators.validation import broken_rules, offending_rows, require_integrity
 from playweave.plans.common import publish
@@ -36,8 +37,8 @@ def setup_trainer_store(
 ) -> DataFrame:
     """Replace the trainer's stored tables, laid out for lookup, and describe them in one row.
 
-    Each table is range-sorted by what it is looked up by, and interactions are kept both by
-    listener and by song. The second sort column spreads a hit song or a large genre over files.
+    Listeners are range-sorted by id, and songs by genre and then id, which spreads a large genre
+    over files. Interactions are stored once, as an :class:`InteractionStore`.
     """
     folder = output_folder(spark, output_dir)
     listeners, songs, interactions = (read_table(spark, data_dir, spec) for spec in TRAINER_TABLES)
@@ -45,14 +46,13 @@ def setup_trainer_store(
     def store(rows: DataFrame, name: str, *order: str):
         return partial(publish, rows.repartitionByRange(*order), folder, name, order)
 
-    listeners, songs, _, by_song = concurrently(
+    listeners, songs, interactions = concurrently(
         spark,
         store(listeners, LISTENERS.name, "user_id"),
         store(songs, SONGS.name, "genre", "song_id"),
-        store(interactions, INTERACTIONS.name, "user_id", "song_id"),
-        store(interactions, "interactions_by_song", "song_id", "user_id"),
+        partial(InteractionStore(spark, f"{folder}/{INTERACTIONS.name}").replace, interactions),
     )
-    per_song = by_song.groupBy("song_id").agg(
+    per_song = interactions.groupBy("song_id").agg(
         F.count("*").alias("rows"), F.zeroifnull(F.sum("play_count")).alias("plays")
     )
     summary = per_song.agg(

@@ -3,7 +3,8 @@
 Each of those columns is reduced to its quantile's rank, and rows are sorted along the Z-order curve
 through the ranks, so rows that are close in a file are close in all columns at once. A lookup
 skips at three levels: folders by the curve's leading bits, row groups and pages by their least and
-greatest values, and row groups again by Parquet's Bloom filters.
+greatest values, and row groups again by Parquet's Bloom filters. Text is ranked by its hash, which
+serves lookups of single values but not of ranges.
 """
 
 import json
@@ -12,13 +13,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructType
 
-from playweave.functions.numbers import ColumnOrName
+from playweave.functions.numbers import ColumnOrName, as_column
 from playweave.functions.vectors import count_at_most
 from playweave.session import ROWS_PER_CELL
 from playweave.sources import files
-from playweave.sources.tables import VersionedFolder
+from playweave.sources.tables import SCHEMA_FILE, VersionedFolder
 
 RANK_BITS = 10
 MAX_CELL_BITS = 15
@@ -29,17 +30,21 @@ LAYOUT_FILE = "_layout.json"
 
 
 class ClusteredTable(VersionedFolder):
-    """A table that is replaced whole, clustered by columns of numbers or times."""
+    """A table that is replaced whole, clustered by columns of numbers, times or text.
+
+    A reader that wants all rows may also open its folder as a plain :class:`Table`.
+    """
 
     def replace(self, rows: DataFrame, by: Sequence[str], probed: Sequence[str] = ()) -> None:
         """Store all rows unchanged, with Bloom filters on the ``probed`` columns.
 
         Ranks follow the data, so skewed ids and times still fill the cells evenly, and a value that
-        holds a large share of the rows is spread over tasks and files. Nulls rank first.
+        holds a large share of the rows is spread over tasks and files. Nulls share one rank.
         """
         shares = _constant([rank / 2**RANK_BITS for rank in range(1, 2**RANK_BITS)], DoubleType())
+        keys = (_ranked_by(name, rows.schema[name].dataType)[0] for name in by)
         count, *edges = rows.agg(
-            F.count("*"), *(F.to_json(F.percentile_approx(name, shares)) for name in by)
+            F.count("*"), *(F.to_json(F.percentile_approx(key, shares)) for key in keys)
         ).first()
         doublings = math.log2(max(count / ROWS_PER_CELL.of(self.spark), 1))
         cell_bits = min(math.ceil(doublings / len(by)), MAX_CELL_BITS // len(by))
@@ -53,7 +58,9 @@ class ClusteredTable(VersionedFolder):
         place = _interleaved([F.col(_rank_name(name)) for name in by], RANK_BITS)
         cell = F.shiftright("z_place", len(by) * (RANK_BITS - cell_bits)).cast("int")
         placed = ranked.withColumn("z_place", place).withColumn(CELL, cell)
-        spread = placed.repartitionByRange("z_place", F.xxhash64(*rows.columns))
+        # The partition's number spreads even a flood of identical rows.
+        scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        spread = placed.repartitionByRange("z_place", scatter)
         options = {
             "parquet.block.size": ROW_GROUP_BYTES,
             "parquet.bloom.filter.adaptive.enabled": True,
@@ -63,6 +70,7 @@ class ClusteredTable(VersionedFolder):
             ordered = spread.sortWithinPartitions(CELL, "z_place").drop("z_place")
             ordered.write.options(**options).parquet(folder, partitionBy=CELL)
             files.write_json(self.spark, f"{folder}/{LAYOUT_FILE}", layout)
+            files.write_json(self.spark, f"{folder}/{SCHEMA_FILE}", layout["schema"])
 
     def read(self) -> DataFrame:
         curve, rows = self._open()
@@ -83,12 +91,16 @@ class ClusteredTable(VersionedFolder):
             ends = bound if isinstance(bound, tuple) else (bound, bound)
             spans[name] = tuple(curve.rank(name, end) for end in ends)
             if isinstance(bound, tuple):
+                if isinstance(curve.schema[name].dataType, StringType):
+                    raise ValueError(f"{name} is text, which cannot be looked up by range")
                 low, high = wanted.agg(F.min(spans[name][0]), F.max(spans[name][1])).first()
                 rows = rows.where(F.col(_rank_name(name)).between(F.lit(low), F.lit(high)))
             else:
-                values = wanted.select(bound).distinct().limit(MAX_LISTED_VALUES + 1).collect()
-                if len(values) <= MAX_LISTED_VALUES:
-                    rows = rows.where(F.col(name).isin([value for (value,) in values]))
+                listed = wanted.select(bound, spans[name][0]).distinct()
+                ranks = dict(listed.limit(MAX_LISTED_VALUES + 1).collect())
+                if len(ranks) <= MAX_LISTED_VALUES:
+                    rows = rows.where(F.col(name).isin([*ranks]))
+                    rows = rows.where(F.col(_rank_name(name)).isin({*ranks.values()}))
         cells = [cell for (cell,) in curve.cells(wanted, spans).collect()]
         return rows.where(F.col(CELL).isin(cells)).select(curve.schema.names)
 
@@ -108,8 +120,8 @@ class _Curve:
         self.schema, self.edges, self.cell_bits = StructType.fromJson(schema), edges, cell_bits
 
     def rank(self, name: str, value: ColumnOrName) -> Column:
-        edges = _constant(self.edges[name], self.schema[name].dataType)
-        return count_at_most(edges, value, RANK_BITS)
+        key, kind = _ranked_by(value, self.schema[name].dataType)
+        return count_at_most(_constant(self.edges[name], kind), key, RANK_BITS)
 
     def cells(self, boxes: DataFrame, spans: dict[str, tuple[Column, Column]]) -> DataFrame:
         """The distinct cells that boxes overlap, from their least and greatest rank by column."""
@@ -129,6 +141,13 @@ def _constant(values: list, kind: DataType) -> Column:
     return F.from_json(F.lit(json.dumps(values)), ArrayType(kind))
 
 
+def _ranked_by(value: ColumnOrName, kind: DataType) -> tuple[Column, DataType]:
+    """What stands for a value among the quantiles, and the type of that."""
+    if isinstance(kind, StringType):
+        return F.xxhash64(as_column(value).cast(kind)), LongType()
+    return as_column(value), kind
+
+
 def _rank_name(name: str) -> str:
     return f"z_rank_{name}"
 

@@ -181,6 +181,8 @@ class Table(VersionedFolder):
         rows = self.spark.read.load(
             folders, self.file_format, schema, basePath=self.path, **self._options
         )
+        # Spark adds a column for any further level of folders, such as a clustered table's cells.
+        rows = rows.drop(*(name for name in rows.columns if name not in schema.names))
         buckets = BUCKET in schema.names and schema[BUCKET].metadata.get("buckets")
         if not buckets:
             return rows

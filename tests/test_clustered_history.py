@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playweave.functions.times import from_epoch_micros
-from playweave.operators.ranges import HistoryStore
+from playweave.operators.ranges import HistoryStore, InteractionStore
 from playweave.plans import store, store_sql
 from playweave.sources import clustered
 from tests.support import assert_same_rows, configured, stopped_before_commit, tuples
@@ -86,3 +86,59 @@ def test_small_cells_and_unlisted_ids_lose_nothing_and_a_stopped_write_does_no_h
     data.assert_matches(answers, store_sql.HISTORY_RANGE_LOOKUP)
     kept = HistoryStore(spark, f"{output}/clustered_history").table.read()
     data.assert_matches(kept, "FROM listening_history")
+
+
+@pytest.fixture(scope="module")
+def interactions(history):
+    """The same listening under text ids."""
+    return history.selectExpr(
+        "'é' || user_id AS user_id", "'s' || track_id AS song_id", "played_at AS last_played"
+    )
+
+
+@pytest.fixture(scope="module")
+def by_text(spark, interactions, tmp_path_factory) -> InteractionStore:
+    clustered_interactions = InteractionStore(spark, str(tmp_path_factory.mktemp("store")))
+    with configured(spark, {"spark.playweave.table.rowsPerCell": "4000"}):
+        clustered_interactions.replace(interactions)
+    return clustered_interactions
+
+
+@pytest.mark.parametrize(
+    "column, value, days, share",
+    [
+        ("user_id", f"é{1000003 * 77}", None, 0.2),
+        ("song_id", "s4321", None, 0.2),
+        ("song_id", "s0", 30, 0.1),
+        ("user_id", f"é{1000003 * 77}", 30, 0.05),
+        ("user_id", f"É{1000003 * 77}", None, 0.02),
+    ],
+    ids=["listener", "song", "hit in a month", "listener in a month", "stranger"],
+)
+def test_a_lookup_by_text_reads_few_of_the_rows(
+    spark, interactions, by_text, column, value, days, share
+):
+    wanted = spark.createDataFrame([(value,)], f"{column} string")
+    period, expected = None, interactions.where(F.col(column) == value)
+    if days:
+        period = (EPOCH, EPOCH + days * DAY)
+        expected = expected.where(f"last_played < TIMESTAMP_NTZ '{period[1]}'")
+    assert_same_rows(tuples(by_text.rows_of(wanted, period)), tuples(expected))
+    assert rows_read(by_text.rows_around(wanted, period)) <= share * ROWS
+
+
+def test_text_lookups_keep_repeats_and_tell_nulls_from_empty_ids(spark, output):
+    def found(keys: list[tuple], columns: str, period: tuple | None = None) -> list[tuple]:
+        return tuples(kept.rows_of(spark.createDataFrame(keys, columns), period))
+
+    layout, kept = "user_id string, song_id string", InteractionStore(spark, output)
+    rows = [("", "a", EPOCH)] * 2 + [("", "A", EPOCH + DAY), ("b", "a", None), (None, "a", EPOCH)]
+    kept.replace(spark.createDataFrame(rows, f"{layout}, last_played timestamp_ntz"))
+    assert_same_rows(found([("",), ("",), (None,)], "user_id string"), rows[:3])
+    assert_same_rows(found([("",), ("b",)], "user_id string", (EPOCH, EPOCH + DAY)), rows[:2])
+    assert_same_rows(found([("", "A"), ("b", "a")], layout), rows[2:4])
+    assert found([], "song_id string", (EPOCH, EPOCH + DAY)) == []
+    with pytest.raises(ValueError, match="by range"):
+        kept.table.read_around(kept.table.read(), user_id=("user_id", "song_id"))
+    assert kept.replace(kept.table.read().limit(0)).isEmpty()
+    assert found([("b",)], "user_id string") == []

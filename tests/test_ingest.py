@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from playweave.operators.validation import IntegrityError
+from playweave.operators.ranges import InteractionStore
 from playweave.plans import ingest, ingest_sql
 from playweave.sources.archive import TRACK_FIELDS
 from playweave.sources.inputs import CSV_OPTIONS, SchemaError, read_table
@@ -164,7 +165,10 @@ def test_the_trainer_store_holds_its_input_unchanged_and_can_be_read_as_input(sp
     data.assert_matches(again, ingest_sql.SETUP_TRAINER_STORE)
     for spec in ingest.TRAINER_TABLES:
         data.assert_matches(read_table(spark, output, spec), f"FROM {spec.name}")
-    data.assert_matches(Table(spark, f"{output}/interactions_by_song").read(), "FROM interactions")
+    interactions = Table(spark, f"{output}/interactions").read()
+    data.assert_matches(interactions, "FROM interactions")
+    by_song = InteractionStore(spark, f"{output}/interactions").rows_of(interactions[["song_id"]])
+    data.assert_matches(by_song, "FROM interactions")
 
 
 def test_validation_fills_defaults_and_quarantines_whole_rows(spark, data, output):
