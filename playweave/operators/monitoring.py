@@ -15,6 +15,8 @@ FIRST_ERROR_CODE = 400
 # Histogram buckets: the published bound in seconds, and the same bound in milliseconds.
 DURATION_BUCKETS = {"0.01": 10.0, "0.05": 50.0, "0.1": 100.0, "+Inf": float("inf")}
 SKETCH_ACCURACY = 10_000
+WINDOW = ["window_start", "route"]
+PARTS_OF_MEAN = ["timed_requests", "total_ms"]
 
 
 def routed_calls(log: DataFrame) -> DataFrame:
@@ -101,7 +103,10 @@ def duration_histogram(calls: DataFrame) -> DataFrame:
 
 
 def traffic_windows(calls: DataFrame, minutes: int) -> DataFrame:
-    """Traffic, errors, latency and cache use per time window and route. Works on streams too."""
+    """Traffic, errors, latency and cache use per time window and route. Works on streams too.
+
+    The count and the sum behind each mean come last, for :func:`merge_windows`.
+    """
     outcome = F.col("cache_outcome")
     windows = calls.groupBy(F.window("logged_at", f"{minutes} minutes"), "route").agg(
         F.count("*").alias("requests"),
@@ -110,10 +115,19 @@ def traffic_windows(calls: DataFrame, minutes: int) -> DataFrame:
         F.avg("duration_ms").alias("mean_ms"),
         F.count_if(outcome.isin("hot", "warm")).alias("cache_hits"),
         F.count_if(outcome == "miss").alias("cache_misses"),
+        F.count("duration_ms").alias("timed_requests"),
+        F.sum("duration_ms").alias("total_ms"),
     )
     return windows.select(F.col("window.start").alias("window_start"), *windows.columns[1:])
 
 
+def merge_windows(windows: DataFrame) -> DataFrame:
+    """Combine the :func:`traffic_windows` of separate calls into those of all of them."""
+    totals = {name: F.sum(name) for name in windows.columns if name not in WINDOW}
+    totals["mean_ms"] = F.try_divide(totals["total_ms"], totals["timed_requests"])
+    return windows.groupBy(WINDOW).agg(*(total.alias(name) for name, total in totals.items()))
+
+
 def _is_error() -> Column:
     return F.col("status_code") >= FIRST_ERROR_CODE
 

@@ -17,16 +17,19 @@ def run_stream(
     checkpoint: str,
     handle: Callable[[DataFrame, str], None],
     poll_seconds: int | None,
+    summarize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Call ``handle`` with each batch's new or changed rows and a label for its commits.
 
     Spark repeats an unfinished batch with the same rows and label, and tables accept a label once.
     The rows are stored first, so the handler may read them often and gets adaptive planning. It is
-    spared the later batches that have no rows, such as those that only move a watermark.
+    spared the later batches that have no rows, such as those that only move a watermark. With
+    ``summarize``, only what that makes of a batch is stored and handed on.
     """
     spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, number: int) -> None:
+        batch = summarize(batch) if summarize else batch
         with scratch_scope():
             rows = spark.read.schema(batch.schema).parquet(ScratchTable(batch).path)
             if number == 0 or not rows.isEmpty():

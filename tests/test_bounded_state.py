@@ -1,9 +1,11 @@
 """State follows the clock instead of piling up, and late rows still count exactly once."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 from playweave.sources.tables import KeyedTable, Table
-from playweave.streaming import expiry, expiry_sql, feedback, feedback_sql, once
+from playweave.streaming import expiry, expiry_sql, feedback, feedback_sql, once, service
+from playweave.streaming.service_sql import STREAM_SERVICE_METRICS
 from tests.odd_tables import odd_tables
 from tests.support import Dataset, stopped_before_commit, tuples
 
@@ -58,6 +60,21 @@ def test_closed_days_leave_the_state_and_get_corrections(spark, tmp_path, output
     assert {key.play_date.day for key in counts} == {5, 6} and len(ids) == 15
 
 
+def test_late_calls_join_their_stored_window_without_any_state(spark, tmp_path, output):
+    def call(day: int, duration: float | None, path: str = "/recommend") -> tuple:
+        return (0, MIDNIGHT + timedelta(days=day), "POST", path, 500, duration, "hot")
+
+    data = Dataset(tmp_path)
+    data.deliver(request_log=[call(0, 10.0), call(0, 20.0), call(0, None), call(1, -1.0)])
+    data.deliver(request_log=[call(900, 5.0), call(2, None, "/health")])
+    data.deliver(request_log=[call(0, 300.0), call(1, 7.0), call(2, None, "/health")])
+    windows = service.stream_service_metrics(spark, data.folder, output, files_per_batch=1)
+
+    data.assert_matches(windows, STREAM_SERVICE_METRICS)
+    assert Table(spark, f"{output}/traffic_windows").read_commit("batch-2").count() == 3
+    assert not Path(output, "checkpoints/metrics/state").exists()
+
+
 def test_timers_expire_lists_across_restarts_without_a_scan(spark, tmp_path, output, monkeypatch):
     def run(asked: list[tuple], played: list[tuple] = ()) -> set[int]:
         requests = [(0, MIDNIGHT + timedelta(seconds=second), user) for user, second in asked]
