@@ -36,6 +36,7 @@ QUERIES_PER_TASK = Limit("spark.playweave.search.queriesPerTask", 10_000)
 ROWS_PER_KEY = Limit("spark.playweave.join.rowsPerKey", 1_000_000)
 PARTNERS_PER_TASK = Limit("spark.playweave.als.partnersPerTask", 250_000)
 BAND_BYTES = Limit("spark.playweave.als.bandBytes", 256 * 2**20)
+BITMAP_BYTES = Limit("spark.playweave.explain.bitmapBytes", 64 * 2**20)
 HORIZON_SECONDS = Limit("spark.playweave.stream.horizonSeconds", 3600)
 ROWS_PER_CELL = Limit("spark.playweave.table.rowsPerCell", 4_000_000)
 TABLE_BUCKETS = Limit("spark.playweave.table.buckets", 16)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playweave.kernels import bitmaps
 from playweave.operators import evidence
 from playweave.operators.factors import TRACK_SETTINGS, FactorModel, FactorSettings
 from playweave.operators.hybrid import HybridModel
@@ -159,6 +160,23 @@ def test_shared_listeners_add_up_over_blocks_also_for_a_hit(spark, monkeypatch):
     assert sorted(tuples(shared)) == sorted((a, b, 4999 // np.lcm(a, b) + 1) for a, b in wanted)
 
 
+def test_a_bitmap_travels_once_per_group_however_many_pairs_name_it(spark, monkeypatch):
+    monkeypatch.setattr(evidence, "WORDS_PER_BLOCK", 16)
+    monkeypatch.setattr(bitmaps, "WORDS_PER_STEP", 100)
+    users = spark.range(3000).selectExpr("id AS user_id", "id AS idx")
+    items = [*range(1, 61), 1500, 2999]
+    played = users.select("user_id", F.explode(F.lit(items)).alias("item_id"))
+    played = played.where("user_id % item_id = 0")
+    wanted = [(a, b) for a in items for b in items if a != b]
+    pairs = spark.createDataFrame(wanted, "item_id int, because_id int")
+    with configured(spark, {"spark.playweave.explain.bitmapBytes": "6000"}):
+        shared = evidence._shared_listeners(pairs, played, users)
+        _, copies = evidence._tiles(pairs, evidence._listener_bitmaps(played, users))
+    assert sorted(tuples(shared)) == sorted((a, b, 2999 // np.lcm(a, b) + 1) for a, b in wanted)
+    assert copies.groupBy("id", "own_block").count().agg(F.max("count")).first()[0] == 4
+    assert evidence._shared_listeners(pairs, played.limit(0), users).isEmpty()
+
+
 def test_approximate_lists_are_near_the_exact_ones(spark, data, factor_dir):
     lists = factors.approx_als_recommend(spark, data.folder, model_dir=factor_dir)
     assert_near_exact_lists(lists, data.rows(factors_sql.ALL_CANDIDATES_FROM_FACTORS), 20, 0.9)
