@@ -146,6 +146,19 @@ def stopped_before_commit(monkeypatch, table: str):
             yield
 
 
+def lose_executor_data(spark) -> int:
+    """Forget all cached blocks and shuffle outputs, as if the executors had died, and count caches.
+
+    The caches stay declared, so Spark has to fill them again from their lineage.
+    """
+    context = spark.sparkContext._jsc
+    environment, cached = context.sc().env(), [*context.getPersistentRDDs()]
+    for number in cached:
+        environment.blockManager().master().removeRdd(number, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    return len(cached)
+
+
 def _layout(table: pa.Table) -> list[tuple]:
     return [
         (field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type)

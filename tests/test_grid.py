@@ -11,7 +11,7 @@ from playweave.kernels.bands import SYSTEM, VECTORS
 from playweave.operators.factors import FactorModel, FactorSettings, grid
 from playweave.operators.factors.matrix import RatingMatrix
 from playweave.sources.scratch import materialize
-from tests.support import configured, tuples
+from tests.support import configured, lose_executor_data, tuples
 from tests.test_factors import DenseModel
 
 TILE_PAIRS = "spark.playweave.als.partnersPerTask"
@@ -37,6 +37,20 @@ def test_iterations_on_many_bands_equal_dense_ones(spark, cells, monkeypatch, ch
     assert np.abs(dense.users @ dense.items.T - learned.scores).max() < 1e-4
 
 
+def test_bands_that_are_lost_between_sweeps_are_read_again(spark, cells, monkeypatch):
+    def after_a_loss(*arguments):
+        lost.append(lose_executor_data(spark))
+        return sweep(*arguments)
+
+    lost, sweep = [], grid.Grid.sweep
+    with configured(spark, {TILE_PAIRS: "50"}):
+        (undisturbed,) = map(DenseModel.of, FactorModel.fit_stages(cells, SETTINGS, [2]))
+        monkeypatch.setattr(grid.Grid, "sweep", after_a_loss)
+        (recovered,) = map(DenseModel.of, FactorModel.fit_stages(cells, SETTINGS, [2]))
+    assert len(lost) == 2 and all(lost)
+    assert np.array_equal(undisturbed.scores, recovered.scores)
+
+
 def test_a_vector_goes_to_the_root_of_the_tiles_and_heavy_ids_get_sums(spark, cells):
     with configured(spark, {TILE_PAIRS: "50"}), ExitStack() as owner:
         matrix = RatingMatrix.of(cells)
