@@ -14,7 +14,7 @@ from playweave.llm import jobs
 from playweave.llm.tables import EMBEDDINGS
 from playweave.llm.vector_codes import Owners, ProductCodebooks
 from tests.llm.corpus import assert_extras_survive, corpus_folder, table, with_extras
-from tests.support import tuples
+from tests.support import lose_executor_data, tuples
 
 
 def plain_codes(rows: list[tuple], parts: int = 16, entries: int = 64, rounds: int = 2) -> list:
@@ -80,6 +80,18 @@ def test_many_rounds_cut_their_lineage_and_stay_exact(spark, output):
     assert_extras_survive(coded, "part", "salt", "vector")
 
 
+def test_members_that_are_lost_in_any_round_are_computed_again(spark, monkeypatch):
+    def after_a_loss(owners, codebooks):
+        lost.append(lose_executor_data(spark))
+        return updated(owners, codebooks)
+
+    rows, lost, updated = made_up_vectors(200, 4), [], Owners.updated
+    monkeypatch.setattr(Owners, "updated", after_a_loss)
+    codebooks = ProductCodebooks.fit(table(spark, rows, EMBEDDINGS.ddl), 2, 5, rounds=3)
+    assert len(lost) == 3 and all(lost)
+    assert codebooks.sha256 == plain_codes(rows, 2, 5, 3)[0][-1]
+
+
 def test_only_parts_that_change_entry_leave_their_partition(spark):
     def places() -> dict[int, tuple]:
         members = owners.members.select("part", "entry", "salt", F.spark_partition_id())
