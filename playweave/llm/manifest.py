@@ -9,6 +9,7 @@ any other, and texts are hashed where they are read. Digests are SHA-256 in lowe
 from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from playweave.functions.numbers import ColumnOrName, as_column
 from playweave.operators.joins import lookup, stack
 from playweave.operators.ranking import number_rows
+from playweave.session import concurrently
 from playweave.sources import files
 from playweave.sources.scratch import kept_until, materialize
 from playweave.sources.storable import Storable, write_tables
@@ -24,6 +26,7 @@ from playweave.sources.storable import Storable, write_tables
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 ARITY = 3
 PROOF = "array<struct<before string, after string>>"
+TABLES = ("leaves", "branches", "sources")
 
 
 def leaf_digest(fields: Sequence[str] = FIELDS) -> Column:
@@ -46,14 +49,16 @@ def fold_proof(digest: ColumnOrName, proof: ColumnOrName) -> Column:
 class Manifest(Storable):
     """A dataset's ``root``, and what its proofs are made of.
 
-    ``leaves`` has each row's digest and the first step of its proof. ``branches`` has the rest of
-    the way once for each parent of leaves, and with it the ``subroot`` of their source.
+    ``leaves`` has each row's digest and the first step of its proof. ``branches`` has the way on to
+    the ``subroot`` once for each parent of leaves, and ``sources`` the rest once for each source.
     """
 
     root: str | None
     fields: Sequence[str]
+    arity: int
     leaves: DataFrame
     branches: DataFrame
+    sources: DataFrame
 
     @classmethod
     def build(cls, docs: DataFrame, fields: Sequence[str] = FIELDS, arity: int = ARITY) -> Self:
@@ -66,28 +71,55 @@ class Manifest(Storable):
         """
         if arity < 2:
             raise ValueError("a tree needs an arity of at least 2")
-        with ExitStack() as work:
-            with kept_until(work):
-                sources = _Forest(_leaves_by_source(docs, fields), arity)
-                subroots = number_rows(materialize(sources.tops), ["tree"], "index")
-                as_one_tree = {"tree": F.lit(0).cast("long"), "width": F.lit(subroots.count())}
-                named = subroots.withColumn("source_tree", F.col("tree"))
-                crown = _Forest(named.withColumns(as_one_tree), arity)
-                to_root = crown.paths(crown.tops.withColumn("proof", _no_steps())).drop("top")
-                crowned = _extended(crown.levels[0], to_root)
-                tops = materialize(crowned.withColumn("tree", F.col("source_tree")))
-                branches = sources.paths(tops).withColumnRenamed("top", "subroot")
-                root = crown.tops.agg(F.max("digest")).first()[0]
-            leaves = sources.levels[0].withColumnRenamed("digest", "leaf").drop("index", "width")
-            return cls(root, fields, materialize(leaves), materialize(branches))
+        return cls._crowned(fields, arity, *_source_trees(docs, fields, arity))
+
+    def with_sources(self, docs: DataFrame, dropped: Sequence[str | None] = ()) -> Self:
+        """The manifest once ``docs`` stand for every source that they name, null like any other.
+
+        Other sources stay unless they are ``dropped``, and their rows are not needed: only the new
+        trees and the one over all tops are hashed. The result equals a :meth:`build` over all rows.
+        """
+        (last_tree,) = self.sources.agg(F.zeroifnull(F.max("tree"))).first()
+        leaves, branches, subroots = _source_trees(docs, self.fields, self.arity, last_tree + 1)
+        names = F.lit([*dropped]).cast("array<string>")
+        is_dropped = F.exists(names, lambda name: name.eqNullSafe(F.col("source")))
+        others = _unmatched(self.sources, subroots, "source").select(subroots.columns)
+        kept = materialize(others.where(~is_dropped))
+
+        def merged(old: DataFrame, new: DataFrame) -> DataFrame:
+            return stack([new, lookup(old, kept.select("tree"), "tree", "left_semi")])
+
+        trees = merged(self.leaves, leaves), merged(self.branches, branches)
+        return self._crowned(self.fields, self.arity, *trees, stack([subroots, kept]))
+
+    def changes_since(self, older: Self) -> DataFrame:
+        """Each ``doc_id`` and ``source`` whose ``change`` is 'added', 'removed' or 'altered'.
+
+        Sources with an equal subroot are left out before any leaves are compared. A row that moves
+        is removed from one source and added to another, and a further copy of a row is added.
+        """
+        if (*self.fields, self.arity) != (*older.fields, older.arity):
+            raise ValueError("only manifests of the same fields and arity can be compared")
+
+        def differing(own: Manifest, other: Manifest, sign: int) -> DataFrame:
+            trees = _unmatched(own.sources, other.sources, "source", "subroot").select("tree")
+            leaves = lookup(own.leaves, materialize(trees), "tree", "left_semi")
+            return leaves.withColumn("gain", F.lit(sign))
+
+        both = stack([differing(self, older, 1), differing(older, self, -1)])
+        gains = both.groupBy("doc_id", "source", "leaf").agg(F.sum("gain").alias("gain"))
+        change = F.when(F.min("gain") > 0, "added").when(F.max("gain") < 0, "removed")
+        changed = gains.where("gain != 0").groupBy("doc_id", "source")
+        return changed.agg(change.otherwise("altered").alias("change"))
 
     def write(self, spark: SparkSession, folder: str) -> None:
-        write_tables(spark, folder, leaves=self.leaves, branches=self.branches)
-        files.write_json(spark, f"{folder}/root.json", {"root": self.root, "fields": self.fields})
+        write_tables(spark, folder, **{name: getattr(self, name) for name in TABLES})
+        summary = {"root": self.root, "fields": self.fields, "arity": self.arity}
+        files.write_json(spark, f"{folder}/root.json", summary)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Self:
-        tables = {name: spark.read.parquet(f"{folder}/{name}") for name in ("leaves", "branches")}
+        tables = {name: spark.read.parquet(f"{folder}/{name}") for name in TABLES}
         return cls(**files.read_json(spark, f"{folder}/root.json"), **tables)
 
     def proofs(self) -> DataFrame:
@@ -122,9 +154,33 @@ class Manifest(Storable):
         listed = self.leaves.select("leaf").distinct()
         return lookup(digests, listed, "leaf", "left_anti").select(digests.columns)
 
+    @classmethod
+    def _crowned(
+        cls,
+        fields: Sequence[str],
+        arity: int,
+        leaves: DataFrame,
+        branches: DataFrame,
+        subroots: DataFrame,
+    ) -> Self:
+        """Join the sources' trees by one more, over their tops."""
+        with ExitStack() as work:
+            with kept_until(work):
+                tops = subroots.selectExpr("tree AS own", "source", "subroot AS digest")
+                as_one_tree = {"tree": F.lit(0).cast("long"), "width": F.lit(tops.count())}
+                nodes = number_rows(tops, ["source"], "index").withColumns(as_one_tree)
+                crown = _Forest(nodes, arity)
+            sources = _extended(crown.levels[0], crown.paths()).selectExpr(
+                "own AS tree", "source", "digest AS subroot", "proof AS to_root"
+            )
+            (root,) = crown.tops.agg(F.max("digest")).first()
+            return cls(root, fields, arity, leaves, branches, materialize(sources))
+
     def _with_proofs(self, leaves: DataFrame, *further: Column) -> DataFrame:
         root = F.lit(self.root).cast("string").alias("root")
-        proven = _extended(leaves, self.branches)
+        to_subroot = _extended(leaves, self.branches)
+        proven = lookup(to_subroot, self.sources.drop("source"), "tree", costly=True)
+        proven = proven.withColumn("proof", F.concat("proof", "to_root"))
         return proven.select("doc_id", "source", "leaf", "subroot", root, "proof", *further)
 
 
@@ -160,9 +216,10 @@ class _Forest:
             nodes = parents.where("width > 1")
         self.tops = stack(tops)
 
-    def paths(self, tops: DataFrame) -> DataFrame:
-        """Hand the ``proof`` of each of the tops down to the parents of its leaves."""
-        starts = tops.selectExpr("height", "tree", "0L AS parent", "digest AS top", "proof")
+    def paths(self) -> DataFrame:
+        """The ``proof`` from each ``parent`` of leaves to its top, built from the top down."""
+        starts = self.tops.selectExpr("height", "tree", "0L AS parent")
+        starts = starts.withColumn("proof", _no_steps())
         *below, paths = (
             starts.where(F.col("height") == height).drop("height")
             for height in range(len(self.levels))
@@ -173,8 +230,29 @@ class _Forest:
         return paths
 
 
+def _source_trees(
+    docs: DataFrame, fields: Sequence[str], arity: int, first_tree: int = 0
+) -> list[DataFrame]:
+    """The stored leaves, branches and subroots of a tree per source."""
+    with ExitStack() as work:
+        with kept_until(work):
+            nodes = _leaves_by_source(docs, fields).withColumn("tree", F.col("tree") + first_tree)
+            forest = _Forest(nodes, arity)
+        leaves = forest.levels[0].withColumnRenamed("digest", "leaf")
+        named = leaves.where("index = 0").join(forest.tops, "tree")
+        subroots = named.selectExpr("tree", "source", "digest AS subroot")
+        tables = leaves.drop("index", "width"), forest.paths(), subroots
+        return concurrently(docs.sparkSession, *(partial(materialize, rows) for rows in tables))
+
+
+def _unmatched(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys no other row has, with null equal to null."""
+    key = F.struct(*keys).alias("key")
+    return rows.select("*", key).join(others.select(key), "key", "left_anti").drop("key")
+
+
 def _leaves_by_source(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Number all leaves in one sort. A source's first number names its tree, in the same order."""
+    """Number all leaves in one sort. A source's first number names its tree."""
     hashed = docs.select("source", "doc_id", leaf_digest(fields).alias("digest"))
     # The serial lets the sort spread a flood of equal rows, whose order makes no difference.
     hashed = materialize(hashed.withColumn("serial", F.monotonically_increasing_id()))

@@ -103,3 +103,28 @@ def test_a_lone_document_is_its_own_root_and_is_missed_in_an_empty_copy(spark, o
     assert (missing.folded_root, missing.verified) == (None, False)
     grown = documents(spark, ["only", "smuggled in"])
     assert tuples(manifest.unlisted(grown).select("doc_id")) == [(1,)]
+
+
+def test_replacing_sources_equals_building_anew_and_names_the_changes(spark, output):
+    def docs(rows):
+        return with_extras(table(spark, rows, DOCUMENTS.ddl), "key", "gain", "own")
+
+    def proofs(manifest):
+        return [(*row[:-1], [*map(tuple, row.proof)]) for row in manifest.proofs().collect()]
+
+    steady = [(number, "as it was", "en", "steady", 9) for number in range(10, 15)]
+    same, mover = (1, "same", "en", None, 4), (3, "moves", "en")
+    before = [same, (2, "", "en", None, 0), (*mover, "gone", 5), (4, "x", "en", "", 1)]
+    after = [same, same, (2, None, "en", None, 0), (*mover, "new", 5), (None, "y", "de", "z", 1)]
+    older = Manifest.build(docs(steady + before)).save(spark, output)
+    newer = older.with_sources(docs(after), dropped=["gone", ""]).save(spark, output)
+
+    expected = [(row[0], row[3], *rest) for row, *rest in plain_proofs(steady + after)]
+    assert_same_rows(proofs(newer), expected)
+    added = [(1, None, "added"), (3, "new", "added"), (None, "z", "added")]
+    others = [(2, None, "altered"), (3, "gone", "removed"), (4, "", "removed")]
+    assert_same_rows(tuples(newer.changes_since(older)), added + others)
+    assert newer.changes_since(newer).isEmpty()
+
+    lone = newer.with_sources(docs([]), dropped=[None, "new", "z"])
+    assert_same_rows(proofs(lone), [(row[0], row[3], *rest) for row, *rest in plain_proofs(steady)])
