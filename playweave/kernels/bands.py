@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from playweave.kernels.arrays import as_matrix, as_numpy, as_vectors
+from playweave.kernels.compact import pack_vectors, packed_bytes, unpack_vectors
 from playweave.kernels.least_squares import LeastSquares, partial_systems
 
 # A message holds partner vectors, a share of their Gram matrix, or a share of a heavy id's system.
@@ -85,12 +86,13 @@ class BandSolver:
             gram, half = np.zeros((self.width, self.width)), np.triu_indices(self.width)
             gram[half] = gram.T[half] = _received(inbox, GRAM, (float, half[0].shape)).sum(axis=0)
         problem = LeastSquares(gram, self.alpha, self.regularization, self.nonnegative)
-        partners, counts = _received(inbox, VECTORS, (np.float32, (self.width,))), band.ids["pairs"]
+        partners = _received(inbox, VECTORS, (np.uint8, (packed_bytes(self.width),)))
+        counts = band.ids["pairs"]
         starts = np.cumsum(counts) - counts
         vectors = np.zeros((len(counts), self.width), np.float32)
         for rows in self._stacks(counts):
             pairs = band.pairs[starts[rows, None] + np.arange(counts[rows[0]])]
-            stack = partners[pairs["place"]].astype(float)
+            stack = unpack_vectors(partners[pairs["place"]])
             vectors[rows] = problem.vectors(stack, pairs["rating"].astype(float))
 
         shares = _received(inbox, SYSTEM, self._share)
@@ -100,16 +102,18 @@ class BandSolver:
         return vectors
 
     def _outbox(self, band: Band, vectors: np.ndarray, gram_to: range) -> pa.Table:
+        packed = pack_vectors(vectors)
+        # Sums are taken over what the partners will read, so the layout cannot change a system.
+        as_sent = unpack_vectors(packed)
         heavy, firsts = np.unique(band.shares["partner"], return_index=True)
         systems = np.zeros(len(heavy), self._share)
         systems["idx"] = heavy
         for system, pairs in zip(systems["system"], np.split(band.shares[None], firsts[1:], 1)):
-            stack = vectors[pairs["row"]].astype(float), pairs["rating"].astype(float)
+            stack = as_sent[pairs["row"]], pairs["rating"].astype(float)
             system[:] = partial_systems(*stack, self.alpha, self.regularization)[0]
-        exact = vectors.astype(np.float64)
-        half_gram = (exact.T @ exact)[np.triu_indices(self.width)]
+        half_gram = (as_sent.T @ as_sent)[np.triu_indices(self.width)]
         mail = {
-            VECTORS: (band.routes["band"], vectors[band.routes["row"]]),
+            VECTORS: (band.routes["band"], packed[band.routes["row"]]),
             GRAM: (np.array(gram_to), np.tile(half_gram, (len(gram_to), 1))),
             SYSTEM: (band.shares["band"][firsts], systems),
         }

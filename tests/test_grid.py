@@ -4,10 +4,14 @@ from contextlib import ExitStack
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from playweave.kernels import least_squares
 from playweave.kernels.bands import SYSTEM, VECTORS
+from playweave.kernels.compact import pack_vectors, packed_bytes, unpack_vectors
 from playweave.operators.factors import FactorModel, FactorSettings, grid
 from playweave.operators.factors.matrix import RatingMatrix
 from playweave.sources.scratch import materialize
@@ -16,6 +20,7 @@ from tests.test_factors import DenseModel
 
 TILE_PAIRS = "spark.playweave.als.partnersPerTask"
 SETTINGS = FactorSettings(factors=4)
+FLOATS = st.floats(width=32, allow_nan=False, allow_infinity=False)
 
 
 @pytest.fixture(scope="module")
@@ -60,11 +65,28 @@ def test_a_vector_goes_to_the_root_of_the_tiles_and_heavy_ids_get_sums(spark, ce
         sent_bytes = dict(tuples(sent))
     tiles = matrix.users.positive_pairs / 50
     assert (layout.bands - 1) ** 2 < tiles <= layout.bands**2
-    copies = sent_bytes[VECTORS] / (4 * SETTINGS.factors)
+    copies = sent_bytes[VECTORS] / packed_bytes(SETTINGS.factors)
     assert copies <= layout.bands * matrix.users.size < matrix.users.positive_pairs / 2.5
     assert sent_bytes[SYSTEM] == layout.bands * 8 * (1 + 5 * 4)
 
 
+@settings(deadline=None)
+@given(arrays(np.float32, st.tuples(st.integers(0, 4), st.integers(1, 9)), elements=FLOATS))
+def test_packing_loses_at_most_the_last_places_of_the_largest_component(vectors):
+    packed = pack_vectors(vectors)
+    assert packed.shape == (len(vectors), packed_bytes(vectors.shape[1]))
+    largest = np.abs(vectors).max(axis=1, keepdims=True).astype(float)
+    assert (np.abs(unpack_vectors(packed) - vectors) <= largest * 2**-23).all()
+    assert np.array_equal(unpack_vectors(packed[None]), unpack_vectors(packed)[None])
+
+
+def test_packing_keeps_zeros_and_signs_and_refuses_what_is_not_a_number():
+    vectors = np.array([[0, 0, 0], [0, -1, 0.5], [3, 0, 2**-20]], np.float32)
+    assert np.array_equal(unpack_vectors(pack_vectors(vectors)), vectors)
+    with pytest.raises(ArithmeticError):
+        pack_vectors(np.array([[1, np.nan]], np.float32))
+
+
 def test_bands_multiply_when_their_vectors_would_not_fit_a_task(spark, cells):
     matrix = RatingMatrix.of(cells)
     assert grid.band_count(matrix, 64) == 1
