@@ -1,5 +1,6 @@
 """Allows or blocks URLs by rules on hosts and paths, and by a list of blocked hosts."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,6 @@ DEFAULT_RULES = (
 # Words in the names of hosts for advertising, gambling, drugs, pornography and piracy.
 SPAM_WORDS = tuple("ads adserver bets betting casino pills poker porn viagra warez xxx".split())
 LISTED = "listed"
-MAX_SHAPES = 10_000
 MAX_HALVINGS = 24
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -56,13 +56,12 @@ def filter_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame) ->
 
     Every key that any URL could match is known beforehand, so a Bloom filter cascade answers
     exactly, and pages are neither joined nor shuffled. If one cascade would be too large to send,
-    the hosts are halved by their hash, and each half gets its own. Rules in more than 10,000
-    combinations of host depth and path length are refused, as each URL probes once for each.
+    the hosts are halved by their hash, and each half gets its own. A URL probes only with the
+    depths of its host and the lengths of its path that some entry has.
     """
     listed = materialize(_listed_keys(rules, blocked_hosts))
-    shapes = listed.drop("key").distinct().limit(MAX_SHAPES + 1).collect()
-    if len(shapes) > MAX_SHAPES:
-        raise ValueError(f"rules have more than {MAX_SHAPES} combinations of depth and path length")
+    # Three rows at most. Entries of n characters in all have at most about sqrt(2n) lengths.
+    shapes = listed.groupBy("kind").agg(*map(F.collect_set, ("labels", "path_chars"))).collect()
     address = split_url(or_empty("url"))
     keys = let(address, lambda parts: _candidate_keys(parts, shapes))
     (hits,) = spare_names(pages, "hits")
@@ -111,17 +110,26 @@ def _listed_keys(rules: DataFrame, blocked_hosts: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_keys(address: Column, shapes: Sequence[tuple[str, int, int]]) -> Column:
-    """For each shape, the one entry of that shape that would fit the URL."""
+def _candidate_keys(address: Column, shapes: Sequence[tuple[str, list[int], list[int]]]) -> Column:
+    """The entries that would fit the URL, in each kind's host depths and path lengths."""
 
-    def key(shape: Column) -> Column:
-        kind, labels, path_chars = shape[0], shape[1].cast("int"), shape[2].cast("int")
-        host = F.when(kind == LISTED, _bare(address["host"])).otherwise(address["host"])
-        domain = F.call_function("substring_index", host, F.lit("."), -labels)
-        return _key(kind, domain, F.left(address["path"], path_chars))
+    def of_kind(kind: str, depths: list[int], lengths: list[int]) -> Column:
+        host, path = _bare(address["host"]) if kind == LISTED else address["host"], address["path"]
 
-    spelled = F.lit([[*map(str, shape)] for shape in sorted(shapes)]).cast("array<array<string>>")
-    return F.transform(spelled, key)
+        def at_depth(labels: Column) -> Column:
+            domain = F.call_function("substring_index", host, F.lit("."), -labels)
+            fitting = _up_to(lengths, F.length(path))
+            return F.transform(fitting, lambda n: _key(F.lit(kind), domain, F.left(path, n)))
+
+        dots = F.length(host) - F.length(F.replace(host, F.lit(".")))
+        return F.flatten(F.transform(_up_to(depths, dots + 1), at_depth))
+
+    return F.concat(F.array().cast("array<string>"), *(of_kind(*shape) for shape in sorted(shapes)))
+
+
+def _up_to(numbers: list[int], limit: Column) -> Column:
+    listed = F.from_json(F.lit(json.dumps(sorted(numbers))), "array<int>")
+    return let(limit, lambda most: F.filter(listed, lambda number: number <= most))
 
 
 def _precedence(key: Column) -> Column:

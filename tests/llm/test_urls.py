@@ -70,6 +70,34 @@ def test_ties_and_listed_hosts(spark):
     assert_extras_survive(judged, "key", "hits")
 
 
+def test_rules_of_very_many_depths_and_lengths_match_as_plain_prefixes_do(spark):
+    rules = [
+        ("a." * depth + "com", "/" + "p" * length, ("allow", "block")[(depth + length) % 3 > 0])
+        for depth in range(30)
+        for length in range(1, 800, 2)
+    ]
+    addresses = [
+        ("a." * depth + ending, "/" + "p" * length + tail)
+        for depth, length in [(0, 0), (0, 1), (1, 2), (3, 40), (31, 805)]
+        for ending in ("com", "xcom")
+        for tail in ("", "q")
+    ]
+
+    def plain(host: str, path: str) -> tuple:
+        fitting = [
+            (len(domain + start), verdict, domain + start)
+            for domain, start, verdict in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(start)
+        ]
+        return host, path, *max(fitting, default=(0, "allow", None))[1:]
+
+    pages = table(spark, [(1, f"http://{host}{path}") for host, path in addresses], PAGES.ddl)
+    listed = table(spark, rules, "host string, path string, verdict string")
+    judged = filter_urls(pages, listed, table(spark, [], "host string"))
+    found = tuples(judged.select("host", "path", "verdict", "rule"))
+    assert len(rules) > 10_000 and sorted(found) == sorted(plain(*one) for one in addresses)
+
+
 def test_without_rules_or_hosts_everything_is_allowed(spark):
     pages = table(spark, [(1, "http://a.net/")], PAGES.ddl)
     judged = filter_urls(pages, rule_table(spark, []), table(spark, [], "host string"))
