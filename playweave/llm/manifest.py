@@ -3,7 +3,8 @@
 Each source has a tree of its own, so it can be checked or replaced alone, and a last tree joins
 their tops. A level is built by joining the nodes to themselves on computed sibling indices, after
 which the first of each run emits the parent. No step groups a source, so a large one is spread like
-any other, and texts are hashed where they are read. Digests are SHA-256 in lowercase hex.
+any other, and texts are hashed where they are read. Digests are SHA-256. They are hashed and
+returned in lowercase hex, but stored and shuffled as their 32 bytes.
 """
 
 from collections.abc import Sequence
@@ -25,7 +26,7 @@ from playweave.sources.storable import Storable, write_tables
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 ARITY = 3
-PROOF = "array<struct<before string, after string>>"
+PROOF = "array<struct<before binary, after binary>>"
 TABLES = ("leaves", "branches", "sources")
 
 
@@ -136,7 +137,7 @@ class Manifest(Storable):
         one is taken, else that with the smallest digest. A missing row has a null ``folded_root``.
         """
         same_id = F.struct("doc_id").alias("same_id")
-        digests = materialize(copy.select(same_id, leaf_digest(self.fields).alias("leaf")))
+        digests = materialize(copy.select(same_id, _leaf_bytes(self.fields).alias("leaf")))
         first, last = F.min("leaf").alias("first"), F.max("leaf").alias("last")
         by_id = materialize(digests.groupBy("same_id").agg(first, last))
         rivals = lookup(digests, by_id.where("first < last"), "same_id", "left_semi")
@@ -144,15 +145,16 @@ class Manifest(Storable):
         matched = lookup(self.leaves.select("*", same_id), unchanged, "leaf")
         choice = F.coalesce("unchanged", "first")
         received = lookup(matched, by_id, "same_id").withColumn("received", choice)
-        folded = fold_proof("received", "proof").alias("folded_root")
+        folded = fold_proof(_hex("received"), "proof").alias("folded_root")
         verified = F.col("folded_root").eqNullSafe(F.col("root"))
         return self._with_proofs(received, folded).withColumn("verified", verified)
 
     def unlisted(self, copy: DataFrame) -> DataFrame:
         """The ``doc_id`` and ``leaf`` of a copy's rows that were added or altered."""
-        digests = materialize(copy.select("doc_id", leaf_digest(self.fields).alias("leaf")))
+        digests = materialize(copy.select("doc_id", _leaf_bytes(self.fields).alias("leaf")))
         listed = self.leaves.select("leaf").distinct()
-        return lookup(digests, listed, "leaf", "left_anti").select(digests.columns)
+        strangers = lookup(digests, listed, "leaf", "left_anti")
+        return strangers.select("doc_id", _hex("leaf").alias("leaf"))
 
     @classmethod
     def _crowned(
@@ -173,14 +175,19 @@ class Manifest(Storable):
             sources = _extended(crown.levels[0], crown.paths()).selectExpr(
                 "own AS tree", "source", "digest AS subroot", "proof AS to_root"
             )
-            (root,) = crown.tops.agg(F.max("digest")).first()
+            (root,) = crown.tops.agg(F.max(_hex("digest"))).first()
             return cls(root, fields, arity, leaves, branches, materialize(sources))
 
     def _with_proofs(self, leaves: DataFrame, *further: Column) -> DataFrame:
         root = F.lit(self.root).cast("string").alias("root")
         to_subroot = _extended(leaves, self.branches)
         proven = lookup(to_subroot, self.sources.drop("source"), "tree", costly=True)
-        proven = proven.withColumn("proof", F.concat("proof", "to_root"))
+        proof = F.transform(
+            F.concat("proof", "to_root"),
+            lambda step: F.struct(*(_hex(step[side]).alias(side) for side in ("before", "after"))),
+        )
+        in_hex = {"leaf": _hex("leaf"), "subroot": _hex("subroot"), "proof": proof}
+        proven = proven.withColumns(in_hex)
         return proven.select("doc_id", "source", "leaf", "subroot", root, "proof", *further)
 
 
@@ -208,7 +215,7 @@ class _Forest:
                 "tree",
                 F.col("parent").alias("index"),
                 F.expr(f"(width + {arity - 1}) DIV {arity}").alias("width"),
-                fold_proof("digest", "step").alias("digest"),
+                F.aggregate("step", F.col("digest"), _parent).alias("digest"),
             )
             height = F.lit(len(tops)).alias("height")
             tops.append(parents.where("width = 1").select("tree", height, "digest"))
@@ -253,7 +260,7 @@ def _unmatched(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
 
 def _leaves_by_source(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Number all leaves in one sort. A source's first number names its tree."""
-    hashed = docs.select("source", "doc_id", leaf_digest(fields).alias("digest"))
+    hashed = docs.select("source", "doc_id", _leaf_bytes(fields).alias("digest"))
     # The serial lets the sort spread a flood of equal rows, whose order makes no difference.
     hashed = materialize(hashed.withColumn("serial", F.monotonically_increasing_id()))
     numbered = number_rows(hashed, hashed.columns, "place").withColumn("key", F.struct("source"))
@@ -263,24 +270,45 @@ def _leaves_by_source(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
-    """Join each node to the others of its run, one shift of the slot at a time."""
+    """Join each node to the others of its run, one shift of the slot at a time.
+
+    A digest is addressed to the node that needs it, so the nodes are shuffled once for all shifts.
+    Both sides grow with the data and have each key once, so they are merged and never broadcast.
+    """
     index, slot = F.col("index"), F.col("index") % arity
     joined, before, after = nodes, [], []
     for shift in range(1, arity):
-        sibling = index.bitwiseXOR(1) if arity == 2 else index - slot + (slot + shift) % arity
+        sibling = index.bitwiseXOR(1) if arity == 2 else index - slot + F.pmod(slot - shift, arity)
         name = f"sibling_{shift}"
-        others = nodes.selectExpr("tree", "index AS sibling", f"digest AS {name}")
-        joined = joined.withColumn("sibling", sibling).join(others, ["tree", "sibling"], "left")
+        others = nodes.select("tree", sibling.alias("index"), F.col("digest").alias(name))
+        joined = joined.join(others.hint("merge"), ["tree", "index"], "left")
         before.append(F.when(slot + shift >= arity, F.col(name)))
         after.append(F.when(slot + shift < arity, F.col(name)))
-    sides = F.concat_ws("", *before).alias("before"), F.concat_ws("", *after).alias("after")
+    sides = _in_a_row(before).alias("before"), _in_a_row(after).alias("after")
     step = F.when(F.col("width") > 1, F.array(F.struct(*sides))).otherwise(_no_steps())
     return joined.select(*nodes.columns, F.expr(f"index DIV {arity} AS parent"), step.alias("step"))
 
 
 def _extended(nodes: DataFrame, paths: DataFrame) -> DataFrame:
     """Give nodes their ``proof``: their own step, then their parent's."""
-    return nodes.join(paths, ["tree", "parent"]).withColumn("proof", F.concat("step", "proof"))
+    joined = nodes.join(paths.hint("merge"), ["tree", "parent"])
+    return joined.withColumn("proof", F.concat("step", "proof"))
+
+
+def _leaf_bytes(fields: Sequence[str]) -> Column:
+    return F.unhex(leaf_digest(fields))
+
+
+def _parent(node: Column, step: Column) -> Column:
+    return F.unhex(F.sha2(_hex(F.concat(step["before"], node, step["after"])), 256))
+
+
+def _in_a_row(digests: Sequence[Column]) -> Column:
+    return F.concat(*(F.coalesce(digest, F.lit(b"")) for digest in digests))
+
+
+def _hex(digests: ColumnOrName) -> Column:
+    return F.lower(F.hex(digests))
 
 
 def _no_steps() -> Column:
