@@ -1,5 +1,8 @@
 """The rating grid learns what dense ALS learns, and sends each vector to few places."""
 
+import os
+import threading
+import time
 from contextlib import ExitStack
 
 import numpy as np
@@ -14,7 +17,7 @@ from playweave.kernels.bands import SYSTEM, VECTORS
 from playweave.kernels.compact import pack_vectors, packed_bytes, unpack_vectors
 from playweave.operators.factors import FactorModel, FactorSettings, grid
 from playweave.operators.factors.matrix import RatingMatrix
-from playweave.sources.scratch import materialize
+from playweave.sources.scratch import SHUFFLE_CLEANUP_SETTING, materialize
 from tests.support import configured, lose_executor_data, tuples
 from tests.test_factors import DenseModel
 
@@ -56,6 +59,29 @@ def test_bands_that_are_lost_between_sweeps_are_read_again(spark, cells, monkeyp
     assert np.array_equal(undisturbed.scores, recovered.scores)
 
 
+def test_stored_rows_leave_no_shuffle_files_behind(spark, cells):
+    def shuffle_files() -> set[str]:
+        names = (name for top in folders for *_, found in os.walk(top) for name in found)
+        return {name for name in names if name.startswith("shuffle_")}
+
+    blocks = spark.sparkContext._jsc.sc().env().blockManager()
+    folders = list(blocks.diskBlockManager().localDirsString())
+    earlier = shuffle_files()
+    materialize(cells.repartition(3, "user_id").distinct().groupBy("item_id").count())
+    deadline = time.time() + 3
+    while shuffle_files() - earlier and time.time() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+
+
+def test_fits_take_turns_when_their_shuffles_would_be_too_large_together(spark, cells, monkeypatch):
+    monkeypatch.setattr(FactorModel, "_learn", lambda *_: [threading.get_ident()])
+    assert threading.get_ident() not in FactorModel.fit_each(cells, [SETTINGS] * 2)
+    with configured(spark, {"spark.playweave.als.sideBySideBytes": "20000"}):
+        assert FactorModel.fit_each(cells, [SETTINGS] * 2) == [threading.get_ident()] * 2
+
+
 def test_a_vector_goes_to_the_root_of_the_tiles_and_heavy_ids_get_sums(spark, cells):
     with configured(spark, {TILE_PAIRS: "50"}), ExitStack() as owner:
         matrix = RatingMatrix.of(cells)
