@@ -156,6 +156,16 @@ def test_waves_keep_wide_search_exact_while_late_visits_return_little(spark, mon
     assert tuples(home_lists.select(F.size("entries"))) == [(20,)] * 60
 
 
+def test_a_large_block_is_copied_for_the_cores_and_then_for_many_more_queries(spark):
+    items = np.random.default_rng(6).normal(size=(50, 64))
+    limits = {"broadcastItems": "0", "queriesPerTask": "10"}
+    cores = spark.sparkContext.defaultParallelism
+    with configured(spark, {f"spark.playweave.search.{name}": limits[name] for name in limits}):
+        catalog = open_catalog(vector_table(spark, "item_id", np.arange(50), items), cosine=False)
+        copies = [catalog._lanes(F.lit(visits)) for visits in (1, 10 * cores, 100 * cores)]
+    assert tuple(spark.range(1).select(copies).first()) == (1, cores, 2 * cores)
+
+
 def test_approximate_search_reaches_its_recall_on_a_fraction_of_the_pairs(spark, visits):
     random = np.random.default_rng(4)
     styles = random.normal(size=(300, 64))
