@@ -154,6 +154,36 @@ def test_live_responses_use_only_the_past_however_the_traffic_is_batched(spark,
     assert_same_rows(tuples(in_batches), tuples(responses))
 
 
+def test_a_backlog_is_laid_out_ahead_and_answered_from_one_timeline(
+    spark, tmp_path, output, monkeypatch
+):
+    steps = []
+
+    def record(owner, name):
+        def recorded(*arguments):
+            steps.append(name)
+            return step(*arguments)
+
+        step = getattr(owner, name)
+        monkeypatch.setattr(owner, name, recorded)
+
+    record(live, "merged_cells")
+    record(live.Releases, "draft")
+    record(live.Timeline, "of")
+    cutoffs = [MIDNIGHT, MIDNIGHT + timedelta(hours=6)]
+    requests = [(number, time, 1, None, 2, "als", None) for number, time in enumerate(cutoffs)]
+    tables = {
+        "tracks": [(key, "T", "A", "pop", *[key / 10] * 6, None) for key in (1, 2, 3)],
+        "listening_history": [(user, user, user, 1, 0.0, None) for user in (1, 2)],
+        "feedback_events": [(1, 2, 3, 200.0, None, None, MIDNIGHT + timedelta(hours=1))],
+    }
+    data = Dataset.write(tmp_path, recommend_requests=requests, **tables)
+    responses = sorted(live.stream_live_service(spark, data.folder, output).collect())
+    assert steps == ["merged_cells", "merged_cells", "draft", "draft", "of"]
+    answers = [(row.model_cutoff, row.cache_outcome, set(row.track_ids)) for row in responses]
+    assert answers == [(cutoffs[0], "miss", {2}), (cutoffs[1], "miss", {2, 3})]
+
+
 def test_live_service_stores_expires_invalidates_and_retrains(spark, tmp_path, output, monkeypatch):
     def request(number, second, user, n=2, liked=None, model="content"):
         return (number, MIDNIGHT + timedelta(seconds=second), user, liked, n, model, None)
