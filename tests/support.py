@@ -130,6 +130,19 @@ def configured(spark, settings: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+def shuffled_bytes(spark, step) -> int:
+    """How many bytes Spark's tasks write to the shuffle while a step runs."""
+
+    def so_far() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    step()
+    return so_far() - before
+
+
 @contextmanager
 def stopped_before_commit(monkeypatch, table: str):
     """Make the block fail just when a table's files are written but not yet committed."""
