@@ -4,7 +4,8 @@ Scores are estimated in single precision, in pieces that fit a processor's cache
 long enough to matter. The estimates' error is bounded and allowed for, so no entry is ever lost.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 
@@ -19,12 +20,16 @@ ESTIMATES_PER_TILE = 2**24
 STRIPES_PER_ENTRY = 8
 # One item in so many, the longest, are tried first to learn how short an entry can be.
 TRIAL_RATIO = 16
+# The bars rise whenever the pieces read have grown so many times.
+BAR_GROWTH = 4
 # A query with more bundles than this to open is among ties, which whole rows of scores settle best.
 BUNDLES_PER_ENTRY, SPARE_BUNDLES = 2, 64
 
 Cells = tuple[np.ndarray, np.ndarray]
 """Query rows in ascending order, and an item column for each."""
 
+Estimates = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 class Screen:
     """Items from the longest down. Scores count in units of query length times longest length."""
@@ -56,57 +61,60 @@ class Screen:
         margins = 2 * self.error + 2 * (1 + 1 / units) / SCORE_SCALE
         bars = np.clip(floors, -2 * units, 2 * units) / units - margins
 
-        def scans(reaches: np.ndarray) -> Iterator[tuple]:
-            for rows, scores, maxima in self._estimates(directions, asking, reaches, excluded):
-                assured = assured_scores(maxima.T, depths[rows]) - margins[rows]
-                assured[depths[rows] > len(maxima)] = -np.inf
-                bars[rows] = np.maximum(bars[rows], assured)
-                yield rows, scores, maxima
+        def raise_bars(rows: np.ndarray, maxima: np.ndarray) -> np.ndarray:
+            assured = assured_scores(maxima.T, depths[rows]) - margins[rows]
+            assured[depths[rows] > len(maxima)] = -np.inf
+            bars[rows] = np.maximum(bars[rows], assured)
+            return np.nextafter(np.maximum(bars[rows], -2).astype(np.float32), -np.inf)
 
         if self.piece_lengths[-1] < 1 - self.error:
-            for _ in scans(np.minimum(self._reaches(bars), len(self.pieces) // TRIAL_RATIO)):
-                pass
-        for rows, scores, maxima in scans(self._reaches(bars)):
-            own_bars = np.nextafter(np.maximum(bars[rows], -2).astype(np.float32), -np.inf)
-            bundles, own = np.divmod(np.flatnonzero(maxima >= own_bars), len(rows))
+            trials = np.minimum(self._reaches(bars), len(self.pieces) // TRIAL_RATIO)
+            for rows, reach in self._tiles(asking, trials):
+                *_, (_, maxima) = self._estimates(directions, rows, reach, excluded)
+                raise_bars(rows, maxima)
+        for rows, reach in self._tiles(asking, self._reaches(bars)):
+            estimates = self._estimates(directions, rows, reach, excluded)
+            cells, is_high = _high_bundles(estimates, partial(raise_bars, rows))
+            bundles, own = np.divmod(cells, len(rows))
             opened = np.bincount(own, minlength=len(rows))
             is_clear = opened <= BUNDLES_PER_ENTRY * depths[rows].astype(np.int64) + SPARE_BUNDLES
-            pieces, bundles = np.divmod(bundles[is_clear[own]], BUNDLES_PER_PIECE)
-            own = own[is_clear[own]]
-            is_high = scores[pieces, :, bundles, own] >= own_bars[own, None]
-            high, members = np.divmod(np.flatnonzero(is_high), ITEMS_PER_BUNDLE)
-            places = pieces[high] * ITEMS_PER_PIECE + members * BUNDLES_PER_PIECE + bundles[high]
+            members, high = np.nonzero(is_high & is_clear[own])
+            pieces, bundles = np.divmod(bundles[high], BUNDLES_PER_PIECE)
+            places = pieces * ITEMS_PER_PIECE + members * BUNDLES_PER_PIECE + bundles
             yield rows[is_clear], rows[own[high]], self.columns[places]
 
     def _reaches(self, bars: np.ndarray) -> np.ndarray:
         """How many pieces hold an item long enough to reach each bar."""
         return np.searchsorted(-self.piece_lengths, -bars, side="right")
 
-    def _estimates(
-        self, directions: np.ndarray, asking: np.ndarray, reaches: np.ndarray, excluded: Cells
-    ) -> Iterator[tuple]:
-        """Tiles of queries that reach about equally far, with their scores and bundle maxima."""
+    def _tiles(self, asking: np.ndarray, reaches: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+        """Runs of queries that reach about equally far, and how many pieces each run reads."""
         order = asking[np.argsort(reaches[asking], kind="stable")]
         slots = len(self.pieces) * ITEMS_PER_PIECE
-        step = max(1, min(MAX_QUERIES_PER_TILE, ESTIMATES_PER_TILE // slots, len(order)))
-        room = np.empty(slots * step, np.float32)
+        step = max(1, min(MAX_QUERIES_PER_TILE, ESTIMATES_PER_TILE // slots))
         for start in range(0, len(order), step):
             rows = order[start : start + step]
-            reach, queries = max(1, reaches[rows[-1]]), np.ascontiguousarray(directions[rows].T)
-            shape = reach, ITEMS_PER_BUNDLE, BUNDLES_PER_PIECE, len(rows)
-            scores = room[: np.prod(shape)].reshape(shape)
-            maxima = np.empty((reach, BUNDLES_PER_PIECE, len(rows)), np.float32)
-            own, places = self._excluded_places(rows, excluded)
-            edges = np.searchsorted(places, np.arange(reach + 1) * ITEMS_PER_PIECE)
-            for piece in range(reach):
-                flat = scores[piece].reshape(ITEMS_PER_PIECE, len(rows))
-                np.matmul(self.pieces[piece], queries, out=flat)
-                skipped = slice(edges[piece], edges[piece + 1])
-                flat[places[skipped] % ITEMS_PER_PIECE, own[skipped]] = -np.inf
-                if piece == len(self.pieces) - 1:
-                    flat[self.padding] = -np.inf
-                scores[piece].max(axis=0, out=maxima[piece])
-            yield rows, scores, maxima.reshape(-1, len(rows))
+            yield rows, max(1, reaches[rows[-1]])
+
+    def _estimates(
+        self, directions: np.ndarray, rows: np.ndarray, reach: int, excluded: Cells
+    ) -> Estimates:
+        """Each piece's scores, which the next overwrites, and the maxima of all bundles so far."""
+        queries = np.ascontiguousarray(directions[rows].T)
+        scores = np.empty((ITEMS_PER_BUNDLE, BUNDLES_PER_PIECE, len(rows)), np.float32)
+        flat = scores.reshape(ITEMS_PER_PIECE, len(rows))
+        maxima = np.empty((reach, BUNDLES_PER_PIECE, len(rows)), np.float32)
+        own, places = self._excluded_places(rows, excluded)
+        edges = np.searchsorted(places, np.arange(reach + 1) * ITEMS_PER_PIECE)
+        for piece in range(reach):
+            # A stack of small products is faster than one large one, whose factors BLAS copies.
+            np.matmul(self.pieces[piece].reshape(*scores.shape[:2], -1), queries, out=scores)
+            skipped = slice(edges[piece], edges[piece + 1])
+            flat[places[skipped] % ITEMS_PER_PIECE, own[skipped]] = -np.inf
+            if piece == len(self.pieces) - 1:
+                flat[self.padding] = -np.inf
+            scores.max(axis=0, out=maxima[piece])
+            yield scores, maxima[: piece + 1].reshape(-1, len(rows))
 
     def _excluded_places(self, rows: np.ndarray, excluded: Cells) -> tuple[np.ndarray, np.ndarray]:
         """These rows' exclusions, as positions among them and item places, ordered by place."""
@@ -125,3 +133,23 @@ def assured_scores(scores: np.ndarray, depths: np.ndarray) -> np.ndarray:
     maxima = scores[:, : width - width % stripes].reshape(rows, -1, stripes).max(axis=1)
     maxima.sort(axis=1)
     return maxima[np.arange(rows), np.maximum(stripes - depths, 0)]
+
+
+def _high_bundles(
+    estimates: Estimates, raise_bars: Callable[[np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cells of the maxima that reach their query's bar, and which of their items do.
+
+    Bars only rise, so a bundle below them is dropped while its piece is still in the cache.
+    """
+    cells, kept, due = [], [], 1
+    for read, (scores, maxima) in enumerate(estimates, 1):
+        if read == due:
+            bars, due = raise_bars(maxima), due * BAR_GROWTH
+        high = np.flatnonzero(maxima[-BUNDLES_PER_PIECE:] >= bars)
+        cells.append(high + maxima[:-BUNDLES_PER_PIECE].size)
+        kept.append(scores.reshape(ITEMS_PER_BUNDLE, -1).take(high, axis=1))
+    cells = np.concatenate(cells)
+    bars = raise_bars(maxima)[cells % maxima.shape[1]]
+    still_high = np.flatnonzero(maxima.take(cells) >= bars)
+    return cells[still_high], np.hstack(kept).take(still_high, axis=1) >= bars[still_high]

@@ -1,5 +1,7 @@
 """Screening a large block spares nearly all exact scores and loses no entry."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,6 +9,7 @@ import pytest
 from playweave.kernels import scoring
 from playweave.kernels.arrays import as_vectors
 from playweave.kernels.scoring import NO_FLOOR, ItemBlock
+from playweave.kernels.screening import Screen
 from tests.support import tuples
 from tests.test_search import awkward_vectors, brute_force
 
@@ -53,3 +56,26 @@ def test_scores_that_single_precision_cannot_tell_apart_keep_their_order(scale):
     items = originals + 1e-8 * random.normal(size=(ITEMS, 64))
     queries = random.normal(size=(20, 64))
     assert_exact(scale * queries, scale * items, False, [12] * 20, [[]] * 20)
+
+
+def test_low_estimates_are_dropped_piece_by_piece():
+    random, nothing = np.random.default_rng(4), np.empty(0, np.int64)
+    items, queries = random.normal(size=(50_000, 64)), random.normal(size=(192, 64))
+    screen, depths, floors = Screen(items), np.full(192, 20), np.full(192, NO_FLOOR)
+    tracemalloc.start()
+    try:
+        ((_, rows, columns),) = screen.candidates(queries, depths, floors, (nothing, nothing))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < len(items) * len(queries)
+    best = np.argpartition(queries @ items.T, -20)[:, -20:]
+    assert all(set(best[row]) <= set(columns[rows == row]) for row in range(192))
+
+
+def test_lists_are_exact_when_every_piece_beats_the_ones_before():
+    random = np.random.default_rng(5)
+    items, queries = random.normal(size=(ITEMS, 64)), random.normal(size=(20, 64))
+    items *= np.linspace(9, 1, ITEMS)[:, None] / np.linalg.norm(items, axis=1, keepdims=True)
+    items[:, 0], queries[:, 0] = np.linspace(0, 1, ITEMS), 1000
+    assert_exact(queries, items, False, [20] * 20, [[ITEMS - 1]] * 20)
