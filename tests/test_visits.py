@@ -1,8 +1,10 @@
 """A wide query reaches a block in one shuffle, and still skips what it excludes."""
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
-from playweave.operators.search import open_catalog
+from playweave.operators.search import open_catalog, partitioned
 from playweave.sources.scratch import materialize
 from tests.support import assert_same_rows, configured, shuffled_bytes, tuples
 from tests.test_search import brute_force, vector_table
@@ -28,3 +30,37 @@ def test_a_visit_with_exclusions_shuffles_its_vector_once(spark):
         lists = tuples(catalog.top_matches(asking, "query_id", 3, exclude))
     assert found and queries.nbytes < sent < 1.5 * queries.nbytes
     assert_same_rows(lists, brute_force(queries, range(30), items, False, [3] * 2000, heard))
+
+
+@pytest.fixture
+def small_cells(spark, monkeypatch):
+    """Cells of about 500 items, sorted in as many ranges as a large catalog would be."""
+    monkeypatch.setattr(partitioned, "WIDE_CELL_ITEMS", 500)
+    all_ranges = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, NO_BROADCAST | all_ranges):
+        yield
+
+
+def test_only_crowded_cells_of_wide_vectors_are_cut(spark, small_cells):
+    random = np.random.default_rng(8)
+    items, queries = random.normal(size=(8000, 64)), random.normal(size=(20, 64))
+    items[:4000] = queries[0]
+    catalog = open_catalog(vector_table(spark, "item_id", np.arange(8000), items), cosine=False)
+    cells = catalog.blocks.outlines.to_pandas().groupby("cell")["size"].agg(["count", "sum", "max"])
+    assert set(cells["count"][cells["sum"] <= 2000]) == {1}
+    assert cells["max"].max() <= 2000 < cells["sum"].max()
+    found = catalog.top_matches(vector_table(spark, "id", np.arange(20), queries), "id", 5)
+    assert_same_rows(tuples(found), brute_force(queries, range(8000), items, False, [5] * 20))
+
+
+def test_blocks_that_fill_the_cores_together_are_not_copied_for_them(spark, small_cells):
+    random, cores = np.random.default_rng(9), spark.sparkContext.defaultParallelism
+    items, queries = random.normal(size=(500 * cores, 64)), random.normal(size=(40, 64))
+    stored = vector_table(spark, "item_id", np.arange(len(items)), items)
+    catalog = open_catalog(stored, cosine=True)
+    blocks = F.explode(F.lit(catalog.blocks.outlines["block"].to_pylist()).cast("array<long>"))
+    asking = vector_table(spark, "query_id", np.arange(40), queries).withColumn("block", blocks)
+    visits = asking.selectExpr("*", "3 AS depth", "-1e300 AS floor")
+    with configured(spark, {"spark.playweave.search.queriesPerTask": "10"}):
+        sent = shuffled_bytes(spark, lambda: tuples(catalog._visit(visits, None)))
+    assert items.nbytes < sent < 1.5 * items.nbytes
